@@ -1,0 +1,39 @@
+"""The hit log and the document store that ingest maintains.
+
+The input tables are never changed. They are the state that a warehouse starts from; jobs that are given
+the same warehouse then build on each other's writes.
+"""
+
+from pyspark.sql import DataFrame
+
+from reelscore.sources import schemas
+from reelscore.sources.inputs import read_table
+from reelscore.sources.tables import AppendLog, Snapshot, Warehouse
+
+
+def open_hit_log(warehouse: Warehouse, data_dir: str) -> AppendLog:
+    """The warehouse's hit log, whose first batch is a copy of the input log."""
+    log = _hit_log(warehouse)
+    log.append(read_table(warehouse.spark, data_dir, "movie_albums"), number=0)
+    return log
+
+
+def current_hits(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """All hits logged so far."""
+    log = _hit_log(warehouse)
+    return log.read() if log.exists() else read_table(warehouse.spark, data_dir, "movie_albums")
+
+
+def document_store(warehouse: Warehouse) -> Snapshot:
+    """The warehouse's store of enriched documents, one per album."""
+    return warehouse.snapshot("soundtracks_raw", schema=schemas.SOUNDTRACKS_RAW)
+
+
+def current_documents(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """All documents stored so far."""
+    store = document_store(warehouse)
+    return store.read() if store.exists() else read_table(warehouse.spark, data_dir, "soundtracks_raw")
+
+
+def _hit_log(warehouse: Warehouse) -> AppendLog:
+    return warehouse.log("movie_albums", schema=schemas.MOVIE_ALBUMS)
