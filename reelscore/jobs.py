@@ -1,33 +1,39 @@
-"""The catalog of jobs: every public function of ``(spark, data_dir)`` in the batch and streaming packages."""
+"""The catalog of jobs, gathered from the batch and streaming packages."""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 
 from pyspark.sql import DataFrame
 
 from reelscore import plans, streaming
+from reelscore.streaming.job import StreamJob
 
 Job = Callable[..., DataFrame]
 
 
 @cache
 def all_jobs() -> dict[str, Job]:
-    """The jobs by name, in the order of their modules."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            jobs.update((name, member) for name, member in vars(module).items() if _is_job(member, found.name))
-    return jobs
+    """Every public function of ``(spark, data_dir)`` other than the readers, by name."""
+    return {
+        member.__name__: member
+        for member in filter(inspect.isfunction, _definitions())
+        if not member.__name__.startswith(("_", "read_"))
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
 
 
-def _is_job(member: object, module_name: str) -> bool:
-    return (
-        inspect.isfunction(member)
-        and member.__module__ == module_name
-        and not member.__name__.startswith(("_", "read_"))
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-    )
+@cache
+def all_stream_jobs() -> dict[str, type[StreamJob]]:
+    """Every streaming job class, by name."""
+    classes = filter(inspect.isclass, _definitions())
+    return {job.name: job for job in classes if issubclass(job, StreamJob) and not inspect.isabstract(job)}
+
+
+def _definitions() -> Iterator[object]:
+    for package in (plans, streaming):
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            members = vars(importlib.import_module(found.name)).values()
+            yield from (member for member in members if getattr(member, "__module__", None) == found.name)

@@ -18,7 +18,7 @@ def top_per_group(
 
     No task receives a whole group: Spark cuts each group to ``k`` rows in every input partition before
     the shuffle (a partial ``WindowGroupLimit``). For a ``k`` too large for that, salted parts of the
-    group are cut first.
+    group are cut first. Without ``keys``, all rows are one group.
     """
     if k < 1:
         raise ValueError(f"the number of rows per group must be positive, got {k}")
@@ -27,7 +27,9 @@ def top_per_group(
         position = F.row_number().over(Window.partitionBy(*keys, *salt).orderBy(*order))
         return candidates.withColumn(rank, position).where(f"{rank} <= {k:d}")
 
-    if k > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+    if not keys:
+        rows = rows.orderBy(*order).limit(k)
+    elif k > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         rows = cut(rows, F.pmod(F.xxhash64(F.to_json(F.struct(*rows.columns))), F.lit(_SALTS))).drop(rank)
     return cut(rows)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelscore.functions.text import title_key
 from reelscore.plans.ingest.stores import current_documents
 from reelscore.plans.relations import flatten_documents
 from reelscore.sources.jsonlines import export_json_lines
@@ -14,6 +15,13 @@ def clean_soundtracks(spark: SparkSession, data_dir: str, out_dir: str | None =
     return warehouse.snapshot("soundtracks").write(flatten_documents(current_documents(warehouse, data_dir)))
 
 
+def soundtracks_by_title(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean table sorted by its title key, so that looking up one title skips nearly every file."""
+    warehouse = Warehouse(spark, out_dir)
+    keyed = flatten_documents(current_documents(warehouse, data_dir)).select(title_key("Movie_Title"), "*")
+    return warehouse.snapshot("soundtracks_by_title").write(keyed.orderBy("title_lower", "album_id"))
+
+
 def export_soundtrack_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the clean soundtracks as JSON lines with explicit nulls, and return each exported line."""
     warehouse = Warehouse(spark, out_dir)

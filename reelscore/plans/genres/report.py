@@ -21,6 +21,7 @@ from reelscore.sources.tables import Warehouse
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_GENRE = "Adventure"
 # Shown in place of a correlation that is undefined.
 NO_VARIANCE = "Not enough variance to compute."
 
@@ -93,12 +94,19 @@ def dashboard_labels(stats: DataFrame, fit: DataFrame, tracks: DataFrame) -> Dat
 def genre_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every dashboard table for all genres in one run, and return one summary row per genre name."""
     genres = read_table(spark, data_dir, "genres")
-    tables = write_report_tables(*read_movies_and_soundtracks(spark, data_dir), genres, Warehouse(spark, out_dir))
-    return summarize_report(genres, tables)
+    warehouse = Warehouse(spark, out_dir)
+    tables = write_report_tables(*read_movies_and_soundtracks(spark, data_dir), genres, warehouse)
+    return warehouse.snapshot("report/summary").write(summarize_report(genres, tables))
+
+
+def export_timeline_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export every genre's timeline as JSON records, and return it as read back from them."""
+    timeline = yearly_means(yearly_totals(read_table(spark, data_dir, "movies")))
+    return export_json_lines(timeline, Warehouse(spark, out_dir), "timeline_records").read()
 
 
 def genre_dashboard(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, genre_name: str = "Adventure"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, genre_name: str = DEFAULT_GENRE
 ) -> DataFrame:
     """Serve one genre by name: return its formatted figures and export its charts and lists as JSON.
 

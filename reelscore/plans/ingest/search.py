@@ -31,12 +31,10 @@ def search_terms(movies: DataFrame) -> DataFrame:
 
 def top_hits(search_results: DataFrame) -> DataFrame:
     """The best result of each query: lowest rank, then lowest album id with missing ids last."""
-    # One album can be recorded twice with different details. Their hash settles that the same way each run.
-    details = F.expr(
-        "xxhash64(album.name, album.release_date, album.total_tracks, album.artists,"
-        " map_entries(album.external_urls))"
-    )
-    return first_per_group(search_results, ["query"], ["rank", F.asc_nulls_last("album.id"), details])
+    # One album can be recorded twice with different details. Ordering by those picks the same each run.
+    order = map(F.asc_nulls_last, ["rank", "album.id", "album.total_tracks", "album.name"])
+    other_details = F.expr("xxhash64(album.release_date, album.artists, map_entries(album.external_urls))")
+    return first_per_group(search_results, ["query"], [*order, other_details])
 
 
 def search_titles(titles: DataFrame, search_results: DataFrame) -> DataFrame:

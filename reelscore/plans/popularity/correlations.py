@@ -11,10 +11,16 @@ MOVIE_METRICS = ("vote_average", "vote_count", "popularity")
 SOUNDTRACK_METRICS = ("Soundtrack_Popularity", "Total_Tracks", "Total_Soundtrack_Duration_ms")
 
 
+def with_popularities(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
+    """The movies that have soundtracks, with a summary of those soundtracks' ``popularities``."""
+    summary = summarize("Soundtrack_Popularity").alias("popularities")
+    return join_by_title(movies, soundtracks.groupBy(title_key("Movie_Title")).agg(summary))
+
+
 def fit_all_pairs(movies: DataFrame, soundtracks: DataFrame, genre_id: int | None = None) -> DataFrame:
     """Per genre, the spread of rating and soundtrack popularity, their correlation and the fitted line."""
-    per_title = soundtracks.groupBy(title_key("Movie_Title")).agg(summarize("Soundtrack_Popularity").alias("y"))
-    fit = fit_lines(by_genre(join_by_title(movies, per_title), genre_id), ["genre_id"], "vote_average", "y")
+    members = by_genre(with_popularities(movies, soundtracks), genre_id)
+    fit = fit_lines(members, ["genre_id"], "vote_average", "popularities")
     return fit.withColumnsRenamed({"x_stddev": "rating_stddev", "y_stddev": "popularity_stddev"})
 
 

@@ -107,6 +107,11 @@ class AppendLog(_Table):
         """All finished batches."""
         return self._read(self.commits())
 
+    def glob(self) -> str:
+        """A path pattern that matches exactly the batches that are finished now."""
+        names = ",".join(commit.path.rsplit("/", 1)[1] for commit in self.commits())
+        return f"{self.path}/{{{names}}}"
+
 
 @dataclass(kw_only=True)
 class KeyedTable(_Table):

@@ -45,6 +45,7 @@ class ComposerRanker(StreamJob):
 
     name = "composer_ranker"
     inputs = ("soundtracks_raw",)
+    static_inputs = ("movies",)
 
     def __init__(self, warehouse: Warehouse, movies: DataFrame):
         super().__init__(warehouse)

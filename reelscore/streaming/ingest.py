@@ -20,6 +20,7 @@ class AlbumCollector(StreamJob):
 
     name = "album_collector"
     inputs = ("movies",)
+    static_inputs = ("search_results",)
 
     def __init__(self, warehouse: Warehouse, search_results: DataFrame):
         super().__init__(warehouse)
@@ -47,6 +48,7 @@ class AlbumEnricher(StreamJob):
 
     name = "album_enricher"
     inputs = ("movie_albums",)
+    static_inputs = ("album_catalog",)
 
     def __init__(self, warehouse: Warehouse, catalog: DataFrame):
         super().__init__(warehouse)

@@ -23,7 +23,9 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
+    # The input tables that are streamed, and those that the constructor takes as static DataFrames.
     inputs: ClassVar[tuple[str, ...]]
+    static_inputs: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, warehouse: Warehouse):
@@ -75,5 +77,5 @@ class StreamJob(ABC):
                 table = read_table(self.spark, data_dir, name)
                 part = F.pmod(F.xxhash64(table.columns[0]), F.lit(deliveries))
                 inbox.append(table.where(part == delivery), delivery)
-            self.follow(*(f"{inbox.path}/*" for inbox in inboxes.values())).awaitTermination()
+            self.follow(*(inbox.glob() for inbox in inboxes.values())).awaitTermination()
         return self.result()
