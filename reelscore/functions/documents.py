@@ -10,18 +10,22 @@ from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, String
 
 from reelscore.functions.columns import ColumnLike, as_column
 
+_END_KEY = "__end_of_text__"
+
 
 def with_json_object(rows: DataFrame, text: ColumnLike, name: str) -> DataFrame:
     """Add the variant column ``name``: the parsed ``text`` if it is exactly one JSON object, else null."""
-    text = as_column(text)
-    # The parser stops after the first value and overlooks what follows. Parsing the text inside a list,
-    # with its own hash as the next element, shows whether it ended there.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    # As generator output, the parse is not copied into every filter and field that uses it.
-    parsed = rows.withColumn(name, F.explode(F.array(sealed)))
-    complete = (F.try_variant_get(name, "$[1]", "bigint") == seal) & is_object(name, "$[0]")
-    return parsed.withColumn(name, F.explode(F.array(F.when(complete, value_at(name, "$[0]")))))
+    # The parser stops after the first value and overlooks what follows. A key that is slipped in before the
+    # text's last brace ends up in that value only if nothing follows.
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    separator = F.when(F.col(name).rlike(r"\A\{\s*\}"), "").otherwise(",")
+    marked = F.concat(F.left(name, F.length(name) - 1), separator, F.lit(f'"{_END_KEY}":true}}'))
+    parsed = F.when(F.endswith(name, F.lit("}")), F.try_parse_json(marked))
+    complete = F.when(F.try_variant_get(name, f"$.{_END_KEY}", "boolean"), F.col(name))
+    for step in (trimmed, parsed, complete):
+        # As generator output, a step is not copied into every filter and field that uses it.
+        rows = rows.withColumn(name, F.explode(F.array(step)))
+    return rows
 
 
 def value_at(document: ColumnLike, path: str) -> Column:
@@ -55,11 +59,9 @@ def typed_at(document: ColumnLike, path: str, wanted: DataType | str) -> Column:
     if isinstance(wanted, StructType):
         fields = [typed_at(document, f"{path}.{f.name}", f.dataType).alias(f.name) for f in wanted]
         return F.when(is_object(document, path), F.struct(*fields))
-    if isinstance(wanted, ArrayType):
-        return F.transform(list_at(document, path), lambda item: typed_at(item, "$", wanted.elementType))
-    if isinstance(wanted, MapType):
-        entries = F.try_variant_get(document, path, "map<string,variant>")
-        return F.transform_values(entries, lambda _key, value: typed_at(value, "$", wanted.valueType))
+    if isinstance(wanted, ArrayType | MapType):
+        # One cast takes the whole container apart, which is several times faster than a path per element.
+        return _with_typed_leaves(F.try_variant_get(document, path, _with_variant_leaves(wanted)), wanted)
     if isinstance(wanted, IntegralType):
         return integer_at(document, path, wanted.simpleString())
     if isinstance(wanted, StringType):
@@ -77,9 +79,30 @@ def artist_names_at(document: ColumnLike, path: str) -> Column:
 
 def durations_at(document: ColumnLike, path: str) -> Column:
     """The ``duration_ms`` of each track in the list at a path."""
-    return F.transform(list_at(document, path), lambda track: integer_at(track, "$.duration_ms", "bigint"))
+    return typed_at(document, path, "array<struct<duration_ms:bigint>>")["duration_ms"]
 
 
 def _scalar_at(document: ColumnLike, path: str, variant_type: str, sql_type: str) -> Column:
     has_type = F.schema_of_variant(value_at(document, path)) == variant_type
     return F.when(has_type, F.try_variant_get(document, path, sql_type))
+
+
+def _with_variant_leaves(shape: DataType) -> str:
+    if isinstance(shape, StructType):
+        return f"struct<{','.join(f'{f.name}:{_with_variant_leaves(f.dataType)}' for f in shape)}>"
+    if isinstance(shape, ArrayType):
+        return f"array<{_with_variant_leaves(shape.elementType)}>"
+    if isinstance(shape, MapType):
+        return f"map<string,{_with_variant_leaves(shape.valueType)}>"
+    return "variant"
+
+
+def _with_typed_leaves(value: Column, shape: DataType) -> Column:
+    if isinstance(shape, StructType):
+        fields = [_with_typed_leaves(value[f.name], f.dataType).alias(f.name) for f in shape]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(shape, ArrayType):
+        return F.transform(value, lambda item: _with_typed_leaves(item, shape.elementType))
+    if isinstance(shape, MapType):
+        return F.transform_values(value, lambda _key, item: _with_typed_leaves(item, shape.valueType))
+    return typed_at(value, "$", shape)

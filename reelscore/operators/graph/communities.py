@@ -62,7 +62,7 @@ def _pulls(seats: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
     team = Window.partitionBy("team")
     voices = F.count("*").over(Window.partitionBy("team", "community"))
     return (
-        lookup_join(seats, labels, "member")
+        lookup_join(seats, labels, "member", salt_by="team")
         .repartition("team")
         .withColumn("own", F.struct(voices.alias("voices"), F.xxhash64(F.lit(seed), "community"), "community"))
         .withColumn("leader", F.max("own").over(team))

@@ -1,26 +1,27 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.operators.joins import lookup_join
-from reelscore.scratch import stage
+from reelscore.scratch import checkpoint, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` of the undirected ``source``-``target`` links, with one node of its ``component`` as label.
 
-    In each pass, every node merges into the member of its neighbourhood with the lowest hash. That removes
-    a constant share of the nodes, so the number of passes grows with the logarithm of a component's size
-    and not with its diameter. A node's neighbours are only ever reduced to a minimum, never gathered.
+    Each pass merges nodes that are close to each other and removes a constant share of them, so the number
+    of passes grows with the logarithm of a component's size and not with its diameter. A node's neighbours
+    are only ever reduced to a minimum, never gathered.
     """
-    edges = stage(links.select("source", "target").distinct())
+    edges = links.select("source", "target")
     merges = []
     while not merges or not edges.isEmpty():
-        merges.append(stage(_lowest_neighbours(edges, seed=len(merges))))
-        contracted = _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
+        merges.append(checkpoint(_representatives(edges, seed=len(merges))))
+        halfway = _relabel(edges, "source", merges[-1], salt_by="target").distinct()
         edges = stage(
-            contracted.where("source != target")
+            _relabel(halfway, "target", merges[-1])
+            .where("source != target")
             .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
             .distinct()
         )
@@ -32,17 +33,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stage(labels)
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> str:
-        return f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)"
+def _representatives(edges: DataFrame, seed: int) -> DataFrame:
+    """Every node picks its neighbour with the lowest hash, and merges into that or that neighbour's pick.
 
-    ends = edges.selectExpr(
-        f"least({ranked('source')}, {ranked('target')}) AS lower", "explode(array(source, target)) AS node"
-    )
-    return ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))
+    Taking the lower of the two collapses a whole star, such as a compilation with its titles, at once.
+    """
+    ends = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
+    picks = ends.groupBy("node").agg(F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)) AS pick"))
+    onward = picks.selectExpr("node AS picked", "pick AS next_pick")
+    both = lookup_join(picks.withColumn("picked", F.col("pick.neighbour")), onward, "picked")
+    return both.selectExpr("node", "least(pick, next_pick).neighbour AS component")
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, salt_by: str | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by their label; nodes without one stay."""
-    labelled = lookup_join(rows, labels.selectExpr(f"node AS {column}", "component AS _label"), column, "left")
+    renamed = labels.selectExpr(f"node AS {column}", "component AS _label")
+    labelled = lookup_join(rows, renamed, column, "left", salt_by)
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -21,7 +21,8 @@ def hops_from(teams: DataFrame, origins: DataFrame) -> DataFrame:
     frontier = checkpoint(origins.selectExpr("member", "0 AS hops", "nullif(member, member) AS via"))
     behind = reached = frontier
     for hops in itertools.count(1):
-        entered = lookup_join(seats, frontier, "member").groupBy("team").agg(F.min("member").alias("via"))
+        taken = lookup_join(seats, frontier, "member", salt_by="team")
+        entered = taken.groupBy("team").agg(F.min("member").alias("via"))
         partners = lookup_join(seats, entered, "team").groupBy("member").agg(F.min("via").alias("via"))
         # Links go both ways, so a partner that was reached before is in one of the last two levels.
         new = partners.join(frontier.unionByName(behind), "member", "left_anti")

@@ -1,47 +1,45 @@
 """Weighted PageRank on a graph of teams."""
 
 import itertools
+import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscore.operators.graph.teams import memberships, strengths
 from reelscore.operators.joins import lookup_join
 from reelscore.scratch import checkpoint, stage
 
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 4
 
 
 def pagerank(teams: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Each linked ``member`` with its ``score``. The scores sum to 1, each within ``tolerance`` relatively.
 
-    The bound is proven, not assumed: if no score is further from its own update than ``tolerance`` times
-    the teleport share, none is further than ``tolerance`` times itself from the solution. Because links go
-    both ways, Chebyshev extrapolation applies and needs under a third of the steps of power iteration.
+    Because links go both ways, Chebyshev extrapolation applies and needs under a third of the steps of
+    power iteration. It runs until the bound is proven, not for a fixed number of steps.
     """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError(f"need 0 <= damping < 1 and a positive tolerance, got {damping} and {tolerance}")
-    seats = stage(memberships(teams).where("size > 1").drop("size"))
-    members = checkpoint(strengths(teams))
-    count, total_strength = members.agg(F.count("*"), F.sum("strength")).first()
-    teleport = (1 - damping) / max(count, 1)
-    first_guess = teleport + damping * F.col("strength") / F.lit(total_strength)
-    state = members.withColumns({"score": first_guess, "previous": first_guess})
+    if not (0 < damping < 1 and tolerance > 0):
+        raise ValueError(f"need 0 < damping < 1 and a positive tolerance, got {damping} and {tolerance}")
+    # Every step shuffles the memberships, so names are replaced by numbers for the duration.
+    members = stage(strengths(teams).withColumn("id", F.monotonically_increasing_id()))
+    numbered = checkpoint(teams.where("size(members) > 1").withColumn("team", F.monotonically_increasing_id()))
+    seats = stage(lookup_join(memberships(numbered), members, "member", salt_by="team").select("team", "weight", "id"))
 
+    count = max(members.count(), 1)
+    teleport = (1 - damping) / count
+    state = members.withColumns({"score": F.lit(1 / count), "previous": F.lit(1 / count)})
     momentum = 1.0
     for step in itertools.count(1):
-        state = _update(seats, state, teleport, damping).select(
-            "member",
-            "strength",
-            "update",
-            (momentum * F.expr("update - previous") + F.col("previous")).alias("score"),
-            F.col("score").alias("previous"),
+        state = _update(seats, state, teleport, damping).selectExpr(
+            "id", "strength", "update", f"{momentum}D * (update - previous) + previous AS score", "score AS previous"
         )
         momentum = 1 / (1 - damping**2 * (0.5 if step == 1 else momentum / 4))
         if step % STEPS_PER_CHECKPOINT == 0:
             state = checkpoint(state)
-            if state.where(F.expr("abs(update - previous)") > tolerance * teleport).isEmpty():
-                return state.selectExpr("member", "update AS score")
+            allowed = tolerance * _residual_per_error(F.col("update"), teleport, damping)
+            if state.where(F.expr("abs(update - previous)") > allowed).isEmpty():
+                return members.join(state, "id").selectExpr("member", "update AS score")
 
 
 def _update(seats: DataFrame, state: DataFrame, teleport: float, damping: float) -> DataFrame:
@@ -49,8 +47,19 @@ def _update(seats: DataFrame, state: DataFrame, teleport: float, damping: float)
     offer = F.expr("weight * score / strength")
     received = F.sum(offer).over(Window.partitionBy("team")) - offer
     return (
-        lookup_join(seats, state, "member")
+        lookup_join(seats, state, "id", salt_by="team")
         .withColumn("received", received)
-        .groupBy("member", "strength", "score", "previous")
+        .groupBy("id", "strength", "score", "previous")
         .agg((teleport + damping * F.sum("received")).alias("update"))
     )
+
+
+def _residual_per_error(score: Column, teleport: float, damping: float) -> Column:
+    """How far a score may be from its own update for each unit of relative error in the result.
+
+    Residuals in proportion to the teleport share cause errors in the same proportion to the scores.
+    Residuals in proportion to the scores are magnified by the mean length of the random walks that end at
+    a member, which cannot exceed ``walk_length``. Half of the allowance goes to each kind.
+    """
+    walk_length = 1 + 1 / (1 - damping) + math.log(teleport) / math.log(damping)
+    return (teleport + score / walk_length) / 2

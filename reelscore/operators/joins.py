@@ -1,15 +1,18 @@
-"""Equi-joins that spread a hot key over many tasks."""
+"""Equi-joins that spread a hot key over many tasks, and broadcasts behind a size check."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.scratch import checkpoint
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 PREFILTER_KEYS = 2_000_000
-TILE_ROWS = 1000
+# A hot key is cut into parts of about this many rows. Its size is estimated from one row in SAMPLE_EVERY.
+PART_ROWS = 1000
+SAMPLE_EVERY = 100
+MAX_HOT_KEYS = 10_000
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -26,70 +29,89 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = PREFILTER_KEYS) -> DataFrame:
     """Ahead of a join with ``wanted``, drop rows that cannot match while they are being scanned.
 
-    The filter is a broadcast of at most ``max_keys`` key hashes. If ``wanted`` has more rows, nothing is
-    dropped and the join does all the work.
+    The filter is a broadcast of at most ``max_keys`` key hashes. If ``wanted`` has more rows, or ``rows``
+    are few anyway, nothing is dropped and the join does all the work.
     """
-    if wanted.count() > max_keys:
+    if is_small(rows) or wanted.count() > max_keys:
         return rows
     hashes = wanted.select(F.xxhash64(key).alias("_wanted"))
     return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the limit up to which it broadcasts on its own."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` at full parallelism, ahead of a step that multiplies rows.
 
     Adaptive execution sizes partitions by their input and would merge them for such a step.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", salt_by: str | None = None
+) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a table with one or a few rows per key.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and no
-    later step relies on the join's partitioning. A ``lookup`` that was just grouped by the same key
-    breaks that rule, and the hot key then stays in one task. Joining on the key's hash as well, and
-    dropping it afterwards, meets both conditions.
+    With ``salt_by``, a column that varies within a key, hot keys are found and salted. That reads the key
+    column once more, so it suits rows that come from a scan or a checkpoint.
+
+    In any case the join is one that adaptive execution can split. It does that only if both sides come
+    straight from a shuffle and no later step relies on the join's partitioning, so not for a ``lookup``
+    that was just grouped by the same key. Joining on the key's hash as well meets both conditions.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    if salt_by and not (is_small(rows) or is_small(lookup)):
+        left, right = _salt(left, right, _hot_keys(left, salt_by), salt_by, "_salt")
+        keys.append("_salt")
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash", "_salt")
 
 
-def tiled_left_join(
-    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def tiled_left_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
     """A left join for results that must list every match of a key that is frequent on both sides.
 
-    The matches of a key with more than ``tile_rows`` rows on a side are cut into tiles of about
-    ``tile_rows`` by ``tile_rows``, each of which is a join key of its own. Rows go to tiles by the hash
-    of their id, so a task that is run again produces the same tile.
+    Both sides are salted, which cuts the matches of such a key into a grid of tiles that are joined apart.
     """
-    sides = left.selectExpr(f"xxhash64({key}) AS _key_hash", "true AS _is_left").unionByName(
-        right.dropna(subset=[key]).selectExpr(f"xxhash64({key}) AS _key_hash", "false AS _is_left")
-    )
-    grids = sides.groupBy("_key_hash").agg(
-        F.expr(f"greatest(ceil(count_if(_is_left) / {tile_rows:d}), 1) AS _height"),
-        F.expr(f"greatest(ceil(count_if(NOT _is_left) / {tile_rows:d}), 1) AS _width"),
-    )
-    crowded = broadcast_if_small(grids.where("_height > 1 OR _width > 1"))
+    left, right = (side.withColumn("_key_hash", F.xxhash64(key)) for side in (left, right.dropna(subset=[key])))
+    hot_left, hot_right = _hot_keys(left, left_id), _hot_keys(right, right_id)
+    left, right = _salt(left, right, hot_left, left_id, "_row")
+    right, left = _salt(right, left, hot_right, right_id, "_column")
+
+    tile = [key, "_row", "_column"]
+    matches = spread(right.drop("_key_hash").withColumn("_matched", F.lit(True)), *tile)
+    joined = spread(left.join(hot_right, "_key_hash", "left"), *tile).join(matches, tile, "left")
+    # A left row that was copied into several tiles has matches, even if one of its tiles is empty.
+    return joined.where("_matched OR _parts IS NULL").drop("_key_hash", "_row", "_column", "_parts", "_matched")
 
-    def tiles(side: DataFrame, row: Column, column: Column) -> DataFrame:
-        sized = side.withColumn("_key_hash", F.xxhash64(key)).join(crowded, "_key_hash", "left")
-        placed = sized.fillna(1, ["_height", "_width"]).withColumn("_row", row).withColumn("_column", column)
-        return spread(placed.drop("_key_hash", "_height"), key, "_row", "_column")
 
-    left_tiles = tiles(left, _one_of("_height", left_id), _each_of("_width"))
-    right_tiles = tiles(right.dropna(subset=[key]), _each_of("_height"), _one_of("_width", right_id))
-    joined = left_tiles.join(right_tiles.withColumnRenamed("_width", "_met"), [key, "_row", "_column"], "left")
-    # A left row that was copied into several tiles has matches, even if one of its tiles is empty.
-    return joined.where("_met IS NOT NULL OR _width = 1").drop("_row", "_column", "_width", "_met")
+def _hot_keys(rows: DataFrame, row_id: str) -> DataFrame:
+    """The number of ``_parts`` for each of the most frequent key hashes, marked for broadcast.
+
+    The sample only steers the partitioning, never the result. It is drawn by hash, so both sides of a
+    join, and every task that is run again, agree on it.
+    """
+    sample = rows.where(f"pmod(xxhash64({row_id}, 'sample'), {SAMPLE_EVERY}) = 0")
+    parts = f"least(ceil(count(*) * {SAMPLE_EVERY} / {PART_ROWS}), {8 * _shuffle_partitions(rows)})"
+    hot = sample.groupBy("_key_hash").agg(F.expr(parts).alias("_parts")).where("_parts > 1")
+    return F.broadcast(hot.orderBy(F.desc("_parts"), "_key_hash").limit(MAX_HOT_KEYS))
 
 
-def _one_of(count: str, row_id: str) -> Column:
-    return F.expr(f"pmod(xxhash64({row_id}), {count})")
+def _salt(split: DataFrame, copied: DataFrame, hot: DataFrame, row_id: str, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Put each row of ``split`` in one of its key's parts, and each row of ``copied`` in all of them."""
+
+    def place(side: DataFrame, part: str) -> DataFrame:
+        return side.join(hot, "_key_hash", "left").withColumn(salt, F.expr(part)).drop("_parts")
+
+    return (
+        place(split, f"pmod(xxhash64({row_id}), coalesce(_parts, 1))"),
+        place(copied, "explode(sequence(0L, coalesce(_parts, 1) - 1))"),
+    )
 
 
-def _each_of(count: str) -> Column:
-    return F.expr(f"explode(sequence(0L, {count} - 1))")
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

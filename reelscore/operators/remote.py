@@ -25,7 +25,8 @@ def call_service(
     def call(client: Client, request: dict) -> dict:
         try:
             status, body = client(**request)
-            return {"http_status": pa.scalar(int(status), pa.int32()), "body": pa.scalar(body, pa.string())}
+            # Converting here makes an answer of the wrong type this call's error, and not the task's.
+            return {"http_status": int(status), "body": None if body is None else body.encode()}
         except Exception as error:
             return {"error": repr(error)}
 

@@ -21,7 +21,7 @@ MAX_DROPPED = 2
 
 
 def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every distinct ``left`` and ``right`` set whose ``similarity`` reaches the threshold.
+    """Every distinct ``left_set`` and ``right_set`` whose ``similarity`` reaches the threshold.
 
     Each input is one column of sorted arrays without repeats. Null and empty sets match nothing.
     """
@@ -43,13 +43,13 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
         .distinct()
     )
     compared = (
-        candidates.join(sets.where("is_left").selectExpr("id AS left_id", "items AS left"), "left_id")
-        .join(sets.where("NOT is_left").selectExpr("id AS right_id", "items AS right"), "right_id")
-        .withColumn("shared", F.size(F.array_intersect("left", "right")))
-        .withColumn("either", F.expr("size(left) + size(right) - shared"))
+        candidates.join(sets.where("is_left").selectExpr("id AS left_id", "items AS left_set"), "left_id")
+        .join(sets.where("NOT is_left").selectExpr("id AS right_id", "items AS right_set"), "right_id")
+        .withColumn("shared", F.size(F.array_intersect("left_set", "right_set")))
+        .withColumn("either", F.expr("size(left_set) + size(right_set) - shared"))
     )
     similar = compared.where(_reaches("shared", "either", threshold))
-    return similar.selectExpr("left", "right", "shared / either AS similarity")
+    return similar.selectExpr("left_set", "right_set", "shared / either AS similarity")
 
 
 def _large_overlap(threshold: Fraction) -> int:
@@ -68,15 +68,15 @@ def _subset_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
             .where(_reaches("size(subset) - 1", "size(subset) + dropped", threshold))
             .selectExpr("*", "posexplode(subset) AS (position, item)")
             .where("position >= first_free")
-            .selectExpr(
-                "id", "is_left", "array_remove(subset, item) AS subset", f"{dropped} AS dropped", "position AS first_free"
-            )
+            .withColumns({"subset": F.array_remove("subset", F.col("item")), "dropped": F.lit(dropped)})
+            .selectExpr("id", "is_left", "subset", "dropped", "position AS first_free")
         )
+    outside = "IF(is_left, array(dropped, added), array(added, dropped))"
     return (
         reduce(DataFrame.unionByName, levels)
         .withColumn("added", F.expr(f"explode(sequence(0, {MAX_DROPPED} - dropped))"))
         .where(_reaches("size(subset)", "size(subset) + dropped + added", threshold))
-        .selectExpr("id", "is_left", "xxhash64(subset, IF(is_left, array(dropped, added), array(added, dropped))) AS signature")
+        .selectExpr("id", "is_left", f"xxhash64(subset, {outside}) AS signature")
     )
 
 

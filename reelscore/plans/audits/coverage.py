@@ -19,10 +19,10 @@ def coverage_funnel(movies: DataFrame, search_results: DataFrame, hits: DataFram
         .agg(F.expr("bool_or(NOT logged) AS has_results"), F.expr("bool_or(logged) AS has_hit"))
     )
     stored = soundtracks.groupBy(title_key("Movie_Title")).agg(F.expr(f"bool_or({IS_COMPLETE}) AS has_complete"))
-    dated = movies.select("title", "genre_ids", decade(release_year()).alias("decade"))
+    dated = movies.select("movie_id", "title", "genre_ids", decade(release_year()).alias("decade"))
     with_stored = join_by_title(dated, stored, "left").select("*", search_query("title"))
     return (
-        by_genre(lookup_join(with_stored, searched, "query", "left"))
+        by_genre(lookup_join(with_stored, searched, "query", "left", salt_by="movie_id"))
         .groupBy("genre_id", "decade")
         .agg(
             F.count("*").alias("movie_count"),

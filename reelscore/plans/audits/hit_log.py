@@ -42,10 +42,10 @@ def drifted_hits(hits: DataFrame, search_results: DataFrame) -> DataFrame:
         .agg(F.max_by("raw_data.id", "seq").alias("logged_album_id"))
         .select("*", search_query("search_term"))
     )
-    listed = search_results.selectExpr("query", "rank", "album.id").where("id IS NOT NULL")
+    listed = search_results.where("album.id IS NOT NULL").groupBy("query", "album.id").agg(F.min("rank").alias("rank"))
     # The logged terms are added once more, so that those without any result form a group too.
     compared = (
-        lookup_join(listed, logged, "query")
+        lookup_join(listed, logged, "query", salt_by="id")
         .unionByName(logged, allowMissingColumns=True)
         .groupBy("search_term", "logged_album_id")
         .agg(
@@ -74,7 +74,7 @@ def tangles(hits: DataFrame) -> DataFrame:
         F.expr("count_if(is_album) AS album_count"),
         F.expr("count_if(NOT is_album) AS title_count"),
     )
-    albums = lookup_join(nodes.where("is_album"), sizes, "component")
+    albums = lookup_join(nodes.where("is_album"), sizes, "component", salt_by="node")
     return albums.selectExpr("substr(node, 2) AS album_id", "component_id", "album_count", "title_count")
 
 

@@ -55,7 +55,7 @@ def same_recordings(catalog: DataFrame, min_tracks: int = MIN_REISSUE_TRACKS) ->
         F.expr("min_by(album_id, struct(popularity IS NULL, -bigint(popularity), album_id)) AS main_album_id"),
         F.count("*").alias("group_size"),
     )
-    members = lookup_join(recordings, groups.where("group_size > 1"), "durations")
+    members = lookup_join(recordings, groups.where("group_size > 1"), "durations", salt_by="album_id")
     return members.selectExpr("album_id", "main_album_id", "group_size", "size(durations) AS listed_tracks")
 
 

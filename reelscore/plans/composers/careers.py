@@ -42,7 +42,8 @@ def summarize_careers(movies: DataFrame, documents: DataFrame) -> DataFrame:
         F.max("last_year").alias("last_year"),
         F.try_divide(F.sum("ratings"), F.sum("rated")).alias("avg_rating"),
     )
-    per_genre = lookup_join(credits, films, "title_lower").groupBy("composer", "genre_id").agg(career.alias("career"))
+    works = lookup_join(credits, films, "title_lower", salt_by="composer")
+    per_genre = works.groupBy("composer", "genre_id").agg(career.alias("career"))
     return (
         per_genre.groupBy("composer")
         .agg(

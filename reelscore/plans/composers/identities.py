@@ -70,7 +70,7 @@ def resolve_identities(catalog: DataFrame, documents: DataFrame) -> DataFrame:
 
     usual = F.expr("min(struct(-credit_albums, length(credit), credit, name, has_suffix)) AS usual")
     identities = (
-        lookup_join(credits, people, "credit")
+        lookup_join(credits, people, "credit", salt_by="album_id")
         .groupBy("person")
         .agg(usual, F.count_distinct("album_id").alias("composer_albums"))
     )

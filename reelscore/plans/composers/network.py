@@ -56,7 +56,7 @@ def circles(teams: DataFrame) -> DataFrame:
     """Each linked artist's community, named after its member that sorts first."""
     labelled = find_communities(teams)
     names = labelled.groupBy("community").agg(F.min("member").alias("name"), F.count("*").alias("community_size"))
-    named = lookup_join(labelled, names, "community")
+    named = lookup_join(labelled, names, "community", salt_by="member")
     return named.selectExpr("member AS artist", "strength AS link_weight", "name AS community", "community_size")
 
 

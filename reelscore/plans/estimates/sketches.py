@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscore.functions.dates import album_year, decade, release_year, utc_day
-from reelscore.operators.joins import lookup_join
 from reelscore.functions.text import title_key
+from reelscore.operators.joins import lookup_join
 from reelscore.plans.composers.careers import title_credits
 from reelscore.plans.relations import by_genre
 from reelscore.sources.inputs import read_table, read_tables
@@ -25,13 +25,14 @@ def distinct_composers(movies: DataFrame, documents: DataFrame) -> DataFrame:
     dated = movies.select(title_key("title"), "genre_ids", decade(release_year()).alias("decade"))
     cells = by_genre(dated).select("title_lower", "genre_id", "decade").distinct()
     estimate = F.theta_sketch_estimate(F.theta_union_agg("composers", SKETCH_LOG_SIZE))
-    return lookup_join(cells, sketches, "title_lower").groupBy("genre_id", "decade").agg(estimate.alias("composer_count"))
+    credited = lookup_join(cells, sketches, "title_lower")
+    return credited.groupBy("genre_id", "decade").agg(estimate.alias("composer_count"))
 
 
 def track_quantiles(catalog: DataFrame) -> DataFrame:
     """The exact number of timed tracks and their estimated duration quantiles per album type and decade."""
-    albums = catalog.select("album_type", decade(album_year("release_date")).alias("decade"), "tracks.items.duration_ms")
-    tracks = albums.withColumn("ms", F.explode("duration_ms")).where("ms > 0")
+    albums = catalog.withColumn("decade", decade(album_year("release_date")))
+    tracks = albums.withColumn("ms", F.explode("tracks.items.duration_ms")).where("ms > 0")
     quantiles = F.percentile_approx("ms", list(TRACK_QUANTILES.values()), QUANTILE_ACCURACY)
     groups = tracks.groupBy("album_type", "decade").agg(F.count("*").alias("track_count"), quantiles.alias("at"))
     return groups.withColumns({name: F.col("at")[i] for i, name in enumerate(TRACK_QUANTILES)}).drop("at")

@@ -19,7 +19,7 @@ def frequent_combinations(movies: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     sets = checkpoint(
         movies.groupBy(genre_set())
-        .agg(F.count("*").alias("movies"), F.sum("vote_average").alias("ratings"), F.count("vote_average").alias("rated"))
+        .agg(*map(F.expr, ["count(*) AS movies", "sum(vote_average) AS ratings", "count(vote_average) AS rated"]))
         .where("size(genre_set) > 0")
     )
     total, longest = sets.agg(F.sum("movies"), F.max(F.size("genre_set"))).fillna(0).first()

@@ -43,19 +43,14 @@ def track_averages(
     return totals.select("genre_id", "pair_count", mean_to_hundredths("tracks", "pair_count").alias("avg_tracks"))
 
 
-def soundtracks_by_genre(movies: DataFrame, soundtracks: DataFrame, genre_id: int | None = None) -> DataFrame:
-    """Each soundtrack once per ``genre_id`` of its title, with the number of ``movies`` it pairs with there."""
-    titled = soundtracks.select("*", title_key("Movie_Title"))
-    return lookup_join(titled, title_genres(movies, genre_id), "title_lower")
-
-
 def composer_mentions(movies: DataFrame, soundtracks: DataFrame, genre_id: int | None = None) -> DataFrame:
     """How often each comma-separated piece of ``Artists`` occurs over each genre's pairs."""
+    pieces = soundtracks.withColumn("piece", F.explode(credit_pieces("Artists")))
+    per_title = pieces.groupBy(title_key("Movie_Title"), F.trim("piece").alias("Composer")).count()
     return (
-        soundtracks_by_genre(movies, soundtracks, genre_id)
-        .withColumn("piece", F.explode(credit_pieces("Artists")))
-        .groupBy("genre_id", F.trim("piece").alias("Composer"))
-        .agg(F.sum("movies").alias("count"))
+        lookup_join(per_title, title_genres(movies, genre_id), "title_lower", salt_by="Composer")
+        .groupBy("genre_id", "Composer")
+        .agg(F.expr("sum(count * movies) AS count"))
     )
 
 
@@ -68,9 +63,10 @@ def leading_composers(mentions: DataFrame, composer_count: int = COMPOSER_COUNT)
 def length_distribution(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """The mean and exact quantiles of playing time in minutes; an album counts once in each of its genres."""
     timed = soundtracks.where("Total_Soundtrack_Duration_ms > 0").select(
-        "Movie_Title", (F.col("Total_Soundtrack_Duration_ms") / MS_PER_MINUTE).alias("minutes")
+        "album_id", title_key("Movie_Title"), (F.col("Total_Soundtrack_Duration_ms") / MS_PER_MINUTE).alias("minutes")
     )
-    figures = exact_quantiles(soundtracks_by_genre(movies, timed), ["genre_id"], "minutes", LENGTH_QUANTILES)
+    members = lookup_join(timed, title_genres(movies), "title_lower", salt_by="album_id")
+    figures = exact_quantiles(members, ["genre_id"], "minutes", LENGTH_QUANTILES)
     return figures.withColumnsRenamed({"count": "album_count", "mean": "mean_minutes"})
 
 

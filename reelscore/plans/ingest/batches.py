@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelscore.operators.joins import lookup_join
 from reelscore.operators.merge import upsert
 from reelscore.operators.ordered import number_rows
-from reelscore.plans.ingest.enrich import build_documents, catalog_details
+from reelscore.plans.ingest.enrich import assemble_documents, catalog_details
 from reelscore.plans.ingest.stores import current_documents, current_hits, document_store
 from reelscore.plans.relations import with_album_id
 from reelscore.scratch import checkpoint
@@ -31,7 +31,7 @@ def hit_outcomes(hits: DataFrame, details: DataFrame) -> DataFrame:
     logged = with_album_id(hits).select("seq", "album_id")
     owners = logged.groupBy("album_id").agg(F.min("seq").alias("owner")).join(details, "album_id", "left_semi")
     outcome = "CASE WHEN owner IS NULL THEN 'rejected' WHEN owner = seq THEN 'stored' ELSE 'repeated' END"
-    return lookup_join(logged, owners, "album_id", "left").selectExpr("seq", f"{outcome} AS outcome")
+    return lookup_join(logged, owners, "album_id", "left", salt_by="seq").selectExpr("seq", f"{outcome} AS outcome")
 
 
 def enrichment_ledger(warehouse: Warehouse) -> KeyedTable:
@@ -63,16 +63,14 @@ def enrich_open_batches(
         *(F.expr(f"count_if(outcome = '{name}') AS {name}_hits") for name in ("stored", "repeated", "rejected")),
     )
     if ledger.exists():
-        batches = batches.join(ledger.read(), ["first_position", "last_position"], "left_anti").select(
-            *batches.columns
-        )
+        unrecorded = batches.join(ledger.read(), ["first_position", "last_position"], "left_anti")
+        batches = unrecorded.select(*batches.columns)
     batches = checkpoint(batches)
-    first_open = batches.agg(F.min("batch_no")).first()[0]
-    if first_open is not None:
-        if max_batches is not None:
-            batches = batches.where(F.col("batch_no") < first_open + max_batches)
-        owners = placed.where("outcome = 'stored'").join(batches, "batch_no", "left_semi")
-        documents = build_documents(hits.join(owners, "seq", "left_semi"), details).drop("seq")
+    first, last = batches.agg(F.min("batch_no"), F.max("batch_no")).first()
+    if first is not None:
+        chosen = F.col("batch_no").between(first, last if max_batches is None else min(last, first + max_batches - 1))
+        batches, owners = batches.where(chosen), placed.where(chosen).where("outcome = 'stored'")
+        documents = assemble_documents(hits.join(owners, "seq", "left_semi"), details).drop("seq")
         document_store(warehouse).write(upsert(current_documents(warehouse, data_dir), documents, "album_id"))
     ledger.upsert(batches)
 

@@ -23,15 +23,21 @@ def catalog_details(catalog: DataFrame) -> DataFrame:
     return catalog.select(F.col("id").alias("album_id"), album_details())
 
 
+def assemble_documents(hits: DataFrame, details: DataFrame) -> DataFrame:
+    """The document that each hit makes with its album's ``details``, if it has any, and the hit's ``seq``."""
+    found = with_album_id(hits).select("album_id", "seq", owner_title().alias("movie_title"), album_info("raw_data"))
+    return found.join(details, "album_id")
+
+
 def build_documents(hits: DataFrame, details: DataFrame) -> DataFrame:
-    """One document, with the ``seq`` of its owning hit, per logged album that has ``details``."""
-    owned = first_hits(hits).select("album_id", "seq", owner_title().alias("movie_title"), album_info("raw_data"))
-    return owned.join(details, "album_id")
+    """One document per logged album that has ``details``, made from the hit that owns the album."""
+    return assemble_documents(first_hits(hits), details)
 
 
 def unusable_hits(hits: DataFrame, details: DataFrame) -> DataFrame:
     """The hits that have no album id or whose album has no ``details``, with the ``reason``."""
-    matched = lookup_join(with_album_id(hits), details.selectExpr("album_id", "true AS known"), "album_id", "left")
+    known = details.selectExpr("album_id", "true AS known")
+    matched = lookup_join(with_album_id(hits), known, "album_id", "left", salt_by="seq")
     reason = "IF(album_id IS NULL, 'no_id', 'no_details') AS reason"
     return matched.where("known IS NULL").selectExpr("seq", "search_term", "album_id", reason)
 

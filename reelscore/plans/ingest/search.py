@@ -43,7 +43,8 @@ def search_titles(titles: DataFrame, search_results: DataFrame) -> DataFrame:
     That is ``no_hit`` without results, ``error`` if the top hit has no album id, and else ``stored``.
     """
     asked = titles.select("*", search_query("search_term"))
-    answered = lookup_join(asked, top_hits(prefilter(search_results, asked, "query")), "query", "left")
+    best = top_hits(prefilter(search_results, asked, "query"))
+    answered = lookup_join(asked, best, "query", "left", salt_by="movie_id" if "movie_id" in titles.columns else None)
     status = F.expr("CASE WHEN rank IS NULL THEN 'no_hit' WHEN album.id IS NULL THEN 'error' ELSE 'stored' END")
     return answered.select(*titles.columns, "rank", "album", status.alias("status"))
 

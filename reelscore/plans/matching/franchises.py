@@ -63,7 +63,7 @@ def find_franchises(movies: DataFrame, documents: DataFrame, max_remakes: int =
     """
     films = distinct_films(movies)
     stems = films.groupBy("stem").agg(F.count("*").alias("films"), F.expr("count_if(NOT is_sequel) AS namesakes"))
-    related = checkpoint(lookup_join(films, stems.where("films > 1"), "stem"))
+    related = checkpoint(lookup_join(films, stems.where("films > 1"), "stem", salt_by="movie_id"))
     members = (
         related.join(own_soundtracks(related, documents), "movie_id", "left")
         .withColumn("circle", F.expr(f"IF(namesakes > {max_remakes:d}, lower(composer), '')"))

@@ -50,21 +50,16 @@ def nearest_soundtracks(movies: DataFrame, documents: DataFrame) -> DataFrame:
         documents.groupBy(title_key("movie_title"), album_year("album_info.release_date").alias("year"))
         .agg(F.min("album_id").alias("id"))
         .groupBy("title_lower")
-        .agg(F.collect_list(F.struct("id", "year")).alias("albums"))
+        .agg(F.expr("sort_array(collect_list(struct(id, year))) AS albums"))
+        .select("title_lower", "albums.id", "albums.year")
     )
-    best = F.expr("""
-        array_min(transform(albums, album -> struct(
-            album.year - movie_year IS NULL AS unknown,
-            abs(album.year - movie_year) AS distance,
-            album.id AS id,
-            album.year AS year)))""")
     dated = movies.select("movie_id", "title", release_year().alias("movie_year"))
     return (
         join_by_title(dated, choices)
-        .withColumn("best", best)
-        .selectExpr(
-            "movie_id", "best.id AS album_id", "movie_year", "best.year AS album_year", "best.year - movie_year AS year_gap"
-        )
+        .withColumn("distances", F.expr("transform(year, album_year -> abs(album_year - movie_year))"))
+        .withColumn("best", F.expr("int(coalesce(array_position(distances, array_min(distances)), 1)) - 1"))
+        .selectExpr("movie_id", "id[best] AS album_id", "movie_year", "year[best] AS album_year")
+        .withColumn("year_gap", F.expr("album_year - movie_year"))
     )
 
 

@@ -26,7 +26,8 @@ def match_levels(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
         .groupBy("level", "form")
         .agg(F.expr("struct(level, min(movie_id) AS movie_id, count(*) AS movie_count) AS found"))
     )
-    tried = lookup_join(_title_forms(soundtracks, "Movie_Title", "album_id"), known, ["level", "form"], "left")
+    forms = _title_forms(soundtracks, "Movie_Title", "album_id")
+    tried = lookup_join(forms, known, ["level", "form"], "left", salt_by="album_id")
     best = tried.groupBy("album_id").agg(F.min("found").alias("found"))
     return best.select(
         "album_id",
@@ -44,14 +45,14 @@ def closest_titles(movies: DataFrame, soundtracks: DataFrame, max_edits: int = M
         .agg(F.min("movie_id").alias("movie_id"), F.min_by("title", "movie_id").alias("title"))
     )
     stored = soundtracks.where(has_text("Movie_Title")).select("album_id", title_key("Movie_Title"))
-    orphans = checkpoint(lookup_join(stored, titles, "title_lower", "left_anti"))
+    orphans = checkpoint(lookup_join(stored, titles, "title_lower", "left_anti", salt_by="album_id"))
     near = near_texts(orphans.select("title_lower").distinct(), titles.select("title_lower"), max_edits)
     closest = (
         near.join(titles, F.expr("target = title_lower"))
         .groupBy(F.col("probe").alias("title_lower"))
         .agg(F.min(F.struct("distance", "movie_id", "title")).alias("closest"))
     )
-    suggested = lookup_join(orphans, closest, "title_lower", "left")
+    suggested = lookup_join(orphans, closest, "title_lower", "left", salt_by="album_id")
     return suggested.select("album_id", "closest.movie_id", "closest.title", "closest.distance")
 
 
@@ -61,11 +62,11 @@ def similarly_named(movies: DataFrame, catalog: DataFrame, min_similarity: float
     An album's name ends at its first bracket, where remarks such as ``(Original Score)`` begin.
     """
     name = F.regexp_extract("name", r"\A[^(\[]*", 0)
-    titles = checkpoint(movies.select("title").distinct().withColumn("left", F.sort_array(words("title"))))
-    albums = checkpoint(catalog.select(F.col("id").alias("album_id"), F.sort_array(words(name)).alias("right")))
-    similar = similar_sets(titles.select("left"), albums.select("right"), Fraction(str(min_similarity)))
-    matched = checkpoint(lookup_join(titles, similar, "left").drop("left"))
-    return tiled_left_join(matched, albums, "right", "title", "album_id").select("title", "album_id", "similarity")
+    titles = checkpoint(movies.select("title").distinct().withColumn("left_set", F.sort_array(words("title"))))
+    albums = checkpoint(catalog.select(F.col("id").alias("album_id"), F.sort_array(words(name)).alias("right_set")))
+    similar = similar_sets(titles.select("left_set"), albums.select("right_set"), Fraction(str(min_similarity)))
+    matched = checkpoint(lookup_join(titles, similar, "left_set", salt_by="title").drop("left_set"))
+    return tiled_left_join(matched, albums, "right_set", "title", "album_id").select("title", "album_id", "similarity")
 
 
 def normalized_title_match(spark: SparkSession, data_dir: str) -> DataFrame:

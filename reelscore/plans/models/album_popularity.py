@@ -38,9 +38,10 @@ def with_features(movies: DataFrame) -> DataFrame:
 def train(scored: DataFrame) -> LinearRegressionModel:
     """Fit a ridge regression in one pass. Movies that share a title share one score, and one unit of weight."""
     weights = scored.groupBy("title_lower").agg(F.expr("1 / count(*) AS weight"))
-    examples = lookup_join(scored, weights, "title_lower").withColumn("label", F.col("score").cast("double"))
-    examples = with_blank_examples(examples, (LOWEST_SCORE + HIGHEST_SCORE) / 2)
-    return LinearRegression(solver="normal", regParam=0.01, weightCol="weight").fit(checkpoint(with_features(examples)))
+    examples = lookup_join(scored, weights, "title_lower", salt_by="movie_id").selectExpr("*", "double(score) AS label")
+    examples = with_features(with_blank_examples(examples, (LOWEST_SCORE + HIGHEST_SCORE) / 2))
+    learner = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
+    return learner.fit(checkpoint(examples.select("features", "label", "weight")))
 
 
 def predict(model: LinearRegressionModel, movies: DataFrame) -> DataFrame:

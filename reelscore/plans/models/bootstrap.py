@@ -25,7 +25,10 @@ def slope_intervals(movies: DataFrame, soundtracks: DataFrame, resamples: int =
     cells = checkpoint(points.groupBy("genre_id", "vote_average", "score").agg(summarize("score").alias("scores")))
     fit = fit_lines(cells, ["genre_id"], "vote_average", "scores").where("slope IS NOT NULL")
 
-    slope = "IF(min(x_min) < max(x_max), try_divide(sum(n) * sum(xy) - sum(x) * sum(y), sum(n) * sum(xx) - sum(x) * sum(x)), NULL)"
+    slope = """
+        IF(min(x_min) < max(x_max),
+           try_divide(sum(n) * sum(xy) - sum(x) * sum(y), sum(n) * sum(xx) - sum(x) * sum(x)),
+           NULL)"""
     intervals = (
         _resampled_sums(cells, resamples)
         .groupBy("genre_id", "resample")
@@ -73,5 +76,6 @@ def _resampled_sums(cells: DataFrame, resamples: int) -> DataFrame:
             }
         )
 
-    schema = "genre_id int, resample int, n double, x double, y double, xx double, xy double, x_min double, x_max double"
+    sums = ", ".join(f"{name} double" for name in ("n", "x", "y", "xx", "xy", "x_min", "x_max"))
+    schema = f"genre_id int, resample int, {sums}"
     return spread(sharded, "genre_id", "shard").groupBy("genre_id", "shard").applyInPandas(resample, schema)

@@ -25,8 +25,9 @@ def genre_histories(movies: DataFrame, documents: DataFrame) -> DataFrame:
         .groupBy(title_key("title"), "genre_id")
         .agg(F.bool_and("held_out").alias("is_hidden"))
     )
+    credits = title_credits(documents, VARIOUS_ARTISTS).distinct()
     links = (
-        lookup_join(title_credits(documents, VARIOUS_ARTISTS), title_links, "title_lower")
+        lookup_join(credits, title_links, "title_lower", salt_by="composer")
         .groupBy("composer", "genre_id")
         .agg(F.bool_and("is_hidden").alias("is_hidden"))
     )
@@ -46,7 +47,8 @@ def recommend(histories: DataFrame, genre_count: int = GENRE_COUNT) -> DataFrame
     profiles = histories.groupBy("known").agg(F.count("*").alias("composers"))
     # The cue that everyone has votes by overall popularity, and so makes every genre a candidate.
     cues = profiles.withColumn("cue", F.expr("explode(array_append(CAST(known AS array<string>), 'anyone'))"))
-    together = cues.withColumn("genre_id", F.explode("known")).groupBy("cue", "genre_id").agg(F.sum("composers").alias("both"))
+    worked = cues.withColumn("genre_id", F.explode("known"))
+    together = worked.groupBy("cue", "genre_id").agg(F.sum("composers").alias("both"))
     # Votes are whole millionths, so that their sum does not depend on the order of the rows.
     vote = F.round(1_000_000 * F.col("both") / F.max("both").over(Window.partitionBy("cue")))
     scores = (

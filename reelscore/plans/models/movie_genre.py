@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.functions.text import words
-from reelscore.operators.joins import lookup_join, spread
+from reelscore.operators.joins import lookup_join
 from reelscore.plans.models.training import held_out, report_quality
 from reelscore.plans.relations import by_genre, genre_set
 from reelscore.scratch import checkpoint
@@ -15,42 +15,44 @@ from reelscore.sources.inputs import read_table
 from reelscore.sources.tables import Warehouse
 
 NAME = "movie_genre"
+# The model chooses among this many of the most frequent genres.
+MAX_CLASSES = 100
 # A word counts as having been seen this many more times, in genres of the usual mix.
 SMOOTHING = 5.0
-# Every title is given this word, which no text yields. Its evidence is the genre's prior.
-PRIOR_WORD = ""
 # Evidence is stored in whole millionths, so that its sum does not depend on the order of the rows.
 EVIDENCE_SCALE = 1_000_000
 
 
-def title_words(movies: DataFrame) -> DataFrame:
-    """One row per movie and distinct ``word`` of its title, the ``PRIOR_WORD`` included."""
-    return movies.withColumn("word", F.explode(F.array_append(F.coalesce(words("title"), F.array()), PRIOR_WORD)))
-
-
 def train(movies: DataFrame) -> DataFrame:
-    """The log-scale ``evidence`` that each ``word`` gives for each ``genre_id`` it was seen with."""
+    """The log-scale ``evidence`` of each ``word`` for each ``genre_id`` it was seen with.
+
+    The rows with a null word hold the genres' priors.
+    """
     examples = by_genre(movies)
-    total = max(examples.count(), 1)
-    priors = examples.groupBy("genre_id").agg((F.count("*") / total).alias("prior"))
-    counts = by_genre(title_words(movies)).groupBy("word", "genre_id").count()
-    evidence = F.when(F.col("word") == PRIOR_WORD, F.ln("prior")).otherwise(
-        F.log1p(F.col("count") / (SMOOTHING * F.col("prior")))
-    )
-    weighed = lookup_join(counts, priors, "genre_id")
-    return weighed.select("word", "genre_id", F.round(evidence * EVIDENCE_SCALE).cast("bigint").alias("evidence"))
+    shares = examples.groupBy("genre_id").agg((F.count("*") / max(examples.count(), 1)).alias("prior"))
+    classes = shares.orderBy(F.desc("prior"), "genre_id").limit(MAX_CLASSES)
+    seen = by_genre(movies.withColumn("word", F.explode(words("title")))).groupBy("word", "genre_id").count()
+    rows = seen.join(F.broadcast(classes), "genre_id").unionByName(classes, allowMissingColumns=True)
+    evidence = f"IF(word IS NULL, ln(prior), log1p(count / ({SMOOTHING} * prior)))"
+    return rows.selectExpr("word", "genre_id", f"bigint(round({evidence} * {EVIDENCE_SCALE})) AS evidence")
 
 
 def predict(model: DataFrame, movies: DataFrame) -> DataFrame:
     """Add ``predicted_genre_id``: the genre with most evidence, ties to the lowest id."""
+    priors = dict(model.where("word IS NULL").select("genre_id", "evidence").take(MAX_CLASSES))
+    if not priors:
+        return movies.withColumn("predicted_genre_id", F.lit(None).cast("int"))
+
+    # With one column per genre, a title's word makes one row and not one per genre.
+    per_word = model.where("word IS NOT NULL").groupBy("word").pivot("genre_id", list(priors)).sum("evidence")
+    totals = (f"struct(-({prior} + coalesce(sum(`{id_}`), 0)) AS doubt, {id_} AS id)" for id_, prior in priors.items())
+    title_words = movies.select("movie_id", F.explode_outer(words("title")).alias("word"))
     likeliest = (
-        lookup_join(title_words(spread(movies.select("movie_id", "title"), "movie_id")), model, "word")
-        .groupBy("movie_id", "genre_id")
-        .agg(F.sum("evidence").alias("evidence"))
+        lookup_join(title_words, per_word, "word", "left", salt_by="movie_id")
         .groupBy("movie_id")
-        .agg(F.expr("min_by(genre_id, struct(-evidence, genre_id)) AS predicted_genre_id"))
+        .agg(F.expr(f"array_min(array({', '.join(totals)})).id AS predicted_genre_id"))
     )
-    return movies.join(likeliest, "movie_id", "left")
+    return movies.join(likeliest, "movie_id")
 
 
 def predict_movie_genre(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -21,10 +21,9 @@ def forecast_releases(movies: DataFrame, last_known_year: int = LAST_KNOWN_YEAR,
     A genre's recent yearly mean grows on at its recent rate. A small genre's rate is mostly noise, so it is
     pulled towards the overall rate. Later years only supply ``actual_count``.
     """
-    counts = checkpoint(
-        yearly_totals(movies).selectExpr("genre_id", "release_year", "movie_count", f"{last_known_year:d} - release_year AS age")
-    )
-    history = counts.where("age >= 0").groupBy("genre_id").agg(
+    counts = checkpoint(yearly_totals(movies).select("genre_id", "release_year", "movie_count"))
+    known = counts.withColumn("age", last_known_year - F.col("release_year")).where("age >= 0")
+    history = known.groupBy("genre_id").agg(
         F.expr(f"sum(IF(age DIV {SPAN} = 0, movie_count, 0)) AS recent"),
         F.expr(f"sum(IF(age DIV {SPAN} = 1, movie_count, 0)) AS earlier"),
     )

@@ -52,7 +52,7 @@ def describe_hits(hits: DataFrame, catalog: DataFrame) -> DataFrame:
         "title_grams": _trigrams("search_term"),
         "name_grams": _trigrams("raw_data.name"),
     }
-    described = lookup_join(logged, albums, "album_id", "left").withColumns(texts)
+    described = lookup_join(logged, albums, "album_id", "left", salt_by="seq").withColumns(texts)
     return described.selectExpr("seq", *(f"double({feature}) AS {name}" for name, feature in FEATURES.items()))
 
 

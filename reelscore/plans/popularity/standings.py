@@ -31,7 +31,7 @@ def genre_standings(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
             f"rows AS {measure}_equal",
             "rows_total AS genre_size",
         )
-        points = lookup_join(points.drop("genre_size"), standing, ["genre_id", measure])
+        points = lookup_join(points.drop("genre_size"), standing, ["genre_id", measure], salt_by="movie_id")
     return points
 
 

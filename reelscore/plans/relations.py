@@ -31,7 +31,7 @@ def by_genre_and_overall(movies: DataFrame) -> DataFrame:
 
 def with_album_id(hits: DataFrame) -> DataFrame:
     """The hit log with each hit's album id, possibly null, as a column."""
-    return hits.withColumn("album_id", F.col("raw_data.id"))
+    return hits if "album_id" in hits.columns else hits.withColumn("album_id", F.col("raw_data.id"))
 
 
 def flatten_documents(documents: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def join_by_title(movies: DataFrame, per_title: DataFrame, how: str = "inner") -
     Remakes and reissues make the title a many-to-many key. Summarising one side first keeps the join
     linear, however common a title is.
     """
-    return lookup_join(movies.select("*", title_key("title")), per_title, "title_lower", how)
+    return lookup_join(movies.select("*", title_key("title")), per_title, "title_lower", how, salt_by="movie_id")
 
 
 def with_score(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:

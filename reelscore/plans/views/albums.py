@@ -16,7 +16,8 @@ def title_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the top search hit of every distinct title that has one."""
     movies, search_results = read_tables(spark, data_dir, "movies", "search_results")
     searched = search_titles(search_terms(movies).select("search_term").distinct(), search_results)
-    return searched.where("status != 'no_hit'").selectExpr("search_term", "rank", "album.id AS album_id", "album.name AS album_name")
+    found = searched.where("status != 'no_hit'")
+    return found.selectExpr("search_term", "rank", "album.id AS album_id", "album.name AS album_name")
 
 
 def hit_album_ids(spark: SparkSession, data_dir: str) -> DataFrame:

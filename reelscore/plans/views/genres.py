@@ -1,9 +1,7 @@
 """Views of the steps behind the genre dashboard."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelscore.operators.joins import lookup_join
 from reelscore.plans.genres.names import find_genre_id, listed_genre_ids
 from reelscore.plans.genres.report import DEFAULT_GENRE, dashboard_labels
 from reelscore.plans.genres.soundtracks import avg_track_count
@@ -45,10 +43,11 @@ def genres_with_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each listed genre whether it has any timeline row to draw."""
     movies, genres = read_tables(spark, data_dir, "movies", "genres")
     drawn = by_genre(movies.where("release_date IS NOT NULL")).selectExpr("genre_id", "true AS has_timeline")
-    listed = listed_genre_ids(genres).distinct()
-    return lookup_join(listed, drawn.distinct(), "genre_id", "left").withColumn("has_timeline", F.isnotnull("has_timeline"))
+    listed = listed_genre_ids(genres).distinct().join(drawn.distinct(), "genre_id", "left")
+    return listed.fillna({"has_timeline": False})
 
 
 def genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format the dashboard's text figures for every genre."""
-    return dashboard_labels(genre_stats(spark, data_dir), rating_popularity_fit(spark, data_dir), avg_track_count(spark, data_dir))
+    stats, fit = genre_stats(spark, data_dir), rating_popularity_fit(spark, data_dir)
+    return dashboard_labels(stats, fit, avg_track_count(spark, data_dir))

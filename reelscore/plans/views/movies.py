@@ -20,12 +20,16 @@ def collection_rows(spark: SparkSession, data_dir: str, table: str = "movies") -
     return rows.withColumns({name: F.to_json(name) for name in nested})
 
 
-def releases_in_range(spark: SparkSession, data_dir: str, start: str = FIRST_RELEASE, end: str = LAST_RELEASE) -> DataFrame:
+def releases_in_range(
+    spark: SparkSession, data_dir: str, start: str = FIRST_RELEASE, end: str = LAST_RELEASE
+) -> DataFrame:
     """List the title and date of all releases in a range; the scan itself filters and prunes."""
     return read_table(spark, data_dir, "movies").where(released_between(start, end)).select("title", "release_date")
 
 
-def releases_per_date(spark: SparkSession, data_dir: str, start: str = FIRST_RELEASE, end: str = LAST_RELEASE) -> DataFrame:
+def releases_per_date(
+    spark: SparkSession, data_dir: str, start: str = FIRST_RELEASE, end: str = LAST_RELEASE
+) -> DataFrame:
     """Count the movies under each date text that falls in a range, malformed texts included."""
     in_range = read_table(spark, data_dir, "movies").where(released_between(start, end))
     return in_range.groupBy("release_date").agg(F.count("*").alias("movie_count"))

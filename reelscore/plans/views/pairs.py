@@ -29,13 +29,16 @@ def matched_soundtracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the soundtracks whose title some movie has, each once."""
     movies, soundtracks = read_movies_and_soundtracks(spark, data_dir)
     titled = soundtracks.select("album_id", "Movie_Title", title_key("Movie_Title"))
-    return lookup_join(titled, movies.select(title_key("title")).distinct(), "title_lower", "left_semi").drop("title_lower")
+    known = movies.select(title_key("title")).distinct()
+    return lookup_join(titled, known, "title_lower", "left_semi", salt_by="album_id").drop("title_lower")
 
 
 def overall_track_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the unrounded mean track count over all pairs, or null without any."""
     paired = paired_track_counts(*read_movies_and_soundtracks(spark, data_dir))
-    return paired.selectExpr("coalesce(sum(pairs), 0) AS pair_count", "try_divide(sum(tracks), sum(pairs)) AS avg_tracks")
+    return paired.selectExpr(
+        "coalesce(sum(pairs), 0) AS pair_count", "try_divide(sum(tracks), sum(pairs)) AS avg_tracks"
+    )
 
 
 def overall_top_movies(
@@ -66,5 +69,5 @@ def yearly_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _yearly_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    paired = with_popularities(*read_movies_and_soundtracks(spark, data_dir))
-    return fit_lines(paired.withColumn("release_year", release_year()), ["release_year"], "vote_average", "popularities")
+    paired = with_popularities(*read_movies_and_soundtracks(spark, data_dir)).withColumn("release_year", release_year())
+    return fit_lines(paired, ["release_year"], "vote_average", "popularities")

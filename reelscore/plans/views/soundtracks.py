@@ -25,7 +25,11 @@ def complete_soundtracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def soundtrack_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give just the numbers of each soundtrack, under short column names."""
-    names = {"Soundtrack_Popularity": "popularity", "Total_Tracks": "tracks", "Total_Soundtrack_Duration_ms": "duration_ms"}
+    names = {
+        "Soundtrack_Popularity": "popularity",
+        "Total_Tracks": "tracks",
+        "Total_Soundtrack_Duration_ms": "duration_ms",
+    }
     return read_soundtracks(spark, data_dir).drop("Movie_Title", "Artists").withColumnsRenamed(names)
 
 
@@ -39,7 +43,9 @@ def album_playing_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the number and total duration of each catalog album's listed tracks."""
     durations = "tracks.items.duration_ms"
     return read_table(spark, data_dir, "album_catalog").select(
-        F.col("id").alias("album_id"), list_length(durations).alias("listed_tracks"), total_duration(durations).alias("duration_ms")
+        F.col("id").alias("album_id"),
+        list_length(durations).alias("listed_tracks"),
+        total_duration(durations).alias("duration_ms"),
     )
 
 
@@ -52,7 +58,8 @@ def line_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each soundtrack's artists fall apart at the commas, empty pieces included."""
     pieces = F.posexplode(credit_pieces("Artists")).alias("index", "piece")
-    return read_soundtracks(spark, data_dir).select("album_id", pieces).selectExpr("album_id", "index + 1 AS position", "piece")
+    split = read_soundtracks(spark, data_dir).select("album_id", pieces)
+    return split.selectExpr("album_id", "index + 1 AS position", "piece")
 
 
 def mentioned_composers(spark: SparkSession, data_dir: str) -> DataFrame:

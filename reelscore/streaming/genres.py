@@ -26,8 +26,8 @@ class GenreStatsKeeper(StreamJob):
         self.figures = self.tables.snapshot("figures")
 
     def transform(self, movies: DataFrame) -> DataFrame:
-        latest = F.max("fetched_at").alias("last_fetched_at")
-        return by_genre(movies).groupBy("genre_id").agg(*headline_means(), F.count("*").alias("Total_Movie_Counts"), latest)
+        count, latest = F.count("*").alias("Total_Movie_Counts"), F.max("fetched_at").alias("last_fetched_at")
+        return by_genre(movies).groupBy("genre_id").agg(*headline_means(), count, latest)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.figures.write(batch.coalesce(1), batch_id)

@@ -52,7 +52,12 @@ class SessionTracker(StreamJob):
 
     def result(self) -> DataFrame:
         return self.sessions.read().selectExpr(
-            "album_id", "first_at", "last_call.at AS last_at", "calls", "ok_calls", "last_call.http_status AS last_status"
+            "album_id",
+            "first_at",
+            "last_call.at AS last_at",
+            "calls",
+            "ok_calls",
+            "last_call.http_status AS last_status",
         )
 
 
