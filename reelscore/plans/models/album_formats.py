@@ -54,7 +54,8 @@ def train(points: DataFrame, clusters: int) -> KMeansModel:
 def assign_formats(catalog: DataFrame, clusters: int = FORMAT_COUNT) -> DataFrame:
     """The ``album_shapes`` with their ``point`` and the number of their ``cluster``."""
     points = with_point(checkpoint(album_shapes(catalog)))
-    if points.isEmpty():
+    # MLlib's k-means fails unless there are two different points.
+    if points.where("point != array(0D, 0D)").isEmpty():
         return points.withColumn("cluster", F.lit(0))
     return train(points, clusters).transform(points.withColumn("features", array_to_vector("point"))).drop("features")
 

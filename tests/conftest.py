@@ -1,7 +1,10 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelscore.session import build_session
 from reelscore.sources.schemas import TABLES
@@ -51,6 +54,25 @@ def make_data(spark, tmp_path_factory):
     return make
 
 
+@pytest.fixture
+def crash_before():
+    """A context in which the next write to the named output table fails, as if the application had died."""
+
+    @contextmanager
+    def crash(table_name: str):
+        save = DataFrameWriter.save
+
+        def failing_save(writer, path, *args, **options):
+            if path.rsplit("/", 1)[0].endswith(f"/{table_name}"):
+                raise RuntimeError("simulated crash")
+            save(writer, path, *args, **options)
+
+        with mock.patch.object(DataFrameWriter, "save", failing_save), pytest.raises(Exception, match="simulated crash"):
+            yield
+
+    return crash
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -68,6 +68,13 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def assert_maps(spark, function, sql_type: str, cases) -> None:
+    """Check a column function against pairs of input and expected output."""
+    inputs = frame(spark, f"id int, value {sql_type}", enumerate(value for value, _ in cases))
+    outputs = inputs.orderBy("id").select(function(inputs["value"])).toArrow().column(0).to_pylist()
+    assert outputs == [expected for _, expected in cases]
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as it finally ran, after adaptive execution."""
     result.collect()
