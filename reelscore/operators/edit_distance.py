@@ -5,16 +5,24 @@ equals the target outside ``k`` segments, the holes. Both sides emit a signature
 choice of holes, and only equal signatures are compared. As a signature covers most of the text, a common
 opening such as "The Return of" does not bring titles together, as it would with single segments or
 n-grams for keys.
+
+Texts that differ only inside the holes, like those of a numbered series, still crowd one signature. The
+contents of their holes must be within ``k`` edits as well, so those are divided again in the same way.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.operators.joins import spread
+from reelscore.operators.joins import hot_keys, spread
+from reelscore.scratch import checkpoint, stage
 
 SEGMENT_LENGTH = 3
 MIN_SEGMENTS = 6
 MAX_SEGMENTS = 16
+# Up to this many probes are simply compared with all targets of their signature, however many.
+FEW_PROBES = 16
 
 
 def near_texts(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
@@ -26,25 +34,53 @@ def near_texts(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFra
     if not 1 <= max_edits < MIN_SEGMENTS:
         raise ValueError(f"max_edits must be from 1 to {MIN_SEGMENTS - 1}, got {max_edits}")
     # Signatures travel with the text's hash. A collision can only add a pair that the comparison rejects.
-    probes = probes.toDF("probe").withColumn("probe_hash", F.xxhash64("probe"))
-    targets = targets.toDF("target").withColumn("target_hash", F.xxhash64("target"))
-    candidates = (
-        _signatures(probes, "probe", max_edits, max_growth=max_edits)
-        .join(_signatures(targets, "target", max_edits, max_growth=0), "signature")
-        .select("probe_hash", "target_hash")
-        .distinct()
+    probes, targets = (
+        side.toDF("text").selectExpr("xxhash64(text) AS id", "0L AS signature", "text") for side in (probes, targets)
     )
     return (
-        candidates.join(probes, "probe_hash")
-        .join(targets, "target_hash")
+        _candidate_pairs(probes, targets, max_edits)
+        .join(probes.selectExpr("id AS probe_id", "text AS probe"), "probe_id")
+        .join(targets.selectExpr("id AS target_id", "text AS target"), "target_id")
         .select("probe", "target", F.levenshtein("probe", "target", max_edits).alias("distance"))
         .where("distance >= 0")
     )
 
 
-def _signatures(texts: DataFrame, text: str, holes: int, max_growth: int) -> DataFrame:
-    """The signatures of all targets that the text could be, if its holes grew or shrank by ``max_growth`` in all."""
-    rows = spread(texts, text).selectExpr("*", f"length({text}) AS size", f"{max_growth} AS budget")
+def _candidate_pairs(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
+    """The distinct ``probe_id`` and ``target_id`` that share a signature which is not crowded."""
+    levels = []
+    while True:
+        probes, targets = _signatures(probes, max_edits, max_edits), _signatures(targets, max_edits, 0)
+        crowded = _crowded_signatures(probes, targets, max_edits)
+        settled = probes if crowded is None else probes.join(crowded, "signature", "left_anti")
+        levels.append(
+            settled.selectExpr("signature", "id AS probe_id")
+            .join(targets.selectExpr("signature", "id AS target_id"), "signature")
+            .drop("signature")
+        )
+        if crowded is None:
+            return reduce(DataFrame.unionByName, levels).distinct()
+        probes, targets = (stage(side.join(crowded, "signature", "left_semi").distinct()) for side in (probes, targets))
+
+
+def _crowded_signatures(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame | None:
+    """The signatures with many rows on both sides whose holes can be divided further, if there are any."""
+    divisible = targets.where(F.length("text") > max_edits)
+    hot = checkpoint(hot_keys(divisible, "signature", "id"))
+    if hot.isEmpty():
+        return None
+    visits = probes.join(F.broadcast(hot), "signature", "left_semi").groupBy("signature").count()
+    crowded = checkpoint(visits.where(F.col("count") > FEW_PROBES))
+    return None if crowded.isEmpty() else F.broadcast(crowded)
+
+
+def _signatures(texts: DataFrame, holes: int, max_growth: int) -> DataFrame:
+    """For each choice of holes, a new ``signature`` of all else, and the holes' contents as the new ``text``.
+
+    The text is matched against every target that it could be if its holes grew or shrank by at most
+    ``max_growth`` characters in all.
+    """
+    rows = spread(texts, "id").selectExpr("*", "length(text) AS size", f"{max_growth} AS budget")
     for hole in range(holes):
         growth = f"growth_{hole}"
         rows = rows.withColumn(growth, F.expr("explode(sequence(-budget, budget))")).withColumns(
@@ -54,13 +90,17 @@ def _signatures(texts: DataFrame, text: str, holes: int, max_growth: int) -> Dat
     rows = rows.where("size >= 0").withColumn("segments", F.expr(segments))
 
     # Positions are the target's; in this text they lie further on by the growth of the holes before them.
-    parts, first_free, position, shift = [], "0L", "0", "0"
+    outside, inside = [], []
+    first_free, position, shift = "0L", "0", "0"
     for hole in range(holes):
         index = f"hole_{hole}"
         start, end = f"({index} * size DIV segments)", f"(({index} + 1) * size DIV segments)"
+        width = f"{end} - {start} + growth_{hole}"
         rows = rows.withColumn(index, F.expr(f"explode(sequence({first_free}, segments - {holes - hole}))"))
-        rows = rows.where(f"{end} - {start} + growth_{hole} >= 0")
-        parts += [index, f"substr({text}, {position} + {shift} + 1, {start} - {position})"]
+        rows = rows.where(f"{width} >= 0")
+        outside += [index, f"substr(text, {position} + {shift} + 1, {start} - {position})"]
+        inside.append(f"substr(text, {start} + {shift} + 1, {width})")
         first_free, position, shift = f"{index} + 1", end, f"{shift} + growth_{hole}"
-    parts.append(f"substr({text}, {position} + {shift} + 1)")
-    return rows.selectExpr(f"{text}_hash", f"xxhash64(size, {', '.join(parts)}) AS signature")
+    outside.append(f"substr(text, {position} + {shift} + 1)")
+    signature = f"xxhash64(signature, size, {', '.join(outside)})"
+    return rows.selectExpr("id", f"{signature} AS signature", f"concat({', '.join(inside)}) AS text")

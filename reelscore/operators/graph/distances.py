@@ -6,29 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.operators.graph.teams import memberships
-from reelscore.operators.joins import lookup_join
+from reelscore.operators.joins import lookup_join, prefilter
 from reelscore.scratch import checkpoint, stage
 
-LEVELS_PER_CHECKPOINT = 16
+LEVELS_PER_TABLE = 16
 
 
 def hops_from(teams: DataFrame, origins: DataFrame) -> DataFrame:
     """Every ``member`` that can be reached from the ``origins``, at any depth, with its number of ``hops``.
 
-    ``via`` is its lowest partner that is one hop closer, and null for an origin.
+    ``via`` is its lowest partner that is one hop closer, and null for an origin. While the frontier is
+    small, as at the start and along a thin tail, the teams are only scanned and not shuffled.
     """
-    seats = stage(memberships(teams).where("size > 1").select("team", "member"))
-    frontier = checkpoint(origins.selectExpr("member", "0 AS hops", "nullif(member, member) AS via"))
+    teams = stage(teams.where("size(members) > 1").select("team", "weight", "members"))
+    frontier = stage(origins.selectExpr("member", "0 AS hops", "IF(false, member, NULL) AS via"))
     behind = reached = frontier
     for hops in itertools.count(1):
-        taken = lookup_join(seats, frontier, "member", salt_by="team")
-        entered = taken.groupBy("team").agg(F.min("member").alias("via"))
-        partners = lookup_join(seats, entered, "team").groupBy("member").agg(F.min("via").alias("via"))
         # Links go both ways, so a partner that was reached before is in one of the last two levels.
-        new = partners.join(frontier.unionByName(behind), "member", "left_anti")
-        behind, frontier = frontier, checkpoint(new.select("member", F.lit(hops).alias("hops"), "via"))
+        arrivals = _partners(teams, frontier).withColumn("hops", F.lit(hops)).unionByName(frontier).unionByName(behind)
+        earliest = arrivals.groupBy("member").agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
+        behind, frontier = frontier, checkpoint(earliest.where(F.col("hops") == hops))
         if frontier.isEmpty():
             return reached
         reached = reached.unionByName(frontier)
-        if hops % LEVELS_PER_CHECKPOINT == 0:
-            reached = checkpoint(reached)
+        if hops % LEVELS_PER_TABLE == 0:
+            reached, behind, frontier = map(stage, (reached, behind, frontier))
+
+
+def _partners(teams: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Every ``member`` of a team that the frontier touches, ``via`` the team's lowest frontier member."""
+    seats = lookup_join(prefilter(memberships(teams), frontier, "member"), frontier, "member", salt_by="team")
+    entered = seats.groupBy("team").agg(F.min("member").alias("via"))
+    return prefilter(teams, seats, "team").join(entered, "team").selectExpr("explode(members) AS member", "via")

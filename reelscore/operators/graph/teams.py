@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.operators.joins import lookup_join, spread
+from reelscore.operators.joins import lookup_join, spread, tiled_left_join
 from reelscore.scratch import checkpoint
 
 # Up to this size, a team's links are listed: at most this many rows per membership.
@@ -51,7 +51,8 @@ def strong_links(
     """
     summed = ["weight", *measures]
     circles, reach = _large_team_reach(teams, small_team, summed)
-    strong_in_large = circles.join(reach.where(F.col("weight") >= min_weight), "circle").select("member", "partner")
+    strong_reach = reach.where(F.col("weight") >= min_weight).select("circle", "partner")
+    strong_in_large = tiled_left_join(strong_reach, circles, "circle", "partner", "member").drop("circle")
     candidates = (
         _small_team_links(teams, small_team)
         .unionByName(strong_in_large, allowMissingColumns=True)
@@ -82,4 +83,4 @@ def _large_team_reach(teams: DataFrame, small_team: int, summed: Sequence[str])
     circles = checkpoint(seats.groupBy("member").agg(fingerprint))
     attended = lookup_join(seats, circles, "member").select("circle", "team").distinct()
     met = spread(attended.join(large, "team"), "circle", "team").withColumn("partner", F.explode("members"))
-    return circles, met.groupBy("circle", "partner").agg(*(F.sum(name).alias(name) for name in summed))
+    return circles, checkpoint(met.groupBy("circle", "partner").agg(*(F.sum(name).alias(name) for name in summed)))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from reelscore.scratch import checkpoint
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-PREFILTER_KEYS = 2_000_000
+PREFILTER_KEYS = 1_000_000
 # A hot key is cut into parts of about this many rows. Its size is estimated from one row in SAMPLE_EVERY.
 PART_ROWS = 1000
 SAMPLE_EVERY = 100
 MAX_HOT_KEYS = 10_000
+# More parts per shuffle partition than this would only copy more rows.
+PARTS_PER_PARTITION = 8
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -67,7 +69,7 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
     if salt_by and not (is_small(rows) or is_small(lookup)):
-        left, right = _salt(left, right, _hot_keys(left, salt_by), salt_by, "_salt")
+        left, right = _salt(left, right, hot_keys(left, "_key_hash", salt_by), salt_by, "_salt")
         keys.append("_salt")
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash", "_salt")
 
@@ -78,7 +80,7 @@ def tiled_left_join(left: DataFrame, right: DataFrame, key: str, left_id: str, r
     Both sides are salted, which cuts the matches of such a key into a grid of tiles that are joined apart.
     """
     left, right = (side.withColumn("_key_hash", F.xxhash64(key)) for side in (left, right.dropna(subset=[key])))
-    hot_left, hot_right = _hot_keys(left, left_id), _hot_keys(right, right_id)
+    hot_left, hot_right = hot_keys(left, "_key_hash", left_id), hot_keys(right, "_key_hash", right_id)
     left, right = _salt(left, right, hot_left, left_id, "_row")
     right, left = _salt(right, left, hot_right, right_id, "_column")
 
@@ -89,16 +91,16 @@ def tiled_left_join(left: DataFrame, right: DataFrame, key: str, left_id: str, r
     return joined.where("_matched OR _parts IS NULL").drop("_key_hash", "_row", "_column", "_parts", "_matched")
 
 
-def _hot_keys(rows: DataFrame, row_id: str) -> DataFrame:
-    """The number of ``_parts`` for each of the most frequent key hashes, marked for broadcast.
+def hot_keys(rows: DataFrame, key_hash: str, row_id: str) -> DataFrame:
+    """Up to ``MAX_HOT_KEYS`` frequent values of a bigint column with their ``_parts``, marked for broadcast.
 
     The sample only steers the partitioning, never the result. It is drawn by hash, so both sides of a
     join, and every task that is run again, agree on it.
     """
     sample = rows.where(f"pmod(xxhash64({row_id}, 'sample'), {SAMPLE_EVERY}) = 0")
-    parts = f"least(ceil(count(*) * {SAMPLE_EVERY} / {PART_ROWS}), {8 * _shuffle_partitions(rows)})"
-    hot = sample.groupBy("_key_hash").agg(F.expr(parts).alias("_parts")).where("_parts > 1")
-    return F.broadcast(hot.orderBy(F.desc("_parts"), "_key_hash").limit(MAX_HOT_KEYS))
+    parts = f"least(ceil(count(*) * {SAMPLE_EVERY} / {PART_ROWS}), {PARTS_PER_PARTITION * _shuffle_partitions(rows)})"
+    hot = sample.groupBy(key_hash).agg(F.expr(parts).alias("_parts")).where("_parts > 1")
+    return F.broadcast(hot.orderBy(F.desc("_parts"), key_hash).limit(MAX_HOT_KEYS))
 
 
 def _salt(split: DataFrame, copied: DataFrame, hot: DataFrame, row_id: str, salt: str) -> tuple[DataFrame, DataFrame]:

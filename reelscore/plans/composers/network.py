@@ -47,8 +47,9 @@ def influence(teams: DataFrame) -> DataFrame:
 
 def separation(teams: DataFrame) -> DataFrame:
     """Every artist's ``hops`` from the one with most partners, null without a path, and the step ``via``."""
-    hub = partner_counts(teams).orderBy(F.desc("partner_count"), "member").limit(1)
     artists = memberships(teams).select("member").distinct()
+    contenders = partner_counts(teams).unionByName(artists.withColumn("partner_count", F.lit(0)))
+    hub = contenders.orderBy(F.desc("partner_count"), "member").limit(1)
     return artists.join(hops_from(teams, hub), "member", "left").withColumnRenamed("member", "artist")
 
 

@@ -1,5 +1,7 @@
 WITH RECURSIVE reached (artist, hops, via) USING KEY (artist) AS (
-    (SELECT artist, 0, NULL::VARCHAR FROM artist_links GROUP BY artist ORDER BY count(*) DESC, artist LIMIT 1)
+    (SELECT artist, 0, NULL::VARCHAR
+     FROM (SELECT DISTINCT artist FROM album_artists) LEFT JOIN artist_links USING (artist)
+     GROUP BY artist ORDER BY count(partner) DESC, artist LIMIT 1)
     UNION ALL
     SELECT partner, min(hops) + 1, min(artist)
     FROM reached JOIN artist_links USING (artist)

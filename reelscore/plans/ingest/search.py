@@ -76,11 +76,14 @@ def search_and_log(
     return outcomes.select(*titles.columns, "status", "album_id", "seq")
 
 
-def search_pending_titles(warehouse: Warehouse, data_dir: str, batches: int, max_batches: int | None = None) -> int:
+def search_pending_titles(
+    warehouse: Warehouse, data_dir: str, batches: int, max_batches: int | None = None, retry_rejected: bool = False
+) -> int:
     """Search the titles that are neither logged nor rejected yet; return the number of batches saved.
 
     The titles are divided into ``batches`` parts, of which at most ``max_batches`` are done now. The log
-    and the rejects are the only state, so a later call continues with exactly what is left.
+    and the rejects are the only state, so a later call continues with exactly what is left. With
+    ``retry_rejected``, titles that had no usable hit before are searched again.
     """
     if batches < 1:
         raise ValueError(f"batches must be positive, got {batches}")
@@ -88,7 +91,7 @@ def search_pending_titles(warehouse: Warehouse, data_dir: str, batches: int, max
     log, rejects = open_hit_log(warehouse, data_dir), warehouse.log("backfill_rejects")
 
     mentions = search_terms(movies).selectExpr("search_term", "false AS done")
-    for table in filter(AppendLog.exists, (log, rejects)):
+    for table in [log, rejects] if rejects.exists() and not retry_rejected else [log]:
         mentions = mentions.unionByName(table.read().selectExpr("search_term", "true AS done"))
     pending = mentions.groupBy("search_term").agg(F.max("done").alias("done")).where("NOT done")
     worklist = stage(pending.selectExpr("search_term", f"pmod(xxhash64(search_term), {batches:d}) AS batch"), "batch")
@@ -126,7 +129,12 @@ def collect_albums(
 
 
 def backfill_album_search(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2, pause_after: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = 2,
+    pause_after: int = 1,
+    retry_rejected: bool = False,
 ) -> DataFrame:
     """Search every title that the hit log lacks, and return the hits that this added.
 
@@ -136,6 +144,6 @@ def backfill_album_search(
     warehouse = Warehouse(spark, out_dir)
     log = open_hit_log(warehouse, data_dir)
     last_seq = log.read().agg(F.max("seq")).first()[0] or 0
-    for max_batches in (pause_after, None):
-        search_pending_titles(warehouse, data_dir, batches, max_batches)
+    search_pending_titles(warehouse, data_dir, batches, max_batches=pause_after)
+    search_pending_titles(warehouse, data_dir, batches, retry_rejected=retry_rejected)
     return log.read().where(F.col("seq") > last_seq).selectExpr("search_term", "raw_data.id AS album_id", "seq")

@@ -66,7 +66,8 @@ def train(judged: DataFrame) -> LogisticRegressionModel:
 def score(model: LogisticRegressionModel, described: DataFrame) -> DataFrame:
     """Add the ``probability`` that a described hit is its film's soundtrack."""
     scored = model.transform(described.withColumn("features", _feature_vector()))
-    return scored.select(*described.columns, F.round(vector_to_array("probability")[1], 6).alias("probability"))
+    # The digits that rounding removes depend on the order in which training summed its partitions.
+    return scored.select(*described.columns, F.round(vector_to_array("probability")[1], 4).alias("probability"))
 
 
 def classify_search_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from reelscore.operators.ranking import first_per_group
 from reelscore.scratch import scratch_dir
 
-_COMMIT_FOLDER = re.compile(r".*/(?P<number>\d+)-(?P<tag>[^/]+)-[0-9a-f]{8}")
+_COMMIT_MARKER = re.compile(r"/((\d+)-([^/]+)-[0-9a-f]{8})/_SUCCESS")
 _TAG = re.compile(r"[A-Za-z0-9_.-]+")
 
 
@@ -42,10 +42,8 @@ class _Table:
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        files, markers = self._locate(f"{self.path}/*/_SUCCESS")
-        folders = (marker.getPath().getParent().toString() for marker in files.globStatus(markers) or ())
-        matches = filter(None, map(_COMMIT_FOLDER.fullmatch, folders))
-        found = [Commit(int(match["number"]), match["tag"], match.string) for match in matches]
+        markers = _COMMIT_MARKER.findall(_glob_listing(self.spark, f"{self.path}/*/_SUCCESS"))
+        found = [Commit(int(number), tag, f"{self.path}/{folder}") for folder, number, tag in markers]
         return sorted(found, key=lambda commit: commit.number)
 
     def exists(self) -> bool:
@@ -75,10 +73,6 @@ class _Table:
         paths = [commit.path for commit in commits]
         return self.spark.read.load(paths, self.fmt, self.schema, **self.options)
 
-    def _locate(self, path: str):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
-
 
 class Snapshot(_Table):
     """A table that each write replaces as a whole; the previous version stays readable meanwhile."""
@@ -118,27 +112,31 @@ class KeyedTable(_Table):
     """A table with one row per key, whose upserts cost in proportion to the change, not to the table.
 
     An upsert only writes the changed rows. Readers keep, per key, the row that comes first in
-    ``precedence``, and of equals the one written last. Once the changes have grown as large as the last
-    full copy, the next upsert folds them into a new one.
+    ``precedence``, and of equals the one written last. Every 16th commit absorbs the 15 before it, every
+    256th the 255 before it, and so on, so that readers open few folders and a row is rarely rewritten.
     """
 
     key: Sequence[str]
     precedence: Sequence[Column] = ()
-    min_changes_to_fold: int = 16
+    fold_every: int = 16
 
     def upsert(self, rows: DataFrame, number: int | None = None, deleted: Column | bool = False) -> None:
         """Insert or replace ``rows``; those for which ``deleted`` holds remove their key instead."""
-        commits = self._live_commits()
+        commits = self.live_commits()
         if number is None:
             number = _number_after(commits)
         elif number < _number_after(commits):
             return
+        span = 1
+        while (number + 1) % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        since = number + 1 - span
+
         changes = rows.withColumns({"_commit": F.lit(number).cast("bigint"), "_deleted": F.lit(deleted)})
-        if self._worth_folding(commits):
+        if absorbed := [commit for commit in commits if commit.number >= since]:
             # Deletions are kept: they must go on outranking rows of lower precedence that arrive late.
-            self._commit(self._resolve(self._read(commits).unionByName(changes)), number, "full")
-        else:
-            self._commit(changes, number, "changes")
+            changes = self._resolve(self._read(absorbed).unionByName(changes))
+        self._commit(changes, number, f"since_{since}")
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The first of each key's ``rows`` by precedence: the only ones that are worth upserting."""
@@ -153,26 +151,22 @@ class KeyedTable(_Table):
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; ``among``, holding some key columns, restricts them before any shuffle."""
-        versions = self._read(self._live_commits())
+        versions = self._read(self.live_commits())
         if among is not None:
             versions = versions.join(among, among.columns, "left_semi").select(*versions.columns)
         return self._resolve(versions).where("NOT _deleted").drop("_commit", "_deleted")
 
+    def live_commits(self) -> list[Commit]:
+        """The commits that no later one has absorbed; all others may be expired."""
+        live = []
+        for commit in self.commits():
+            since = int(commit.tag.removeprefix("since_"))
+            live = [*(earlier for earlier in live if earlier.number < since), commit]
+        return live
+
     def _resolve(self, versions: DataFrame) -> DataFrame:
         return first_per_group(versions, self.key, [*self.precedence, F.desc("_commit"), "_deleted"])
 
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        last_full = max((i for i, commit in enumerate(commits) if commit.tag == "full"), default=0)
-        return commits[last_full:]
-
-    def _worth_folding(self, commits: Sequence[Commit]) -> bool:
-        if len(commits) <= self.min_changes_to_fold:
-            return False
-        located = (self._locate(commit.path) for commit in commits)
-        base, *changes = (files.getContentSummary(folder).getLength() for files, folder in located)
-        return sum(changes) >= base
-
 
 class Warehouse:
     """The output tables under one folder; without a folder, under a new one in the shared scratch space."""
@@ -198,5 +192,13 @@ class Warehouse:
         return KeyedTable(self.spark, self.path(name), key=key, precedence=precedence)
 
 
+def _glob_listing(spark: SparkSession, pattern: str) -> str:
+    """The paths that match a glob as one text; fetching them one by one would take a JVM call each."""
+    apache = spark._jvm.org.apache
+    glob = apache.hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
+    return apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))
+
+
 def _number_after(commits: Sequence[Commit]) -> int:
     return commits[-1].number + 1 if commits else 0

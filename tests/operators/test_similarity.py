@@ -28,6 +28,14 @@ def test_near_texts_miss_nothing_at_any_length(spark, max_edits):
     assert_same_rows(found, [row for row in distances if row[2] <= max_edits])
 
 
+def test_a_numbered_series_that_crowds_one_signature_loses_no_match(spark):
+    series = spark.range(100_000).selectExpr("format_string('episode %05d', id) AS text", "id")
+    probes = series.where("id % 5 = 0").selectExpr("overlay(overlay(text, 'x', 9), 'x', 12)").distinct()
+    found = near_texts(probes, series.select("text"), 2)
+    assert_same_rows(found.groupBy("probe").count().drop("probe").distinct(), [(100,)])
+    assert found.count() == 100 * probes.count()
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
 def test_similar_sets_miss_nothing_at_any_size(spark, threshold):
     chance = random.Random(5)

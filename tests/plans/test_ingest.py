@@ -72,6 +72,14 @@ def test_a_backfill_logs_each_title_once_across_a_stop_and_a_crash(spark, data_r
     assert 0 < rejects.count() == rejects.distinct().count()
 
 
+def test_a_rejected_title_is_searched_again_on_request(spark, make_data, out_dir, warehouse):
+    movies = [{"movie_id": 1, "title": "Late"}]
+    search_pending_titles(warehouse, make_data(movies=movies), batches=1)
+    released = make_data(movies=movies, search_results=[("Late Movie Sound Track", 1, album("a1"))])
+    assert search_pending_titles(warehouse, released, batches=1) == 0
+    assert rows_of(backfill_album_search(spark, released, out_dir, retry_rejected=True)) == [("Late", "a1", 1)]
+
+
 def test_enrichment_replaces_fields_keeps_notes_and_is_repeatable(spark, data, out_dir, warehouse):
     report = enrich_albums(spark, data, out_dir).select("album_id", "action", "movie_title", "total_tracks", "note")
     assert rows_of(report) == [

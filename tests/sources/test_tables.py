@@ -61,10 +61,10 @@ def test_the_last_upsert_wins_without_a_precedence(spark, warehouse):
 
 def test_a_deletion_outranks_late_rows_even_after_folding(spark, warehouse):
     table = warehouse.keyed("t", ["key"], F.desc("version"))
-    table.min_changes_to_fold = 2
+    table.fold_every = 2
     for change in [(1, 1, False), (1, 5, True), (2, 1, False), (3, 1, False), (1, 3, False), (2, 0, True)]:
         table.upsert(frame(spark, "key int, version int, gone boolean", [change]), deleted=F.col("gone"))
-    assert "full" in [commit.tag for commit in table.commits()]
+    assert [(commit.number, commit.tag) for commit in table.live_commits()] == [(3, "since_0"), (5, "since_4")]
     assert rows_of(table.read()) == [(2, 1, False), (3, 1, False)]
 
 
