@@ -1,3 +1 @@
 """Spark jobs that find, store, clean and analyse the soundtrack albums of a film catalog."""
-
-__version__ = "0.1.0"

@@ -17,12 +17,11 @@ def with_json_object(rows: DataFrame, text: ColumnLike, name: str) -> DataFrame:
     """Add the variant column ``name``: the parsed ``text`` if it is exactly one JSON object, else null."""
     # The parser stops after the first value and overlooks what follows. A key that is slipped in before the
     # text's last brace ends up in that value only if nothing follows.
-    trimmed = F.btrim(text, F.lit(" \t\r\n"))
-    separator = F.when(F.col(name).rlike(r"\A\{\s*\}"), "").otherwise(",")
-    marked = F.concat(F.left(name, F.length(name) - 1), separator, F.lit(f'"{_END_KEY}":true}}'))
-    parsed = F.when(F.endswith(name, F.lit("}")), F.try_parse_json(marked))
+    mark = f'"{_END_KEY}":true}}'
+    ending = F.when(as_column(text).rlike(r"\A\s*\{\s*\}"), mark).otherwise(f",{mark}")
+    parsed = F.try_parse_json(F.regexp_replace(text, F.lit(r"\}[ \t\r\n]*\z"), ending))
     complete = F.when(F.try_variant_get(name, f"$.{_END_KEY}", "boolean"), F.col(name))
-    for step in (trimmed, parsed, complete):
+    for step in (parsed, complete):
         # As generator output, a step is not copied into every filter and field that uses it.
         rows = rows.withColumn(name, F.explode(F.array(step)))
     return rows

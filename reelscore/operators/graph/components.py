@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Going backwards, each pass is joined once, with the smaller result of the passes after it.
     labels = merges.pop()
     while merges:
-        labels = _relabel(merges.pop(), "component", labels)
+        labels = _relabel(merges.pop(), "component", labels, salt_by="node")
     return stage(labels)
 
 
@@ -41,7 +41,7 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     ends = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
     picks = ends.groupBy("node").agg(F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)) AS pick"))
     onward = picks.selectExpr("node AS picked", "pick AS next_pick")
-    both = lookup_join(picks.withColumn("picked", F.col("pick.neighbour")), onward, "picked")
+    both = lookup_join(picks.withColumn("picked", F.col("pick.neighbour")), onward, "picked", salt_by="node")
     return both.selectExpr("node", "least(pick, next_pick).neighbour AS component")
 
 

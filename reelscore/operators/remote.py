@@ -16,7 +16,8 @@ def call_service(
 
     Each task opens one client with ``connect`` and makes its calls one after another, so the number of
     tasks is the limit on concurrent calls. A call that raises only sets its own ``error``. Every action
-    on the result calls the service again: write it once and work from the written rows.
+    on the result calls the service again: write it once and work from the written rows. Even then, a task
+    that Spark has to run again repeats its calls.
     """
     if max_concurrent_calls < 1:
         raise ValueError(f"max_concurrent_calls must be positive, got {max_concurrent_calls}")

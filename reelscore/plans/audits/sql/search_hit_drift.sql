@@ -1,6 +1,8 @@
 WITH logged AS (
     SELECT search_term, arg_max(album_id, seq) AS logged_album_id
-    FROM hits WHERE album_id IS NOT NULL AND search_term IS NOT NULL GROUP BY search_term
+    FROM hits
+    WHERE album_id IS NOT NULL AND search_term IS NOT NULL
+    GROUP BY search_term
 )
 SELECT search_term, logged_album_id, first(album.id ORDER BY rank, album.id) AS current_album_id,
        min(rank) FILTER (album.id = logged_album_id) AS logged_album_rank,

@@ -4,4 +4,5 @@ SELECT genre_id, decade, count(*) AS movie_count,
        count(*) FILTER (title_lower IN (SELECT title_lower FROM soundtracks)) AS with_soundtrack,
        count(*) FILTER (title_lower IN (SELECT lower(Movie_Title) FROM complete_soundtracks)) AS with_complete,
        count(*) FILTER (title_lower IN (SELECT title_lower FROM soundtracks)) / count(*) AS coverage
-FROM genre_films GROUP BY genre_id, decade
+FROM genre_films
+GROUP BY genre_id, decade

@@ -15,4 +15,5 @@ WITH compared AS (
     FROM (SELECT album_id, album_details AS d FROM soundtracks_raw) LEFT JOIN album_catalog c ON c.id = album_id
 )
 SELECT album_id, status, if(status = 'changed', differences, NULL) AS changed_fields, popularity_change
-FROM compared WHERE status <> 'changed' OR differences <> ''
+FROM compared
+WHERE status <> 'changed' OR differences <> ''

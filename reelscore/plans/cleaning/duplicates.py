@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.albums import timed_durations
 from reelscore.functions.text import has_text
 from reelscore.operators.joins import lookup_join
-from reelscore.plans.ingest.stores import current_hits
+from reelscore.plans.stores import current_hits
 from reelscore.scratch import checkpoint
 from reelscore.sources.inputs import read_table
 from reelscore.sources.tables import Warehouse
@@ -64,8 +64,9 @@ def compact_hit_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
     warehouse = Warehouse(spark, out_dir)
     hits = current_hits(warehouse, data_dir)
     kept = checkpoint(distinct_hits(hits))
-    warehouse.snapshot("hits_without_album").write(hits.where("raw_data.id IS NULL"))
-    warehouse.snapshot("compacted_movie_albums").write(kept.select(*hits.columns))
+    warehouse.publish(
+        compacted_movie_albums=kept.select(*hits.columns), hits_without_album=hits.where("raw_data.id IS NULL")
+    )
     return kept.selectExpr(
         *("seq", "search_term", "raw_data.id AS album_id", "raw_data.name AS album_name"),
         *("copies", "first_searched_at", "last_searched_at"),

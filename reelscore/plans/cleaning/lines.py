@@ -13,7 +13,7 @@ from reelscore.functions.documents import (
     with_json_object,
 )
 from reelscore.operators.ranking import first_per_group
-from reelscore.plans.ingest.stores import current_documents, document_store
+from reelscore.plans.stores import current_documents
 from reelscore.sources import schemas
 from reelscore.sources.inputs import read_table
 from reelscore.sources.tables import Warehouse
@@ -59,11 +59,12 @@ def documents_to_import(parsed: DataFrame, stored: DataFrame) -> DataFrame:
 
 def clean_soundtrack_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten every line that is a JSON object into a clean table, and quarantine all other lines."""
-    warehouse = Warehouse(spark, out_dir)
     parsed = parse_lines(read_table(spark, data_dir, "soundtrack_lines"))
-    warehouse.snapshot("quarantined_lines").write(parsed.where("document IS NULL").select("line_no", "line"))
-    clean = parsed.where("document IS NOT NULL").select("line_no", *clean_fields())
-    return warehouse.snapshot("clean_lines").write(clean)
+    clean, _ = Warehouse(spark, out_dir).publish(
+        clean_lines=parsed.where("document IS NOT NULL").select("line_no", *clean_fields()),
+        quarantined_lines=parsed.where("document IS NULL").select("line_no", "line"),
+    )
+    return clean
 
 
 def import_soundtrack_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,8 +72,10 @@ def import_soundtrack_lines(spark: SparkSession, data_dir: str, out_dir: str | N
     warehouse = Warehouse(spark, out_dir)
     before = current_documents(warehouse, data_dir)
     parsed = parse_lines(read_table(spark, data_dir, "soundtrack_lines"))
-    warehouse.snapshot("import_rejects").write(lines_without_album(parsed))
-    after = document_store(warehouse).write(before.unionByName(documents_to_import(parsed, before)))
+    after, _ = warehouse.publish(
+        soundtracks_raw=before.unionByName(documents_to_import(parsed, before)),
+        import_rejects=lines_without_album(parsed),
+    )
     return after.join(before.selectExpr("album_id", "'store' AS origin"), "album_id", "left").selectExpr(
         "album_id",
         "coalesce(origin, 'export') AS origin",

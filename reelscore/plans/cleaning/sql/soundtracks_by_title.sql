@@ -1 +1,2 @@
-SELECT lower(Movie_Title) AS title_lower, * FROM clean_soundtracks
+SELECT lower(Movie_Title) AS title_lower, *
+FROM clean_soundtracks

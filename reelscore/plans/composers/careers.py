@@ -3,20 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscore.functions.albums import distinct_names
 from reelscore.functions.dates import release_year
 from reelscore.functions.text import title_key
 from reelscore.operators.joins import lookup_join
-from reelscore.plans.relations import by_genre_and_overall
+from reelscore.plans.relations import by_genre_and_overall, title_credits
 from reelscore.sources.inputs import read_tables
 
 
-def title_credits(documents: DataFrame, *without: str) -> DataFrame:
-    """One row per stored album and distinct ``composer`` on it, with the album's lower-cased title."""
-    composers = F.explode(distinct_names("album_info.artists", *without))
-    return documents.select(title_key("movie_title"), composers.alias("composer"))
-
-
 def summarize_careers(movies: DataFrame, documents: DataFrame) -> DataFrame:
     """Per composer, the distinct albums and movies, the active years, mean rating and most frequent genre.
 

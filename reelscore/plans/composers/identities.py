@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscore.functions.albums import VARIOUS_ARTISTS
 from reelscore.functions.text import plain_form
 from reelscore.operators.edit_distance import near_texts
 from reelscore.operators.graph.components import connected_components
 from reelscore.operators.joins import lookup_join
+from reelscore.plans.genres.soundtracks import COMPOSER_COUNT
+from reelscore.plans.relations import title_credits, title_genres
 from reelscore.scratch import checkpoint
 from reelscore.sources.inputs import read_tables
 
 # Generational suffixes, which credits add and omit freely.
 NAME_SUFFIX = r"(?i)[,\s]+(?:jr|sr|ii|iii|iv)\.?\s*\z"
 # In a shorter name, one different letter is more likely another person than a slip.
-MIN_TYPO_LENGTH = 8
+MIN_TYPO_LENGTH = 7
 # A spelling is a typo of another if that is this many times as common, or if it occurs only once.
 TYPO_RARITY = 3
 
@@ -85,6 +88,28 @@ def resolve_identities(catalog: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def leading_people(
+    movies: DataFrame, documents: DataFrame, identities: DataFrame, composer_count: int = COMPOSER_COUNT
+) -> DataFrame:
+    """The composers of most movies in each genre, under whatever spelling; a movie counts once for each."""
+    people = identities.where(F.col("composer") != VARIOUS_ARTISTS)
+    credits = title_credits(documents).withColumnRenamed("composer", "credit")
+    titles = lookup_join(credits, people, "credit", salt_by="title_lower").select("title_lower", "composer").distinct()
+    counts = (
+        lookup_join(checkpoint(titles), title_genres(movies), "title_lower", salt_by="composer")
+        .groupBy("genre_id", "composer")
+        .agg(F.sum("movies").alias("movie_count"))
+    )
+    ranked = top_per_group(counts, ["genre_id"], [F.desc("movie_count"), "composer"], composer_count)
+    return ranked.select("genre_id", "rank", "composer", "movie_count")
+
+
 def resolve_composer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the spellings, typos and suffix variants of artist credits, so that rankings count people."""
     return resolve_identities(*read_tables(spark, data_dir, "album_catalog", "soundtracks_raw"))
+
+
+def top_composer_identities(spark: SparkSession, data_dir: str, composer_count: int = COMPOSER_COUNT) -> DataFrame:
+    """Rank each genre's composers as people, where ``top_composers`` ranks pieces of credit text."""
+    movies, catalog, documents = read_tables(spark, data_dir, "movies", "album_catalog", "soundtracks_raw")
+    return leading_people(movies, documents, resolve_identities(catalog, documents), composer_count)

@@ -8,4 +8,5 @@ WITH RECURSIVE reached (artist, hops, via) USING KEY (artist) AS (
     WHERE partner NOT IN (SELECT artist FROM recurring.reached)
     GROUP BY partner
 )
-SELECT artist, hops, via FROM (SELECT DISTINCT artist FROM album_artists) LEFT JOIN reached USING (artist)
+SELECT artist, hops, via
+FROM (SELECT DISTINCT artist FROM album_artists) LEFT JOIN reached USING (artist)

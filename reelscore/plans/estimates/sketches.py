@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.dates import album_year, decade, release_year, utc_day
 from reelscore.functions.text import title_key
 from reelscore.operators.joins import lookup_join
-from reelscore.plans.composers.careers import title_credits
-from reelscore.plans.relations import by_genre
+from reelscore.plans.relations import by_genre, title_credits
 from reelscore.sources.inputs import read_table, read_tables
 from reelscore.sources.tables import Warehouse
 

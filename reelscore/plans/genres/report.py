@@ -14,8 +14,8 @@ from reelscore.plans.genres.soundtracks import composer_mentions, leading_compos
 from reelscore.plans.genres.stats import summarize_genres
 from reelscore.plans.genres.timeline import chart_series, yearly_means, yearly_totals
 from reelscore.plans.genres.top_movies import best_movies, candidate_pool, fit_best_movies
-from reelscore.plans.relations import read_movies_and_soundtracks
-from reelscore.sources.inputs import read_table
+from reelscore.plans.stores import current_soundtracks
+from reelscore.sources.inputs import read_table, read_tables
 from reelscore.sources.jsonlines import export_json_lines
 from reelscore.sources.tables import Warehouse
 
@@ -93,9 +93,9 @@ def dashboard_labels(stats: DataFrame, fit: DataFrame, tracks: DataFrame) -> Dat
 
 def genre_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every dashboard table for all genres in one run, and return one summary row per genre name."""
-    genres = read_table(spark, data_dir, "genres")
+    movies, genres = read_tables(spark, data_dir, "movies", "genres")
     warehouse = Warehouse(spark, out_dir)
-    tables = write_report_tables(*read_movies_and_soundtracks(spark, data_dir), genres, warehouse)
+    tables = write_report_tables(movies, current_soundtracks(warehouse, data_dir), genres, warehouse)
     return warehouse.snapshot("report/summary").write(summarize_report(genres, tables))
 
 
@@ -112,14 +112,14 @@ def genre_dashboard(
 
     An unknown name is logged as not found and gives no rows.
     """
-    genres = read_table(spark, data_dir, "genres")
+    movies, genres = read_tables(spark, data_dir, "movies", "genres")
     genre_id = find_genre_id(genres, genre_name)
     if genre_id is None:
         logger.warning("genre %r not found", genre_name)
         return spark.createDataFrame([], "genre_id int, label string, value string")
 
-    movies, soundtracks = read_movies_and_soundtracks(spark, data_dir)
     warehouse = Warehouse(spark, out_dir)
+    soundtracks = current_soundtracks(warehouse, data_dir)
 
     def export(name: str, rows: DataFrame) -> DataFrame:
         return export_json_lines(rows, warehouse, f"dashboard/{genre_id}/{name}").read()

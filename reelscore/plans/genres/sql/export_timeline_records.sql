@@ -1 +1,2 @@
-SELECT * FROM genre_timeline
+SELECT *
+FROM genre_timeline

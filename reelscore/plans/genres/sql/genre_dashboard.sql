@@ -1 +1,3 @@
-SELECT * FROM genre_labels WHERE genre_id = (SELECT min(id) FROM genre_entries WHERE lower(name) = 'adventure')
+SELECT *
+FROM genre_labels
+WHERE genre_id = (SELECT min(id) FROM genre_entries WHERE lower(name) = 'adventure')

@@ -2,4 +2,5 @@ SELECT genre_id, row_number() OVER (PARTITION BY genre_id ORDER BY count(*) DESC
        Composer, count(*) AS count
 FROM (SELECT genre_id, trim(unnest(string_split(Artists, ',')), ' ') AS Composer
       FROM genre_films JOIN soundtracks USING (title_lower))
-GROUP BY genre_id, Composer QUALIFY rank <= 3
+GROUP BY genre_id, Composer
+QUALIFY rank <= 3

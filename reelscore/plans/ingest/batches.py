@@ -9,8 +9,8 @@ from reelscore.operators.joins import lookup_join
 from reelscore.operators.merge import upsert
 from reelscore.operators.ordered import number_rows
 from reelscore.plans.ingest.enrich import assemble_documents, catalog_details
-from reelscore.plans.ingest.stores import current_documents, current_hits, document_store
 from reelscore.plans.relations import with_album_id
+from reelscore.plans.stores import current_documents, current_hits, document_store
 from reelscore.scratch import checkpoint
 from reelscore.sources.inputs import read_table
 from reelscore.sources.tables import KeyedTable, Warehouse

@@ -7,8 +7,8 @@ from reelscore.functions.albums import album_details, album_info, owner_title
 from reelscore.operators.joins import lookup_join
 from reelscore.operators.merge import upsert
 from reelscore.operators.ranking import first_per_group
-from reelscore.plans.ingest.stores import current_documents, current_hits, document_store
 from reelscore.plans.relations import with_album_id
+from reelscore.plans.stores import current_documents, current_hits
 from reelscore.sources.inputs import read_table
 from reelscore.sources.tables import Warehouse
 
@@ -74,10 +74,9 @@ def enrich_albums(spark: SparkSession, data_dir: str, out_dir: str | None = None
     hits, before = current_hits(warehouse, data_dir), current_documents(warehouse, data_dir)
     details = catalog_details(read_table(spark, data_dir, "album_catalog"))
     documents = build_documents(hits, details).drop("seq")
-
-    warehouse.snapshot("enrichment_skips").write(unusable_hits(hits, details))
-    after = document_store(warehouse).write(upsert(before, documents, "album_id"))
-
+    after, _ = warehouse.publish(
+        soundtracks_raw=upsert(before, documents, "album_id"), enrichment_skips=unusable_hits(hits, details)
+    )
     return (
         after.join(documents.selectExpr("album_id", "true AS built"), "album_id", "left")
         .join(before.selectExpr("album_id", "true AS existed"), "album_id", "left")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscore.operators.merge import upsert
 from reelscore.plans.ingest.enrich import catalog_details
 from reelscore.plans.ingest.search import failed_searches, search_and_log, search_terms, search_titles
-from reelscore.plans.ingest.stores import current_documents, document_store, open_hit_log
+from reelscore.plans.stores import current_documents, document_store, open_hit_log
 from reelscore.sources.inputs import read_table, read_tables
 from reelscore.sources.tables import Warehouse
 

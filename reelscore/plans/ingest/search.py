@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscore.concurrency import side_by_side
 from reelscore.functions.dates import released_between
 from reelscore.functions.text import has_text, search_query
 from reelscore.operators.joins import lookup_join, prefilter
 from reelscore.operators.ordered import number_rows
 from reelscore.operators.ranking import first_per_group
-from reelscore.plans.ingest.stores import open_hit_log
+from reelscore.plans.stores import open_hit_log
 from reelscore.scratch import stage
 from reelscore.sources.inputs import read_table, read_tables
 from reelscore.sources.tables import AppendLog, Warehouse
@@ -68,11 +69,12 @@ def search_and_log(
 
     Returns the titles with their ``status``, and the ``album_id`` and ``seq`` read back from the log.
     """
-    last_seq = log.read().agg(F.max("seq")).first()[0] or 0
-    searched = number_rows(search_titles(titles, search_results), [order], "seq", start=last_seq + 1)
-    rejects.append(failed_searches(searched))
-    logged = log.append(log_entries(searched)).selectExpr("seq", "raw_data.id AS album_id")
-    outcomes = searched.withColumnRenamed("seq", "_seq").join(logged, F.expr("_seq = seq"), "left")
+    searched = number_rows(search_titles(titles, search_results), [order], "seq", start=_last_seq(log) + 1)
+    logged, _ = side_by_side(
+        log.spark, lambda: log.append(log_entries(searched)), lambda: rejects.append(failed_searches(searched))
+    )
+    read_back = logged.selectExpr("seq", "raw_data.id AS album_id")
+    outcomes = searched.withColumnRenamed("seq", "_seq").join(read_back, F.expr("_seq = seq"), "left")
     return outcomes.select(*titles.columns, "status", "album_id", "seq")
 
 
@@ -143,7 +145,11 @@ def backfill_album_search(
     """
     warehouse = Warehouse(spark, out_dir)
     log = open_hit_log(warehouse, data_dir)
-    last_seq = log.read().agg(F.max("seq")).first()[0] or 0
+    last_seq = _last_seq(log)
     search_pending_titles(warehouse, data_dir, batches, max_batches=pause_after)
     search_pending_titles(warehouse, data_dir, batches, retry_rejected=retry_rejected)
     return log.read().where(F.col("seq") > last_seq).selectExpr("search_term", "raw_data.id AS album_id", "seq")
+
+
+def _last_seq(log: AppendLog) -> int:
+    return log.read().agg(F.max("seq")).first()[0] or 0

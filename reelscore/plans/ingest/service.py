@@ -10,6 +10,7 @@ from reelscore.operators.ranking import first_per_group
 from reelscore.operators.remote import Client, call_service
 from reelscore.plans.relations import with_album_id
 from reelscore.plans.responses.parsing import catalog_fields, with_document
+from reelscore.plans.stores import current_hits
 from reelscore.sources import schemas
 from reelscore.sources.inputs import read_table
 from reelscore.sources.tables import AppendLog, Warehouse
@@ -52,10 +53,10 @@ def fetch_albums(
     Found albums are written to ``fetched_albums`` with the catalog's columns, the rest to ``fetch_rejects``.
     """
     answers = ask_once(requests, "album_id", connect, warehouse.log("album_answers"), max_concurrent_calls)
-    found = warehouse.snapshot("fetched_albums").write(
-        answers.where("outcome = 'found'").select("album_id", *catalog_fields())
+    found, rejects = warehouse.publish(
+        fetched_albums=answers.where("outcome = 'found'").select("album_id", *catalog_fields()),
+        fetch_rejects=answers.where("outcome != 'found'").drop("document"),
     )
-    rejects = warehouse.snapshot("fetch_rejects").write(answers.where("outcome != 'found'").drop("document"))
     return found.selectExpr("album_id", "'found' AS outcome", "name", "popularity").unionByName(
         rejects.select("album_id", "outcome", "error"), allowMissingColumns=True
     )
@@ -102,9 +103,10 @@ def remote_album_lookup(
     ``connect`` opens a client that is called as ``client(album_id=...)``. Without it, no network is used:
     each album gets the first answer that the service log recorded for it.
     """
-    requests = logged_album_ids(read_table(spark, data_dir, "movie_albums"))
+    warehouse = Warehouse(spark, out_dir)
+    requests = logged_album_ids(current_hits(warehouse, data_dir))
     if connect is None:
         recorded = first_per_group(read_table(spark, data_dir, "album_responses"), ["album_id"], ["response_id"])
         requests = requests.join(recorded.select("album_id", "http_status", "body"), "album_id", "left")
         connect = recorded_service()
-    return fetch_albums(requests, connect, Warehouse(spark, out_dir), max_concurrent_calls)
+    return fetch_albums(requests, connect, warehouse, max_concurrent_calls)

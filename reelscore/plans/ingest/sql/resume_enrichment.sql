@@ -8,4 +8,5 @@ SELECT (position - 1) // 3000 + 1 AS batch_no, min(position) AS first_position,
        count(*) FILTER (known AND owns) AS stored_hits,
        count(*) FILTER (known AND NOT owns) AS repeated_hits,
        count(*) FILTER (NOT known) AS rejected_hits
-FROM placed GROUP BY ALL
+FROM placed
+GROUP BY ALL

@@ -1,6 +1,7 @@
 -- Every movie that has a title, with its top hit.
 WITH best AS (
-    SELECT * FROM search_results
+    SELECT *
+    FROM search_results
     QUALIFY row_number() OVER (
         PARTITION BY query
         ORDER BY rank, album.id NULLS LAST, album.total_tracks NULLS LAST, album.name NULLS LAST) = 1

@@ -89,3 +89,17 @@ def find_franchises(movies: DataFrame, documents: DataFrame, max_remakes: int =
 def group_franchises(spark: SparkSession, data_dir: str, max_remakes: int = MAX_REMAKES) -> DataFrame:
     """Group movies into franchises of sequels and remakes, to follow soundtrack popularity along a series."""
     return find_franchises(*read_tables(spark, data_dir, "movies", "soundtracks_raw"), max_remakes)
+
+
+def franchise_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether soundtracks gain or lose popularity with each further sequel or remake."""
+    return (
+        group_franchises(spark, data_dir)
+        .groupBy("relation", "installment")
+        .agg(
+            F.count("*").alias("movie_count"),
+            F.avg("Soundtrack_Popularity").alias("avg_popularity"),
+            F.count("popularity_change").alias("compared_count"),
+            F.avg("popularity_change").alias("avg_change"),
+        )
+    )

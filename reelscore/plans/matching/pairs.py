@@ -7,8 +7,9 @@ from reelscore.functions.dates import album_year, release_year
 from reelscore.functions.text import title_key
 from reelscore.operators.joins import tiled_left_join
 from reelscore.plans.relations import join_by_title, read_movies_and_soundtracks
+from reelscore.plans.stores import current_soundtracks
 from reelscore.scratch import checkpoint
-from reelscore.sources.inputs import read_tables
+from reelscore.sources.inputs import read_table, read_tables
 from reelscore.sources.tables import Warehouse
 
 
@@ -65,8 +66,9 @@ def nearest_soundtracks(movies: DataFrame, documents: DataFrame) -> DataFrame:
 
 def movie_soundtrack_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the table that links every movie to all soundtracks stored under its title."""
-    links = link_table(*read_movies_and_soundtracks(spark, data_dir))
-    return Warehouse(spark, out_dir).snapshot("movie_soundtrack_pairs").write(links)
+    warehouse = Warehouse(spark, out_dir)
+    links = link_table(read_table(spark, data_dir, "movies"), current_soundtracks(warehouse, data_dir))
+    return warehouse.snapshot("movie_soundtrack_pairs").write(links)
 
 
 def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,8 @@ from reelscore.functions.albums import VARIOUS_ARTISTS
 from reelscore.functions.text import title_key
 from reelscore.operators.joins import lookup_join
 from reelscore.operators.ranking import top_per_group
-from reelscore.plans.composers.careers import title_credits
 from reelscore.plans.models.training import held_out, report_quality
-from reelscore.plans.relations import by_genre
+from reelscore.plans.relations import by_genre, title_credits
 from reelscore.scratch import checkpoint
 from reelscore.sources.inputs import read_tables
 from reelscore.sources.tables import Warehouse
@@ -58,7 +57,7 @@ def recommend(histories: DataFrame, genre_count: int = GENRE_COUNT) -> DataFrame
         .agg(F.sum("vote").alias("votes"))
     )
     best = top_per_group(scores, ["known"], [F.desc("votes"), "genre_id"], genre_count)
-    return lookup_join(histories, best, "known").select("composer", "rank", "genre_id")
+    return lookup_join(histories, best, "known", salt_by="composer").select("composer", "rank", "genre_id")
 
 
 def recommend_composer_genres(

@@ -1,6 +1,7 @@
 """How a movie's rating, votes, popularity and year together explain its soundtrack's popularity."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ TERMS = {
 # Terms whose correlation matrix has an eigenvalue below this depend on each other.
 MIN_EIGENVALUE = 1e-10
 
+_RESULT = pa.schema({"term": "string", "coefficient": "double", "movie_count": "int64", "r_squared": "double"})
+
 
 def regress_scores(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """The least-squares ``coefficient`` of each term; no rows if it is not unique or the score is constant.
@@ -34,8 +37,7 @@ def regress_scores(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
         F.array(*map(F.avg, names)).alias("means"),
         F.array(*(F.array(*(F.covar_pop(*sorted((a, b))) for b in names)) for a in names)).alias("covariances"),
     )
-    schema = "term string, coefficient double, movie_count bigint, r_squared double"
-    return movies.sparkSession.createDataFrame(_solve(moments.first()), schema)
+    return movies.sparkSession.createDataFrame(pa.Table.from_pylist(_solve(moments.first()), _RESULT))
 
 
 def popularity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def popularity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return regress_scores(*read_movies_and_soundtracks(spark, data_dir))
 
 
-def _solve(moments: Row) -> list[tuple[str, float, int, float]]:
+def _solve(moments: Row) -> list[dict]:
     if not all(moments.varies):
         return []
     means, covariances = np.array(moments.means), np.array(moments.covariances)
@@ -55,5 +57,5 @@ def _solve(moments: Row) -> list[tuple[str, float, int, float]]:
     standardised = np.linalg.solve(among_terms, with_target)
     slopes = standardised * deviations[-1] / deviations[:-1]
     coefficients = {"intercept": means[-1] - slopes @ means[:-1], **dict(zip(TERMS, slopes, strict=True))}
-    r_squared = float(standardised @ with_target)
-    return [(term, float(value), moments.movie_count, r_squared) for term, value in coefficients.items()]
+    fit = {"movie_count": moments.movie_count, "r_squared": standardised @ with_target}
+    return [{"term": term, "coefficient": value, **fit} for term, value in coefficients.items()]

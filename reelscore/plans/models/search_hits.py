@@ -20,7 +20,7 @@ NAME = "hit_classifier"
 FEATURES = {
     "title_words_in_name": "try_divide(size(array_intersect(title_words, name_words)), size(title_words))",
     "name_words_in_title": "try_divide(size(array_intersect(title_words, name_words)), size(name_words))",
-    "title_trigrams_in_name": "try_divide(size(array_intersect(title_grams, name_grams)), size(title_grams))",
+    "spelled_alike": "levenshtein(lower(search_term), lower(trim(substring_index(raw_data.name, '(', 1))), 2) >= 0",
     "name_holds_title": "contains(lower(raw_data.name), nullif(lower(trim(search_term)), ''))",
     "named_as_soundtrack": "arrays_overlap(name_words, array('soundtrack', 'score', 'ost', 'film', 'music'))",
     "named_as_imitation": "arrays_overlap(name_words, array('tribute', 'karaoke', 'cover', 'covers', 'inspired'))",
@@ -46,12 +46,7 @@ def describe_hits(hits: DataFrame, catalog: DataFrame) -> DataFrame:
     logged = with_album_id(hits)
     albums = logged.groupBy("album_id").agg(F.count("*").alias("album_hits"))
     albums = albums.join(catalog.selectExpr("id AS album_id", "album_type", "popularity"), "album_id", "left")
-    texts = {
-        "title_words": words("search_term"),
-        "name_words": words("raw_data.name"),
-        "title_grams": _trigrams("search_term"),
-        "name_grams": _trigrams("raw_data.name"),
-    }
+    texts = {"title_words": words("search_term"), "name_words": words("raw_data.name")}
     described = lookup_join(logged, albums, "album_id", "left", salt_by="seq").withColumns(texts)
     return described.selectExpr("seq", *(f"double({feature}) AS {name}" for name, feature in FEATURES.items()))
 
@@ -86,9 +81,5 @@ def classify_search_hits(spark: SparkSession, data_dir: str, out_dir: str | None
     return scored
 
 
-def _trigrams(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit("(?s)(?=(...))"), 1))
-
-
 def _feature_vector() -> Column:
     return array_to_vector(F.array(*(F.expr(f"coalesce({name}, 0D)") for name in FEATURES)))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.dates import album_year, decade, release_year
 from reelscore.functions.text import title_key
-from reelscore.operators.joins import lookup_join
 from reelscore.operators.ranking import top_per_group
 from reelscore.plans.relations import by_genre, by_genre_and_overall, read_movies_and_soundtracks, with_score
 from reelscore.sources.inputs import read_table

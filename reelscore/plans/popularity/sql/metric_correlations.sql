@@ -8,7 +8,8 @@ WITH xs AS (
            unnest([Soundtrack_Popularity, Total_Tracks, Total_Soundtrack_Duration_ms]) AS y
     FROM soundtracks
 ), combinations AS (
-    SELECT movie_metric, unnest(['Soundtrack_Popularity', 'Total_Tracks', 'Total_Soundtrack_Duration_ms']) AS soundtrack_metric
+    SELECT movie_metric,
+           unnest(['Soundtrack_Popularity', 'Total_Tracks', 'Total_Soundtrack_Duration_ms']) AS soundtrack_metric
     FROM (SELECT unnest(['vote_average', 'vote_count', 'popularity']) AS movie_metric)
 )
 SELECT movie_metric, soundtrack_metric, count(x) AS pair_count,

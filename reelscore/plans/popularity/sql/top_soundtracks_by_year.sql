@@ -1,5 +1,6 @@
 SELECT genre_id, release_year,
-       row_number() OVER (PARTITION BY genre_id, release_year ORDER BY Soundtrack_Popularity DESC, album_id)::INT AS rank,
+       row_number() OVER (PARTITION BY genre_id, release_year ORDER BY Soundtrack_Popularity DESC, album_id)::INT
+           AS rank,
        album_id, min(movie_id) AS movie_id, Movie_Title, Soundtrack_Popularity
 FROM genre_films JOIN soundtracks USING (title_lower)
 WHERE release_year IS NOT NULL AND Soundtrack_Popularity IS NOT NULL

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscore.functions.albums import joined_names, total_duration
+from reelscore.functions.albums import distinct_names, joined_names, total_duration
 from reelscore.functions.text import title_key
 from reelscore.operators.joins import lookup_join
 from reelscore.sources.inputs import read_table
@@ -78,3 +78,9 @@ def with_score(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
 def title_genres(movies: DataFrame, genre_id: int | None = None) -> DataFrame:
     """How many ``movies`` each lower-cased title has in each genre."""
     return by_genre(movies, genre_id).groupBy(title_key("title"), "genre_id").agg(F.count("*").alias("movies"))
+
+
+def title_credits(documents: DataFrame, *without: str) -> DataFrame:
+    """One row per stored album and distinct ``composer`` on it, with the album's lower-cased title."""
+    composers = F.explode(distinct_names("album_info.artists", *without))
+    return documents.select(title_key("movie_title"), composers.alias("composer"))

@@ -43,10 +43,8 @@ def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_album_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the service log as typed albums, quarantine failed and broken responses, and list both."""
-    warehouse = Warehouse(spark, out_dir)
     albums, failures = split_responses(read_table(spark, data_dir, "album_responses"))
-    albums = warehouse.snapshot("parsed_responses").write(albums)
-    failures = warehouse.snapshot("quarantined_responses").write(failures)
+    albums, failures = Warehouse(spark, out_dir).publish(parsed_responses=albums, quarantined_responses=failures)
     return albums.select(
         "response_id",
         "album_id",

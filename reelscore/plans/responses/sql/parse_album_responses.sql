@@ -4,7 +4,8 @@ SELECT response_id, album_id,
        if(json_type(doc, '$.name') = 'VARCHAR', doc ->> '$.name', NULL) AS name,
        if(json_type(doc, '$.album_type') = 'VARCHAR', doc ->> '$.album_type', NULL) AS album_type,
        if(json_type(doc, '$.label') = 'VARCHAR', doc ->> '$.label', NULL) AS label,
-       if(json_type(doc, '$.total_tracks') LIKE '%BIGINT', try_cast(doc ->> '$.total_tracks' AS INT), NULL) AS total_tracks,
+       if(json_type(doc, '$.total_tracks') LIKE '%BIGINT', try_cast(doc ->> '$.total_tracks' AS INT), NULL)
+           AS total_tracks,
        if(json_type(doc, '$.popularity') LIKE '%BIGINT', try_cast(doc ->> '$.popularity' AS INT), NULL) AS popularity,
        if(doc IS NULL, NULL, coalesce(json_array_length(doc, '$.tracks.items'), 0))::INT AS listed_tracks,
        if(doc IS NULL, NULL, coalesce(list_sum(

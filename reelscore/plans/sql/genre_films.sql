@@ -1,2 +1,3 @@
 -- Each movie once per distinct non-null genre id.
-SELECT *, unnest(list_distinct(genre_ids)) AS genre_id FROM films
+SELECT *, unnest(list_distinct(genre_ids)) AS genre_id
+FROM films

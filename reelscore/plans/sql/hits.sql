@@ -1,2 +1,3 @@
 -- The hit log with each hit's album id.
-SELECT *, raw_data.id AS album_id FROM movie_albums
+SELECT *, raw_data.id AS album_id
+FROM movie_albums

@@ -1,2 +1,3 @@
 -- The clean soundtrack table with its title key.
-SELECT *, lower(Movie_Title) AS title_lower FROM clean_soundtracks
+SELECT *, lower(Movie_Title) AS title_lower
+FROM clean_soundtracks

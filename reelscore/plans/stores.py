@@ -6,6 +6,7 @@ the same warehouse then build on each other's writes.
 
 from pyspark.sql import DataFrame
 
+from reelscore.plans.relations import flatten_documents
 from reelscore.sources import schemas
 from reelscore.sources.inputs import read_table
 from reelscore.sources.tables import AppendLog, Snapshot, Warehouse
@@ -35,5 +36,10 @@ def current_documents(warehouse: Warehouse, data_dir: str) -> DataFrame:
     return store.read() if store.exists() else read_table(warehouse.spark, data_dir, "soundtracks_raw")
 
 
+def current_soundtracks(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The clean soundtrack table as a view of all documents stored so far."""
+    return flatten_documents(current_documents(warehouse, data_dir))
+
+
 def _hit_log(warehouse: Warehouse) -> AppendLog:
     return warehouse.log("movie_albums", schema=schemas.MOVIE_ALBUMS)

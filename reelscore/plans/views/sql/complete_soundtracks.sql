@@ -1 +1,3 @@
-SELECT * FROM clean_soundtracks WHERE COLUMNS(*) IS NOT NULL
+SELECT *
+FROM clean_soundtracks
+WHERE COLUMNS(*) IS NOT NULL

@@ -1 +1,3 @@
-SELECT Composer, count(*) AS count FROM mentioned_composers GROUP BY Composer
+SELECT Composer, count(*) AS count
+FROM mentioned_composers
+GROUP BY Composer

@@ -1 +1,2 @@
-SELECT DISTINCT Composer FROM mentioned_composers
+SELECT DISTINCT Composer
+FROM mentioned_composers

@@ -1 +1,3 @@
-SELECT movie_id, release_date FROM movies WHERE release_date IS NOT NULL
+SELECT movie_id, release_date
+FROM movies
+WHERE release_date IS NOT NULL

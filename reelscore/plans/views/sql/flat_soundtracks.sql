@@ -1 +1,2 @@
-SELECT * FROM clean_soundtracks
+SELECT *
+FROM clean_soundtracks

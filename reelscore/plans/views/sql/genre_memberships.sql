@@ -1 +1,2 @@
-SELECT movie_id, genre_id FROM genre_films
+SELECT movie_id, genre_id
+FROM genre_films

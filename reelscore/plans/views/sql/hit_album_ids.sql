@@ -1 +1,2 @@
-SELECT seq, album_id FROM hits
+SELECT seq, album_id
+FROM hits

@@ -1 +1,2 @@
-SELECT count(*) AS hit_count, count(album_id) AS id_count, count(DISTINCT album_id) AS album_count FROM hits
+SELECT count(*) AS hit_count, count(album_id) AS id_count, count(DISTINCT album_id) AS album_count
+FROM hits

@@ -1 +1,2 @@
-SELECT line_no, Artists FROM clean_soundtrack_lines
+SELECT line_no, Artists
+FROM clean_soundtrack_lines

@@ -1 +1,2 @@
-SELECT movie_id, album_id, Total_Tracks FROM films JOIN soundtracks USING (title_lower)
+SELECT movie_id, album_id, Total_Tracks
+FROM films JOIN soundtracks USING (title_lower)

@@ -1 +1,2 @@
-SELECT album_id, Movie_Title FROM soundtracks SEMI JOIN films USING (title_lower)
+SELECT album_id, Movie_Title
+FROM soundtracks SEMI JOIN films USING (title_lower)

@@ -1 +1,2 @@
-SELECT album_id, position, trim(piece, ' ') AS Composer FROM artist_pieces
+SELECT album_id, position, trim(piece, ' ') AS Composer
+FROM artist_pieces

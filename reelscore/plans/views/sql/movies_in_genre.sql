@@ -1 +1,3 @@
-SELECT genre_id, movie_id, title FROM genre_films WHERE genre_id = 12
+SELECT genre_id, movie_id, title
+FROM genre_films
+WHERE genre_id = 12

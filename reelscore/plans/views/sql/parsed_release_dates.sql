@@ -1 +1,2 @@
-SELECT movie_id, release_date, released FROM films
+SELECT movie_id, release_date, released
+FROM films

@@ -1 +1,2 @@
-SELECT movie_id, title, release_year FROM films
+SELECT movie_id, title, release_year
+FROM films

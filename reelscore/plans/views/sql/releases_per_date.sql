@@ -1 +1,3 @@
-SELECT release_date, count(*) AS movie_count FROM releases_in_range GROUP BY release_date
+SELECT release_date, count(*) AS movie_count
+FROM releases_in_range
+GROUP BY release_date

@@ -1 +1,3 @@
-SELECT movie_id, title || ' Movie Sound Track' AS query FROM movies WHERE title <> ''
+SELECT movie_id, title || ' Movie Sound Track' AS query
+FROM movies
+WHERE title <> ''

@@ -1 +1,3 @@
-SELECT movie_id, title AS search_term FROM movies WHERE title <> ''
+SELECT movie_id, title AS search_term
+FROM movies
+WHERE title <> ''

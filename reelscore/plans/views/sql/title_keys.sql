@@ -1 +1,2 @@
-SELECT movie_id, title, title_lower FROM films
+SELECT movie_id, title, title_lower
+FROM films

@@ -1 +1,2 @@
-SELECT * FROM movie_soundtrack_pairs
+SELECT *
+FROM movie_soundtrack_pairs

@@ -1 +1,3 @@
-SELECT genre_id, movie_id, title, vote_average, vote_count FROM genre_films WHERE vote_count > 10000
+SELECT genre_id, movie_id, title, vote_average, vote_count
+FROM genre_films
+WHERE vote_count > 10000

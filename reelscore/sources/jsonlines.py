@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.documents import with_json_object
 from reelscore.sources.tables import Snapshot, Warehouse
 
-# Spark's default format stops at milliseconds, which would not survive a round trip.
+# Spark's default format stops at milliseconds and would lose the rest.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 

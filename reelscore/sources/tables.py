@@ -10,11 +10,13 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelscore.concurrency import side_by_side
 from reelscore.operators.ranking import first_per_group
 from reelscore.scratch import scratch_dir
 
@@ -33,6 +35,8 @@ class Commit:
 
 @dataclass
 class _Table:
+    """A folder of commits, with the file format and the options that its readers and writers share."""
+
     spark: SparkSession
     path: str
     schema: StructType | str | None = None
@@ -183,6 +187,10 @@ class Warehouse:
         """The replace-on-write table called ``name``."""
         return Snapshot(self.spark, self.path(name), **layout)
 
+    def publish(self, **tables: DataFrame) -> list[DataFrame]:
+        """Replace several snapshots side by side, and return them as read back, in the order given."""
+        return side_by_side(self.spark, *(partial(self.snapshot(name).write, rows) for name, rows in tables.items()))
+
     def log(self, name: str, **layout) -> AppendLog:
         """The append-only table called ``name``."""
         return AppendLog(self.spark, self.path(name), **layout)

@@ -67,7 +67,7 @@ class StreamJob(ABC):
         """Feed stored tables through the job, for instance to build up its history, and return the result.
 
         The rows arrive in ``deliveries`` parts, regardless of their time. The job is stopped after each
-        part and started again for the next.
+        part and started again for the next. Replaying into the same warehouse again only does what is left.
         """
         if deliveries < 1:
             raise ValueError(f"deliveries must be positive, got {deliveries}")

@@ -4,4 +4,5 @@ SELECT date_trunc('hour', timezone('UTC', requested_at)) AS hour_start, count(*)
        count(*) - ok_calls - missing_calls - throttled_calls AS failed_calls,
        count(*) FILTER (logged_at > requested_at + INTERVAL 10 MINUTE) AS late_calls,
        (throttled_calls + failed_calls) / count(*) AS error_rate
-FROM calls GROUP BY hour_start
+FROM calls
+GROUP BY hour_start

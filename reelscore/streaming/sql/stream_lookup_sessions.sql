@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *, coalesce(requested_at > lag(requested_at) OVER in_order + INTERVAL 10 MINUTE, true) AS opens
-    FROM calls WINDOW in_order AS (PARTITION BY album_id ORDER BY requested_at, response_id)
+    FROM calls
+    WINDOW in_order AS (PARTITION BY album_id ORDER BY requested_at, response_id)
 )
 SELECT album_id, timezone('UTC', min(requested_at)) AS first_at, timezone('UTC', max(requested_at)) AS last_at,
        count(*) AS calls, count(*) FILTER (http_status = 200) AS ok_calls,

@@ -1 +1,2 @@
-SELECT * FROM top_composers
+SELECT *
+FROM top_composers

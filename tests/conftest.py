@@ -15,7 +15,7 @@ from tests.support import write_table
 @pytest.fixture(scope="session")
 def spark():
     overrides = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -67,8 +67,9 @@ def crash_before():
                 raise RuntimeError("simulated crash")
             save(writer, path, *args, **options)
 
-        with mock.patch.object(DataFrameWriter, "save", failing_save), pytest.raises(Exception, match="simulated crash"):
-            yield
+        with mock.patch.object(DataFrameWriter, "save", failing_save):
+            with pytest.raises(Exception, match="simulated crash"):
+                yield
 
     return crash
 
@@ -94,4 +95,10 @@ def settings(spark):
 @pytest.fixture
 def cluster_like(settings):
     """Plan as for large data: nothing is broadcast unasked and shuffle partitions are not merged."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "8",
+        }
+    )

@@ -52,5 +52,5 @@ def test_similar_sets_miss_nothing_at_any_size(spark, threshold):
         for b in rights
         if a and Fraction(len(a & b), len(a | b)) >= threshold
     ]
-    left, right = (frame(spark, "s array<string>", [(sorted(s),) for s in side] + [(None,)]) for side in (lefts, rights))
+    left, right = (frame(spark, "s array<string>", zip([None, *map(sorted, side)])) for side in (lefts, rights))
     assert_same_rows(similar_sets(left, right, threshold), expected)

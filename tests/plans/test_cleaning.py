@@ -55,7 +55,8 @@ def test_an_import_lists_artists_and_never_overwrites(spark, make_data, out_dir,
         artists = dict(rows_of(store.select("album_id", "album_info.artists")))
         assert artists == {"old": None, "a": ["A"], "b": ["B", "C"], "c": None} and store.count() == 4
     assert store.schema == StructType.fromDDL(schemas.SOUNDTRACKS_RAW)
-    assert rows_of(warehouse.snapshot("import_rejects").read().drop("line")) == [(5, "no_album_id"), (6, "not_an_object")]
+    rejects = warehouse.snapshot("import_rejects").read()
+    assert rows_of(rejects.drop("line")) == [(5, "no_album_id"), (6, "not_an_object")]
 
 
 def test_compaction_keeps_every_albums_owner_and_is_final(spark, data, out_dir, warehouse):

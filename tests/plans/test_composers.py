@@ -2,10 +2,10 @@ from collections import Counter
 
 import pytest
 
-from reelscore.plans.composers.identities import resolve_composer_identities
+from reelscore.plans.composers.identities import leading_people, resolve_composer_identities
 from reelscore.plans.composers.network import composer_communities, composer_pagerank
 from tests import brute_force
-from tests.support import assert_same_rows, query_duckdb, rows_of
+from tests.support import assert_same_rows, frame, query_duckdb, rows_of
 
 
 def artist_links(data_dir) -> dict[str, Counter]:
@@ -35,20 +35,30 @@ def test_communities_are_modular_and_named_after_their_first_member(spark, data_
 
 def test_identities_merge_variants_but_not_established_names(spark, make_data):
     # Made-up credits, some deliberately misspelled.
-    credits = {"Ann Mörder": 6, " ANN MORDER ": 1, "Ann Mörder, Jr.": 1, "Ann Mördr": 1, "Al Bo": 5, "Al Ba": 1, "!!!": 1}
-    credits |= {"Jon Tallis": 4, "Jan Tallis": 3, "Jen Tallis": 1, "Ensemble 1": 3, "Ensemble 2": 1}
+    credits = {"Ann Möller": 6, " ANN MOLLER ": 1, "Ann Möller, Jr.": 1, "Ann Möllr": 1, "Al Bo": 5, "Al Ba": 1}
+    credits |= {"Jon Tallis": 4, "Jan Tallis": 3, "Jen Tallis": 1, "Ensemble 1": 3, "Ensemble 2": 1, "!!!": 1}
     albums = [(f"{credit}/{n}", credit) for credit, count in credits.items() for n in range(count)]
     data = make_data(
         album_catalog=[{"id": id_, "artists": [{"name": credit}, {"name": ""}, None]} for id_, credit in albums],
-        soundtracks_raw=[{"album_id": "Ann Mörder/0", "album_info": {"artists": ["Anne Mörder"]}}],
+        soundtracks_raw=[{"album_id": "Ann Möller/0", "album_info": {"artists": ["Anne Möller"]}}],
     )
     resolved = rows_of(resolve_composer_identities(spark, data))
     assert {credit: (composer, variant) for credit, composer, variant, *_ in resolved if credit != composer} == {
-        " ANN MORDER ": ("Ann Mörder", "spelling"),
-        "Ann Mörder, Jr.": ("Ann Mörder", "suffix"),
-        "Ann Mördr": ("Ann Mörder", "typo"),
-        "Anne Mörder": ("Ann Mörder", "typo"),
+        " ANN MOLLER ": ("Ann Möller", "spelling"),
+        "Ann Möller, Jr.": ("Ann Möller", "suffix"),
+        "Ann Möllr": ("Ann Möller", "typo"),
+        "Anne Möller": ("Ann Möller", "typo"),
         "Jen Tallis": ("Jon Tallis", "typo"),
     }
-    assert ("Ann Mörder", "Ann Mörder", "same", 6, 9) in resolved
+    assert ("Ann Möller", "Ann Möller", "same", 6, 9) in resolved
     assert len(resolved) == len(credits) + 1
+
+
+def test_a_person_counts_once_per_movie_under_any_spelling(spark):
+    movies = [{"title": title, "genre_ids": [1]} for title in ("A", "a", "B")]
+    albums = [("A", ["Cy", "Cy, Jr.", "various artists"]), ("A", ["Cy"]), ("B", ["Cy, Jr.", "Dee"])]
+    documents = [{"movie_title": title, "album_info": {"artists": artists}} for title, artists in albums]
+    people = [("Cy", "Cy"), ("Cy, Jr.", "Cy"), ("Dee", "Dee"), ("various artists", "Various Artists")]
+    identities = frame(spark, "credit string, composer string", people)
+    ranked = leading_people(frame(spark, "movies", movies), frame(spark, "soundtracks_raw", documents), identities)
+    assert rows_of(ranked) == [(1, 1, "Cy", 3), (1, 2, "Dee", 1)]

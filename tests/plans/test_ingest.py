@@ -12,7 +12,7 @@ from reelscore.plans.ingest.enrich import enrich_albums
 from reelscore.plans.ingest.movie_files import load_movie_files
 from reelscore.plans.ingest.rebuild import rebuild_soundtracks
 from reelscore.plans.ingest.search import backfill_album_search, collect_albums, search_pending_titles
-from reelscore.plans.ingest.stores import current_hits, document_store
+from reelscore.plans.stores import current_hits, document_store
 from reelscore.sources import schemas
 from reelscore.sources.inputs import InputError, read_table
 from reelscore.sources.tables import Warehouse
@@ -28,13 +28,17 @@ def data(make_data):
     titles = ["Alpha", "New", "New", "Silent", "Broken"]
     hits = [("Alpha", album("a1", artists=[{"name": "Ann"}, None])), ("Beta", album("a1")), (None, album("a2"))]
     hits += [("Gamma", album("a9")), ("Delta", None)]
-    results = [("Alpha", 1, album("a1")), ("New", 2, album("a3", total_tracks=7)), ("New", 2, None), ("Broken", 1, None)]
+    results = [("Alpha", 1, album("a1")), ("New", 2, album("a3", total_tracks=7)), ("New", 2, None)]
+    results += [("Broken", 1, None)]
     return make_data(
         movies=[{"movie_id": i, "title": title, "release_date": "2025-01-01"} for i, title in enumerate(titles)],
         search_results=[(f"{title} Movie Sound Track", rank, found) for title, rank, found in results],
         movie_albums=[(seq, term, found, at()) for seq, (term, found) in enumerate(hits, 1)],
         album_catalog=[album(f"a{number}", album_type="single", popularity=number) for number in (1, 2, 3)],
-        soundtracks_raw=[("a1", "Old", {"total_tracks": 9}, {"label": "Old"}, "by hand"), ("a7", "Lone", None, None, None)],
+        soundtracks_raw=[
+            ("a1", "Old", {"total_tracks": 9}, {"label": "Old"}, "by hand"),
+            ("a7", "Lone", None, None, None),
+        ],
     )
 
 

@@ -2,7 +2,7 @@ import unicodedata
 
 import pytest
 
-from reelscore.plans.matching.franchises import group_franchises
+from reelscore.plans.matching.franchises import franchise_popularity_trend, group_franchises
 from reelscore.plans.matching.titles import fuzzy_title_match, normalized_title_match
 from tests.awkward import awkward_tables
 from tests.brute_force import edit_distance
@@ -55,21 +55,25 @@ def test_closest_titles_equal_a_comparison_with_every_movie(spark, data):
     assert_same_rows(fuzzy_title_match(spark, data), expected)
 
 
-def test_franchises(spark, make_data):
+@pytest.fixture
+def series(make_data):
     films = [("Élan", 2000), ("Élan", 2000), ("ELAN II", 2002), ("Élan: Part 3", 2004), ("Élan", 2020), ("Solo", 2000)]
     films += [("Untitled", 2000), ("Untitled", 2001), ("Blade 2049", 2017), ("Blade", 1998), (None, 2000)]
     films += [("The Debt", year) for year in range(1950, 2010, 10)]
     albums = [("Élan", 2000, "Ann", 50), ("élan: part 3", 2004, "Bob", 42)]
     albums += [("The Debt", 1950, "Cy", 10), ("The Debt", 1970, "Dee", 20), ("The Debt", 1990, "Cy", 30)]
-    data = make_data(
-        movies=[{"movie_id": n, "title": title, "release_date": f"{year}-01-01"} for n, (title, year) in enumerate(films)],
+    return make_data(
+        movies=[{"movie_id": n, "title": film[0], "release_date": f"{film[1]}-01-01"} for n, film in enumerate(films)],
         soundtracks_raw=[
             (f"a{n}", title, {"release_date": str(year), "artists": [composer]}, {"popularity": popularity}, None)
             for n, (title, year, composer, popularity) in enumerate(albums)
         ],
     )
+
+
+def test_franchises(spark, series):
     columns = ("franchise", "installment", "movie_id", "relation", "Soundtrack_Popularity", "popularity_change")
-    assert rows_of(group_franchises(spark, data).select(*columns)) == [
+    assert rows_of(group_franchises(spark, series).select(*columns)) == [
         ("The Debt", 1, 11, "original", 10, None),
         ("The Debt", 2, 15, "remake", 30, 20),
         ("Élan", 1, 0, "original", 50, None),
@@ -77,3 +81,11 @@ def test_franchises(spark, make_data):
         ("Élan", 3, 3, "sequel", 42, -8),
         ("Élan", 4, 4, "remake", None, None),
     ]
+
+
+def test_franchise_trend(spark, series):
+    assert rows_of(franchise_popularity_trend(spark, series).where("avg_popularity IS NOT NULL")) == [
+        ("original", 1, 2, 30.0, 0, None),
+        ("remake", 2, 1, 30.0, 1, 20.0),
+        ("sequel", 3, 1, 42.0, 1, -8.0),
+    ]

@@ -82,8 +82,8 @@ def test_hit_probabilities_separate_held_out_verdicts(spark, data, out_dir, ware
 
 def test_held_out_verdicts_do_not_reach_the_hit_model(spark, data_root, make_data):
     tables = {name: records(data_root / "sf0.001", name) for name in ("movie_albums", "album_catalog")}
-    labels = records(data_root / "sf0.001", "hit_labels")
-    flipped = [{**label, "is_soundtrack": not label["is_soundtrack"]} if label["seq"] % 5 == 0 else label for label in labels]
+    labels = [tuple(label.values()) for label in records(data_root / "sf0.001", "hit_labels")]
+    flipped = [(seq, not verdict if seq % 5 == 0 else verdict) for seq, verdict in labels]
     before, after = (classify_search_hits(spark, make_data(**tables, hit_labels=rows)) for rows in (labels, flipped))
     assert rows_of(before) != rows_of(after)
     assert_same_rows(before.drop("verdict"), after.drop("verdict"))
@@ -103,7 +103,7 @@ def test_genre_predictions_ignore_case_and_held_out_movies(spark, make_data):
     movies = {1: ("Ghost", [24]), 2: ("Kiss", [-1]), 3: ("Kiss", [-1]), 4: ("ghost", [24]), 6: ("Love", [-1])}
     movies |= {5: ("GHOST", [99]), 10: (None, [99]), 7: ("KISS!", [None])}
     rows = [{"movie_id": id_, "title": title, "genre_ids": ids} for id_, (title, ids) in movies.items()]
-    predicted = dict(rows_of(predict_movie_genre(spark, make_data(movies=rows)).select("movie_id", "predicted_genre_id")))
+    predicted = {row[0]: row[3] for row in rows_of(predict_movie_genre(spark, make_data(movies=rows)))}
     assert (predicted[5], predicted[7], predicted[10]) == (24, -1, -1)
 
 
@@ -130,7 +130,8 @@ def test_equal_albums_share_one_format(spark):
 
 def test_recommendations_are_new_and_find_hidden_genres(spark, data, out_dir, warehouse):
     links = """SELECT composer, genre_id, bool_and(movie_id % 5 = 0)
-               FROM composer_credits JOIN genre_films USING (movie_id) WHERE composer <> 'Various Artists' GROUP BY ALL"""
+               FROM composer_credits JOIN genre_films USING (movie_id)
+               WHERE composer <> 'Various Artists' GROUP BY ALL"""
     known, hidden, recommended = {}, {}, {}
     for composer, genre_id, is_hidden in rows_of(query_duckdb(data, links)):
         (hidden if is_hidden else known).setdefault(composer, set()).add(genre_id)

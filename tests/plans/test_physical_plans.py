@@ -50,7 +50,11 @@ def test_a_body_is_parsed_once(spark, data):
 def test_a_title_with_ten_billion_pairs_is_never_expanded(spark):
     count = 100_000
     movies = spark.range(count).selectExpr(
-        "id AS movie_id", "'Hot' AS title", "array(1) AS genre_ids", "'2001-01-01' AS release_date", "id % 10 AS vote_average"
+        "id AS movie_id",
+        "'Hot' AS title",
+        "array(1) AS genre_ids",
+        "'2001-01-01' AS release_date",
+        "id % 10 AS vote_average",
     )
     documents = spark.range(count).selectExpr(
         "string(id) AS album_id",
