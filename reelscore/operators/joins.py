@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.scratch import checkpoint
+from reelscore.session import SHUFFLE_PARTITIONS
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 PREFILTER_KEYS = 1_000_000
@@ -86,13 +87,13 @@ def tiled_left_join(left: DataFrame, right: DataFrame, key: str, left_id: str, r
 
     tile = [key, "_row", "_column"]
     matches = spread(right.drop("_key_hash").withColumn("_matched", F.lit(True)), *tile)
-    joined = spread(left.join(hot_right, "_key_hash", "left"), *tile).join(matches, tile, "left")
+    joined = spread(left.join(F.broadcast(hot_right), "_key_hash", "left"), *tile).join(matches, tile, "left")
     # A left row that was copied into several tiles has matches, even if one of its tiles is empty.
     return joined.where("_matched OR _parts IS NULL").drop("_key_hash", "_row", "_column", "_parts", "_matched")
 
 
 def hot_keys(rows: DataFrame, key_hash: str, row_id: str) -> DataFrame:
-    """Up to ``MAX_HOT_KEYS`` frequent values of a bigint column with their ``_parts``, marked for broadcast.
+    """Up to ``MAX_HOT_KEYS`` frequent values of a bigint column with their ``_parts``: few enough to broadcast.
 
     The sample only steers the partitioning, never the result. It is drawn by hash, so both sides of a
     join, and every task that is run again, agree on it.
@@ -100,14 +101,14 @@ def hot_keys(rows: DataFrame, key_hash: str, row_id: str) -> DataFrame:
     sample = rows.where(f"pmod(xxhash64({row_id}, 'sample'), {SAMPLE_EVERY}) = 0")
     parts = f"least(ceil(count(*) * {SAMPLE_EVERY} / {PART_ROWS}), {PARTS_PER_PARTITION * _shuffle_partitions(rows)})"
     hot = sample.groupBy(key_hash).agg(F.expr(parts).alias("_parts")).where("_parts > 1")
-    return F.broadcast(hot.orderBy(F.desc("_parts"), key_hash).limit(MAX_HOT_KEYS))
+    return hot.orderBy(F.desc("_parts"), key_hash).limit(MAX_HOT_KEYS)
 
 
 def _salt(split: DataFrame, copied: DataFrame, hot: DataFrame, row_id: str, salt: str) -> tuple[DataFrame, DataFrame]:
     """Put each row of ``split`` in one of its key's parts, and each row of ``copied`` in all of them."""
 
     def place(side: DataFrame, part: str) -> DataFrame:
-        return side.join(hot, "_key_hash", "left").withColumn(salt, F.expr(part)).drop("_parts")
+        return side.join(F.broadcast(hot), "_key_hash", "left").withColumn(salt, F.expr(part)).drop("_parts")
 
     return (
         place(split, f"pmod(xxhash64({row_id}), coalesce(_parts, 1))"),
@@ -116,4 +117,4 @@ def _salt(split: DataFrame, copied: DataFrame, hot: DataFrame, row_id: str, salt
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))

@@ -22,10 +22,14 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnLike], name: str, start:
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_local": F.monotonically_increasing_id()})
     )
-    sizes = sliced.groupBy("_slice").agg(F.count("*").alias("_size"), F.max("_local").alias("_last"))
-    shifts = sizes.selectExpr("_slice", "sum(_size) OVER (ORDER BY _slice) - _last AS _shift")
-    numbered = sliced.join(F.broadcast(shifts), "_slice")
-    return numbered.select(*rows.columns, F.expr(f"_local + _shift + {start - 1:d}").alias(name))
+    # One row per slice, like the partition sizes that zipWithIndex gathers.
+    sizes = sliced.groupBy("_slice").agg(F.count("*"), F.min("_local")).collect()
+    shifts, position = {}, start
+    for index, size, first_local in sorted(sizes):
+        shifts[index] = position - first_local
+        position += size
+    by_slice = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
+    return sliced.select(*rows.columns, F.expr(f"_local + array({by_slice})[_slice]").alias(name))
 
 
 def scan_groups(

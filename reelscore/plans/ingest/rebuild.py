@@ -1,6 +1,8 @@
 """Going from the movie list to a fresh clean soundtrack table in one restartable run."""
 
 import logging
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from reelscore.plans.ingest.enrich import build_documents, catalog_details, unusable_hits
 from reelscore.plans.ingest.search import failed_searches, log_entries, search_terms, search_titles
 from reelscore.plans.relations import flatten_documents
+from reelscore.scratch import checkpoint
 from reelscore.sources.inputs import check_inputs, read_tables
 from reelscore.sources.reports import write_figures
 from reelscore.sources.tables import Warehouse
@@ -30,22 +33,29 @@ def rebuild_soundtracks(spark: SparkSession, data_dir: str, out_dir: str | None
     run = row_counts.next_number()
     counts = {}
 
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        written = warehouse.snapshot(f"rebuild/{name}").write(rows, run)
+    def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        table = warehouse.snapshot(f"rebuild/{name}")
+        written = table.read() if table.next_number() > run else table.write(build(), run)
         counts[name] = written.count()
         logger.info("run %d: %s has %d rows", run, name, counts[name])
         return written
 
-    # The log starts empty, so the movie ids can serve as its sequence numbers.
-    searched = search_titles(search_terms(movies), search_results).withColumn("seq", F.col("movie_id"))
-    publish("search_rejects", failed_searches(searched))
-    hits = publish("movie_albums", log_entries(searched))
+    @cache
+    def searched() -> DataFrame:
+        # The log starts empty, so the movie ids can serve as its sequence numbers.
+        return checkpoint(search_titles(search_terms(movies), search_results)).withColumn("seq", F.col("movie_id"))
+
+    publish("search_rejects", lambda: failed_searches(searched()))
+    hits = publish("movie_albums", lambda: log_entries(searched()))
 
     details = catalog_details(catalog)
-    publish("enrichment_rejects", unusable_hits(hits, details))
-    built = build_documents(hits, details).drop("seq").withColumn("note", F.lit(None).cast("string"))
-    documents = publish("soundtracks_raw", built)
+    publish("enrichment_rejects", lambda: unusable_hits(hits, details))
+    documents = publish("soundtracks_raw", lambda: _new_store(hits, details))
 
-    soundtracks = publish("soundtracks", flatten_documents(documents))
+    soundtracks = publish("soundtracks", lambda: flatten_documents(documents))
     write_figures(row_counts, counts)
     return soundtracks
+
+
+def _new_store(hits: DataFrame, details: DataFrame) -> DataFrame:
+    return build_documents(hits, details).drop("seq").withColumn("note", F.lit(None).cast("string"))

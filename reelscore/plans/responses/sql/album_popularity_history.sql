@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *,
-           popularity IS DISTINCT FROM lag(popularity) OVER (PARTITION BY album_id ORDER BY read_at, response_id) AS opens
+           popularity IS DISTINCT FROM lag(popularity) OVER (PARTITION BY album_id ORDER BY read_at, response_id)
+               AS opens
     FROM readings
 ), periods AS (
     SELECT album_id, version, popularity, min(read_at) AS valid_from, count(*) AS reading_count

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelscore.session import is_single_machine
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
 
@@ -16,7 +18,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="reelscore-")
     if not context.getCheckpointDir():

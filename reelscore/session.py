@@ -1,9 +1,12 @@
 """A Spark session with the settings the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # The jobs return the same rows in any session; these settings only affect speed and resource use.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,3 +33,24 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process and not on a cluster."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+@contextmanager
+def fitted_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, start streams with no more state partitions than there are cores.
+
+    Adaptive execution cannot merge them later, and each one writes its own files in every batch.
+    """
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if is_single_machine(spark):
+        spark.conf.set(SHUFFLE_PARTITIONS, min(configured, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)

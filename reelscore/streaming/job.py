@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelscore.scratch import checkpoint
+from reelscore.session import fitted_state_partitions
 from reelscore.sources.inputs import read_table
 from reelscore.sources.schemas import TABLES
 from reelscore.sources.tables import Warehouse
@@ -47,15 +48,16 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Continue from the saved progress: until the input is drained or, with an ``interval``, for good."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.tables.path("_progress"))
             .trigger(**trigger)
             # Computing the batch once, in full, commits any operator state however often it is read.
             .foreachBatch(lambda batch, batch_id: self.apply(checkpoint(batch), batch_id))
-            .start()
         )
+        with fitted_state_partitions(self.spark):
+            return writer.start()
 
     def follow(self, *folders: str, interval: str | None = None) -> StreamingQuery:
         """Start the job on the Parquet files that arrive in one folder, or glob, for each of the ``inputs``."""
