@@ -2,8 +2,10 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
 
 from reelscore.functions.columns import ColumnLike, as_column
+from reelscore.functions.documents import artist_names_at
 
 # Stands in for the title of a hit that was logged without its search term.
 UNKNOWN_TITLE = "UNKNOWN TITLE"
@@ -55,6 +57,22 @@ def album_details() -> Column:
     return F.expr(f"struct({fields})").alias("album_details")
 
 
+def artist_names(artists: ColumnLike, stored_as: DataType) -> Column:
+    """The list of names in a column that holds strings or objects with a name, alone or in a list.
+
+    Which of these it is depends on the collection; one that mixes them is read as a variant.
+    """
+    artists = as_column(artists)
+    if isinstance(stored_as, VariantType):
+        return artist_names_at(artists, "$")
+    if not isinstance(stored_as, ArrayType):
+        return artist_names(F.array(artists), ArrayType(stored_as))
+    element = stored_as.elementType
+    if isinstance(element, StructType) and "name" in element.names:
+        return artist_names(artists["name"], ArrayType(element["name"].dataType))
+    return artists if isinstance(element, StringType) else F.lit(None).cast("array<string>")
+
+
 def joined_names(names: ColumnLike) -> Column:
     """The non-empty names as one comma-separated text, in order and untrimmed; never null."""
     return F.concat_ws(", ", F.array_remove(names, ""))

@@ -6,6 +6,7 @@ figures count all those pairs but get there by weights, without ever listing the
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reelscore.functions.albums import credit_pieces
 from reelscore.functions.numbers import mean_to_hundredths
@@ -44,8 +45,10 @@ def track_averages(
 
 
 def composer_mentions(movies: DataFrame, soundtracks: DataFrame, genre_id: int | None = None) -> DataFrame:
-    """How often each comma-separated piece of ``Artists`` occurs over each genre's pairs."""
-    pieces = soundtracks.withColumn("piece", F.explode(credit_pieces("Artists")))
+    """How often each name in ``Artists`` occurs over each genre's pairs; a text is cut at its commas, a list is not."""
+    is_list = isinstance(soundtracks.schema["Artists"].dataType, ArrayType)
+    names = F.array_compact("Artists") if is_list else credit_pieces("Artists")
+    pieces = soundtracks.withColumn("piece", F.explode(names))
     per_title = pieces.groupBy(title_key("Movie_Title"), F.trim("piece").alias("Composer")).count()
     return (
         lookup_join(per_title, title_genres(movies, genre_id), "title_lower", salt_by="Composer")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscore.functions.albums import distinct_names, joined_names, total_duration
+from reelscore.functions.albums import artist_names, distinct_names, joined_names, total_duration
 from reelscore.functions.text import title_key
 from reelscore.operators.joins import lookup_join
 from reelscore.sources.inputs import read_table
@@ -40,12 +40,13 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
     The track count and artists come from the search hit, the popularity and durations from the album
     details. The duration covers the embedded tracks only, whatever the track count says.
     """
+    artists = artist_names("album_info.artists", documents.schema["album_info"].dataType["artists"].dataType)
     return documents.select(
         "album_id",
         F.col("movie_title").alias("Movie_Title"),
         F.col("album_details.popularity").alias("Soundtrack_Popularity"),
         F.col("album_info.total_tracks").alias("Total_Tracks"),
-        joined_names("album_info.artists").alias("Artists"),
+        joined_names(artists).alias("Artists"),
         total_duration("album_details.tracks.items.duration_ms").alias("Total_Soundtrack_Duration_ms"),
     )
 

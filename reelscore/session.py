@@ -20,6 +20,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterations and micro-batches repeat more generated classes than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression takes longer than building the plan itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -153,9 +153,15 @@ class KeyedTable(_Table):
         changes = differing.withColumn("_deleted", F.col("_sign") < 0).drop("_sign")
         self.upsert(changes, number, F.col("_deleted"))
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; ``among``, holding some key columns, restricts them before any shuffle."""
+    def read(self, among: DataFrame | None = None, recent: Column | None = None) -> DataFrame:
+        """The current rows, optionally narrowed before any shuffle.
+
+        ``among`` holds wanted values of some key columns. ``recent`` is a condition that the scan can use
+        to skip old files; once it holds for a row, it must hold for all later rows of that key.
+        """
         versions = self._read(self.live_commits())
+        if recent is not None:
+            versions = versions.where(recent)
         if among is not None:
             versions = versions.join(among, among.columns, "left_semi").select(*versions.columns)
         return self._resolve(versions).where("NOT _deleted").drop("_commit", "_deleted")

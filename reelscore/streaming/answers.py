@@ -56,9 +56,8 @@ class AnswerMatcher(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.events.upsert(batch, batch_id)
         around = batch.selectExpr("album_id", "explode(sequence(slot - 1, slot + 1)) AS slot")
-        # The range lets the scan skip the files of all other times.
-        first, last = around.agg(F.min("slot"), F.max("slot")).first()
-        nearby = self.events.read(broadcast_if_small(around.distinct())).where(F.col("slot").between(first, last))
+        earliest = around.agg(F.min("slot")).first()[0]
+        nearby = self.events.read(broadcast_if_small(around.distinct()), recent=F.col("slot") >= earliest)
         self.matches.upsert(first_answers(nearby), batch_id)
 
     def result(self) -> DataFrame:

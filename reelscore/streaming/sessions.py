@@ -47,7 +47,9 @@ class SessionTracker(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stored = batch.limit(0)
         if self.sessions.exists():
-            stored = self.sessions.read(broadcast_if_small(batch.select("album_id").distinct()))
+            earliest = batch.agg(F.unix_micros(F.min("first_at")) - MAX_GAP).first()[0]
+            in_reach = F.col("last_call.at") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
+            stored = self.sessions.read(broadcast_if_small(batch.select("album_id").distinct()), recent=in_reach)
         self.sessions.replace(stored, merge_sessions(batch.unionByName(stored)), batch_id)
 
     def result(self) -> DataFrame:

@@ -18,6 +18,10 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Sessions then share their compiled code, and plans are not rendered in full for an absent UI.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("reelscore-tests", "local[*]", overrides)
     session.sparkContext.setLogLevel("ERROR")

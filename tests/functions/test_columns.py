@@ -2,7 +2,14 @@ import datetime
 
 import pytest
 
-from reelscore.functions.albums import credit_pieces, credited_names, distinct_names, joined_names, total_duration
+from reelscore.functions.albums import (
+    artist_names,
+    credit_pieces,
+    credited_names,
+    distinct_names,
+    joined_names,
+    total_duration,
+)
 from reelscore.functions.dates import album_year, check_date, decade, release_year, utc_day, utc_hour
 from reelscore.functions.numbers import fixed_point, mean_to_hundredths
 from reelscore.functions.text import has_text, plain_form, search_query, title_key, words
@@ -64,6 +71,23 @@ def test_joined_names_drop_only_null_and_empty(spark):
     assert_maps(spark, joined_names, "array<string>", cases)
 
 
+@pytest.mark.parametrize(
+    ("artists", "text"),
+    [
+        ("array('A', '', NULL, 'B')", "A, B"),
+        ("array(struct('A' AS name), NULL)", "A"),
+        ("struct('C' AS name, 1 AS id)", "C"),
+        ("'D'", "D"),
+        ("""parse_json('["A", {"name": "B"}, 7]')""", "A, B"),
+        ("struct(1 AS id)", ""),
+        ("7", ""),
+    ],
+)
+def test_artist_names_follow_the_column_type(spark, artists, text):
+    stored = spark.sql(f"SELECT {artists} AS artists")
+    assert stored.select(joined_names(artist_names("artists", stored.schema[0].dataType))).first()[0] == text
+
+
 def test_distinct_names(spark):
     cases = [(["A", None, "", "X", "A", "a"], ["A", "a"])]
     assert_maps(spark, lambda names: distinct_names(names, "X"), "array<string>", cases)

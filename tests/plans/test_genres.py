@@ -9,7 +9,7 @@ from reelscore.jobs import all_jobs
 from reelscore.plans.genres.combinations import frequent_combinations
 from reelscore.plans.genres.names import genre_lookup, genre_names
 from reelscore.plans.genres.report import genre_dashboard, genre_report
-from reelscore.plans.genres.soundtracks import avg_track_count, top_composers
+from reelscore.plans.genres.soundtracks import avg_track_count, composer_mentions, top_composers
 from reelscore.plans.genres.stats import genre_stats
 from reelscore.plans.genres.timeline import genre_timeline, merge_load, refresh_genre_timeline, yearly_means
 from reelscore.plans.genres.top_movies import rating_popularity_fit, top_movie_gaps, top_movies
@@ -103,6 +103,12 @@ def test_composers_are_split_at_commas(spark, data):
     assert ranked == [(1, "Ann", 3), (2, "Bob", 3), (3, "", 2), (4, "Cy", 1), (5, "Jr.", 1)]
 
 
+def test_composers_in_a_list_are_not_split(spark):
+    movies = frame(spark, "movies", [{"title": "Beta", "genre_ids": [12]}])
+    soundtracks = frame(spark, "Movie_Title string, Artists array<string>", [("beta", ["Cy, Jr.", None])])
+    assert rows_of(composer_mentions(movies, soundtracks)) == [(12, "Cy, Jr.", 1)]
+
+
 def test_fit(spark, data):
     assert_same_rows(rating_popularity_fit(spark, data), [(12, 3, 0.5, 5.0, 30.0), (18, 1, None, None, None)])
 

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from reelscore.cli import build_parser, main
@@ -7,7 +9,8 @@ from tests.support import at, rows_of, write_table
 
 def test_every_job_is_a_documented_command():
     listing = build_parser().format_help()
-    assert all(name in listing and job.__doc__ for name, job in all_jobs().items())
+    handbook = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if name not in listing or f"`{name}`" not in handbook] == []
 
 
 def test_options_reach_the_job_and_its_result_is_saved(data_root, out_dir, warehouse, capsys):

@@ -39,13 +39,12 @@ def folders(spark, data_root, tmp_path_factory) -> dict[str, str]:
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The selected cases, run a few at a time: on small data a job mostly waits for its next stage."""
+    sessions = {dataset: spark.newSession() for dataset in folders}
+    for key, value in AWKWARD_SETTINGS.items():
+        sessions["awkward"].conf.set(key, value)
 
     def run(dataset: str, name: str):
-        session = spark.newSession()
-        session.conf.set("spark.sql.shuffle.partitions", "3")
-        for key, value in AWKWARD_SETTINGS.items() if dataset == "awkward" else ():
-            session.conf.set(key, value)
-        return all_jobs()[name](session, folders[dataset]).toArrow()
+        return all_jobs()[name](sessions[dataset], folders[dataset]).toArrow()
 
     selected = [item.callspec.params["case"] for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
