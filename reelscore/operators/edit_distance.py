@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.operators.joins import hot_keys, spread
+from reelscore.operators.joins import hot_keys
+from reelscore.operators.partitioning import spread
 from reelscore.scratch import checkpoint, stage
 
 SEGMENT_LENGTH = 3

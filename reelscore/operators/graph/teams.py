@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.operators.joins import lookup_join, spread, tiled_left_join
+from reelscore.operators.joins import lookup_join, tiled_left_join
+from reelscore.operators.partitioning import spread
 from reelscore.scratch import checkpoint
 
 # Up to this size, a team's links are listed: at most this many rows per membership.

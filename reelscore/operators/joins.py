@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscore.operators.partitioning import is_small, shuffle_partitions, spread
 from reelscore.scratch import checkpoint
-from reelscore.session import SHUFFLE_PARTITIONS
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 PREFILTER_KEYS = 1_000_000
@@ -41,20 +41,6 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = PREF
     return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the limit up to which it broadcasts on its own."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` at full parallelism, ahead of a step that multiplies rows.
-
-    Adaptive execution sizes partitions by their input and would merge them for such a step.
-    """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", salt_by: str | None = None
 ) -> DataFrame:
@@ -99,7 +85,7 @@ def hot_keys(rows: DataFrame, key_hash: str, row_id: str) -> DataFrame:
     join, and every task that is run again, agree on it.
     """
     sample = rows.where(f"pmod(xxhash64({row_id}, 'sample'), {SAMPLE_EVERY}) = 0")
-    parts = f"least(ceil(count(*) * {SAMPLE_EVERY} / {PART_ROWS}), {PARTS_PER_PARTITION * _shuffle_partitions(rows)})"
+    parts = f"least(ceil(count(*) * {SAMPLE_EVERY} / {PART_ROWS}), {PARTS_PER_PARTITION * shuffle_partitions(rows)})"
     hot = sample.groupBy(key_hash).agg(F.expr(parts).alias("_parts")).where("_parts > 1")
     return hot.orderBy(F.desc("_parts"), key_hash).limit(MAX_HOT_KEYS)
 
@@ -114,7 +100,3 @@ def _salt(split: DataFrame, copied: DataFrame, hot: DataFrame, row_id: str, salt
         place(split, f"pmod(xxhash64({row_id}), coalesce(_parts, 1))"),
         place(copied, "explode(sequence(0L, coalesce(_parts, 1) - 1))"),
     )
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))

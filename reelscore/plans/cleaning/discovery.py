@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import read_lines
 
 JSON_TYPES = {
     dict: "object",
@@ -70,4 +70,4 @@ def field_census(rows: DataFrame, text: str) -> DataFrame:
 
 def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field path of the schemaless export with each type it takes, and how often."""
-    return field_census(read_table(spark, data_dir, "soundtrack_lines"), "line")
+    return field_census(read_lines(spark, data_dir), "line")

@@ -15,7 +15,7 @@ from reelscore.functions.documents import (
 from reelscore.operators.ranking import first_per_group
 from reelscore.plans.stores import current_documents
 from reelscore.sources import schemas
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import read_lines
 from reelscore.sources.tables import Warehouse
 
 
@@ -59,7 +59,7 @@ def documents_to_import(parsed: DataFrame, stored: DataFrame) -> DataFrame:
 
 def clean_soundtrack_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten every line that is a JSON object into a clean table, and quarantine all other lines."""
-    parsed = parse_lines(read_table(spark, data_dir, "soundtrack_lines"))
+    parsed = parse_lines(read_lines(spark, data_dir))
     clean, _ = Warehouse(spark, out_dir).publish(
         clean_lines=parsed.where("document IS NOT NULL").select("line_no", *clean_fields()),
         quarantined_lines=parsed.where("document IS NULL").select("line_no", "line"),
@@ -71,7 +71,7 @@ def import_soundtrack_lines(spark: SparkSession, data_dir: str, out_dir: str | N
     """Add the export's albums to the store without touching its newer documents, and list each origin."""
     warehouse = Warehouse(spark, out_dir)
     before = current_documents(warehouse, data_dir)
-    parsed = parse_lines(read_table(spark, data_dir, "soundtrack_lines"))
+    parsed = parse_lines(read_lines(spark, data_dir))
     after, _ = warehouse.publish(
         soundtracks_raw=before.unionByName(documents_to_import(parsed, before)),
         import_rejects=lines_without_album(parsed),

@@ -101,12 +101,12 @@ def remote_album_lookup(
     """Fetch every logged album across the cluster, so that each id ends as found, missing or failed.
 
     ``connect`` opens a client that is called as ``client(album_id=...)``. Without it, no network is used:
-    each album gets the first answer that the service log recorded for it.
+    each album gets the first answer that the service log recorded for it, and the tables go to ``dry_run/``.
     """
     warehouse = Warehouse(spark, out_dir)
     requests = logged_album_ids(current_hits(warehouse, data_dir))
     if connect is None:
         recorded = first_per_group(read_table(spark, data_dir, "album_responses"), ["album_id"], ["response_id"])
         requests = requests.join(recorded.select("album_id", "http_status", "body"), "album_id", "left")
-        connect = recorded_service()
+        connect, warehouse = recorded_service(), Warehouse(spark, warehouse.path("dry_run"))
     return fetch_albums(requests, connect, warehouse, max_concurrent_calls)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.operators.fitting import fit_lines, summarize
-from reelscore.operators.joins import lookup_join, spread
+from reelscore.operators.joins import lookup_join
+from reelscore.operators.partitioning import spread
 from reelscore.plans.relations import by_genre, read_movies_and_soundtracks, with_score
 from reelscore.scratch import checkpoint
 

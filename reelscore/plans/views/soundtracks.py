@@ -10,7 +10,7 @@ from reelscore.operators.ranking import top_per_group
 from reelscore.plans.cleaning.lines import clean_fields, parse_lines
 from reelscore.plans.genres.soundtracks import COMPOSER_COUNT
 from reelscore.plans.relations import read_soundtracks
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import read_lines, read_table
 
 
 def flat_soundtracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def album_playing_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the artists of each exported line as one text, whatever shape they were stored in."""
-    documents = parse_lines(read_table(spark, data_dir, "soundtrack_lines")).where("document IS NOT NULL")
+    documents = parse_lines(read_lines(spark, data_dir)).where("document IS NOT NULL")
     return documents.select("line_no", *clean_fields()).select("line_no", "Artists")
 
 

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from reelscore.operators.partitioning import fill_cores
 from reelscore.sources.schemas import TABLES
 
 
@@ -39,6 +40,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan the service log, in enough partitions for parsing its bodies."""
+    return fill_cores(read_table(spark, data_dir, "album_responses"), "response_id")
+
+
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan the schemaless export, in enough partitions for parsing its lines."""
+    return fill_cores(read_table(spark, data_dir, "soundtrack_lines"), "line_no")
+
+
 def check_inputs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Raise ``InputError`` listing every missing table, missing field and wrong type.
 

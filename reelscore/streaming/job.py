@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelscore.operators.partitioning import fill_cores
 from reelscore.scratch import checkpoint
 from reelscore.session import fitted_state_partitions
 from reelscore.sources.inputs import read_table
@@ -77,7 +78,8 @@ class StreamJob(ABC):
         for delivery in range(deliveries):
             for name, inbox in inboxes.items():
                 table = read_table(self.spark, data_dir, name)
-                part = F.pmod(F.xxhash64(table.columns[0]), F.lit(deliveries))
-                inbox.append(table.where(part == delivery), delivery)
+                row_id = table.columns[0]
+                part = table.where(F.pmod(F.xxhash64(row_id), F.lit(deliveries)) == delivery)
+                inbox.append(fill_cores(part, row_id), delivery)
             self.follow(*(inbox.glob() for inbox in inboxes.values())).awaitTermination()
         return self.result()
