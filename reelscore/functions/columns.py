@@ -1,6 +1,6 @@
-"""Accepting a column either by name or as an expression."""
+"""Accepting a column either by name or as an expression, and naming working columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
@@ -9,3 +9,12 @@ ColumnLike = Column | str
 def as_column(column: ColumnLike) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def spare_names(rows: DataFrame, *stems: str) -> list[str]:
+    """Names for working columns that clash with no column of ``rows``."""
+    taken = {name.lower() for name in rows.columns}
+    prefix = "_"
+    while any(prefix + stem in taken for stem in stems):
+        prefix += "_"
+    return [prefix + stem for stem in stems]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscore.functions.columns import spare_names
 from reelscore.operators.partitioning import is_small, shuffle_partitions, spread
 from reelscore.scratch import checkpoint
 
@@ -54,11 +55,12 @@ def lookup_join(
     that was just grouped by the same key. Joining on the key's hash as well meets both conditions.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    key_hash, salt = spare_names(rows, "key_hash", "salt")
+    left, right = (side.withColumn(key_hash, F.xxhash64(*keys)) for side in (rows, lookup))
     if salt_by and not (is_small(rows) or is_small(lookup)):
-        left, right = _salt(left, right, hot_keys(left, "_key_hash", salt_by), salt_by, "_salt")
-        keys.append("_salt")
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash", "_salt")
+        left, right = _salt(left, right, hot_keys(left, key_hash, salt_by), salt_by, salt)
+        keys.append(salt)
+    return left.join(right, [key_hash, *keys], how).drop(key_hash, salt)
 
 
 def tiled_left_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
@@ -92,11 +94,13 @@ def hot_keys(rows: DataFrame, key_hash: str, row_id: str) -> DataFrame:
 
 def _salt(split: DataFrame, copied: DataFrame, hot: DataFrame, row_id: str, salt: str) -> tuple[DataFrame, DataFrame]:
     """Put each row of ``split`` in one of its key's parts, and each row of ``copied`` in all of them."""
+    key_hash, parts = hot.columns[0], *spare_names(split, "parts")
 
     def place(side: DataFrame, part: str) -> DataFrame:
-        return side.join(F.broadcast(hot), "_key_hash", "left").withColumn(salt, F.expr(part)).drop("_parts")
+        marked = side.join(F.broadcast(hot.toDF(key_hash, parts)), key_hash, "left")
+        return marked.withColumn(salt, F.expr(part)).drop(parts)
 
     return (
-        place(split, f"pmod(xxhash64({row_id}), coalesce(_parts, 1))"),
-        place(copied, "explode(sequence(0L, coalesce(_parts, 1) - 1))"),
+        place(split, f"pmod(xxhash64({row_id}), coalesce({parts}, 1))"),
+        place(copied, f"explode(sequence(0L, coalesce({parts}, 1) - 1))"),
     )

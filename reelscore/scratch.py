@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscore.session import is_single_machine
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+LOCAL_DIR_VARIABLE = "REELSCORE_SCRATCH_DIR"
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then uses the folder in the environment variable
+    ``REELSCORE_SCRATCH_DIR``, or else one in its SQL warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="reelscore-")
+        folder = os.environ.get(LOCAL_DIR_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -1,7 +1,7 @@
 """A Spark session with the settings the jobs are tuned for."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,15 +44,30 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def fitted_state_partitions(spark: SparkSession) -> Iterator[None]:
+def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Change one setting of the session for the length of a ``with`` block."""
+    configured = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, configured)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark free each action's shuffle files when it ends, and not at some later garbage collection.
+
+    For a chain of large steps that each write their result, so that the disks hold one step's shuffle at a time.
+    """
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+
+
+def fitted_state_partitions(spark: SparkSession) -> AbstractContextManager[None]:
     """On a single machine, start streams with no more state partitions than there are cores.
 
     Adaptive execution cannot merge them later, and each one writes its own files in every batch.
     """
-    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     if is_single_machine(spark):
-        spark.conf.set(SHUFFLE_PARTITIONS, min(configured, spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    return setting(spark, SHUFFLE_PARTITIONS, partitions)

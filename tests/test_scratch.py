@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from reelscore.scratch import checkpoint, scratch_dir, shared_dir, stage
+from reelscore.scratch import LOCAL_DIR_VARIABLE, checkpoint, scratch_dir, shared_dir, stage
 
 
 def session_stub(master: str, settings: dict):
@@ -22,9 +22,12 @@ def test_a_cluster_never_gets_a_local_folder(master):
         shared_dir(session_stub(master, {})[0])
 
 
-def test_a_single_machine_gets_a_temporary_folder():
-    spark, chosen = session_stub("local[2]", {})
-    assert [shared_dir(spark)] == chosen
+def test_a_single_machine_falls_back_on_the_environment_and_then_its_warehouse(monkeypatch):
+    spark, _ = session_stub("local[2]", {"spark.sql.warehouse.dir": "file:/data/warehouse"})
+    monkeypatch.setenv(LOCAL_DIR_VARIABLE, "/data/scratch")
+    assert shared_dir(spark) == "/data/scratch"
+    monkeypatch.delenv(LOCAL_DIR_VARIABLE)
+    assert shared_dir(spark) == "file:/data/warehouse/_scratch"
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
