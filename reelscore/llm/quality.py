@@ -12,24 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.llm.columns import map_texts
-from reelscore.llm.hashing import PIECE, char_ngram_buckets, count_buckets, to_buckets, word_hashes
+from reelscore.llm.hashing import char_ngram_buckets, count_buckets, to_buckets, word_hashes
 from reelscore.llm.training import labelled_sample, softmax
 
 CHAR_NGRAMS = range(2, 5)
+FEATURE_KINDS = 3
 # Below one half, because losing a good document costs more than keeping a doubtful one.
 THRESHOLD = 0.3
 
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """The size of the model, and of the sample of labelled texts that it is fitted on."""
+    """The bounds of the labelled sample, the size of the model, and the length and rates of its training."""
 
     max_rows: int = 3000
     max_bytes: int = 12 << 20
-    bucket_bits: int = 18
+    bucket_bits: int = 16
     dimensions: int = 8
-    epochs: int = 5
-    learning_rate: float = 0.3
+    steps: int = 10_000
+    max_epochs: int = 30
+    embedding_rate: float = 2.0
+    output_rate: float = 0.02
     seed: int = 0
 
 
@@ -44,14 +47,10 @@ class QualityModel:
 
     def scores(self, texts: Iterator[bytes]) -> Iterator[float]:
         """The probability of label 1 for each text."""
-        # Averaging and the output layer commute, so each bucket is projected once and not at every occurrence.
-        projected = np.ascontiguousarray((self.embeddings @ self.output).T)
         for text in texts:
-            total, count = np.zeros(2), 0
-            for buckets in subword_buckets(text, self.bucket_bits):
-                total += projected.take(buckets, axis=1).sum(axis=1, dtype=np.float64)
-                count += len(buckets)
-            yield float(softmax(total / max(count, 1) + self.bias)[1])
+            rows, shares = subword_bag(text, self.bucket_bits)
+            hidden = (shares @ self.embeddings.take(rows, axis=0)).astype(np.float64)
+            yield float(softmax(hidden @ self.output + self.bias)[1])
 
 
 def fit_quality_model(
@@ -92,38 +91,47 @@ def drop_low_quality(
     return docs.where(map_texts(model.scores, text_col, "double") >= threshold)
 
 
-def subword_buckets(text: bytes, bits: int) -> Iterator[np.ndarray]:
-    """The buckets of all words, word pairs and character n-grams. Case and punctuation count."""
+def subword_bag(text: bytes, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text's distinct embedding rows and the share of each in its mean. Case and punctuation count.
+
+    Words, word pairs and character n-grams each have their own ``2 ** bits`` rows and a third of the mean, so that
+    the many n-grams do not drown the words.
+    """
     words = word_hashes(text)
-    for start in range(0, len(words), PIECE):
+    kinds = (
+        [to_buckets(words, bits)],
         # A pair is hashed by its difference, so all doubled words share a vector, seen in training or not.
-        pairs = np.diff(words[start : start + PIECE + 1])
-        yield to_buckets(np.concatenate([words[start : start + PIECE], pairs]), bits)
-    if len(words):
-        yield from char_ngram_buckets(f" {text.decode(errors='replace')} ", CHAR_NGRAMS, bits)
+        [to_buckets(np.diff(words), bits)],
+        char_ngram_buckets(f" {text.decode(errors='replace')} " if len(words) else "", CHAR_NGRAMS, bits),
+    )
+    rows, shares = [], []
+    for kind, (buckets, counts) in enumerate(map(count_buckets, kinds)):
+        rows.append(buckets + (kind << bits))
+        shares.append(counts / max(FEATURE_KINDS * counts.sum(), 1))
+    return np.concatenate(rows), np.concatenate(shares)
 
 
 def _descend(sample: Sequence[tuple[bytes, int]], settings: QualitySettings) -> QualityModel:
-    """Minimise the cross-entropy one example at a time, with a rate that falls linearly to zero."""
+    """Minimise the cross-entropy one example at a time, with rates that fall linearly to zero."""
     random = np.random.default_rng(settings.seed)
-    embeddings = np.zeros((1 << settings.bucket_bits, settings.dimensions), np.float32)
+    embeddings = np.zeros((FEATURE_KINDS << settings.bucket_bits, settings.dimensions), np.float32)
     output = random.normal(0, settings.dimensions**-0.5, (settings.dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
 
-    bags = [count_buckets(subword_buckets(text, settings.bucket_bits)) for text, _ in sample]
-    visits = np.concatenate([random.permutation(len(sample)) for _ in range(settings.epochs)])
+    bags = [subword_bag(text, settings.bucket_bits) for text, _ in sample]
+    visits = np.concatenate([random.permutation(len(sample)) for _ in range(settings.max_epochs)])[: settings.steps]
     for step, example in enumerate(visits):
-        buckets, counts = bags[example]
-        shares = counts / max(counts.sum(), 1)
-        vectors = embeddings.take(buckets, axis=0)
+        rows, shares = bags[example]
+        vectors = embeddings.take(rows, axis=0)
         hidden = shares @ vectors
 
         error = softmax(hidden @ output + bias)
         error[sample[example][1]] -= 1
-        error *= settings.learning_rate * (1 - step / len(visits))
-        if len(buckets):
-            # Scaled so that the mean moves equally far, whether the text has ten features or a million.
-            embeddings[buckets] = vectors - np.outer(shares / (shares @ shares), output @ error)
-        output -= np.outer(hidden / max(hidden @ hidden, 1), error)
-        bias -= error
+        error *= 1 - step / len(visits)
+        if len(rows):
+            # Normalised, so that the logits move equally far whether the text has ten features or a million.
+            rate = settings.embedding_rate / ((shares @ shares) * np.var(output, axis=1).sum())
+            embeddings[rows] = vectors - np.outer(rate * shares, output @ error)
+        output -= settings.output_rate * np.outer(hidden / max(hidden @ hidden, 1), error)
+        bias -= settings.output_rate * error
     return QualityModel(settings.bucket_bits, embeddings, output, bias)
