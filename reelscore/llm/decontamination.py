@@ -115,7 +115,7 @@ class _Matcher:
         for words in map(plain_words, texts):
             waiting.append(words)
             filled += len(words)
-            if filled >= 4 * PIECE:
+            if filled >= PIECE:
                 yield from self._match_together(waiting)
                 waiting, filled = [], 0
         if waiting:

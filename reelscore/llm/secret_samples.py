@@ -24,8 +24,8 @@ PARTS = 3
 def labelled_strings(docs: DataFrame, max_docs: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows of ``string`` and ``is_random``, from the words of up to ``max_docs`` documents chosen by hash.
 
-    Ordinary strings are these words and ``CODE_WORDS``, joined in the usual styles of identifiers and paths, and
-    plain numbers. Random ones are their SHA-256 hashes in the usual encodings of keys.
+    Ordinary strings are these words and ``CODE_WORDS``, joined in the usual styles of identifiers and paths, with
+    numbers and ruled lines. Random ones are their SHA-256 hashes in the usual encodings of keys.
     """
     ids = docs.select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id")).limit(max_docs)
     texts = docs.select(F.col(id_col).alias("id"), or_empty(text_col).alias("text")).join(F.broadcast(ids), "id")
@@ -66,6 +66,7 @@ def _ordinary(words: Column, digest: Column) -> Column:
         F.concat_ws("_", snake, number),
         F.concat_ws("-", F.right(number, F.lit(4)), words),
         F.array_join(words, "/"),
+        F.repeat(F.substring(F.lit("-_/+"), F.pmod(F.xxhash64(digest), F.lit(4)).cast("int") + 1, 1), 4),
     )
 
 
@@ -79,6 +80,7 @@ def _random(digest: Column) -> Column:
         base64,
         F.translate(base64, "+/", "-_"),
         alphanumeric,
+        F.regexp_replace(alphanumeric, "[0-9]", ""),
         F.upper(alphanumeric),
         F.lower(alphanumeric),
     )

@@ -21,8 +21,8 @@ ALPHABET = "".join(CHARACTER_CLASSES)
 TOKEN_CHARACTER = "[a-zA-Z0-9+/_-]"
 MIN_TOKEN_LENGTH = 16
 # The log-likelihood ratio, in nats, that a token must reach in total and per character.
-MIN_RATIO = 8.0
-MIN_RATIO_PER_CHAR = 0.4
+MIN_RATIO = 5.0
+MIN_RATIO_PER_CHAR = 0.15
 # This share of each transition's probability is learned from the classes of the two characters only, so that
 # ordinary words of another language than the samples' do not look random.
 CLASS_SHARE = 0.5
