@@ -8,6 +8,7 @@ steps, and a window that shares a key with an item is verified by its exact edit
 
 from collections.abc import Iterator, Sequence
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
@@ -26,6 +27,17 @@ SCREEN_NGRAMS = (2, 3)
 TABLE_CELLS = 2_000_000
 
 
+class _KeyTable(NamedTuple):
+    """The sorted ``keys`` of the items that one window ``width`` serves, with the item that owns each key."""
+
+    width: int
+    members: np.ndarray
+    walks: int
+    sieve: HashSieve
+    keys: np.ndarray
+    owners: np.ndarray
+
+
 class PassageIndex:
     """Items, each an array of word hashes, ready to be searched for with up to ``max_edit_share`` edits per word.
 
@@ -42,7 +54,7 @@ class PassageIndex:
         self._ngrams = {size: HashSieve(window_hashes(self._words, size)) for size in SCREEN_NGRAMS}
 
         self._tables = []
-        width = self._lengths.min(initial=np.iinfo(np.int64).max)
+        width = 1
         while (longer := self._lengths[self._lengths >= width]).size:
             width = int(longer.min())
             members = np.flatnonzero((self._lengths >= width) & (self._lengths <= width * WIDTH_RATIO))
@@ -66,14 +78,15 @@ class PassageIndex:
                     found.append(self._verify(words, starts[pair >> 32], room[pair >> 32], pair & 0xFFFFFFFF))
         return np.concatenate(found)
 
-    def _table(self, width: int, members: np.ndarray, target_recall: float) -> tuple:
+    def _table(self, width: int, members: np.ndarray, target_recall: float) -> _KeyTable:
         hardest = members[self._lengths[members].argmax()]
-        walks = walks_for_recall(width, int(self._lengths[hardest]), int(self._edits[hardest]), target_recall, self._seed)
+        walks = walks_for_recall(width, self._lengths[hardest], self._edits[hardest], target_recall, self._seed)
         starts, room = self._starts[members], self._lengths[members]
         firsts = range(0, walks, WALKS_AT_ONCE)
         keys = np.concatenate([lsh_keys(self._words, starts, room, width, first, self._seed) for first in firsts])
         order = np.argsort(keys, axis=None)
-        return width, members, walks, HashSieve(keys.ravel()), keys.ravel()[order], members[order % len(members)]
+        keys = keys.ravel()[order]
+        return _KeyTable(width, members, walks, HashSieve(keys), keys, members[order % len(members)])
 
     def _screen(self, known: dict[int, np.ndarray], n_words: int, members: np.ndarray) -> np.ndarray:
         """The starts that are worth embedding. This loses no match, for an edit spoils at most n of the n-grams."""
@@ -117,7 +130,9 @@ def embed(words: np.ndarray, starts: np.ndarray, steps: int, walks: np.ndarray)
     return trail
 
 
-def lsh_keys(words: np.ndarray, starts: np.ndarray, room: np.ndarray, width: int, first_walk: int, seed: int) -> np.ndarray:
+def lsh_keys(
+    words: np.ndarray, starts: np.ndarray, room: np.ndarray, width: int, first_walk: int, seed: int
+) -> np.ndarray:
     """A column of keys per window, from the next few walks. A window ends after ``width`` or ``room`` words."""
     random = np.random.default_rng([seed, width, first_walk])
     stratum = max(int(STEPS_PER_WORD * width / SAMPLED_STEPS), 1)
@@ -143,7 +158,8 @@ def walks_for_recall(width: int, length: int, edits: int, target_recall: float,
     copies[edited] = random.integers(3, size=edited.sum())
     passages = items.ravel().repeat(copies.ravel())
     places = (np.cumsum(copies) - copies.ravel()).reshape(items.shape)
-    passages[places[edited & (copies > 0)]] = random.integers(2**64, size=(edited & (copies > 0)).sum(), dtype=np.uint64)
+    new_words = places[edited & (copies > 0)]
+    passages[new_words] = random.integers(2**64, size=len(new_words), dtype=np.uint64)
 
     missed = np.arange(RECALL_TRIALS)
     for first in count(0, WALKS_AT_ONCE):

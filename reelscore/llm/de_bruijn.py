@@ -94,8 +94,9 @@ def _salt_repeats(edges: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tu
     begins, counts = runs(edges[order])
     firsts = np.minimum.reduceat(order, begins)
     salts = np.zeros(len(edges), np.uint64)
-    repeated = firsts[counts > 1]
-    salts[order[np.repeat(counts > 1, counts)]] = np.repeat(_place(docs[repeated], starts[repeated]) | 1, counts[counts > 1])
+    repeated = counts > 1
+    first_places = _place(docs[firsts[repeated]], starts[firsts[repeated]]) | 1
+    salts[order[repeated.repeat(counts)]] = first_places.repeat(counts[repeated])
 
     plain, salted = np.sort(firsts), np.flatnonzero(salts)
     entries = np.concatenate([plain, salted])

@@ -96,7 +96,8 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[object, b
     if (items.agg(F.sum(F.length("text"))).first()[0] or 0) <= block_bytes:
         yield list({(item, bytes(text)) for item, text in items.collect()})
         return
-    laid_out = shuffled_offsets(items.distinct().withColumn("all", F.lit(0)), "all", ["id", "text"], F.length("text"), "at", 0)
+    together = items.distinct().withColumn("group", F.lit(0))
+    laid_out = shuffled_offsets(together, "group", ["id", "text"], F.length("text"), "at", seed=0)
     blocks = stage(laid_out.selectExpr("id", "text", f"at DIV {block_bytes} AS block"), "block")
     for number in range(blocks.agg(F.max("block")).first()[0] + 1):
         yield [(item, bytes(text)) for item, text, _ in blocks.where(F.col("block") == number).collect()]
@@ -108,7 +109,8 @@ class _Matcher:
     def __init__(self, items: Sequence[tuple[object, bytes]], settings: MatchSettings):
         usable = [(item, words) for item, text in items if len(words := plain_words(text)) >= settings.min_words]
         self._ids = [item for item, _ in usable]
-        self._index = PassageIndex([words for _, words in usable], settings.max_edit_share, settings.target_recall, settings.seed)
+        passages = [words for _, words in usable]
+        self._index = PassageIndex(passages, settings.max_edit_share, settings.target_recall, settings.seed)
 
     def match(self, texts: Iterator[bytes]) -> Iterator[list[tuple]]:
         waiting, filled = [], 0
@@ -126,7 +128,8 @@ class _Matcher:
         found = self._index.search(np.concatenate(texts), bounds[1:])
         best: list[dict] = [{} for _ in texts]
         found = found[np.lexsort((found[:, 1], found[:, 3]))]
-        for (item, start, end, distance), text in zip(found.tolist(), np.searchsorted(bounds, found[:, 1], "right") - 1):
+        owners = np.searchsorted(bounds, found[:, 1], "right") - 1
+        for (item, start, end, distance), text in zip(found.tolist(), owners):
             offset = int(bounds[text])
             best[text].setdefault(item, (self._ids[item], start - offset, end - offset, distance))
         return [list(matches.values()) for matches in best]

@@ -42,7 +42,8 @@ def scan_licenses(
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
     file, passages, folder, own, above = spare_names(files, "file", "passages", "folder", "own", "above")
-    frequencies = stage(files.select(F.explode(F.array_distinct(_terms(text_col))).alias("term")).groupBy("term").count())
+    mentions = files.select(F.explode(F.array_distinct(_terms(text_col))).alias("term"))
+    frequencies = stage(mentions.groupBy("term").count())
     idf = 1 + F.log((1 + files.count()) / (1 + F.coalesce("count", F.lit(0))))
     vectors = _template_vectors(frequencies, idf, templates)
 
@@ -84,7 +85,8 @@ def _unit_vectors(texts: DataFrame, frequencies: DataFrame, idf: Column) -> Data
     counts = texts.select("key", F.explode(_terms("text")).alias("term")).groupBy("key", "term")
     weighed = lookup_join(counts.agg(F.count("*").alias("times")), frequencies, "term", "left", salt_by="key")
     weight = (1 + F.log("times")) * idf
-    return weighed.select("key", "term", (weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("key")))).alias("weight"))
+    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("key")))
+    return weighed.select("key", "term", (weight / length).alias("weight"))
 
 
 def _template_vectors(frequencies: DataFrame, idf: Column, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -143,7 +145,8 @@ def _nearest_notices(folders: DataFrame, notices: DataFrame) -> DataFrame:
     best = notices.toDF("ancestor", "notice").groupBy("ancestor").agg(F.min("notice").alias("notice"))
 
     def ancestors(steps: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(steps)), lambda depth: F.array_join(F.slice(steps, 1, depth), ""))
+        depths = F.sequence(F.lit(0), F.size(steps))
+        return F.transform(depths, lambda depth: F.array_join(F.slice(steps, 1, depth), ""))
 
     steps = F.regexp_extract_all("folder", F.lit("[^/]*/"), 0)
     lineage = folders.toDF("folder").distinct().withColumn("ancestor", F.explode(let(steps, ancestors)))

@@ -168,7 +168,7 @@ def _with_plan(docs: DataFrame, recipe: Recipe, size: Column, id_col: str, sourc
 
 
 def _rings(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: its size, its target, where its first block starts, and the tokens from there that each shard gets."""
+    """Per source: its size and target, where its first block starts, and each shard's stretch from there."""
     targets = source_targets(recipe.weighting(sources), recipe.budget_share, recipe.max_epochs)
     total, least = targets.where("target > 0").agg(F.sum("target"), F.min("target")).first()
     block = max(1, min(recipe.block_tokens, int((least or 0) // recipe.min_blocks)))
@@ -198,8 +198,8 @@ def _pieces(offset: Column, tokens: Column, ring: Column, epochs: int) -> Column
             return F.least(stretch["stop"], start + tokens) - F.greatest(stretch["start"], start)
 
         def piece(stretch: Column) -> Column:
-            first = F.greatest(stretch["start"] - start, F.lit(0))
-            return F.struct(stretch["shard"].alias("shard"), first.alias("first_token"), overlap(stretch).alias("tokens"))
+            first = F.greatest(stretch["start"] - start, F.lit(0)).alias("first_token")
+            return F.struct(stretch["shard"].alias("shard"), first, overlap(stretch).alias("tokens"))
 
         return F.transform(F.filter(ring["stretches"], lambda stretch: overlap(stretch) > 0), piece)
 

@@ -34,15 +34,12 @@ def labelled_strings(docs: DataFrame, max_docs: int = 200, id_col: str = "doc_id
     phrases = texts.distinct().select("id", F.posexplode(let(own, _in_groups)).alias("place", "words"))
     code_words = constant(CODE_WORDS, "array<string>")
     picks = (F.pmod(F.hash("id", "place", F.lit(part)), F.lit(len(CODE_WORDS))) for part in range(PARTS))
-    phrases = phrases.select(
-        F.when(F.col("place") % 2 == 0, F.array(*(code_words[pick] for pick in picks))).otherwise(F.col("words")).alias("words"),
-        F.sha2(F.concat_ws(" ", "id", "place", "words"), 256).alias("digest"),
-    )
-    return phrases.select(
-        F.stack(F.lit(2), _ordinary(F.col("words"), F.col("digest")), F.lit(False), _random(F.col("digest")), F.lit(True)).alias(
-            "string", "is_random"
-        )
-    )
+    from_code = F.when(F.col("place") % 2 == 0, F.array(*(code_words[pick] for pick in picks)))
+    hashed = F.sha2(F.concat_ws(" ", "id", "place", "words"), 256)
+    phrases = phrases.select(from_code.otherwise(F.col("words")).alias("words"), hashed.alias("digest"))
+
+    ordinary, random = _ordinary(F.col("words"), F.col("digest")), _random(F.col("digest"))
+    return phrases.select(F.stack(F.lit(2), ordinary, F.lit(False), random, F.lit(True)).alias("string", "is_random"))
 
 
 def _in_groups(words: Column) -> Column:

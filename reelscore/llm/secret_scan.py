@@ -20,6 +20,8 @@ CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digi
 ALPHABET = "".join(CHARACTER_CLASSES)
 TOKEN_CHARACTER = "[a-zA-Z0-9+/_-]"
 MIN_TOKEN_LENGTH = 16
+# A chain that looks one character back cannot see repetition, so runs of a few characters are not scored.
+MIN_DISTINCT = 6
 # The log-likelihood ratio, in nats, that a token must reach in total and per character.
 MIN_RATIO = 5.0
 MIN_RATIO_PER_CHAR = 0.15
@@ -94,7 +96,8 @@ def secret_spans(text: ColumnLike, model: RandomnessModel, patterns: tuple[Patte
 
     def looks_random(match: Column) -> Column:
         needed = F.greatest(F.lit(MIN_RATIO), MIN_RATIO_PER_CHAR * (match["end"] - match["start"]))
-        return model.log_ratio(match["text"]) >= needed
+        varied = F.size(F.array_distinct(F.split(match["text"], ""))) >= MIN_DISTINCT
+        return varied & (model.log_ratio(match["text"]) >= needed)
 
     def ranked(matches: Column, rank: int) -> Column:
         return F.transform(
@@ -143,7 +146,10 @@ def _running_sums(numbers: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
         return F.transform(sums, lambda value, index: value + F.coalesce(F.get(sums, index - reach), F.lit(0)))
 
-    return let(numbers, lambda first: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(first)))), first, double_reach))
+    def summed(first: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(first)))), first, double_reach)
+
+    return let(numbers, summed)
 
 
 def _transitions(counts: Counter) -> dict[str, float]:

@@ -22,7 +22,9 @@ def shuffled_offsets(
     rank, cell, base = spare_names(rows, "rank", "cell", "base")
     bits = (RANGES_PER_PARTITION * shuffle_partitions(rows)).bit_length()
     placed = rows.withColumn(rank, F.xxhash64(F.lit(seed), *identity))
-    placed = placed.withColumn(cell, F.struct(F.col(group).alias("group"), F.shiftright(rank, 64 - bits).alias("range")))
+    placed = placed.withColumn(
+        cell, F.struct(F.col(group).alias("group"), F.shiftright(rank, 64 - bits).alias("range"))
+    )
 
     def sum_before(value: Column, partition: Column, *order: ColumnLike) -> Column:
         earlier = Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

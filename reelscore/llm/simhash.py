@@ -64,9 +64,9 @@ def drop_near_duplicates(
     leaders = _group_leaders(_fingerprints(docs, shingle_words, id_col, text_col), max_distance)
     leaders = leaders.select(F.col("leader").alias(document)).distinct()
 
-    others = (docs[index] for index, name in enumerate(docs.columns) if name != text_col)
-    repeats = Window.partitionBy(document).orderBy(F.xxhash64(F.to_json(F.struct(*others))))
-    once = docs.withColumn(document, _identity(id_col, text_col)).withColumn(place, F.row_number().over(repeats))
+    row_hash = F.xxhash64(F.struct("*").dropFields(text_col).cast("string"))
+    marked = docs.withColumns({document: _identity(id_col, text_col), place: row_hash})
+    once = marked.withColumn(place, F.row_number().over(Window.partitionBy(document).orderBy(place)))
     return once.where(F.col(place) == 1).join(leaders, document).drop(document, place)
 
 

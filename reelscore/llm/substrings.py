@@ -21,6 +21,7 @@ from reelscore.session import short_lived_shuffles
 WINDOW_WORDS = 20
 DIGEST_BYTES = 16
 
+_DIGESTED = "doc bigint, version bigint, start bigint, words bigint, digest binary"
 _OUTCOME = "struct<n_words: bigint, n_removed: bigint, kept_text: string, removed: array<struct<start: int, end: int>>>"
 
 
@@ -68,7 +69,7 @@ def _later_walks(texts: DataFrame, walks: DataFrame) -> DataFrame:
     """
     by_doc = stage(walks.groupBy("doc").agg(F.collect_set(F.struct("start", "words")).alias("spans")))
     located = lookup_join(texts, by_doc, "doc").select("doc", F.xxhash64("text").alias("version"), "text", "spans")
-    verified = stage(located.mapInArrow(_digest_spans, "doc bigint, version bigint, start bigint, words bigint, digest binary"))
+    verified = stage(located.mapInArrow(_digest_spans, _DIGESTED))
 
     place = ["doc", "version", "start", "words"]
     firsts = verified.groupBy("digest").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
@@ -92,10 +93,11 @@ def _digest_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             spaced, offsets = _single_spaced(text.as_py())
             for start, length in zip(starts[first:last].tolist(), lengths[first:last].tolist()):
                 # A span can lie outside a text that shares its id with a longer one.
-                inside = start + length < len(offsets)
-                digests.append(sha256(spaced[offsets[start] : offsets[start + length]]).digest()[:DIGEST_BYTES] if inside else None)
-        columns = {"start": starts, "words": lengths, "digest": pa.array(digests, pa.binary())}
-        yield pa.record_batch({"doc": batch["doc"].take(owners), "version": batch["version"].take(owners), **columns}).drop_null()
+                words = spaced[offsets[start] : offsets[start + length]] if start + length < len(offsets) else None
+                digests.append(words and sha256(words).digest()[:DIGEST_BYTES])
+        columns = {name: batch[name].take(owners) for name in ("doc", "version")}
+        columns |= {"start": starts, "words": lengths, "digest": pa.array(digests, pa.binary())}
+        yield pa.record_batch(columns).drop_null()
 
 
 def _cut(text: bytes, spans: pa.StructArray | None) -> tuple[int, int, str, list[tuple[int, int]]]:
@@ -109,4 +111,5 @@ def _cut(text: bytes, spans: pa.StructArray | None) -> tuple[int, int, str, list
     covered = np.cumsum(opened - closed) > 0
     turns = np.flatnonzero(np.diff(covered, prepend=False))
     kept = b"".join(spaced[start:end] for start, end in offsets[[0, *turns, n_words]].reshape(-1, 2))
-    return n_words, int(covered.sum()), kept[:-1].decode(errors="replace"), list(map(tuple, turns.reshape(-1, 2).tolist()))
+    removed = list(map(tuple, turns.reshape(-1, 2).tolist()))
+    return n_words, int(covered.sum()), kept[:-1].decode(errors="replace"), removed
