@@ -11,26 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscore.jobs import Job, all_jobs, all_stream_jobs
 from reelscore.plans.ingest.movie_files import load_movie_files
 from reelscore.session import build_session
-from reelscore.sources.inputs import read_tables
+from reelscore.sources.inputs import DataDir, Inputs, Source, read_tables
+from reelscore.sources.schemas import TABLES
 from reelscore.sources.tables import Warehouse
+from reelscore.streaming.job import MAX_BATCH_BYTES
 
 FLAGS = {"data_dir": "--input", "out_dir": "--output"}
+_SOURCE_USAGE = {
+    "metavar": ("TABLE FORMAT LOCATION", "OPTION=VALUE"),
+    "help": "read one table from elsewhere, through any Spark data source; may be repeated",
+}
 
 
 def follow(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     out_dir: str,
     job: str,
     inboxes: Sequence[str],
     interval: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Run a streaming job on the files in its inboxes: until they are drained, or at an interval for good."""
     if job not in all_stream_jobs():
         raise ValueError(f"unknown streaming job {job!r}; choose from {', '.join(sorted(all_stream_jobs()))}")
     kind = all_stream_jobs()[job]
     stream_job = kind(Warehouse(spark, out_dir), *read_tables(spark, data_dir, *kind.static_inputs))
-    stream_job.follow(*inboxes, interval=interval).awaitTermination()
+    stream_job.follow(*inboxes, interval=interval, max_batch_bytes=max_batch_bytes).awaitTermination()
     return stream_job.result()
 
 
@@ -56,6 +63,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session(f"reelscore {command.__name__}")
     try:
+        if "data_dir" in arguments:
+            sources = dict(map(_parse_source, arguments.pop("sources")))
+            arguments["data_dir"] = Inputs(arguments["data_dir"], sources, save_to or arguments.get("out_dir"))
         result = command(spark, **arguments)
     except ValueError as error:
         parser.exit(2, f"{parser.prog} {command.__name__}: {error}\n")
@@ -72,16 +82,27 @@ def _add_options(parser: argparse.ArgumentParser, command: Job) -> None:
         if kind is None:
             continue
         flag = FLAGS.get(name, f"--{name.replace('_', '-')}")
-        if parameter.default is parameter.empty:
+        if name == "data_dir":
+            parser.add_argument(flag, dest=name, help="a folder of <table>.parquet, or the output of earlier jobs")
+            parser.add_argument("--source", dest="sources", nargs="+", action="append", default=[], **_SOURCE_USAGE)
+        elif parameter.default is parameter.empty:
             parser.add_argument(flag, dest=name, required=True, **kind)
         else:
             parser.add_argument(flag, dest=name, default=parameter.default, help="default: %(default)s", **kind)
     if "out_dir" not in parameters:
-        parser.add_argument("--output", dest="save_to", metavar="OUT_DIR", help="save the result under this folder")
+        usage = "read the tables that earlier jobs wrote to this folder, and save the result there"
+        parser.add_argument("--output", dest="save_to", metavar="OUT_DIR", help=usage)
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print; default: %(default)s")
     parser.set_defaults(command=command)
 
 
+def _parse_source(words: Sequence[str]) -> tuple[str, Source]:
+    if len(words) < 3 or words[0] not in TABLES or not all("=" in option for option in words[3:]):
+        raise ValueError(f"--source takes one of {', '.join(TABLES)}, a format, a location and OPTION=VALUE pairs")
+    table, fmt, location, *options = words
+    return table, Source(location or None, fmt, dict(option.split("=", 1) for option in options))
+
+
 def _option_kind(annotation: object) -> dict[str, object] | None:
     """How argparse reads a parameter of this type, or None if it cannot be given as text."""
     if annotation is bool:

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def upsert(stored: DataFrame, changes: DataFrame, key: str, action: str | None = None) -> DataFrame:
     """Insert or update by a key that is unique on both sides; the result has the stored columns.
 
     The columns of ``changes`` replace the stored values whole, even with null. Other columns keep their
-    values, and are null in inserted rows.
+    values, and are null in inserted rows. If ``action`` names a further column, that says whether the row was
+    ``inserted``, ``updated`` or ``kept``.
     """
     replaced = [name for name in changes.columns if name != key]
-    merged = stored.join(changes.select(key, F.struct(*replaced).alias("_new")), key, "full_outer")
+    incoming = changes.select(key, F.struct(*replaced).alias("_new"))
+    merged = stored.withColumn("_old", F.lit(True)).join(incoming, key, "full_outer")
     changed = F.isnotnull("_new")
     values = {name: F.when(changed, F.col(f"_new.{name}")).otherwise(F.col(name)) for name in replaced}
-    return merged.withColumns(values).select(*stored.columns)
+    outcome = F.when(~changed, "kept").when(F.col("_old"), "updated").otherwise("inserted")
+    return merged.withColumns(values).select(*stored.columns, *([outcome.alias(action)] if action else []))

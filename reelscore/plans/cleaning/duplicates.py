@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from reelscore.functions.albums import timed_durations
 from reelscore.functions.text import has_text
 from reelscore.operators.joins import lookup_join
-from reelscore.plans.stores import current_hits
+from reelscore.plans.stores import current_hits, rewrite_hit_log
 from reelscore.scratch import checkpoint
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import DataDir, as_inputs, maintained_table, read_table
 from reelscore.sources.tables import Warehouse
 
 # Fewer tracks than this can have equal durations by chance.
 MIN_REISSUE_TRACKS = 3
+_DEDUPED = "distinct"
 
 
 def distinct_hits(hits: DataFrame) -> DataFrame:
@@ -59,28 +60,36 @@ def same_recordings(catalog: DataFrame, min_tracks: int = MIN_REISSUE_TRACKS) ->
     return members.selectExpr("album_id", "main_album_id", "group_size", "size(durations) AS listed_tracks")
 
 
-def compact_hit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the hit log without the repeats that reruns left, and quarantine hits without an album id."""
+def compact_hit_log(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the hit log without the repeats that reruns left, and quarantine hits without an album id."""
     warehouse = Warehouse(spark, out_dir)
     hits = current_hits(warehouse, data_dir)
     kept = checkpoint(distinct_hits(hits))
-    warehouse.publish(
-        compacted_movie_albums=kept.select(*hits.columns), hits_without_album=hits.where("raw_data.id IS NULL")
-    )
+    warehouse.log("hits_without_album").append_missing(hits.where("raw_data.id IS NULL"), "seq")
+    rewrite_hit_log(warehouse, data_dir, kept.select(*hits.columns))
     return kept.selectExpr(
         *("seq", "search_term", "raw_data.id AS album_id", "raw_data.name AS album_name"),
         *("copies", "first_searched_at", "last_searched_at"),
     )
 
 
-def dedupe_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the movie table with only the newest copy of each film."""
-    movies = read_table(spark, data_dir, "movies")
+def dedupe_movies(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Write the movie table with only the newest copy of each film; later jobs on that output folder read it.
+
+    The movies come from the folder's last ``load_movie_files``, if they have no source of their own, else from the
+    input. They never come from this job's earlier result, so a rerun takes in new ones.
+    """
+    table, inputs = maintained_table(Warehouse(spark, out_dir), "movies"), as_inputs(data_dir, warehouse=None)
+    loads = [commit for commit in table.commits() if commit.tag != _DEDUPED]
+    if loads and "movies" not in inputs.sources:
+        movies = table.read(loads[-1]).drop("release_year")
+    else:
+        movies = read_table(spark, inputs, "movies")
     kept = checkpoint(newest_copies(movies))
-    Warehouse(spark, out_dir).snapshot("distinct_movies").write(kept.select(*movies.columns))
+    table.write(kept.select(*movies.columns), tag=_DEDUPED)
     return kept.drop("genre_ids", "fetched_at")
 
 
-def album_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
+def album_reissues(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group the catalog albums that are the same recording under different ids."""
     return same_recordings(read_table(spark, data_dir, "album_catalog"))

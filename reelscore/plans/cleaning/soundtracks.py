@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelscore.functions.text import title_key
 from reelscore.plans.stores import current_soundtracks
+from reelscore.sources.inputs import DataDir
 from reelscore.sources.jsonlines import export_json_lines
 from reelscore.sources.tables import Warehouse
 
 
-def clean_soundtracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_soundtracks(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Flatten the nested documents into the clean table, replacing its previous version."""
     warehouse = Warehouse(spark, out_dir)
     return warehouse.snapshot("soundtracks").write(current_soundtracks(warehouse, data_dir))
 
 
-def soundtracks_by_title(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def soundtracks_by_title(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Write the clean table sorted by its title key, so that looking up one title skips nearly every file."""
     warehouse = Warehouse(spark, out_dir)
     keyed = current_soundtracks(warehouse, data_dir).select(title_key("Movie_Title"), "*")
     return warehouse.snapshot("soundtracks_by_title").write(keyed.orderBy("title_lower", "album_id"))
 
 
-def export_soundtrack_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_soundtrack_records(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Export the clean soundtracks as JSON lines with explicit nulls, and return each exported line."""
     warehouse = Warehouse(spark, out_dir)
     soundtracks = current_soundtracks(warehouse, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelscore.plans.relations import genre_set
 from reelscore.scratch import checkpoint
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import DataDir, read_table
 
 
 def frequent_combinations(movies: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -57,6 +57,6 @@ def frequent_combinations(movies: DataFrame, one_in: int = 1000) -> DataFrame:
     )
 
 
-def genre_combinations(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
+def genre_combinations(spark: SparkSession, data_dir: DataDir, one_in: int = 1000) -> DataFrame:
     """Find the genre mixes that occur often, how much more often than chance, and how they are rated."""
     return frequent_combinations(read_table(spark, data_dir, "movies"), one_in)

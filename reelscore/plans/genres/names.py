@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.operators.ordered import number_rows
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import DataDir, read_table
 
 # A name in unusual case and an unknown one, which show both ways a lookup can end.
 EXAMPLE_NAMES = ("aDVENTURE", "Nope")
@@ -45,14 +45,14 @@ def find_genre_id(genres: DataFrame, name: str) -> int | None:
     return entries_named(genres, name).agg(F.min("id")).first()[0]
 
 
-def genre_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_names(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the distinct genre names in order, as the choices a user picks from."""
     names = number_rows(listed_names(read_table(spark, data_dir, "genres")), ["name"], "position")
     return names.selectExpr("int(position) AS position", "name")
 
 
 def genre_lookup(
-    spark: SparkSession, data_dir: str, names: Sequence[str] = EXAMPLE_NAMES, include_listed: bool = True
+    spark: SparkSession, data_dir: DataDir, names: Sequence[str] = EXAMPLE_NAMES, include_listed: bool = True
 ) -> DataFrame:
     """Resolve genre names to ids, ignoring case: the given names and, by default, all listed ones."""
     genres = read_table(spark, data_dir, "genres")

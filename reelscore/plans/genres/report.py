@@ -2,20 +2,28 @@
 
 import logging
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.concurrency import side_by_side
+from reelscore.functions.dates import release_year
 from reelscore.functions.numbers import fixed_point
-from reelscore.plans.genres.names import find_genre_id, listed_names, resolve_names
-from reelscore.plans.genres.soundtracks import composer_mentions, leading_composers, track_averages
+from reelscore.plans.genres.names import find_genre_id, listed_genre_ids, listed_names, resolve_names
+from reelscore.plans.genres.soundtracks import (
+    composer_mentions,
+    leading_composers,
+    title_mentions,
+    title_track_means,
+    track_averages,
+)
 from reelscore.plans.genres.stats import summarize_genres
-from reelscore.plans.genres.timeline import chart_series, yearly_means, yearly_totals
+from reelscore.plans.genres.timeline import TOTALS, chart_series, yearly_means, yearly_totals
 from reelscore.plans.genres.top_movies import best_movies, candidate_pool, fit_best_movies
-from reelscore.plans.stores import current_soundtracks
-from reelscore.sources.inputs import read_table, read_tables
+from reelscore.plans.relations import by_genre, title_genres
+from reelscore.plans.stores import current_soundtracks, current_table, current_tables
+from reelscore.scratch import checkpoint, stage
+from reelscore.sources.inputs import DataDir
 from reelscore.sources.jsonlines import export_json_lines
 from reelscore.sources.tables import Warehouse
 
@@ -26,24 +34,55 @@ DEFAULT_GENRE = "Adventure"
 NO_VARIANCE = "Not enough variance to compute."
 
 
-def write_report_tables(
-    movies: DataFrame, soundtracks: DataFrame, genres: DataFrame, warehouse: Warehouse
-) -> dict[str, DataFrame]:
-    """Publish the six dashboard tables, keyed by genre id, under ``report/`` and return them as written."""
-    builders = {
-        "stats": lambda: summarize_genres(movies, genres),
-        "timeline": lambda: yearly_means(yearly_totals(movies)),
-        "top_movies": lambda: best_movies(candidate_pool(movies), soundtracks),
-        "track_average": lambda: track_averages(movies, soundtracks, genres),
-        "composers": lambda: leading_composers(composer_mentions(movies, soundtracks)),
-    }
+def genre_year_totals(movies: DataFrame) -> DataFrame:
+    """Sums and counts per genre, year and whether there is a date at all: enough for both stats and timeline."""
+    totals = {**TOTALS, "votes_sum": "sum(double(vote_count))", "votes_count": "count(vote_count)"}
+    dated = movies.withColumns({"release_year": release_year(), "dated": F.isnotnull("release_date")})
+    groups = by_genre(dated).groupBy("genre_id", "release_year", "dated")
+    return groups.agg(*(F.expr(aggregate).alias(name) for name, aggregate in totals.items()))
+
+
+def stats_from_totals(totals: DataFrame, genres: DataFrame) -> DataFrame:
+    """The result of ``summarize_genres``, from ``genre_year_totals``."""
+    means = {"Movie_Avg_Rating": "rating", "Movie_Avg_VoteCount": "votes", "Movie_Avg_Popularity": "popularity"}
+    return (
+        totals.unionByName(listed_genre_ids(genres), allowMissingColumns=True)
+        .groupBy("genre_id")
+        .agg(
+            *(F.expr(f"try_divide(sum({of}_sum), sum({of}_count)) AS {name}") for name, of in means.items()),
+            F.expr("coalesce(sum(movie_count), 0) AS Total_Movie_Counts"),
+        )
+    )
+
+
+def write_report(movies: DataFrame, soundtracks: DataFrame, genres: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Publish the six dashboard tables, keyed by genre id, and their summary under ``report/``; return the summary.
+
+    The soundtracks are read once, and the movies three times: for the totals, the titles and the candidates.
+    """
+    spark = warehouse.spark
+    totals, titles, pool, flat = side_by_side(
+        spark,
+        lambda: checkpoint(genre_year_totals(movies)),
+        lambda: checkpoint(title_genres(movies)),
+        lambda: checkpoint(candidate_pool(movies)),
+        lambda: stage(soundtracks),
+    )
+    tables = {}
 
-    def publish(name: str) -> DataFrame:
-        return warehouse.snapshot(f"report/{name}").write(builders[name]())
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        tables[name] = warehouse.snapshot(f"report/{name}").write(rows)
+        return tables[name]
 
-    tables = dict(zip(builders, side_by_side(warehouse.spark, *(partial(publish, name) for name in builders))))
-    tables["fit"] = warehouse.snapshot("report/fit").write(fit_best_movies(tables["top_movies"]))
-    return tables
+    side_by_side(
+        spark,
+        lambda: publish("fit", fit_best_movies(publish("top_movies", best_movies(pool, flat)))),
+        lambda: publish("composers", leading_composers(title_mentions(titles, flat))),
+        lambda: publish("track_average", title_track_means(titles, flat, genres)),
+        lambda: publish("stats", stats_from_totals(totals, genres)),
+        lambda: publish("timeline", yearly_means(totals.where("dated"))),
+    )
+    return publish("summary", summarize_report(genres, tables))
 
 
 def summarize_report(genres: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -91,34 +130,34 @@ def dashboard_labels(stats: DataFrame, fit: DataFrame, tracks: DataFrame) -> Dat
     )
 
 
-def genre_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def genre_report(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Write every dashboard table for all genres in one run, and return one summary row per genre name."""
-    movies, genres = read_tables(spark, data_dir, "movies", "genres")
     warehouse = Warehouse(spark, out_dir)
-    tables = write_report_tables(movies, current_soundtracks(warehouse, data_dir), genres, warehouse)
-    return warehouse.snapshot("report/summary").write(summarize_report(genres, tables))
+    movies, genres = current_tables(warehouse, data_dir, "movies", "genres")
+    return write_report(movies, current_soundtracks(warehouse, data_dir), genres, warehouse)
 
 
-def export_timeline_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_timeline_records(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Export every genre's timeline as JSON records, and return it as read back from them."""
-    timeline = yearly_means(yearly_totals(read_table(spark, data_dir, "movies")))
-    return export_json_lines(timeline, Warehouse(spark, out_dir), "timeline_records").read()
+    warehouse = Warehouse(spark, out_dir)
+    timeline = yearly_means(yearly_totals(current_table(warehouse, data_dir, "movies")))
+    return export_json_lines(timeline, warehouse, "timeline_records").read()
 
 
 def genre_dashboard(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, genre_name: str = DEFAULT_GENRE
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, genre_name: str = DEFAULT_GENRE
 ) -> DataFrame:
     """Serve one genre by name: return its formatted figures and export its charts and lists as JSON.
 
     An unknown name is logged as not found and gives no rows.
     """
-    movies, genres = read_tables(spark, data_dir, "movies", "genres")
+    warehouse = Warehouse(spark, out_dir)
+    movies, genres = current_tables(warehouse, data_dir, "movies", "genres")
     genre_id = find_genre_id(genres, genre_name)
     if genre_id is None:
         logger.warning("genre %r not found", genre_name)
         return spark.createDataFrame([], "genre_id int, label string, value string")
 
-    warehouse = Warehouse(spark, out_dir)
     soundtracks = current_soundtracks(warehouse, data_dir)
 
     def export(name: str, rows: DataFrame) -> DataFrame:

@@ -16,19 +16,23 @@ from reelscore.operators.ordered import exact_quantiles
 from reelscore.operators.ranking import top_per_group
 from reelscore.plans.genres.names import listed_genre_ids
 from reelscore.plans.relations import by_genre, join_by_title, read_movies_and_soundtracks, title_genres
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import DataDir, read_table
 
 COMPOSER_COUNT = 3
 MS_PER_MINUTE = 60_000
 LENGTH_QUANTILES = {"p25_minutes": 0.25, "median_minutes": 0.5, "p75_minutes": 0.75, "p95_minutes": 0.95}
 
 
-def paired_track_counts(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
-    """Add to each movie the number of its soundtracks with a track count, ``pairs``, and their ``tracks``."""
-    per_title = soundtracks.groupBy(title_key("Movie_Title")).agg(
+def title_track_counts(soundtracks: DataFrame) -> DataFrame:
+    """Per lower-cased title, the number of soundtracks with a track count, ``pairs``, and their ``tracks``."""
+    return soundtracks.groupBy(title_key("Movie_Title")).agg(
         F.count("Total_Tracks").alias("pairs"), F.sum("Total_Tracks").cast("double").alias("tracks")
     )
-    return join_by_title(movies, per_title, "left")
+
+
+def paired_track_counts(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
+    """Add to each movie the ``title_track_counts`` of its title."""
+    return join_by_title(movies, title_track_counts(soundtracks), "left")
 
 
 def track_averages(
@@ -36,22 +40,29 @@ def track_averages(
 ) -> DataFrame:
     """The mean track count over each listed or used genre's pairs, to two decimals; 0.0 without pairs."""
     members = by_genre(paired_track_counts(movies, soundtracks), genre_id)
-    totals = (
-        members.unionByName(listed_genre_ids(genres, genre_id), allowMissingColumns=True)
-        .groupBy("genre_id")
-        .agg(F.expr("coalesce(sum(pairs), 0) AS pair_count"), F.sum("tracks").alias("tracks"))
-    )
-    return totals.select("genre_id", "pair_count", mean_to_hundredths("tracks", "pair_count").alias("avg_tracks"))
+    return _mean_tracks(members, listed_genre_ids(genres, genre_id))
+
+
+def title_track_means(titles: DataFrame, soundtracks: DataFrame, genres: DataFrame) -> DataFrame:
+    """``track_averages`` for movies that are already counted by ``title_genres``."""
+    paired = titles.join(title_track_counts(soundtracks), "title_lower", "left")
+    weighted = paired.selectExpr("genre_id", "pairs * movies AS pairs", "tracks * movies AS tracks")
+    return _mean_tracks(weighted, listed_genre_ids(genres))
 
 
 def composer_mentions(movies: DataFrame, soundtracks: DataFrame, genre_id: int | None = None) -> DataFrame:
     """How often each name in ``Artists`` occurs over each genre's pairs; a text is cut at its commas, a list is not."""
+    return title_mentions(title_genres(movies, genre_id), soundtracks)
+
+
+def title_mentions(titles: DataFrame, soundtracks: DataFrame) -> DataFrame:
+    """``composer_mentions`` for movies that are already counted by ``title_genres``."""
     is_list = isinstance(soundtracks.schema["Artists"].dataType, ArrayType)
     names = F.array_compact("Artists") if is_list else credit_pieces("Artists")
     pieces = soundtracks.withColumn("piece", F.explode(names))
     per_title = pieces.groupBy(title_key("Movie_Title"), F.trim("piece").alias("Composer")).count()
     return (
-        lookup_join(per_title, title_genres(movies, genre_id), "title_lower", salt_by="Composer")
+        lookup_join(per_title, titles, "title_lower", salt_by="Composer")
         .groupBy("genre_id", "Composer")
         .agg(F.expr("sum(count * movies) AS count"))
     )
@@ -73,20 +84,29 @@ def length_distribution(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
     return figures.withColumnsRenamed({"count": "album_count", "mean": "mean_minutes"})
 
 
-def avg_track_count(spark: SparkSession, data_dir: str, genre_id: int | None = None) -> DataFrame:
+def avg_track_count(spark: SparkSession, data_dir: DataDir, genre_id: int | None = None) -> DataFrame:
     """Give the average number of tracks on the soundtracks of each genre's movies."""
     genres = read_table(spark, data_dir, "genres")
     return track_averages(*read_movies_and_soundtracks(spark, data_dir), genres, genre_id)
 
 
 def top_composers(
-    spark: SparkSession, data_dir: str, genre_id: int | None = None, composer_count: int = COMPOSER_COUNT
+    spark: SparkSession, data_dir: DataDir, genre_id: int | None = None, composer_count: int = COMPOSER_COUNT
 ) -> DataFrame:
     """List the most frequent composer names on each genre's soundtracks."""
     mentions = composer_mentions(*read_movies_and_soundtracks(spark, data_dir), genre_id)
     return leading_composers(mentions, composer_count)
 
 
-def soundtrack_length_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def soundtrack_length_by_genre(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the exact distribution of soundtrack playing time in each genre."""
     return length_distribution(*read_movies_and_soundtracks(spark, data_dir))
+
+
+def _mean_tracks(members: DataFrame, listed: DataFrame) -> DataFrame:
+    totals = (
+        members.unionByName(listed, allowMissingColumns=True)
+        .groupBy("genre_id")
+        .agg(F.expr("coalesce(sum(pairs), 0) AS pair_count"), F.sum("tracks").alias("tracks"))
+    )
+    return totals.select("genre_id", "pair_count", mean_to_hundredths("tracks", "pair_count").alias("avg_tracks"))

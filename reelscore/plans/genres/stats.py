@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelscore.plans.genres.names import listed_genre_ids
 from reelscore.plans.relations import by_genre
-from reelscore.sources.inputs import read_tables
+from reelscore.sources.inputs import DataDir, read_tables
 
 
 def headline_means() -> list[Column]:
@@ -18,12 +18,15 @@ def headline_means() -> list[Column]:
 
 
 def summarize_genres(movies: DataFrame, genres: DataFrame, genre_id: int | None = None) -> DataFrame:
-    """The means and the number of movies of every listed or used genre; an unused one has count 0."""
+    """The means and the number of movies of every listed or used genre, or of any one id; an unused one has count 0."""
     members = by_genre(movies, genre_id).withColumn("is_movie", F.lit(True))
-    rows = members.unionByName(listed_genre_ids(genres, genre_id), allowMissingColumns=True)
+    asked = listed_genre_ids(genres)
+    if genre_id is not None:
+        asked = movies.sparkSession.range(1, numPartitions=1).select(F.lit(genre_id).alias("genre_id"))
+    rows = members.unionByName(asked, allowMissingColumns=True)
     return rows.groupBy("genre_id").agg(*headline_means(), F.count("is_movie").alias("Total_Movie_Counts"))
 
 
-def genre_stats(spark: SparkSession, data_dir: str, genre_id: int | None = None) -> DataFrame:
+def genre_stats(spark: SparkSession, data_dir: DataDir, genre_id: int | None = None) -> DataFrame:
     """Give each genre's average rating, vote count and popularity, and its number of movies."""
     return summarize_genres(*read_tables(spark, data_dir, "movies", "genres"), genre_id)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.dates import check_date, release_year
 from reelscore.plans.relations import by_genre
-from reelscore.sources.inputs import read_table
-from reelscore.sources.tables import Snapshot, Warehouse
+from reelscore.scratch import checkpoint
+from reelscore.sources.inputs import DataDir, read_table
+from reelscore.sources.tables import AppendLog, Warehouse
 
 # Sums and counts, from which the means follow. Unlike the means, those of two loads can be added up.
 TOTALS = {
@@ -16,6 +17,7 @@ TOTALS = {
     "popularity_count": "count(popularity)",
     "movie_count": "count(*)",
 }
+LOAD_COLUMNS = ("movie_id", "genre_ids", "release_date", "vote_average", "popularity")
 
 
 def yearly_totals(movies: DataFrame, genre_id: int | None = None) -> DataFrame:
@@ -75,45 +77,65 @@ def smooth_timeline(totals: DataFrame) -> DataFrame:
     )
 
 
-def merge_load(timeline: Snapshot, movies: DataFrame, load_id: str) -> None:
-    """Add a load of movies to the stored totals, unless a load of that id is already in them.
+def unmerged_movies(movies: DataFrame, loads: AppendLog) -> DataFrame:
+    """The movies whose id is in none of the ``loads``, whenever they were fetched.
 
-    The id is the tag of the new version, so the totals and the record of the load are one commit.
+    They are found on the ids alone. New ids are mostly the highest, so the scan for their figures skips older files.
     """
-    applied = [commit.tag for commit in timeline.commits()]
-    if load_id in applied:
-        return
-    totals = yearly_totals(movies).withColumn("added_movies", F.col("movie_count"))
-    if applied:
-        both = totals.unionByName(timeline.read().withColumn("added_movies", F.lit(0)))
-        sums = (F.sum(name).alias(name) for name in (*TOTALS, "added_movies"))
-        totals = both.groupBy("genre_id", "release_year").agg(*sums)
-    timeline.write(totals, tag=load_id)
-
-
-def genre_timeline(spark: SparkSession, data_dir: str, genre_id: int | None = None) -> DataFrame:
+    if not loads.exists():
+        return movies
+    new_ids = checkpoint(movies.select("movie_id").join(loads.read(), "movie_id", "left_anti"))
+    return movies.where(F.col("movie_id") >= new_ids.agg(F.min("movie_id")).first()[0]).join(new_ids, "movie_id")
+
+
+def merge_load(warehouse: Warehouse, movies: DataFrame, skip_empty: bool = True) -> DataFrame:
+    """Add those of the movies that the stored totals lack, and return the totals.
+
+    A load is saved in ``timeline_loads`` first, and version n of ``timeline_totals`` is version n - 1 plus load n.
+    So each movie counts once, however loads overlap and wherever a run is stopped.
+    """
+    loads, timeline = warehouse.log("timeline_loads"), warehouse.snapshot("timeline_totals")
+    new = unmerged_movies(movies.select(*LOAD_COLUMNS), loads)
+    if not (skip_empty and loads.exists() and new.isEmpty()):
+        loads.append(new)
+    for load in loads.commits()[timeline.next_number() :]:
+        totals = yearly_totals(loads.read(load)).withColumn("added_movies", F.col("movie_count"))
+        if load.number:
+            both = totals.unionByName(timeline.read().withColumn("added_movies", F.lit(0)))
+            sums = (F.sum(name).alias(name) for name in (*TOTALS, "added_movies"))
+            totals = both.groupBy("genre_id", "release_year").agg(*sums)
+        timeline.write(totals, load.number)
+    return timeline.read()
+
+
+def genre_timeline(spark: SparkSession, data_dir: DataDir, genre_id: int | None = None) -> DataFrame:
     """Give the average rating, average popularity and number of releases per genre and year."""
     timeline = yearly_means(yearly_totals(read_table(spark, data_dir, "movies"), genre_id))
     return timeline.orderBy("genre_id", "release_year")
 
 
-def timeline_series(spark: SparkSession, data_dir: str, genre_id: int | None = None) -> DataFrame:
+def timeline_series(spark: SparkSession, data_dir: DataDir, genre_id: int | None = None) -> DataFrame:
     """Turn each genre's timeline into three chart series without missing values."""
     return chart_series(yearly_means(yearly_totals(read_table(spark, data_dir, "movies"), genre_id)))
 
 
-def timeline_trend(spark: SparkSession, data_dir: str, genre_id: int | None = None) -> DataFrame:
+def timeline_trend(spark: SparkSession, data_dir: DataDir, genre_id: int | None = None) -> DataFrame:
     """Fill the empty years of each genre's timeline and add figures that show its trend."""
     return smooth_timeline(yearly_totals(read_table(spark, data_dir, "movies"), genre_id))
 
 
 def refresh_genre_timeline(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "2025-02-01"
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, cutoff: str = "2025-02-01"
 ) -> DataFrame:
-    """Store the timeline of the movies fetched before a UTC day, then merge in only those fetched since."""
+    """Store the timeline of the movies fetched before a UTC day, then merge in all others as an increment.
+
+    A later run into the same output folder keeps the stored timeline, whatever its ``cutoff``, and merges the movies
+    that have been stored since. ``added_movies`` counts those of the last increment.
+    """
     earlier = F.expr(f"fetched_at < TIMESTAMP '{check_date(cutoff)}T00:00:00Z'")
     movies = read_table(spark, data_dir, "movies")
-    timeline = Warehouse(spark, out_dir).snapshot("timeline_totals")
-    merge_load(timeline, movies.where(earlier), f"before_{cutoff}")
-    merge_load(timeline, movies.where(~earlier), f"since_{cutoff}")
-    return yearly_means(timeline.read(), "added_movies")
+    warehouse = Warehouse(spark, out_dir)
+    saved_loads = warehouse.log("timeline_loads").next_number()
+    if not saved_loads:
+        merge_load(warehouse, movies.where(earlier))
+    return yearly_means(merge_load(warehouse, movies, skip_empty=saved_loads > 1), "added_movies")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelscore.functions.numbers import snap_to_zero
 from reelscore.functions.text import title_key
-from reelscore.operators.fitting import fit_lines, single
 from reelscore.operators.joins import prefilter
 from reelscore.operators.ranking import top_per_group
 from reelscore.plans.relations import IS_COMPLETE, by_genre, join_by_title, read_movies_and_soundtracks
 from reelscore.scratch import checkpoint
+from reelscore.sources.inputs import DataDir
 
 # A movie needs more votes than this to be a candidate; the best of the candidates are shown.
 MIN_VOTES = 10_000
@@ -75,13 +76,21 @@ def best_movies(pool: DataFrame, soundtracks: DataFrame, result_size: int = RESU
 
 def fit_best_movies(best: DataFrame) -> DataFrame:
     """Per genre, how the soundtrack popularity of the ``best_movies`` follows their rating."""
-    fit = fit_lines(best, ["genre_id"], "vote_average", single("Soundtrack_Popularity"))
-    return fit.selectExpr("genre_id", "pair_count AS point_count", "correlation", "slope", "intercept")
+    x, y = "vote_average", "Soundtrack_Popularity"
+    x_varies, y_varies = (f"min({axis}) < max({axis})" for axis in (x, y))
+    pearson = f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))"
+    figures = {
+        "correlation": f"IF({x_varies} AND {y_varies}, {pearson}, NULL)",
+        "slope": f"IF({x_varies}, regr_slope({y}, {x}), NULL)",
+        "intercept": f"IF({x_varies}, regr_intercept({y}, {x}), NULL)",
+    }
+    guarded = (snap_to_zero(F.expr(formula)).alias(name) for name, formula in figures.items())
+    return best.groupBy("genre_id").agg(F.count("*").alias("point_count"), *guarded)
 
 
 def top_movies(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     genre_id: int | None = None,
     min_votes: int = MIN_VOTES,
     pool_size: int = POOL_SIZE,
@@ -92,13 +101,13 @@ def top_movies(
     return best_movies(candidate_pool(movies, genre_id, min_votes, pool_size), soundtracks, result_size)
 
 
-def top_movie_gaps(spark: SparkSession, data_dir: str, genre_id: int | None = None) -> DataFrame:
+def top_movie_gaps(spark: SparkSession, data_dir: DataDir, genre_id: int | None = None) -> DataFrame:
     """Explain for each candidate movie why it is or is not among its genre's top movies."""
     movies, soundtracks = read_movies_and_soundtracks(spark, data_dir)
     judged = judge_candidates(candidate_pool(movies, genre_id), soundtracks)
     return judged.select("genre_id", "pool_rank", "movie_id", "title", "soundtrack_count", "status")
 
 
-def rating_popularity_fit(spark: SparkSession, data_dir: str, genre_id: int | None = None) -> DataFrame:
+def rating_popularity_fit(spark: SparkSession, data_dir: DataDir, genre_id: int | None = None) -> DataFrame:
     """Correlate movie rating and soundtrack popularity over each genre's top movies, and fit a line."""
     return fit_best_movies(top_movies(spark, data_dir, genre_id))

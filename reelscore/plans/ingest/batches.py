@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from reelscore.operators.joins import lookup_join
 from reelscore.operators.merge import upsert
 from reelscore.operators.ordered import number_rows
-from reelscore.plans.ingest.enrich import assemble_documents, catalog_details
+from reelscore.plans.ingest.enrich import assemble_documents, current_details
 from reelscore.plans.relations import with_album_id
-from reelscore.plans.stores import current_documents, current_hits, document_store
+from reelscore.plans.stores import current_documents, current_hits, document_store, hit_log_edition
 from reelscore.scratch import checkpoint
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import DataDir
 from reelscore.sources.tables import KeyedTable, Warehouse
 
 BATCH_SIZE = 3000
@@ -34,14 +34,18 @@ def hit_outcomes(hits: DataFrame, details: DataFrame) -> DataFrame:
     return lookup_join(logged, owners, "album_id", "left", salt_by="seq").selectExpr("seq", f"{outcome} AS outcome")
 
 
-def enrichment_ledger(warehouse: Warehouse) -> KeyedTable:
-    """The record of finished batches. A last batch that has grown since is redone and replaces its entry."""
-    return warehouse.keyed("enrichment_ledger", ["first_position"])
+def enrichment_ledger(warehouse: Warehouse, offset: int = 0, batch_size: int = BATCH_SIZE) -> KeyedTable:
+    """The record of finished batches. A last batch that has grown since is redone and replaces its entry.
+
+    Each way of cutting the log has its own ledger, as has each rewritten log, so recorded batches never overlap.
+    """
+    cut = f"log_{hit_log_edition(warehouse)}_after_{offset}_by_{batch_size}"
+    return warehouse.keyed(f"batches/{cut}/enrichment_ledger", ["batch_no"])
 
 
 def enrich_open_batches(
     warehouse: Warehouse,
-    data_dir: str,
+    data_dir: DataDir,
     offset: int = 0,
     batch_size: int = BATCH_SIZE,
     max_batches: int | None = None,
@@ -51,8 +55,8 @@ def enrich_open_batches(
     However many batches that is, they make one upsert. They enter the ledger only after it is saved; a
     crash in between repeats the upsert, which changes nothing.
     """
-    hits, ledger = current_hits(warehouse, data_dir), enrichment_ledger(warehouse)
-    details = catalog_details(read_table(warehouse.spark, data_dir, "album_catalog"))
+    hits, ledger = current_hits(warehouse, data_dir), enrichment_ledger(warehouse, offset, batch_size)
+    details = current_details(warehouse, data_dir)
     placed = in_batches(hit_outcomes(hits, details), offset, batch_size)
 
     batches = placed.groupBy("batch_no").agg(
@@ -76,16 +80,22 @@ def enrich_open_batches(
 
 
 def resume_enrichment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, offset: int = 0, batch_size: int = BATCH_SIZE
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    offset: int = 0,
+    batch_size: int = BATCH_SIZE,
+    max_batches: int | None = None,
 ) -> DataFrame:
     """Enrich the hit log batch by batch and return the ledger.
 
     The work stops after half the batches and is taken up again from the ledger, the same way as after a
-    crash, so that a failure never costs more than half the run.
+    crash, so that a failure never costs more than half the run. With ``max_batches``, only that many open
+    batches are done: one bounded slice of the log.
     """
     warehouse = Warehouse(spark, out_dir)
-    hit_count = current_hits(warehouse, data_dir).count()
-    half = math.ceil((hit_count - offset) / max(2 * batch_size, 1))
-    for max_batches in (half, None):
-        enrich_open_batches(warehouse, data_dir, offset, batch_size, max_batches)
-    return enrichment_ledger(warehouse).read()
+    if max_batches is None:
+        half = math.ceil((current_hits(warehouse, data_dir).count() - offset) / max(2 * batch_size, 1))
+        enrich_open_batches(warehouse, data_dir, offset, batch_size, half)
+    enrich_open_batches(warehouse, data_dir, offset, batch_size, max_batches)
+    return enrichment_ledger(warehouse, offset, batch_size).read()

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscore.concurrency import side_by_side
 from reelscore.functions.albums import album_details, album_info, owner_title
 from reelscore.operators.joins import lookup_join
 from reelscore.operators.merge import upsert
 from reelscore.operators.ranking import first_per_group
 from reelscore.plans.relations import with_album_id
-from reelscore.plans.stores import current_documents, current_hits
-from reelscore.sources.inputs import read_table
+from reelscore.plans.stores import current_documents, current_hits, current_table, document_store
+from reelscore.scratch import checkpoint
+from reelscore.sources.inputs import DataDir
 from reelscore.sources.tables import Warehouse
 
 
@@ -23,6 +25,14 @@ def catalog_details(catalog: DataFrame) -> DataFrame:
     return catalog.select(F.col("id").alias("album_id"), album_details())
 
 
+def current_details(warehouse: Warehouse, data_dir: DataDir) -> DataFrame:
+    """The album details that a client has fetched into the warehouse, or else those of the catalog."""
+    fetched = warehouse.snapshot("fetched_albums")
+    if fetched.exists():
+        return fetched.read().select("album_id", album_details())
+    return catalog_details(current_table(warehouse, data_dir, "album_catalog"))
+
+
 def assemble_documents(hits: DataFrame, details: DataFrame) -> DataFrame:
     """The document that each hit makes with its album's ``details``, if it has any, and the hit's ``seq``."""
     found = with_album_id(hits).select("album_id", "seq", owner_title().alias("movie_title"), album_info("raw_data"))
@@ -65,40 +75,43 @@ def refresh_rejects(hits: DataFrame, catalog: DataFrame, documents: DataFrame) -
     )
 
 
-def enrich_albums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def enrich_store(warehouse: Warehouse, data_dir: DataDir) -> DataFrame:
+    """Upsert the documents of all logged albums, and return the store as read back, with each row's ``action``."""
+    hits, details = current_hits(warehouse, data_dir), current_details(warehouse, data_dir)
+
+    def merge() -> DataFrame:
+        documents = build_documents(hits, details).drop("seq")
+        merged = checkpoint(upsert(current_documents(warehouse, data_dir), documents, "album_id", "action"))
+        written = document_store(warehouse).write(merged.drop("action"))
+        return written.join(merged.select("album_id", "action"), "album_id")
+
+    skips = warehouse.snapshot("enrichment_skips")
+    return side_by_side(warehouse.spark, merge, lambda: skips.write(unusable_hits(hits, details)))[0]
+
+
+def enrich_albums(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Upsert a document for every logged album into the store, and list what happened to each document.
 
     A curator's ``note`` survives the upsert. Hits that cannot be enriched go to ``enrichment_skips``.
     """
-    warehouse = Warehouse(spark, out_dir)
-    hits, before = current_hits(warehouse, data_dir), current_documents(warehouse, data_dir)
-    details = catalog_details(read_table(spark, data_dir, "album_catalog"))
-    documents = build_documents(hits, details).drop("seq")
-    after, _ = warehouse.publish(
-        soundtracks_raw=upsert(before, documents, "album_id"), enrichment_skips=unusable_hits(hits, details)
-    )
-    return (
-        after.join(documents.selectExpr("album_id", "true AS built"), "album_id", "left")
-        .join(before.selectExpr("album_id", "true AS existed"), "album_id", "left")
-        .selectExpr(
-            "album_id",
-            "CASE WHEN built AND existed THEN 'updated' WHEN built THEN 'inserted' ELSE 'kept' END AS action",
-            "movie_title",
-            "album_info.album_name",
-            "album_info.total_tracks",
-            "album_info.spotify_url",
-            "array_size(album_info.artists) AS artist_count",
-            "album_details.type",
-            "album_details.popularity",
-            "album_details.label",
-            "note",
-        )
+    return enrich_store(Warehouse(spark, out_dir), data_dir).selectExpr(
+        "album_id",
+        "action",
+        "movie_title",
+        "album_info.album_name",
+        "album_info.total_tracks",
+        "album_info.spotify_url",
+        "array_size(album_info.artists) AS artist_count",
+        "album_details.type",
+        "album_details.popularity",
+        "album_details.label",
+        "note",
     )
 
 
-def enrichment_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def enrichment_rejects(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Quarantine the album ids that a full refresh of the store would have to skip, with the reason."""
     warehouse = Warehouse(spark, out_dir)
-    catalog = read_table(spark, data_dir, "album_catalog")
+    catalog = current_table(warehouse, data_dir, "album_catalog")
     rejects = refresh_rejects(current_hits(warehouse, data_dir), catalog, current_documents(warehouse, data_dir))
     return warehouse.snapshot("enrichment_rejects").write(rejects)

@@ -3,33 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscore.operators.merge import upsert
-from reelscore.plans.ingest.enrich import catalog_details
+from reelscore.plans.ingest.enrich import current_details
 from reelscore.plans.ingest.search import failed_searches, search_and_log, search_terms, search_titles
-from reelscore.plans.stores import current_documents, document_store, open_hit_log
-from reelscore.sources.inputs import read_table, read_tables
+from reelscore.plans.stores import current_documents, current_tables, document_store, open_hit_log
+from reelscore.sources.inputs import DataDir
 from reelscore.sources.tables import Warehouse
 
 
-def search_all_again(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def search_all_again(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Append today's top hit of every distinct title to the log, and return the appended hits."""
-    movies, search_results = read_tables(spark, data_dir, "movies", "search_results")
     warehouse = Warehouse(spark, out_dir)
+    movies, search_results = current_tables(warehouse, data_dir, "movies", "search_results")
     titles = search_terms(movies).select("search_term").distinct()
     log, rejects = open_hit_log(warehouse, data_dir), warehouse.log("search_rejects")
     return search_and_log(titles, "search_term", search_results, log, rejects).where("status = 'stored'").drop("status")
 
 
-def quarantine_failed_searches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_failed_searches(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Write every movie for which today's search gives nothing to log, with the reason."""
-    movies, search_results = read_tables(spark, data_dir, "movies", "search_results")
+    warehouse = Warehouse(spark, out_dir)
+    movies, search_results = current_tables(warehouse, data_dir, "movies", "search_results")
     failed = failed_searches(search_titles(search_terms(movies), search_results))
-    return Warehouse(spark, out_dir).snapshot("failed_searches").write(failed)
+    return warehouse.snapshot("failed_searches").write(failed)
 
 
-def refresh_album_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_album_details(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Upsert today's catalog details into the stored documents, leaving their other fields as they are."""
     warehouse = Warehouse(spark, out_dir)
     stored = current_documents(warehouse, data_dir)
-    details = catalog_details(read_table(spark, data_dir, "album_catalog")).join(stored, "album_id", "left_semi")
+    details = current_details(warehouse, data_dir).join(stored, "album_id", "left_semi")
     refreshed = document_store(warehouse).write(upsert(stored, details, "album_id"))
     return refreshed.select("album_id", "movie_title", "album_details.popularity", "album_details.label", "note")

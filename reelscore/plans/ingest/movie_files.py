@@ -38,13 +38,15 @@ def flag_problems(movies: DataFrame, genres: DataFrame) -> DataFrame:
 def load_movie_files(spark: SparkSession, movies_dir: str, genres_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load movies from JSON lines, flag the faulty ones, and write them as a table split by release year.
 
-    No movie is dropped. Lines that cannot be read go to ``unreadable_lines``.
+    No movie is dropped. Lines that cannot be read go to ``unreadable_lines``. Later jobs on the output folder read
+    the loaded movies and genres.
     """
     warehouse = Warehouse(spark, out_dir)
     movie_lines = stage(read_json_lines(spark, movies_dir, schemas.MOVIES))
     genre_lines = read_json_lines(spark, genres_dir, schemas.GENRES)
-    warehouse.snapshot("unreadable_lines").write(
-        _unreadable(movie_lines, "movies").unionByName(_unreadable(genre_lines, "genres"))
+    warehouse.publish(
+        genres=_readable(genre_lines),
+        unreadable_lines=_unreadable(movie_lines, "movies").unionByName(_unreadable(genre_lines, "genres")),
     )
     flagged = flag_problems(_readable(movie_lines), _readable(genre_lines))
     # Rebalancing gives each year few files, yet divides a large year among several tasks.

@@ -1,7 +1,5 @@
 """Going from the movie list to a fresh clean soundtrack table in one restartable run."""
 
-import logging
-from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,51 +8,42 @@ from pyspark.sql import functions as F
 from reelscore.plans.ingest.enrich import build_documents, catalog_details, unusable_hits
 from reelscore.plans.ingest.search import failed_searches, log_entries, search_terms, search_titles
 from reelscore.plans.relations import flatten_documents
+from reelscore.plans.stores import document_store, hit_log
 from reelscore.scratch import checkpoint
-from reelscore.sources.inputs import check_inputs, read_tables
-from reelscore.sources.reports import write_figures
+from reelscore.sources.inputs import DataDir, as_inputs, check_inputs, read_tables
+from reelscore.sources.runs import StagedRun
 from reelscore.sources.tables import Warehouse
 
-logger = logging.getLogger(__name__)
-
 INPUTS = ("movies", "search_results", "album_catalog")
 
 
-def rebuild_soundtracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rebuild_soundtracks(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Search, enrich and clean the soundtracks of all movies, starting from empty stores.
 
-    All tables of a run, under ``rebuild/``, carry the same commit number, and ``row_counts`` is written
-    last. A run that was stopped thus keeps its number, and its finished tables are read, not recomputed.
+    The hit log, the document store and the clean table of the output folder get new versions, without the
+    curators' notes of the old ones. A run that was stopped continues with its first unfinished stage.
     """
-    check_inputs(spark, data_dir, INPUTS)
-    movies, search_results, catalog = read_tables(spark, data_dir, *INPUTS)
+    inputs = as_inputs(data_dir, warehouse=out_dir)
+    check_inputs(spark, inputs, INPUTS)
+    movies, search_results, catalog = read_tables(spark, inputs, *INPUTS)
     warehouse = Warehouse(spark, out_dir)
-    row_counts = warehouse.snapshot("rebuild/row_counts")
-    run = row_counts.next_number()
-    counts = {}
-
-    def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        table = warehouse.snapshot(f"rebuild/{name}")
-        written = table.read() if table.next_number() > run else table.write(build(), run)
-        counts[name] = written.count()
-        logger.info("run %d: %s has %d rows", run, name, counts[name])
-        return written
+    log, store, clean = hit_log(warehouse), document_store(warehouse), warehouse.snapshot("soundtracks")
+    no_hit, no_details = (warehouse.snapshot(f"rebuild/{step}_rejects") for step in ("search", "enrichment"))
+    details = catalog_details(catalog)
 
     @cache
     def searched() -> DataFrame:
         # The log starts empty, so the movie ids can serve as its sequence numbers.
         return checkpoint(search_titles(search_terms(movies), search_results)).withColumn("seq", F.col("movie_id"))
 
-    publish("search_rejects", lambda: failed_searches(searched()))
-    hits = publish("movie_albums", lambda: log_entries(searched()))
-
-    details = catalog_details(catalog)
-    publish("enrichment_rejects", lambda: unusable_hits(hits, details))
-    documents = publish("soundtracks_raw", lambda: _new_store(hits, details))
-
-    soundtracks = publish("soundtracks", lambda: flatten_documents(documents))
-    write_figures(row_counts, counts)
-    return soundtracks
+    run = StagedRun(warehouse, "rebuild")
+    run.stage("search_rejects", lambda: no_hit.write(failed_searches(searched())))
+    run.stage("movie_albums", lambda: log.append(log_entries(searched()), max(log.next_number(), 1), "full"))
+    run.stage("enrichment_rejects", lambda: no_details.write(unusable_hits(log.read(), details)))
+    run.stage("soundtracks_raw", lambda: store.write(_new_store(log.read(), details)))
+    run.stage("soundtracks", lambda: clean.write(flatten_documents(store.read())))
+    run.finish()
+    return clean.read()
 
 
 def _new_store(hits: DataFrame, details: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Finding an album for each movie title and logging the hits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.concurrency import side_by_side
@@ -9,9 +9,9 @@ from reelscore.functions.text import has_text, search_query
 from reelscore.operators.joins import lookup_join, prefilter
 from reelscore.operators.ordered import number_rows
 from reelscore.operators.ranking import first_per_group
-from reelscore.plans.stores import open_hit_log
-from reelscore.scratch import stage
-from reelscore.sources.inputs import read_table, read_tables
+from reelscore.plans.stores import current_tables, last_seq, open_hit_log
+from reelscore.scratch import checkpoint, stage
+from reelscore.sources.inputs import DataDir, read_table
 from reelscore.sources.tables import AppendLog, Warehouse
 
 # The release dates that are searched unless others are given.
@@ -30,12 +30,17 @@ def search_terms(movies: DataFrame) -> DataFrame:
     return movies.where(has_text("title")).selectExpr("movie_id", "title AS search_term")
 
 
-def top_hits(search_results: DataFrame) -> DataFrame:
-    """The best result of each query: lowest rank, then lowest album id with missing ids last."""
+def result_order() -> list[Column]:
+    """The order of a query's results: lowest rank, then lowest album id with missing ids last."""
     # One album can be recorded twice with different details. Ordering by those picks the same each run.
     order = map(F.asc_nulls_last, ["rank", "album.id", "album.total_tracks", "album.name"])
     other_details = F.expr("xxhash64(album.release_date, album.artists, map_entries(album.external_urls))")
-    return first_per_group(search_results, ["query"], [*order, other_details])
+    return [*order, other_details]
+
+
+def top_hits(search_results: DataFrame) -> DataFrame:
+    """The best result of each query."""
+    return first_per_group(search_results, ["query"], result_order())
 
 
 def search_titles(titles: DataFrame, search_results: DataFrame) -> DataFrame:
@@ -62,6 +67,12 @@ def failed_searches(searched: DataFrame) -> DataFrame:
     return searched.where("status != 'stored'").drop("seq", "rank", "album").withColumn("reason", reason)
 
 
+def append_hits(searched: DataFrame, order: str, log: AppendLog, tag: str = "batch") -> tuple[DataFrame, DataFrame]:
+    """Number the successful searches in ``order`` and log them. Returns them, and the new rows as read back."""
+    numbered = number_rows(searched.where("status = 'stored'"), [order], "seq", start=last_seq(log) + 1)
+    return numbered, log.append(log_entries(numbered), tag=tag)
+
+
 def search_and_log(
     titles: DataFrame, order: str, search_results: DataFrame, log: AppendLog, rejects: AppendLog
 ) -> DataFrame:
@@ -69,44 +80,52 @@ def search_and_log(
 
     Returns the titles with their ``status``, and the ``album_id`` and ``seq`` read back from the log.
     """
-    searched = number_rows(search_titles(titles, search_results), [order], "seq", start=_last_seq(log) + 1)
-    logged, _ = side_by_side(
-        log.spark, lambda: log.append(log_entries(searched)), lambda: rejects.append(failed_searches(searched))
+    searched = checkpoint(search_titles(titles, search_results))
+    (numbered, logged), _ = side_by_side(
+        log.spark, lambda: append_hits(searched, order, log), lambda: rejects.append(failed_searches(searched))
     )
-    read_back = logged.selectExpr("seq", "raw_data.id AS album_id")
-    outcomes = searched.withColumnRenamed("seq", "_seq").join(read_back, F.expr("_seq = seq"), "left")
+    stored = numbered.join(logged.selectExpr("seq", "raw_data.id AS album_id"), "seq")
+    outcomes = stored.unionByName(searched.where("status != 'stored'"), allowMissingColumns=True)
     return outcomes.select(*titles.columns, "status", "album_id", "seq")
 
 
 def search_pending_titles(
-    warehouse: Warehouse, data_dir: str, batches: int, max_batches: int | None = None, retry_rejected: bool = False
+    warehouse: Warehouse, data_dir: DataDir, batches: int, max_batches: int | None = None, retry_rejected: bool = False
 ) -> int:
     """Search the titles that are neither logged nor rejected yet; return the number of batches saved.
 
-    The titles are divided into ``batches`` parts, of which at most ``max_batches`` are done now. The log
-    and the rejects are the only state, so a later call continues with exactly what is left. With
-    ``retry_rejected``, titles that had no usable hit before are searched again.
+    The titles are taken in the order of their first movie, in ``batches`` parts, of which at most ``max_batches``
+    are done now. The log and the rejects are the only state, so a later call continues with exactly what is left.
+    With ``retry_rejected``, titles that had no usable hit before are searched again.
     """
     if batches < 1:
         raise ValueError(f"batches must be positive, got {batches}")
-    movies, search_results = read_tables(warehouse.spark, data_dir, "movies", "search_results")
+    movies, search_results = current_tables(warehouse, data_dir, "movies", "search_results")
     log, rejects = open_hit_log(warehouse, data_dir), warehouse.log("backfill_rejects")
 
-    mentions = search_terms(movies).selectExpr("search_term", "false AS done")
-    for table in [log, rejects] if rejects.exists() and not retry_rejected else [log]:
-        mentions = mentions.unionByName(table.read().selectExpr("search_term", "true AS done"))
-    pending = mentions.groupBy("search_term").agg(F.max("done").alias("done")).where("NOT done")
-    worklist = stage(pending.selectExpr("search_term", f"pmod(xxhash64(search_term), {batches:d}) AS batch"), "batch")
+    done = log.read().select("search_term")
+    if rejects.exists():
+        rejected = rejects.read().select("search_term")
+        if retry_rejected:
+            rejected = failed_searches(search_titles(rejected, search_results)).select("search_term")
+        done = done.union(rejected)
+    mentions = search_terms(movies).unionByName(done, allowMissingColumns=True)
+    pending = mentions.groupBy("search_term").agg(
+        F.min("movie_id").alias("first_movie"), F.bool_or(F.isnull("movie_id")).alias("done")
+    )
+    lowest, highest = (bound or 0 for bound in movies.agg(F.min("movie_id"), F.max("movie_id")).first())
+    batch_of = F.floor((F.col("first_movie").cast("double") - lowest) * (batches / (highest - lowest + 1)))
+    worklist = stage(pending.where("NOT done").withColumn("batch", batch_of), "batch")
 
     open_batches = sorted(worklist.agg(F.collect_set("batch")).first()[0])[:max_batches]
     for batch in open_batches:
-        titles = worklist.where(F.col("batch") == batch).select("search_term")
-        search_and_log(titles, "search_term", search_results, log, rejects)
+        titles = worklist.where(F.col("batch") == batch).select("search_term", "first_movie")
+        search_and_log(titles, "first_movie", search_results, log, rejects)
     return len(open_batches)
 
 
 def titles_by_date(
-    spark: SparkSession, data_dir: str, start: str = FIRST_RELEASE, end: str = LAST_RELEASE
+    spark: SparkSession, data_dir: DataDir, start: str = FIRST_RELEASE, end: str = LAST_RELEASE
 ) -> DataFrame:
     """List the titles that a search over a range of release dates would ask for."""
     return titles_released(read_table(spark, data_dir, "movies"), start, end)
@@ -114,7 +133,7 @@ def titles_by_date(
 
 def collect_albums(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     out_dir: str | None = None,
     start: str = FIRST_RELEASE,
     end: str = LAST_RELEASE,
@@ -123,16 +142,16 @@ def collect_albums(
 
     The log records every search, so running this again appends the same hits under new numbers.
     """
-    movies, search_results = read_tables(spark, data_dir, "movies", "search_results")
-    titles = search_terms(titles_released(movies, start, end))
     warehouse = Warehouse(spark, out_dir)
+    movies, search_results = current_tables(warehouse, data_dir, "movies", "search_results")
+    titles = search_terms(titles_released(movies, start, end))
     log = open_hit_log(warehouse, data_dir)
     return search_and_log(titles, "movie_id", search_results, log, warehouse.log("search_rejects"))
 
 
 def backfill_album_search(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     out_dir: str | None = None,
     batches: int = 2,
     pause_after: int = 1,
@@ -145,11 +164,7 @@ def backfill_album_search(
     """
     warehouse = Warehouse(spark, out_dir)
     log = open_hit_log(warehouse, data_dir)
-    last_seq = _last_seq(log)
+    before = last_seq(log)
     search_pending_titles(warehouse, data_dir, batches, max_batches=pause_after)
     search_pending_titles(warehouse, data_dir, batches, retry_rejected=retry_rejected)
-    return log.read().where(F.col("seq") > last_seq).selectExpr("search_term", "raw_data.id AS album_id", "seq")
-
-
-def _last_seq(log: AppendLog) -> int:
-    return log.read().agg(F.max("seq")).first()[0] or 0
+    return log.read().where(F.col("seq") > before).selectExpr("search_term", "raw_data.id AS album_id", "seq")

@@ -1,21 +1,50 @@
-"""Asking the album service and the search service through a client that the caller supplies."""
+"""Asking the album service and the search service through clients that the caller supplies."""
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.functions.documents import list_at, typed_at
-from reelscore.operators.ranking import first_per_group
+from reelscore.operators.ranking import first_per_group, top_per_group
 from reelscore.operators.remote import Client, call_service
+from reelscore.plans.ingest.search import result_order
 from reelscore.plans.relations import with_album_id
 from reelscore.plans.responses.parsing import catalog_fields, with_document
 from reelscore.plans.stores import current_hits
+from reelscore.scratch import checkpoint, stage
 from reelscore.sources import schemas
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import DataDir, read_table
 from reelscore.sources.tables import AppendLog, Warehouse
 
 MAX_CONCURRENT_CALLS = 8
+CALLS_PER_BATCH = 20_000
+# How many albums one answer of the search service lists.
+SEARCH_PAGE = 20
+
+_OUTCOME = "CASE WHEN document IS NOT NULL THEN 'found' WHEN http_status = 404 THEN 'missing' ELSE 'error' END"
+_PROBLEM = "coalesce(error, IF(http_status = 200, 'the body is not a JSON object', 'HTTP status ' || http_status))"
+
+
+@dataclass(frozen=True)
+class Service:
+    """How to reach a service and how hard to try.
+
+    A key is asked until it is found or missing, but at most ``max_calls`` times over all runs. ``recording`` is for
+    dry runs: it has the ``http_status`` and ``body`` of each key's ``call_no``, which the client gets with the key.
+    """
+
+    connect: Callable[[], Client]
+    max_concurrent_calls: int = MAX_CONCURRENT_CALLS
+    max_calls: int = 1
+    calls_per_batch: int = CALLS_PER_BATCH
+    recording: DataFrame | None = None
+
+    def __post_init__(self):
+        if min(self.max_concurrent_calls, self.max_calls, self.calls_per_batch) < 1:
+            raise ValueError("the numbers of concurrent calls, calls per key and calls per batch must be positive")
 
 
 def logged_album_ids(hits: DataFrame) -> DataFrame:
@@ -23,65 +52,57 @@ def logged_album_ids(hits: DataFrame) -> DataFrame:
     return with_album_id(hits).where("album_id IS NOT NULL").select("album_id").distinct()
 
 
-def ask_once(
-    requests: DataFrame, key: str, connect: Callable[[], Client], saved: AppendLog, max_concurrent_calls: int
-) -> DataFrame:
-    """The answer to each request, with its ``document``, ``outcome`` and ``error``.
+def ask(requests: DataFrame, key: str, service: Service, saved: AppendLog) -> DataFrame:
+    """Ask for the distinct keys in ``requests``; return the last answer and ``outcome`` of all keys so far.
 
-    Raw answers are appended to ``saved`` and everything else is derived from there, so neither later
-    steps nor a repeated run call the service for a key again.
+    Raw answers are appended to ``saved`` batch by batch and everything else is derived from there. A stop loses the
+    calls of one batch at most, and no later step or run repeats a saved call.
     """
-    resumed = saved.exists()
-    unanswered = requests.join(saved.read(), key, "left_anti") if resumed else requests
-    answers = saved.append(call_service(unanswered, key, connect, max_concurrent_calls))
-    if resumed:
-        answers = saved.read().join(requests, key, "left_semi")
-    outcome = "CASE WHEN document IS NOT NULL THEN 'found' WHEN http_status = 404 THEN 'missing' ELSE 'error' END"
-    problem = "coalesce(error, IF(http_status = 200, 'the body is not a JSON object', 'HTTP status ' || http_status))"
-    judged = with_document(answers).withColumn("outcome", F.expr(outcome))
-    return judged.withColumn("error", F.expr(f"IF(outcome = 'error', {problem}, NULL)"))
-
-
-def fetch_albums(
-    requests: DataFrame,
-    connect: Callable[[], Client],
-    warehouse: Warehouse,
-    max_concurrent_calls: int = MAX_CONCURRENT_CALLS,
-) -> DataFrame:
-    """Fetch each distinct ``album_id`` of ``requests`` and tell whether it was found, missing or failed.
-
-    Found albums are written to ``fetched_albums`` with the catalog's columns, the rest to ``fetch_rejects``.
+    requests = checkpoint(requests.select(key))
+    for call_no in range(1, service.max_calls + 1):
+        pending = requests
+        if saved.exists():
+            settled = saved.read().where(f"outcome != 'error' OR call_no >= {call_no}")
+            pending = pending.join(settled, key, "left_anti")
+        batches = math.ceil(pending.count() / service.calls_per_batch)
+        if service.recording is not None:
+            pending = pending.join(service.recording.where(f"call_no = {call_no}").drop("call_no"), key, "left")
+        # Even without requests, a first batch is saved, so that there is a table to read.
+        for batch in _split(pending, key, batches if saved.exists() else max(batches, 1)):
+            answers = with_document(call_service(batch, key, service.connect, service.max_concurrent_calls))
+            judged = answers.withColumns({"call_no": F.lit(call_no), "outcome": F.expr(_OUTCOME)}).drop("document")
+            saved.append(judged.withColumn("error", F.expr(f"IF(outcome = 'error', {_PROBLEM}, NULL)")))
+    return first_per_group(saved.read(), [key], [F.desc("call_no")])
+
+
+def fetch_albums(requests: DataFrame, service: Service, warehouse: Warehouse) -> DataFrame:
+    """Fetch each distinct ``album_id`` of ``requests``: its ``outcome``, ``call_no`` and ``error``, and what was found.
+
+    All albums found so far are written to ``fetched_albums`` with the catalog's columns, the rest to ``fetch_rejects``.
     """
-    answers = ask_once(requests, "album_id", connect, warehouse.log("album_answers"), max_concurrent_calls)
-    found, rejects = warehouse.publish(
-        fetched_albums=answers.where("outcome = 'found'").select("album_id", *catalog_fields()),
-        fetch_rejects=answers.where("outcome != 'found'").drop("document"),
-    )
-    return found.selectExpr("album_id", "'found' AS outcome", "name", "popularity").unionByName(
-        rejects.select("album_id", "outcome", "error"), allowMissingColumns=True
-    )
-
-
-def fetch_search_results(
-    requests: DataFrame,
-    connect: Callable[[], Client],
-    warehouse: Warehouse,
-    max_concurrent_calls: int = MAX_CONCURRENT_CALLS,
-) -> DataFrame:
+    answers = ask(requests, "album_id", service, warehouse.log("album_answers"))
+    found = with_document(answers.where("outcome = 'found'")).select("album_id", "call_no", *catalog_fields())
+    found, rejects = warehouse.publish(fetched_albums=found, fetch_rejects=answers.where("outcome != 'found'"))
+    failures = rejects.select("album_id", "call_no", "outcome", "error")
+    ended = found.withColumn("outcome", F.lit("found")).unionByName(failures, allowMissingColumns=True)
+    return ended.join(requests, "album_id", "left_semi")
+
+
+def fetch_search_results(requests: DataFrame, service: Service, warehouse: Warehouse) -> DataFrame:
     """Send each distinct ``query`` of ``requests`` and publish the ranked albums as ``search_results``.
 
     The service lists them under ``albums.items``, best first. Failed queries go to ``query_rejects``.
     """
-    answers = ask_once(requests, "query", connect, warehouse.log("search_answers"), max_concurrent_calls)
-    warehouse.snapshot("query_rejects").write(answers.where("outcome != 'found'").drop("document"))
-    items = answers.select("query", F.posexplode(list_at("document", "$.albums.items")).alias("index", "item"))
+    answers = ask(requests, "query", service, warehouse.log("search_answers"))
+    listed = F.posexplode(list_at("document", "$.albums.items")).alias("index", "item")
+    items = with_document(answers).select("query", listed)
     album = typed_at("item", "$", schemas.ALBUM_SUMMARY)
     ranked = items.select("query", F.expr("index + 1 AS rank"), album.alias("album"))
-    return warehouse.snapshot("search_results").write(ranked)
+    return warehouse.publish(search_results=ranked, query_rejects=answers.where("outcome != 'found'"))[0]
 
 
-def recorded_service() -> Callable[[], Client]:
-    """A ``connect`` for dry runs, whose client answers with the recording attached to each request."""
+def replay_client() -> Callable[[], Client]:
+    """A ``connect`` for dry runs, whose client answers with the recording that comes with each request."""
 
     def replay(http_status: int | None, body: str | None, **_request: object) -> tuple[int, str | None]:
         if http_status is None:
@@ -91,22 +112,52 @@ def recorded_service() -> Callable[[], Client]:
     return lambda: replay
 
 
+def recorded_lookups(responses: DataFrame, max_calls: int) -> DataFrame:
+    """The service log as a recording: each album's first ``max_calls`` calls, redeliveries aside."""
+    calls = responses.select("album_id", "response_id", "http_status", "body").dropDuplicates(["response_id"])
+    return top_per_group(calls, ["album_id"], ["response_id"], max_calls, "call_no").drop("response_id")
+
+
+def recorded_searches(queries: DataFrame, search_results: DataFrame) -> DataFrame:
+    """Stored search results as a recording: the first page for each ``query``, which is empty if it has none."""
+    page = top_per_group(search_results, ["query"], result_order(), SEARCH_PAGE, "place")
+    in_order = "array_sort(collect_list(struct(place, album)), (a, b) -> a.place - b.place).album AS items"
+    pages = queries.join(page.groupBy("query").agg(F.expr(in_order)), "query", "left")
+    body = "to_json(struct(struct(coalesce(items, array()) AS items) AS albums)) AS body"
+    return pages.selectExpr("query", "1 AS call_no", "200 AS http_status", body)
+
+
+def dry_run_tables(warehouse: Warehouse) -> Warehouse:
+    """Where replayed answers are kept, so that no real run takes them for its own."""
+    return Warehouse(warehouse.spark, warehouse.path("dry_run"))
+
+
 def remote_album_lookup(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     out_dir: str | None = None,
     max_concurrent_calls: int = MAX_CONCURRENT_CALLS,
     connect: Callable[[], Client] | None = None,
+    max_calls: int = 1,
+    calls_per_batch: int = CALLS_PER_BATCH,
 ) -> DataFrame:
     """Fetch every logged album across the cluster, so that each id ends as found, missing or failed.
 
-    ``connect`` opens a client that is called as ``client(album_id=...)``. Without it, no network is used:
-    each album gets the first answer that the service log recorded for it, and the tables go to ``dry_run/``.
+    ``connect`` opens a client that is called as ``client(album_id=...)``, and enrichment then uses what it fetched.
+    Without it, no network is used: the service log is replayed, and the tables go to ``dry_run/``. To ask failed ids
+    again, run with a higher ``max_calls``.
     """
-    warehouse = Warehouse(spark, out_dir)
+    warehouse, recording = Warehouse(spark, out_dir), None
     requests = logged_album_ids(current_hits(warehouse, data_dir))
     if connect is None:
-        recorded = first_per_group(read_table(spark, data_dir, "album_responses"), ["album_id"], ["response_id"])
-        requests = requests.join(recorded.select("album_id", "http_status", "body"), "album_id", "left")
-        connect, warehouse = recorded_service(), Warehouse(spark, warehouse.path("dry_run"))
-    return fetch_albums(requests, connect, warehouse, max_concurrent_calls)
+        recording = recorded_lookups(read_table(spark, data_dir, "album_responses"), max_calls)
+        connect, warehouse = replay_client(), dry_run_tables(warehouse)
+    service = Service(connect, max_concurrent_calls, max_calls, calls_per_batch, recording)
+    return fetch_albums(requests, service, warehouse).select("album_id", "outcome", "name", "popularity", "error")
+
+
+def _split(rows: DataFrame, key: str, parts: int) -> list[DataFrame]:
+    if parts <= 1:
+        return [rows] * parts
+    worklist = stage(rows.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts))), "part")
+    return [worklist.where(F.col("part") == part).drop("part") for part in range(parts)]

@@ -7,9 +7,9 @@ from reelscore.functions.dates import album_year, release_year
 from reelscore.functions.text import title_key
 from reelscore.operators.joins import tiled_left_join
 from reelscore.plans.relations import join_by_title, read_movies_and_soundtracks
-from reelscore.plans.stores import current_soundtracks
+from reelscore.plans.stores import current_soundtracks, current_table
 from reelscore.scratch import checkpoint
-from reelscore.sources.inputs import read_table, read_tables
+from reelscore.sources.inputs import DataDir, read_tables
 from reelscore.sources.tables import Warehouse
 
 
@@ -64,18 +64,18 @@ def nearest_soundtracks(movies: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def movie_soundtrack_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def movie_soundtrack_pairs(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Write the table that links every movie to all soundtracks stored under its title."""
     warehouse = Warehouse(spark, out_dir)
-    links = link_table(read_table(spark, data_dir, "movies"), current_soundtracks(warehouse, data_dir))
+    links = link_table(current_table(warehouse, data_dir, "movies"), current_soundtracks(warehouse, data_dir))
     return warehouse.snapshot("movie_soundtrack_pairs").write(links)
 
 
-def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_collisions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the titles that multiply rows in the title join, and how much of the join each makes up."""
     return colliding_titles(*read_movies_and_soundtracks(spark, data_dir))
 
 
-def nearest_year_soundtrack(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_year_soundtrack(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tell remakes apart by giving each movie the one same-titled soundtrack released closest to it."""
     return nearest_soundtracks(*read_tables(spark, data_dir, "movies", "soundtracks_raw"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.albums import artist_names, distinct_names, joined_names, total_duration
 from reelscore.functions.text import title_key
 from reelscore.operators.joins import lookup_join
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import DataDir, read_table
 
 # A clean soundtrack row has all its figures; the artists and the duration are never null.
 IS_COMPLETE = "Soundtrack_Popularity IS NOT NULL AND Total_Tracks IS NOT NULL"
@@ -51,12 +51,12 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def read_soundtracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_soundtracks(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The clean soundtrack table as a view of the document store; only the fields in use are read."""
     return flatten_documents(read_table(spark, data_dir, "soundtracks_raw"))
 
 
-def read_movies_and_soundtracks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_movies_and_soundtracks(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame, DataFrame]:
     """The two inputs of most analyses."""
     return read_table(spark, data_dir, "movies"), read_soundtracks(spark, data_dir)
 

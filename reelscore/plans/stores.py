@@ -1,45 +1,84 @@
-"""The hit log and the document store that ingest maintains.
+"""The tables that ingest maintains, above all the hit log and the document store.
 
 The input tables are never changed. They are the state that a warehouse starts from; jobs that are given
 the same warehouse then build on each other's writes.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelscore.plans.relations import flatten_documents
-from reelscore.sources import schemas
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import DataDir, as_inputs, maintained_table, read_table
 from reelscore.sources.tables import AppendLog, Snapshot, Warehouse
 
+_REWRITTEN = "full_up_to_"
 
-def open_hit_log(warehouse: Warehouse, data_dir: str) -> AppendLog:
-    """The warehouse's hit log, whose first batch is a copy of the input log."""
-    log = _hit_log(warehouse)
-    log.append(read_table(warehouse.spark, data_dir, "movie_albums"), number=0)
+
+def current_table(warehouse: Warehouse, data_dir: DataDir, name: str) -> DataFrame:
+    """The warehouse's version of an input table if there is one, else the input."""
+    return read_table(warehouse.spark, as_inputs(data_dir, warehouse=warehouse.folder), name)
+
+
+def current_tables(warehouse: Warehouse, data_dir: DataDir, *names: str) -> list[DataFrame]:
+    """The ``current_table`` of each name."""
+    return [current_table(warehouse, data_dir, name) for name in names]
+
+
+def hit_log(warehouse: Warehouse) -> AppendLog:
+    """The warehouse's hit log, which need not exist yet."""
+    return maintained_table(warehouse, "movie_albums")
+
+
+def open_hit_log(warehouse: Warehouse, data_dir: DataDir) -> AppendLog:
+    """The warehouse's hit log, begun with a copy of the input log if there is none."""
+    log = hit_log(warehouse)
+    if not log.exists():
+        log.append(read_table(warehouse.spark, data_dir, "movie_albums"))
     return log
 
 
-def current_hits(warehouse: Warehouse, data_dir: str) -> DataFrame:
+def current_hits(warehouse: Warehouse, data_dir: DataDir) -> DataFrame:
     """All hits logged so far."""
-    log = _hit_log(warehouse)
-    return log.read() if log.exists() else read_table(warehouse.spark, data_dir, "movie_albums")
+    return current_table(warehouse, data_dir, "movie_albums")
+
+
+def last_seq(log: AppendLog) -> int:
+    """The highest number that the log has ever held. Batches ascend, so only the newest with rows is read."""
+    for commit in reversed(log.live_commits()):
+        if commit.tag.startswith(_REWRITTEN):
+            return int(commit.tag.removeprefix(_REWRITTEN))
+        if (highest := _highest_seq(log.read(commit))) is not None:
+            return highest
+    return 0
+
+
+def rewrite_hit_log(warehouse: Warehouse, data_dir: DataDir, kept: DataFrame) -> DataFrame:
+    """Replace the log by some of its rows. The numbers of the others are never given out again."""
+    log = hit_log(warehouse)
+    highest = last_seq(log) if log.exists() else _highest_seq(current_hits(warehouse, data_dir)) or 0
+    # Commit 0 stands for the input log, whether or not that was ever copied.
+    return log.append(kept, max(log.next_number(), 1), f"{_REWRITTEN}{highest}")
+
+
+def hit_log_edition(warehouse: Warehouse) -> int:
+    """A number that changes whenever the log is rewritten, and with it the positions of its hits."""
+    return next((commit.number for commit in hit_log(warehouse).live_commits()), 0)
 
 
 def document_store(warehouse: Warehouse) -> Snapshot:
     """The warehouse's store of enriched documents, one per album."""
-    return warehouse.snapshot("soundtracks_raw", schema=schemas.SOUNDTRACKS_RAW)
+    return maintained_table(warehouse, "soundtracks_raw")
 
 
-def current_documents(warehouse: Warehouse, data_dir: str) -> DataFrame:
+def current_documents(warehouse: Warehouse, data_dir: DataDir) -> DataFrame:
     """All documents stored so far."""
-    store = document_store(warehouse)
-    return store.read() if store.exists() else read_table(warehouse.spark, data_dir, "soundtracks_raw")
+    return current_table(warehouse, data_dir, "soundtracks_raw")
 
 
-def current_soundtracks(warehouse: Warehouse, data_dir: str) -> DataFrame:
+def current_soundtracks(warehouse: Warehouse, data_dir: DataDir) -> DataFrame:
     """The clean soundtrack table as a view of all documents stored so far."""
     return flatten_documents(current_documents(warehouse, data_dir))
 
 
-def _hit_log(warehouse: Warehouse) -> AppendLog:
-    return warehouse.log("movie_albums", schema=schemas.MOVIE_ALBUMS)
+def _highest_seq(hits: DataFrame) -> int | None:
+    return hits.agg(F.max("seq")).first()[0]

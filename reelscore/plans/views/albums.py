@@ -9,10 +9,10 @@ from reelscore.plans.ingest.enrich import build_documents, catalog_details, firs
 from reelscore.plans.ingest.search import search_terms, search_titles
 from reelscore.plans.ingest.service import logged_album_ids
 from reelscore.plans.relations import with_album_id
-from reelscore.sources.inputs import read_table, read_tables
+from reelscore.sources.inputs import DataDir, read_table, read_tables
 
 
-def title_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_top_hits(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the top search hit of every distinct title that has one."""
     movies, search_results = read_tables(spark, data_dir, "movies", "search_results")
     searched = search_titles(search_terms(movies).select("search_term").distinct(), search_results)
@@ -20,50 +20,53 @@ def title_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr("search_term", "rank", "album.id AS album_id", "album.name AS album_name")
 
 
-def hit_album_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def hit_album_ids(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the album id of every logged hit, repeats included; no other album field is read."""
     return with_album_id(read_table(spark, data_dir, "movie_albums")).select("seq", "album_id")
 
 
-def hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def hit_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the logged hits, those with an album id, and the distinct albums among them."""
     return hit_album_ids(spark, data_dir).selectExpr(
         "count(*) AS hit_count", "count(album_id) AS id_count", "count(DISTINCT album_id) AS album_count"
     )
 
 
-def hit_batches(spark: SparkSession, data_dir: str, offset: int = 0, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Give every hit's position in the log and the enrichment batch it falls in."""
-    return in_batches(hit_album_ids(spark, data_dir), offset, batch_size)
+def hit_batches(
+    spark: SparkSession, data_dir: DataDir, offset: int = 0, batch_size: int = BATCH_SIZE, end: int | None = None
+) -> DataFrame:
+    """Give the position in the log and the enrichment batch of every hit after ``offset``, up to position ``end``."""
+    placed = in_batches(hit_album_ids(spark, data_dir), offset, batch_size)
+    return placed if end is None else placed.where(f"position <= {end:d}")
 
 
-def hit_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def hit_links(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give every hit's title and web link, with stand-ins where the hit has none."""
     link = F.coalesce(album_info("raw_data")["spotify_url"], F.lit(""))
     return read_table(spark, data_dir, "movie_albums").select("seq", owner_title().alias("title"), link.alias("link"))
 
 
-def hit_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def hit_artists(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the artist names of every hit in their credited order, null names included."""
     names = F.posexplode(credited_names("raw_data.artists")).alias("index", "artist")
     credits = read_table(spark, data_dir, "movie_albums").select("seq", names)
     return credits.selectExpr("seq", "index + 1 AS position", "artist")
 
 
-def hit_album_infos(spark: SparkSession, data_dir: str) -> DataFrame:
+def hit_album_infos(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the ``album_info`` that each hit would be stored with; the artists as JSON."""
     infos = read_table(spark, data_dir, "movie_albums").select("seq", album_info("raw_data"))
     return infos.select("seq", "album_info.*").withColumn("artists", F.to_json("artists"))
 
 
-def catalog_album_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_album_details(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the ``album_details`` that each catalog album would be stored with; lists by their length."""
     details = read_table(spark, data_dir, "album_catalog").select(album_details()).select("album_details.*")
     lists = {"artists": "artists", "tracks": "tracks.items", "copyrights": "copyrights"}
     return details.withColumns({name: list_length(items) for name, items in lists.items()})
 
 
-def logged_album_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def logged_album_details(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Look every logged album up in the catalog; a withdrawn one has null details."""
     hits, catalog = read_tables(spark, data_dir, "movie_albums", "album_catalog")
     looked_up = logged_album_ids(hits).join(catalog_details(catalog), "album_id", "left")
@@ -71,19 +74,19 @@ def logged_album_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return looked_up.select("album_id", *(f"album_details.{field}" for field in fields))
 
 
-def album_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def album_owners(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find for every stored album the earliest hit that logged it."""
     hits, documents = read_tables(spark, data_dir, "movie_albums", "soundtracks_raw")
     return documents.join(first_hits(hits), "album_id").select("album_id", "movie_title", "seq", "search_term")
 
 
-def albums_without_hit(spark: SparkSession, data_dir: str) -> DataFrame:
+def albums_without_hit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the stored albums that no logged hit accounts for."""
     hits, documents = read_tables(spark, data_dir, "movie_albums", "soundtracks_raw")
     return documents.join(logged_album_ids(hits), "album_id", "left_anti").select("album_id", "movie_title")
 
 
-def assembled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def assembled_documents(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Preview the documents that enrichment would write, with the hit's and the catalog's side by side."""
     hits, catalog = read_tables(spark, data_dir, "movie_albums", "album_catalog")
     return build_documents(hits, catalog_details(catalog)).selectExpr(

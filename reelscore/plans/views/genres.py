@@ -8,20 +8,20 @@ from reelscore.plans.genres.soundtracks import avg_track_count
 from reelscore.plans.genres.stats import genre_stats
 from reelscore.plans.genres.top_movies import MIN_VOTES, POOL_SIZE, candidate_pool, rating_popularity_fit, widely_voted
 from reelscore.plans.relations import by_genre
-from reelscore.sources.inputs import read_table, read_tables
+from reelscore.sources.inputs import DataDir, read_table, read_tables
 
 
-def genre_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_memberships(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List every movie once under each of its genres."""
     return by_genre(read_table(spark, data_dir, "movies")).select("movie_id", "genre_id")
 
 
-def movies_in_genre(spark: SparkSession, data_dir: str, genre_id: int = 12) -> DataFrame:
+def movies_in_genre(spark: SparkSession, data_dir: DataDir, genre_id: int = 12) -> DataFrame:
     """List the movies of one genre, each once even if it names the genre twice."""
     return by_genre(read_table(spark, data_dir, "movies"), genre_id).select("genre_id", "movie_id", "title")
 
 
-def movies_in_named_genre(spark: SparkSession, data_dir: str, genre_name: str = DEFAULT_GENRE) -> DataFrame:
+def movies_in_named_genre(spark: SparkSession, data_dir: DataDir, genre_name: str = DEFAULT_GENRE) -> DataFrame:
     """List the movies of the genre with a given name, ignoring case; an unknown name gives no rows."""
     genre_id = find_genre_id(read_table(spark, data_dir, "genres"), genre_name)
     if genre_id is None:
@@ -29,17 +29,17 @@ def movies_in_named_genre(spark: SparkSession, data_dir: str, genre_name: str =
     return movies_in_genre(spark, data_dir, genre_id)
 
 
-def widely_voted_movies(spark: SparkSession, data_dir: str, min_votes: int = MIN_VOTES) -> DataFrame:
+def widely_voted_movies(spark: SparkSession, data_dir: DataDir, min_votes: int = MIN_VOTES) -> DataFrame:
     """List each genre's movies that have enough votes to compete for its top places."""
     return widely_voted(read_table(spark, data_dir, "movies"), min_votes=min_votes)
 
 
-def candidate_movies(spark: SparkSession, data_dir: str, pool_size: int = POOL_SIZE) -> DataFrame:
+def candidate_movies(spark: SparkSession, data_dir: DataDir, pool_size: int = POOL_SIZE) -> DataFrame:
     """List each genre's best-rated candidates, as chosen before their soundtracks are looked at."""
     return candidate_pool(read_table(spark, data_dir, "movies"), pool_size=pool_size)
 
 
-def genres_with_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def genres_with_timeline(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tell for each listed genre whether it has any timeline row to draw."""
     movies, genres = read_tables(spark, data_dir, "movies", "genres")
     drawn = by_genre(movies.where("release_date IS NOT NULL")).selectExpr("genre_id", "true AS has_timeline")
@@ -47,7 +47,7 @@ def genres_with_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.fillna({"has_timeline": False})
 
 
-def genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_labels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Format the dashboard's text figures for every genre."""
     stats, fit = genre_stats(spark, data_dir), rating_popularity_fit(spark, data_dir)
     return dashboard_labels(stats, fit, avg_track_count(spark, data_dir))

@@ -10,10 +10,10 @@ from reelscore.operators.ordered import number_rows
 from reelscore.operators.ranking import first_per_group
 from reelscore.plans.genres.stats import headline_means
 from reelscore.plans.ingest.search import FIRST_RELEASE, LAST_RELEASE, search_terms
-from reelscore.sources.inputs import read_collection, read_table, table_path
+from reelscore.sources.inputs import DataDir, read_collection, read_table, table_path
 
 
-def collection_rows(spark: SparkSession, data_dir: str, table: str = "movies") -> DataFrame:
+def collection_rows(spark: SparkSession, data_dir: DataDir, table: str = "movies") -> DataFrame:
     """Show a collection as it is stored, with its inferred schema and nested values as JSON text."""
     rows = read_collection(spark, "parquet", table_path(data_dir, table))
     nested = [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]
@@ -21,78 +21,78 @@ def collection_rows(spark: SparkSession, data_dir: str, table: str = "movies") -
 
 
 def releases_in_range(
-    spark: SparkSession, data_dir: str, start: str = FIRST_RELEASE, end: str = LAST_RELEASE
+    spark: SparkSession, data_dir: DataDir, start: str = FIRST_RELEASE, end: str = LAST_RELEASE
 ) -> DataFrame:
     """List the title and date of all releases in a range; the scan itself filters and prunes."""
     return read_table(spark, data_dir, "movies").where(released_between(start, end)).select("title", "release_date")
 
 
 def releases_per_date(
-    spark: SparkSession, data_dir: str, start: str = FIRST_RELEASE, end: str = LAST_RELEASE
+    spark: SparkSession, data_dir: DataDir, start: str = FIRST_RELEASE, end: str = LAST_RELEASE
 ) -> DataFrame:
     """Count the movies under each date text that falls in a range, malformed texts included."""
     in_range = read_table(spark, data_dir, "movies").where(released_between(start, end))
     return in_range.groupBy("release_date").agg(F.count("*").alias("movie_count"))
 
 
-def dated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def dated_movies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the movies that enter the timelines: those with any release date text, even an empty one."""
     return read_table(spark, data_dir, "movies").where("release_date IS NOT NULL").select("movie_id", "release_date")
 
 
-def searchable_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def searchable_movies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the movies that can be searched: those with a non-empty title."""
     return search_terms(read_table(spark, data_dir, "movies"))
 
 
-def search_queries(spark: SparkSession, data_dir: str, suffix: str = SEARCH_SUFFIX) -> DataFrame:
+def search_queries(spark: SparkSession, data_dir: DataDir, suffix: str = SEARCH_SUFFIX) -> DataFrame:
     """Give the query that is sent for each searchable movie."""
     return searchable_movies(spark, data_dir).select("movie_id", search_query("search_term", suffix))
 
 
-def title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_keys(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the key under which each movie looks for its soundtracks."""
     return read_table(spark, data_dir, "movies").select("movie_id", "title", title_key("title"))
 
 
-def parsed_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_release_dates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show each stored release date next to the date it is read as."""
     return read_table(spark, data_dir, "movies").select("movie_id", "release_date", release_day().alias("released"))
 
 
-def release_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_years(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the year under which each movie is counted."""
     return read_table(spark, data_dir, "movies").select("movie_id", "title", release_year().alias("release_year"))
 
 
-def release_decades(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_decades(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the year and the decade under which each movie is counted."""
     return release_years(spark, data_dir).withColumn("decade", decade("release_year"))
 
 
-def bare_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def bare_release_years(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Read each release date as a number, or null, which finds the dates that are just a year."""
     movies = read_table(spark, data_dir, "movies")
     return movies.selectExpr("movie_id", "release_date", "try_cast(release_date AS double) AS bare_year")
 
 
-def movies_in_release_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def movies_in_release_order(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Number all movies by year, then title; those without either come first."""
     return number_rows(release_years(spark, data_dir), ["release_year", "title", "movie_id"], "position")
 
 
-def best_movie_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_movie_per_title(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep the best-rated movie of each exact title."""
     movies = read_table(spark, data_dir, "movies").select("title", "movie_id", "vote_average")
     return first_per_group(movies, ["title"], [F.desc("vote_average"), "movie_id"])
 
 
-def overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the headline figures of all movies together, to compare a genre's with."""
     return read_table(spark, data_dir, "movies").agg(*headline_means(), F.count("*").alias("Total_Movie_Counts"))
 
 
-def yearly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the headline figures of each release year, across genres."""
     years = read_table(spark, data_dir, "movies").groupBy(release_year().alias("release_year"))
     return years.agg(*headline_means(), F.count("*").alias("Total_Movie_Counts"))

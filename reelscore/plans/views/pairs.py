@@ -13,19 +13,20 @@ from reelscore.plans.genres.top_movies import MIN_VOTES, RESULT_SIZE
 from reelscore.plans.matching.pairs import link_table
 from reelscore.plans.popularity.correlations import with_popularities
 from reelscore.plans.relations import read_movies_and_soundtracks, with_score
+from reelscore.sources.inputs import DataDir
 
 
-def title_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_links(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List every movie with its soundtracks, if any, without writing the link table."""
     return link_table(*read_movies_and_soundtracks(spark, data_dir))
 
 
-def matched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_pairs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List every movie and soundtrack that share a lower-cased title."""
     return title_links(spark, data_dir).where("album_id IS NOT NULL").select("movie_id", "album_id", "Total_Tracks")
 
 
-def matched_soundtracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_soundtracks(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the soundtracks whose title some movie has, each once."""
     movies, soundtracks = read_movies_and_soundtracks(spark, data_dir)
     titled = soundtracks.select("album_id", "Movie_Title", title_key("Movie_Title"))
@@ -33,7 +34,7 @@ def matched_soundtracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(titled, known, "title_lower", "left_semi", salt_by="album_id").drop("title_lower")
 
 
-def overall_track_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_track_average(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the unrounded mean track count over all pairs, or null without any."""
     paired = paired_track_counts(*read_movies_and_soundtracks(spark, data_dir))
     return paired.selectExpr(
@@ -42,7 +43,7 @@ def overall_track_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overall_top_movies(
-    spark: SparkSession, data_dir: str, min_votes: int = MIN_VOTES, result_size: int = RESULT_SIZE
+    spark: SparkSession, data_dir: DataDir, min_votes: int = MIN_VOTES, result_size: int = RESULT_SIZE
 ) -> DataFrame:
     """Rank the best-rated, widely voted movies of any genre that have a soundtrack score, one per title."""
     scored = with_score(*read_movies_and_soundtracks(spark, data_dir))
@@ -52,22 +53,22 @@ def overall_top_movies(
     return best.select("rank", "movie_id", "title", "vote_average", "score")
 
 
-def yearly_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_spreads(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the sample standard deviations of rating and soundtrack popularity over each year's pairs."""
     spreads = ("x_stddev AS rating_stddev", "y_stddev AS popularity_stddev")
     return _yearly_fit(spark, data_dir).selectExpr("release_year", "pair_count", *spreads)
 
 
-def yearly_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_correlations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Correlate rating and soundtrack popularity over each year's pairs."""
     return _yearly_fit(spark, data_dir).select("release_year", "pair_count", "correlation")
 
 
-def yearly_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Fit the line of soundtrack popularity on rating over each year's pairs."""
     return _yearly_fit(spark, data_dir).select("release_year", "pair_count", "slope", "intercept")
 
 
-def _yearly_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def _yearly_fit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     paired = with_popularities(*read_movies_and_soundtracks(spark, data_dir)).withColumn("release_year", release_year())
     return fit_lines(paired, ["release_year"], "vote_average", "popularities")

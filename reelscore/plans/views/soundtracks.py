@@ -10,20 +10,20 @@ from reelscore.operators.ranking import top_per_group
 from reelscore.plans.cleaning.lines import clean_fields, parse_lines
 from reelscore.plans.genres.soundtracks import COMPOSER_COUNT
 from reelscore.plans.relations import read_soundtracks
-from reelscore.sources.inputs import read_lines, read_table
+from reelscore.sources.inputs import DataDir, read_lines, read_table
 
 
-def flat_soundtracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def flat_soundtracks(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the clean soundtrack table without writing it."""
     return read_soundtracks(spark, data_dir)
 
 
-def complete_soundtracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_soundtracks(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the soundtracks in which no value is missing."""
     return read_soundtracks(spark, data_dir).dropna()
 
 
-def soundtrack_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+def soundtrack_figures(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give just the numbers of each soundtrack, under short column names."""
     names = {
         "Soundtrack_Popularity": "popularity",
@@ -33,13 +33,13 @@ def soundtrack_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_soundtracks(spark, data_dir).drop("Movie_Title", "Artists").withColumnsRenamed(names)
 
 
-def title_track_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_track_averages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the mean track count of each title's soundtracks to two decimals, or 0.0 if none has one."""
     mean = mean_to_hundredths(F.sum("Total_Tracks"), F.count("Total_Tracks"))
     return read_soundtracks(spark, data_dir).groupBy(title_key("Movie_Title")).agg(mean.alias("avg_tracks"))
 
 
-def album_playing_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def album_playing_times(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the number and total duration of each catalog album's listed tracks."""
     durations = "tracks.items.duration_ms"
     return read_table(spark, data_dir, "album_catalog").select(
@@ -49,34 +49,34 @@ def album_playing_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def line_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_artists(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the artists of each exported line as one text, whatever shape they were stored in."""
     documents = parse_lines(read_lines(spark, data_dir)).where("document IS NOT NULL")
     return documents.select("line_no", *clean_fields()).select("line_no", "Artists")
 
 
-def artist_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_pieces(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how each soundtrack's artists fall apart at the commas, empty pieces included."""
     pieces = F.posexplode(credit_pieces("Artists")).alias("index", "piece")
     split = read_soundtracks(spark, data_dir).select("album_id", pieces)
     return split.selectExpr("album_id", "index + 1 AS position", "piece")
 
 
-def mentioned_composers(spark: SparkSession, data_dir: str) -> DataFrame:
+def mentioned_composers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each soundtrack's mentions: its artist pieces without surrounding spaces."""
     return artist_pieces(spark, data_dir).select("album_id", "position", F.trim("piece").alias("Composer"))
 
 
-def composer_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def composer_names(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the distinct names that are mentioned; case matters."""
     return mentioned_composers(spark, data_dir).select("Composer").distinct()
 
 
-def composer_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def composer_frequencies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count each name's mentions over all soundtracks, whether or not they match a movie."""
     return mentioned_composers(spark, data_dir).groupBy("Composer").count()
 
 
-def most_frequent_composers(spark: SparkSession, data_dir: str, composer_count: int = COMPOSER_COUNT) -> DataFrame:
+def most_frequent_composers(spark: SparkSession, data_dir: DataDir, composer_count: int = COMPOSER_COUNT) -> DataFrame:
     """Rank the names that are mentioned most over all soundtracks."""
     return top_per_group(composer_frequencies(spark, data_dir), [], [F.desc("count"), "Composer"], composer_count)

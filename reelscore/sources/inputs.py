@@ -1,6 +1,7 @@
 """Readers for the input tables and for document collections in any Spark data source."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,59 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from reelscore.operators.partitioning import fill_cores
 from reelscore.sources.schemas import TABLES
+from reelscore.sources.tables import AppendLog, Snapshot, Warehouse
+
+# The input tables of which jobs write newer versions.
+MAINTAINED = ("movies", "genres", "search_results", "movie_albums", "soundtracks_raw")
+# The formats whose files declare their own schema.
+TYPED_FORMATS = ("parquet", "orc")
 
 
 class InputError(ValueError):
     """An input table is missing or does not have its declared schema."""
 
 
+@dataclass(frozen=True)
+class Source:
+    """Where an input table lies, and the Spark data source and options to read it with."""
+
+    location: str | None
+    fmt: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """Where a job finds its tables. Every job takes this in place of a plain folder.
+
+    A table is read from the first of: the ``warehouse`` that earlier jobs wrote to, its entry in ``sources``, and
+    the ``folder``. That holds ``<table>.parquet`` files, or is itself the output folder of earlier jobs.
+    """
+
+    folder: str | None = None
+    sources: Mapping[str, Source] = field(default_factory=dict)
+    warehouse: str | None = None
+
+    def source(self, name: str) -> Source:
+        """Where the table comes from if no job has written it."""
+        if name not in self.sources and self.folder is None:
+            raise InputError(f"{name} has no source, and there is no input folder")
+        return self.sources.get(name) or Source(table_path(self.folder, name))
+
+
+DataDir = str | Inputs
+
+
+def as_inputs(data_dir: DataDir, **changes) -> Inputs:
+    """The argument as ``Inputs``, with the given fields replaced."""
+    return replace(data_dir if isinstance(data_dir, Inputs) else Inputs(data_dir), **changes)
+
+
+def maintained_table(warehouse: Warehouse, name: str) -> Snapshot | AppendLog:
+    """The warehouse's version of an input table, which need not exist yet."""
+    return (warehouse.log if name == "movie_albums" else warehouse.snapshot)(name, schema=TABLES[name])
+
+
 def read_collection(
     spark: SparkSession, fmt: str, path: str | None = None, schema: str | None = None, **options: str
 ) -> DataFrame:
@@ -25,41 +73,49 @@ def read_collection(
     return spark.read.load(path, format=fmt, schema=schema, **options)
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(folder: str, name: str) -> str:
     """Where an input table lies: one Parquet file, or a folder of them, named after the table."""
-    return f"{data_dir}/{name}.parquet"
+    return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one input table with its declared schema."""
-    return read_collection(spark, "parquet", table_path(data_dir, name), TABLES[name])
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
+    """Scan the current version of one input table, with its declared schema."""
+    inputs = as_inputs(data_dir)
+    if written := _written_version(spark, inputs, name):
+        return written.read().select(*StructType.fromDDL(TABLES[name]).names)
+    source = inputs.source(name)
+    return read_collection(spark, source.fmt, source.location, TABLES[name], **source.options)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: DataDir, *names: str) -> list[DataFrame]:
     """Scan several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_responses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Scan the service log, in enough partitions for parsing its bodies."""
     return fill_cores(read_table(spark, data_dir, "album_responses"), "response_id")
 
 
-def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Scan the schemaless export, in enough partitions for parsing its lines."""
     return fill_cores(read_table(spark, data_dir, "soundtrack_lines"), "line_no")
 
 
-def check_inputs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
+def check_inputs(spark: SparkSession, data_dir: DataDir, names: Iterable[str]) -> None:
     """Raise ``InputError`` listing every missing table, missing field and wrong type.
 
     A declared field that the files lack would otherwise be read as null without any complaint.
-    Extra fields are allowed. Only file footers are read.
+    Extra fields are allowed. Only file footers are read, so of formats without a schema only the presence is checked.
     """
-    problems = []
+    inputs, problems = as_inputs(data_dir), []
     for name in names:
+        if _written_version(spark, inputs, name):
+            continue
+        source = inputs.source(name)
+        assumed = None if source.fmt in TYPED_FORMATS else TABLES[name]
         try:
-            stored = spark.read.parquet(table_path(data_dir, name)).schema
+            stored = read_collection(spark, source.fmt, source.location, assumed, **source.options).schema
         except AnalysisException as error:
             problems.append(f"{name} cannot be read ({error.getCondition()})")
         else:
@@ -68,6 +124,12 @@ def check_inputs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
         raise InputError("; ".join(problems))
 
 
+def _written_version(spark: SparkSession, inputs: Inputs, name: str) -> Snapshot | AppendLog | None:
+    folders = [inputs.warehouse] if name in inputs.sources else [inputs.warehouse, inputs.folder]
+    tables = (maintained_table(Warehouse(spark, folder), name) for folder in folders if folder and name in MAINTAINED)
+    return next((table for table in tables if table.exists()), None)
+
+
 def _differences(path: str, declared: DataType, stored: DataType) -> Iterator[str]:
     if isinstance(declared, StructType) and isinstance(stored, StructType):
         for field in declared:

@@ -10,7 +10,7 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,9 +85,9 @@ class Snapshot(_Table):
         """Publish ``rows`` as the table's content and return them as read back from the files."""
         return self._commit(rows, number, tag)
 
-    def read(self) -> DataFrame:
-        """The newest finished version."""
-        return self._read(self.commits()[-1:])
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The newest finished version, or the given one."""
+        return self._read([commit] if commit else self.commits()[-1:])
 
     def current_path(self) -> str:
         """The folder of the newest finished version, for readers outside this library."""
@@ -95,19 +95,30 @@ class Snapshot(_Table):
 
 
 class AppendLog(_Table):
-    """A table that grows by whole batches."""
+    """A table that grows by whole batches, and can start afresh from one."""
 
-    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Add one batch and return it as read back from the files."""
-        return self._commit(rows, number, "batch")
+    def append(self, rows: DataFrame, number: int | None = None, tag: str = "batch") -> DataFrame:
+        """Add one batch and return it as read back. One whose tag starts with ``full`` supersedes all before it."""
+        return self._commit(rows, number, tag)
+
+    def append_missing(self, rows: DataFrame, *key: str) -> DataFrame:
+        """Add, as one batch, the rows whose ``key`` no batch holds yet."""
+        if self.exists():
+            rows = rows.join(self.read(), list(key), "left_anti").select(rows.columns)
+        return self.append(rows)
+
+    def read(self, *commits: Commit) -> DataFrame:
+        """All live batches, or the given ones."""
+        return self._read(commits or self.live_commits())
 
-    def read(self) -> DataFrame:
-        """All finished batches."""
-        return self._read(self.commits())
+    def live_commits(self) -> list[Commit]:
+        """The batches that have not been superseded; all others may be expired."""
+        commits = self.commits()
+        return commits[max((at for at, commit in enumerate(commits) if commit.tag.startswith("full")), default=0) :]
 
     def glob(self) -> str:
         """A path pattern that matches exactly the batches that are finished now."""
-        names = ",".join(commit.path.rsplit("/", 1)[1] for commit in self.commits())
+        names = ",".join(commit.path.rsplit("/", 1)[1] for commit in self.live_commits())
         return f"{self.path}/{{{names}}}"
 
 
@@ -118,11 +129,19 @@ class KeyedTable(_Table):
     An upsert only writes the changed rows. Readers keep, per key, the row that comes first in
     ``precedence``, and of equals the one written last. Every 16th commit absorbs the 15 before it, every
     256th the 255 before it, and so on, so that readers open few folders and a row is rarely rewritten.
+
+    With ``bucket_by``, some of the key columns, every commit is split into ``buckets`` folders by their hash, and
+    reading a few keys opens only theirs. Both must stay the same for the life of the table.
     """
 
     key: Sequence[str]
     precedence: Sequence[Column] = ()
     fold_every: int = 16
+    bucket_by: Sequence[str] = ()
+    buckets: int = 32
+
+    def __post_init__(self):
+        self.partition_by = ["_bucket"] if self.bucket_by else []
 
     def upsert(self, rows: DataFrame, number: int | None = None, deleted: Column | bool = False) -> None:
         """Insert or replace ``rows``; those for which ``deleted`` holds remove their key instead."""
@@ -140,6 +159,8 @@ class KeyedTable(_Table):
         if absorbed := [commit for commit in commits if commit.number >= since]:
             # Deletions are kept: they must go on outranking rows of lower precedence that arrive late.
             changes = self._resolve(self._read(absorbed).unionByName(changes))
+        if self.bucket_by:
+            changes = changes.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
         self._commit(changes, number, f"since_{since}")
 
     def winners(self, rows: DataFrame) -> DataFrame:
@@ -159,7 +180,8 @@ class KeyedTable(_Table):
         ``among`` holds wanted values of some key columns. ``recent`` is a condition that the scan can use
         to skip old files; once it holds for a row, it must hold for all later rows of that key.
         """
-        versions = self._read(self.live_commits())
+        wanted = among.agg(F.collect_set(self._bucket())).first()[0] if self.bucket_by and among is not None else None
+        versions = self._read(self.live_commits(), wanted)
         if recent is not None:
             versions = versions.where(recent)
         if among is not None:
@@ -174,6 +196,17 @@ class KeyedTable(_Table):
             live = [*(earlier for earlier in live if earlier.number < since), commit]
         return live
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets))
+
+    def _read(self, commits: Sequence[Commit], buckets: Sequence[int] | None = None) -> DataFrame:
+        read = super()._read
+        if not (self.bucket_by and commits):
+            return read(commits)
+        # Spark finds partition folders under one root at a time.
+        versions = reduce(DataFrame.unionByName, (read([commit]) for commit in commits))
+        return (versions if buckets is None else versions.where(F.col("_bucket").isin(buckets))).drop("_bucket")
+
     def _resolve(self, versions: DataFrame) -> DataFrame:
         return first_per_group(versions, self.key, [*self.precedence, F.desc("_commit"), "_deleted"])
 
@@ -201,9 +234,9 @@ class Warehouse:
         """The append-only table called ``name``."""
         return AppendLog(self.spark, self.path(name), **layout)
 
-    def keyed(self, name: str, key: Sequence[str], *precedence: Column) -> KeyedTable:
+    def keyed(self, name: str, key: Sequence[str], *precedence: Column, **layout) -> KeyedTable:
         """The upserted table called ``name``."""
-        return KeyedTable(self.spark, self.path(name), key=key, precedence=precedence)
+        return KeyedTable(self.spark, self.path(name), key=key, precedence=precedence, **layout)
 
 
 def _glob_listing(spark: SparkSession, pattern: str) -> str:

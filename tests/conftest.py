@@ -1,3 +1,4 @@
+import itertools
 import os
 from contextlib import contextmanager
 from pathlib import Path
@@ -63,14 +64,14 @@ def make_data(spark, tmp_path_factory):
 
 @pytest.fixture
 def crash_before():
-    """A context in which the next write to the named output table fails, as if the application had died."""
+    """A context in which a write to the named output table fails, as if the application had died."""
 
     @contextmanager
-    def crash(table_name: str):
-        save = DataFrameWriter.save
+    def crash(table_name: str, after_writes: int = 0):
+        save, writes = DataFrameWriter.save, itertools.count()
 
         def failing_save(writer, path, *args, **options):
-            if path.rsplit("/", 1)[0].endswith(f"/{table_name}"):
+            if path.rsplit("/", 1)[0].endswith(f"/{table_name}") and next(writes) >= after_writes:
                 raise RuntimeError("simulated crash")
             save(writer, path, *args, **options)
 

@@ -61,17 +61,17 @@ def test_an_import_lists_artists_and_never_overwrites(spark, make_data, out_dir,
 
 def test_compaction_keeps_every_albums_owner_and_is_final(spark, data, out_dir, warehouse):
     copies = sum(row.copies for row in compact_hit_log(spark, data, out_dir).collect())
-    hits, compacted = read_table(spark, data, "movie_albums"), warehouse.snapshot("compacted_movie_albums").read()
+    hits, compacted = read_table(spark, data, "movie_albums"), warehouse.log("movie_albums").read()
     assert compacted.schema == hits.schema
     assert_same_rows(first_hits(compacted), first_hits(hits))
     assert distinct_hits(compacted).count() == compacted.count() < copies
-    assert copies + warehouse.snapshot("hits_without_album").read().count() == hits.count()
+    assert copies + warehouse.log("hits_without_album").read().count() == hits.count()
 
 
 def test_kept_movies_are_whole_stored_rows(spark, data, out_dir, warehouse):
     kept = dedupe_movies(spark, data, out_dir)
     expected = read_table(spark, data, "movies").join(kept, "movie_id", "left_semi")
-    assert_same_rows(warehouse.snapshot("distinct_movies").read(), expected)
+    assert_same_rows(warehouse.snapshot("movies").read(), expected)
 
 
 def test_a_response_is_written_with_the_catalogs_nested_fields(spark, make_data, out_dir, warehouse):

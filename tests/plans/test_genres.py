@@ -166,10 +166,31 @@ def test_a_load_is_merged_once_and_without_the_earlier_movies(spark, data, out_d
     assert_same_rows([row[:-1] for row in refreshed], genre_timeline(spark, data))
     assert rows_of(refresh_genre_timeline(spark, data, out_dir)) == refreshed
 
-    timeline = warehouse.snapshot("timeline_totals")
     for _ in range(2):
-        merge_load(timeline, frame(spark, "movies", [(11, "Iota", [0], "2003-02-02", 5.0, 1, None, at())]), "march")
-    assert rows_of(yearly_means(timeline.read(), "added_movies").where("genre_id = 0")) == [(0, 2003, 4.0, 2.0, 2, 1)]
+        totals = merge_load(warehouse, frame(spark, "movies", [(11, "Iota", [0], "2003-02-02", 5.0, 1, None, at())]))
+    assert rows_of(yearly_means(totals, "added_movies").where("genre_id = 0")) == [(0, 2003, 4.0, 2.0, 2, 1)]
+
+
+def test_every_refresh_equals_a_full_recomputation(spark, make_data, out_dir, crash_before):
+    def movie(movie_id, days):
+        return movie_id, "Film", [1], "2001-01-01", float(movie_id), 1, 1.0, at(days=days)
+
+    first = [movie(2, 0), movie(4, 30)]
+    grown = [*first, movie(6, 50)]
+    stored_late = [*grown, movie(7, 1), movie(1, 1)]
+    with crash_before("timeline_totals", after_writes=1):
+        refresh_genre_timeline(spark, make_data(movies=first), out_dir)
+    runs = [
+        (first, "02-01", 1), (first, "02-01", 1), (grown, "02-01", 1), (grown, "02-15", 1), (stored_late, "02-15", 2)
+    ]
+    for movies, cutoff, added in runs:
+        data = make_data(movies=movies)
+        refreshed = refresh_genre_timeline(spark, data, out_dir, f"2025-{cutoff}")
+        assert_same_rows(refreshed, [(*row, added) for row in rows_of(genre_timeline(spark, data))])
+
+
+def test_an_unknown_genre_id_has_no_movies_and_no_means(spark, data):
+    assert rows_of(genre_stats(spark, data, genre_id=-5)) == [(-5, None, None, None, 0)]
 
 
 def test_a_long_rare_genre_list_is_not_expanded_into_its_subsets(spark):

@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
+from reelscore.plans.cleaning.duplicates import compact_hit_log
 from reelscore.plans.cleaning.soundtracks import clean_soundtracks
 from reelscore.plans.ingest.batches import enrich_open_batches, enrichment_ledger, resume_enrichment
 from reelscore.plans.ingest.enrich import enrich_albums
 from reelscore.plans.ingest.movie_files import load_movie_files
 from reelscore.plans.ingest.rebuild import rebuild_soundtracks
+from reelscore.plans.ingest.retirement import retire_withdrawn_albums
 from reelscore.plans.ingest.search import backfill_album_search, collect_albums, search_pending_titles
 from reelscore.plans.stores import current_hits, document_store
 from reelscore.sources import schemas
@@ -112,7 +114,7 @@ def test_batches_end_with_the_store_of_one_run(spark, data, out_dir, warehouse,
         enrich_open_batches(warehouse, data, batch_size=2)
     with crash_before("enrichment_ledger"):
         enrich_open_batches(warehouse, data, batch_size=2, max_batches=1)
-    assert not enrichment_ledger(warehouse).exists()
+    assert not enrichment_ledger(warehouse, batch_size=2).exists()
 
     ledger = resume_enrichment(spark, data, out_dir, batch_size=2)
     assert rows_of(ledger) == [(1, 1, 2, 1, 2, 1, 1, 0), (2, 3, 4, 3, 4, 1, 0, 1), (3, 5, 5, 5, 5, 0, 0, 1)]
@@ -127,13 +129,47 @@ def test_batches_end_with_the_store_of_one_run(spark, data, out_dir, warehouse,
 
 def test_a_batch_after_an_offset_does_not_take_an_earlier_hits_album(data, warehouse):
     enrich_open_batches(warehouse, data, offset=1, batch_size=2, max_batches=1)
-    assert rows_of(enrichment_ledger(warehouse).read()) == [(1, 2, 3, 2, 3, 1, 1, 0)]
+    assert rows_of(enrichment_ledger(warehouse, offset=1, batch_size=2).read()) == [(1, 2, 3, 2, 3, 1, 1, 0)]
     titles = dict(rows_of(document_store(warehouse).read().select("album_id", "movie_title")))
     assert titles == {"a1": "Old", "a2": "UNKNOWN TITLE", "a7": "Lone"}
 
 
+def test_another_batch_size_or_a_rewritten_log_leaves_no_overlapping_batches(spark, data, out_dir):
+    def positions(batch_size):
+        return [
+            row[:3] for row in rows_of(resume_enrichment(spark, data, out_dir, batch_size=batch_size, max_batches=9))
+        ]
+
+    assert positions(2) == [(1, 1, 2), (2, 3, 4), (3, 5, 5)]
+    assert positions(3) == [(1, 1, 3), (2, 4, 5)]
+    compact_hit_log(spark, data, out_dir)
+    assert positions(2) == [(1, 1, 2), (2, 3, 4)]
+
+
+def test_a_rewritten_log_does_not_give_out_its_numbers_again(spark, data, out_dir):
+    compact_hit_log(spark, data, out_dir)
+    assert rows_of(backfill_album_search(spark, data, out_dir, batches=1)) == [("New", "a3", 6)]
+
+
+def test_a_retirement_survives_a_stop_before_any_write_and_is_final(spark, data, out_dir, warehouse, crash_before):
+    for table in ("archive/soundtracks_raw", "reopened_titles", "out/movie_albums"):
+        with crash_before(table):
+            retire_withdrawn_albums(spark, data, out_dir)
+    expected = [("a7", 0, True, "Lone", None, 0), ("a9", 1, False, None, None, 1)]
+    assert rows_of(retire_withdrawn_albums(spark, data, out_dir)) == expected
+    for name in ("movie_albums", "soundtracks_raw"):
+        archived = warehouse.log(f"archive/{name}").read().drop("store_version")
+        assert_same_rows(read_table(spark, out_dir, name).union(archived), read_table(spark, data, name))
+    assert rows_of(warehouse.snapshot("reopened_titles").read()) == [("Gamma",)]
+    assert rows_of(warehouse.snapshot("soundtracks").read().select("album_id")) == [("a1",)]
+
+    files = set(Path(out_dir).rglob("*"))
+    assert rows_of(retire_withdrawn_albums(spark, data, out_dir)) == expected
+    assert set(Path(out_dir).rglob("*")) == files
+
+
 def test_a_rebuild_continues_with_its_first_unfinished_stage(spark, data, out_dir, warehouse, crash_before):
-    hit_log = warehouse.snapshot("rebuild/movie_albums")
+    hit_log = warehouse.log("movie_albums")
     with crash_before("soundtracks_raw"):
         rebuild_soundtracks(spark, data, out_dir)
     searched = hit_log.commits()
@@ -146,6 +182,7 @@ def test_a_rebuild_continues_with_its_first_unfinished_stage(spark, data, out_di
 
     assert rows_of(rebuild_soundtracks(spark, data, out_dir)) == expected
     assert len(hit_log.commits()) == 2
+    assert rows_of(clean_soundtracks(spark, data, out_dir)) == expected
 
 
 def test_a_rebuild_checks_its_inputs_first(spark, tmp_path, out_dir):

@@ -1,6 +1,6 @@
 import json
 
-from reelscore.plans.ingest.service import fetch_search_results, remote_album_lookup
+from reelscore.plans.ingest.service import Service, fetch_search_results, remote_album_lookup
 from tests.support import assert_same_rows, at, frame, query_duckdb, rows_of
 
 
@@ -48,7 +48,8 @@ def test_search_answers_become_ranked_results(spark, warehouse):
         items = [{"id": f"{query}{n}", "external_urls": {"web": "x"}} for n in range(len(query))]
         return 500 if query == "down" else 200, json.dumps({"albums": {"items": items}})
 
-    results = fetch_search_results(frame(spark, "query string", zip(["ab", "", "down"])), lambda: client, warehouse)
+    queries = frame(spark, "query string", zip(["ab", "", "down"]))
+    results = fetch_search_results(queries, Service(lambda: client), warehouse)
     found = results.select("query", "rank", "album.id", "album.external_urls.web")
     assert rows_of(found) == [("ab", 1, "ab0", "x"), ("ab", 2, "ab1", "x")]
     assert rows_of(warehouse.snapshot("query_rejects").read().select("query", "error")) == [("down", "HTTP status 500")]

@@ -4,6 +4,7 @@ import pytest
 
 from reelscore.cli import build_parser, main
 from reelscore.jobs import all_jobs
+from reelscore.plans.ingest.batches import enrichment_ledger
 from tests.support import at, rows_of, write_table
 
 
@@ -36,3 +37,16 @@ def test_following_an_inbox(tmp_path, out_dir, warehouse):
     folders = ["--input", str(tmp_path), "--output", out_dir, "--inboxes", str(tmp_path / "inbox")]
     main(["follow", "--job", "genre_stats_keeper", *folders])
     assert warehouse.snapshot("genre_stats_keeper/figures").read().first().genre_id == 7
+
+
+def test_one_bounded_slice_is_enriched(data_root, out_dir, warehouse):
+    one_slice = ["--offset", "10", "--batch-size", "30", "--max-batches", "1"]
+    main(["resume_enrichment", "--input", str(data_root / "sf0.001"), "--output", out_dir, *one_slice])
+    assert rows_of(enrichment_ledger(warehouse, 10, 30).read().select("first_position", "last_position")) == [(11, 40)]
+
+
+def test_tables_can_come_from_other_sources(tmp_path, out_dir, warehouse):
+    (tmp_path / "movies.json").write_text('[\n{"movie_id": 1, "genre_ids": [7], "release_date": "2001-02-03"}\n]')
+    source = ["--source", "movies", "json", str(tmp_path / "movies.json"), "multiLine=true"]
+    main(["genre_timeline", *source, "--output", out_dir])
+    assert rows_of(warehouse.snapshot("genre_timeline").read()) == [(7, 2001, None, None, 1)]
