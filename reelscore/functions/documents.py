@@ -4,23 +4,24 @@
 wrong JSON type is missing, like an absent or null one, and harms nothing else.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StringType, StructType
 
 from reelscore.functions.columns import ColumnLike, as_column
 
-_END_KEY = "__end_of_text__"
-
 
 def with_json_object(rows: DataFrame, text: ColumnLike, name: str) -> DataFrame:
     """Add the variant column ``name``: the parsed ``text`` if it is exactly one JSON object, else null."""
     # The parser stops after the first value and overlooks what follows. A key that is slipped in before the
-    # text's last brace ends up in that value only if nothing follows.
-    mark = f'"{_END_KEY}":true}}'
+    # text's last brace ends up in that value only if nothing follows. It is new for every plan, so no text holds it.
+    end_key = f"end_{uuid.uuid4().hex}"
+    mark = f'"{end_key}":true}}'
     ending = F.when(as_column(text).rlike(r"\A\s*\{\s*\}"), mark).otherwise(f",{mark}")
     parsed = F.try_parse_json(F.regexp_replace(text, F.lit(r"\}[ \t\r\n]*\z"), ending))
-    complete = F.when(F.try_variant_get(name, f"$.{_END_KEY}", "boolean"), F.col(name))
+    complete = F.when(F.try_variant_get(name, f"$.{end_key}", "boolean"), F.col(name))
     for step in (parsed, complete):
         # As generator output, a step is not copied into every filter and field that uses it.
         rows = rows.withColumn(name, F.explode(F.array(step)))

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.dates import decade, release_year
 from reelscore.functions.text import search_query, title_key
-from reelscore.operators.joins import lookup_join
-from reelscore.plans.relations import IS_COMPLETE, by_genre, join_by_title, read_soundtracks
-from reelscore.sources.inputs import read_tables
+from reelscore.plans.relations import IS_COMPLETE, by_genre, read_soundtracks
+from reelscore.sources.inputs import DataDir, read_tables
 
 
 def coverage_funnel(movies: DataFrame, search_results: DataFrame, hits: DataFrame, soundtracks: DataFrame) -> DataFrame:
@@ -19,23 +18,26 @@ def coverage_funnel(movies: DataFrame, search_results: DataFrame, hits: DataFram
         .agg(F.expr("bool_or(NOT logged) AS has_results"), F.expr("bool_or(logged) AS has_hit"))
     )
     stored = soundtracks.groupBy(title_key("Movie_Title")).agg(F.expr(f"bool_or({IS_COMPLETE}) AS has_complete"))
-    dated = movies.select("movie_id", "title", "genre_ids", decade(release_year()).alias("decade"))
-    with_stored = join_by_title(dated, stored, "left").select("*", search_query("title"))
+    # Counted first, even the most common title has only one row per genre and decade in the joins.
+    dated = by_genre(movies.select("title", "genre_ids", decade(release_year()).alias("decade")))
+    titles = dated.groupBy("title", "genre_id", "decade").count().select("*", title_key("title"), search_query("title"))
+    stages = {
+        "movie_count": "true",
+        "with_results": "has_results",
+        "with_hit": "has_hit",
+        "with_soundtrack": "has_complete IS NOT NULL",
+        "with_complete": "has_complete",
+    }
     return (
-        by_genre(lookup_join(with_stored, searched, "query", "left", salt_by="movie_id"))
+        titles.join(stored, "title_lower", "left")
+        .join(searched, "query", "left")
         .groupBy("genre_id", "decade")
-        .agg(
-            F.count("*").alias("movie_count"),
-            F.count_if("has_results").alias("with_results"),
-            F.count_if("has_hit").alias("with_hit"),
-            F.count("has_complete").alias("with_soundtrack"),
-            F.count_if("has_complete").alias("with_complete"),
-        )
+        .agg(*(F.expr(f"sum(IF({reached}, count, 0)) AS {name}") for name, reached in stages.items()))
         .withColumn("coverage", F.expr("with_soundtrack / movie_count"))
     )
 
 
-def soundtrack_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def soundtrack_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show per genre and decade how many movies reach each stage from search to a complete soundtrack."""
     tables = read_tables(spark, data_dir, "movies", "search_results", "movie_albums")
     return coverage_funnel(*tables, read_soundtracks(spark, data_dir))

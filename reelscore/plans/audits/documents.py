@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.albums import DETAIL_SOURCES, list_length, timed_durations
 from reelscore.plans.ingest.enrich import catalog_details
-from reelscore.sources.inputs import read_table, read_tables
+from reelscore.sources.inputs import DataDir, read_table, read_tables
 
 
 def stale_documents(documents: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -53,11 +53,11 @@ def doubtful_track_lists(documents: DataFrame) -> DataFrame:
     return judged.where("problem IS NOT NULL")
 
 
-def stale_soundtracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_soundtracks(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the stored documents that no longer agree with the album catalog, and which fields changed."""
     return stale_documents(*read_tables(spark, data_dir, "soundtracks_raw", "album_catalog"))
 
 
-def track_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_list_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find soundtracks whose total duration cannot be trusted, and say why."""
     return doubtful_track_lists(read_table(spark, data_dir, "soundtracks_raw"))

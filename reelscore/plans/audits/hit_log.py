@@ -8,7 +8,7 @@ from reelscore.functions.text import search_query, title_key
 from reelscore.operators.graph.components import connected_components
 from reelscore.operators.joins import lookup_join
 from reelscore.plans.relations import with_album_id
-from reelscore.sources.inputs import read_table, read_tables
+from reelscore.sources.inputs import DataDir, read_table, read_tables
 
 
 def contested_albums(hits: DataFrame) -> DataFrame:
@@ -78,16 +78,16 @@ def tangles(hits: DataFrame) -> DataFrame:
     return albums.selectExpr("substr(node, 2) AS album_id", "component_id", "album_count", "title_count")
 
 
-def shared_albums(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_albums(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find albums that several titles hit, and the one title that keeps each while the others lose it."""
     return contested_albums(read_table(spark, data_dir, "movie_albums"))
 
 
-def search_hit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_hit_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare each title's last logged album with today's ranking, to see which need searching again."""
     return drifted_hits(*read_tables(spark, data_dir, "movie_albums", "search_results"))
 
 
-def title_album_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_album_components(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group albums and titles that shared hits tangle together, so that each tangle is checked as a whole."""
     return tangles(read_table(spark, data_dir, "movie_albums"))

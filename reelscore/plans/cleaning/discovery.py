@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscore.sources.inputs import read_lines
+from reelscore.sources.inputs import DataDir, read_lines
 
 JSON_TYPES = {
     dict: "object",
@@ -68,6 +68,6 @@ def field_census(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
-def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_document_schema(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List every field path of the schemaless export with each type it takes, and how often."""
     return field_census(read_lines(spark, data_dir), "line")

@@ -14,8 +14,9 @@ from reelscore.functions.documents import (
 )
 from reelscore.operators.ranking import first_per_group
 from reelscore.plans.stores import current_documents
+from reelscore.scratch import checkpoint, stage
 from reelscore.sources import schemas
-from reelscore.sources.inputs import read_lines
+from reelscore.sources.inputs import DataDir, read_lines
 from reelscore.sources.tables import Warehouse
 
 
@@ -57,21 +58,23 @@ def documents_to_import(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def clean_soundtrack_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_soundtrack_lines(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Flatten every line that is a JSON object into a clean table, and quarantine all other lines."""
     parsed = parse_lines(read_lines(spark, data_dir))
+    verdict = F.expr("IF(document IS NULL, line, NULL) AS line"), F.expr("document IS NULL AS broken")
+    judged = stage(parsed.select("line_no", *clean_fields(), *verdict))
     clean, _ = Warehouse(spark, out_dir).publish(
-        clean_lines=parsed.where("document IS NOT NULL").select("line_no", *clean_fields()),
-        quarantined_lines=parsed.where("document IS NULL").select("line_no", "line"),
+        clean_lines=judged.where("NOT broken").drop("line", "broken"),
+        quarantined_lines=judged.where("broken").select("line_no", "line"),
     )
     return clean
 
 
-def import_soundtrack_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def import_soundtrack_lines(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Add the export's albums to the store without touching its newer documents, and list each origin."""
     warehouse = Warehouse(spark, out_dir)
     before = current_documents(warehouse, data_dir)
-    parsed = parse_lines(read_lines(spark, data_dir))
+    parsed = checkpoint(parse_lines(read_lines(spark, data_dir)))
     after, _ = warehouse.publish(
         soundtracks_raw=before.unionByName(documents_to_import(parsed, before)),
         import_rejects=lines_without_album(parsed),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelscore.operators.ordered import asof_join, scan_groups
 from reelscore.plans.relations import with_album_id
 from reelscore.plans.responses.parsing import popularity_readings
-from reelscore.sources.inputs import read_responses, read_table
+from reelscore.sources.inputs import DataDir, read_responses, read_table
 from reelscore.sources.tables import Warehouse
 
 
@@ -47,12 +47,12 @@ def popularity_at_search(hits: DataFrame, responses: DataFrame) -> DataFrame:
     return known.selectExpr("seq", "album_id", "response_id", "requested_at AS read_at", "popularity")
 
 
-def album_popularity_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def album_popularity_history(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Write the periods during which each album's popularity stayed the same."""
     periods = popularity_periods(read_responses(spark, data_dir))
     return Warehouse(spark, out_dir).snapshot("album_popularity_history").write(periods)
 
 
-def hit_popularity_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def hit_popularity_asof(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Attach to each search hit its album's popularity as last known at the time of the search."""
     return popularity_at_search(read_table(spark, data_dir, "movie_albums"), read_responses(spark, data_dir))

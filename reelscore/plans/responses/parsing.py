@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 
 from reelscore.functions.albums import list_length, total_duration
 from reelscore.functions.documents import integer_at, typed_at, with_json_object
+from reelscore.scratch import stage
 from reelscore.sources import schemas
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import DataDir, read_table
 from reelscore.sources.tables import Warehouse
 
 
@@ -31,17 +32,21 @@ def popularity_readings(responses: DataFrame) -> DataFrame:
 
 
 def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct responses as typed albums, and as failures with an ``outcome`` and their raw body."""
-    successes = with_document(responses.where("http_status = 200").dropDuplicates(["response_id"]))
-    albums = successes.where("document IS NOT NULL").select(
-        "response_id", "album_id", "requested_at", *catalog_fields()
-    )
-    outcome = F.expr("CASE http_status WHEN 200 THEN 'bad_body' WHEN 404 THEN 'not_found' ELSE 'failed' END")
-    failures = with_document(responses).where("document IS NULL").drop("document").dropDuplicates(["response_id"])
-    return albums, failures.withColumn("outcome", outcome)
+    """The distinct responses as typed albums, and as failures with an ``outcome`` and their raw body.
 
+    Each body is parsed once, now; both results read their part of what that wrote.
+    """
+    outcome = """CASE WHEN document IS NOT NULL THEN 'ok' WHEN http_status = 200 THEN 'bad_body'
+                      WHEN http_status = 404 THEN 'not_found' ELSE 'failed' END AS outcome"""
+    judged = with_document(responses.dropDuplicates(["response_id"]))
+    judged = judged.withColumn("body", F.expr("IF(document IS NULL, body, NULL)"))
+    parsed = stage(judged.select(*responses.columns, *catalog_fields(), F.expr(outcome)), "outcome")
+    fields = StructType.fromDDL(schemas.ALBUM_CATALOG).names
+    albums = parsed.where("outcome = 'ok'").select("response_id", "album_id", "requested_at", *fields)
+    return albums, parsed.where("outcome != 'ok'").drop(*fields)
 
-def parse_album_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def parse_album_responses(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Write the service log as typed albums, quarantine failed and broken responses, and list both."""
     albums, failures = split_responses(read_table(spark, data_dir, "album_responses"))
     albums, failures = Warehouse(spark, out_dir).publish(parsed_responses=albums, quarantined_responses=failures)

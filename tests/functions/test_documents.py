@@ -15,6 +15,11 @@ def test_only_exactly_one_object_is_a_document(spark):
     assert read(spark, integer_at("doc", "$.a"), whole + broken) == [1] * len(whole) + [None] * len(broken)
 
 
+def test_no_key_of_the_text_is_taken_for_the_parsers_end_mark(spark):
+    texts = ['{"__end_of_text__": true, "a": 1}', '{"__end_of_text__": true, "a": 1} trailing']
+    assert read(spark, integer_at("doc", "$.a"), texts) == [1, None]
+
+
 def test_an_empty_object_is_a_document(spark):
     texts = frame(spark, "text string", [("{}",), (" { } ",), ("{}{}",), ("{} }",), ("null",), ("7",)])
     assert with_json_object(texts, "text", "doc").where("doc IS NOT NULL").count() == 2

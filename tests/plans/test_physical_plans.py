@@ -1,8 +1,10 @@
 """Properties of the physical plans that small data cannot reveal through results."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from reelscore.jobs import all_jobs
 from reelscore.plans.composers.careers import summarize_careers
 from reelscore.plans.genres.soundtracks import avg_track_count, composer_mentions, track_averages
 from reelscore.plans.genres.stats import genre_stats
@@ -47,6 +49,35 @@ def test_a_body_is_parsed_once(spark, data):
     assert executed_plan(popularity_readings(read_table(spark, data, "album_responses"))).count("parseJson") == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "limits"),
+    [
+        ("parse_album_responses", {"album_responses.parquet": 1, "parseJson": 1}),
+        ("clean_soundtrack_lines", {"soundtrack_lines.parquet": 1, "parseJson": 1}),
+        ("genre_report", {"movies.parquet": 3, "soundtracks_raw.parquet": 1}),
+        ("enrich_albums", {"movie_albums.parquet": 4, "album_catalog.parquet": 2, "soundtracks_raw.parquet": 1}),
+        ("soundtrack_coverage", {"movies.parquet": 1}),
+    ],
+)
+def test_inputs_are_scanned_and_parsed_few_times(spark, data, monkeypatch, name, limits):
+    plans = []
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+
+    def recording(action, rows_in):
+        return lambda target, *given, **options: record(rows_in(target)) or action(target, *given, **options)
+
+    rows_type = type(spark.range(0))
+    monkeypatch.setattr(rows_type, "checkpoint", recording(rows_type.checkpoint, lambda rows: rows))
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(
+            DataFrameWriter, method, recording(getattr(DataFrameWriter, method), lambda writer: writer._df)
+        )
+    record(all_jobs()[name](spark, data))
+    assert {text: "".join(plans).count(text) for text in limits} == limits
+
+
 def test_a_title_with_ten_billion_pairs_is_never_expanded(spark):
     count = 100_000
     movies = spark.range(count).selectExpr(
