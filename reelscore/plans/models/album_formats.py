@@ -1,19 +1,16 @@
 """Sorting albums into formats, such as scores, song collections and singles, by k-means."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.functions.albums import timed_durations, total_duration
+from reelscore.operators.kmeans import fit_centres, nearest_centre
 from reelscore.scratch import checkpoint
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import DataDir, read_table
 from reelscore.sources.tables import Warehouse
 
 FORMAT_COUNT = 5
 AXES = ("timed_tracks", "mean_duration_ms")
-# Width of the grid cells that stand in for the albums during training, in standard deviations.
-CELL_WIDTH = 0.02
 
 
 def album_shapes(catalog: DataFrame) -> DataFrame:
@@ -39,29 +36,14 @@ def with_point(shapes: DataFrame) -> DataFrame:
     return shapes.withColumn("point", F.array(*coordinates))
 
 
-def train(points: DataFrame, clusters: int) -> KMeansModel:
-    """Run weighted k-means on the occupied cells of a fine grid instead of on the albums.
-
-    One pass reduces any catalog to some thousand cells, so the iterations cost nothing at scale. In one
-    sorted partition, they also give the same centres however the input was partitioned.
-    """
-    cell = F.transform("point", lambda coordinate: F.rint(coordinate / CELL_WIDTH) * CELL_WIDTH)
-    cells = points.groupBy(cell.alias("cell")).count().repartition(1).sortWithinPartitions("cell")
-    examples = checkpoint(cells.select(array_to_vector("cell").alias("features"), "count"))
-    return KMeans(k=clusters, weightCol="count", maxIter=100, tol=1e-3, seed=1, predictionCol="cluster").fit(examples)
-
-
 def assign_formats(catalog: DataFrame, clusters: int = FORMAT_COUNT) -> DataFrame:
-    """The ``album_shapes`` with their ``point`` and the number of their ``cluster``."""
+    """The ``album_shapes`` with their ``point`` and the number of their ``cluster``, which ascends with track count."""
     points = with_point(checkpoint(album_shapes(catalog)))
-    # MLlib's k-means fails unless there are two different points.
-    if points.where("point != array(0D, 0D)").isEmpty():
-        return points.withColumn("cluster", F.lit(0))
-    return train(points, clusters).transform(points.withColumn("features", array_to_vector("point"))).drop("features")
+    return points.withColumn("cluster", nearest_centre("point", fit_centres(points, clusters)))
 
 
 def cluster_albums(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = FORMAT_COUNT
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, clusters: int = FORMAT_COUNT
 ) -> DataFrame:
     """Sort albums into formats by their number and length of tracks, and write each format's centre and size."""
     assigned = assign_formats(read_table(spark, data_dir, "album_catalog"), clusters)

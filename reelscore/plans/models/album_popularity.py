@@ -10,10 +10,12 @@ from reelscore.operators.joins import lookup_join
 from reelscore.plans.models.training import held_out, report_quality, save_and_reload, with_blank_examples
 from reelscore.plans.relations import genre_set, read_movies_and_soundtracks, with_score
 from reelscore.scratch import checkpoint
+from reelscore.sources.inputs import DataDir
 from reelscore.sources.tables import Warehouse
 
 NAME = "album_popularity"
 LOWEST_SCORE, HIGHEST_SCORE = 0.0, 100.0
+# Genres are hashed into this many features; two that share one also share their effect.
 GENRE_SLOTS = 256
 MEASURES = {
     "rating": "IF(vote_count = 0, NULL, vote_average)",
@@ -23,23 +25,23 @@ MEASURES = {
 }
 
 
-def with_features(movies: DataFrame) -> DataFrame:
+def with_features(movies: DataFrame, genre_slots: int) -> DataFrame:
     """Add the ``features`` vector: the ``MEASURES``, a flag for each that is missing, and the genres."""
     numbers = {}
     for name, measure in MEASURES.items():
         numbers[f"_{name}"] = F.expr(f"coalesce(double({measure}), 0)")
         numbers[f"_no_{name}"] = F.expr(f"double(({measure}) IS NULL)")
     described = movies.select("*", release_year().alias("year"), genre_set()).withColumns(numbers)
-    hashed = HashingTF(inputCol="genre_set", outputCol="_genres", numFeatures=GENRE_SLOTS).transform(described)
+    hashed = HashingTF(inputCol="genre_set", outputCol="_genres", numFeatures=genre_slots).transform(described)
     assembled = VectorAssembler(inputCols=[*numbers, "_genres"], outputCol="features").transform(hashed)
     return assembled.select(*movies.columns, "features")
 
 
-def train(scored: DataFrame) -> LinearRegressionModel:
+def train(scored: DataFrame, genre_slots: int = GENRE_SLOTS) -> LinearRegressionModel:
     """Fit a ridge regression in one pass. Movies that share a title share one score, and one unit of weight."""
     weights = scored.groupBy("title_lower").agg(F.expr("1 / count(*) AS weight"))
     examples = lookup_join(scored, weights, "title_lower", salt_by="movie_id").selectExpr("*", "double(score) AS label")
-    examples = with_features(with_blank_examples(examples, (LOWEST_SCORE + HIGHEST_SCORE) / 2))
+    examples = with_features(with_blank_examples(examples, (LOWEST_SCORE + HIGHEST_SCORE) / 2), genre_slots)
     learner = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
     return learner.fit(checkpoint(examples.select("features", "label", "weight")))
 
@@ -47,18 +49,22 @@ def train(scored: DataFrame) -> LinearRegressionModel:
 def predict(model: LinearRegressionModel, movies: DataFrame) -> DataFrame:
     """Add ``predicted``, the expected popularity of each movie's soundtrack."""
     bounded = F.expr(f"round(least(greatest(prediction, {LOWEST_SCORE}D), {HIGHEST_SCORE}D), 3)")
-    return model.transform(with_features(movies)).select(*movies.columns, bounded.alias("predicted"))
+    described = with_features(movies, genre_slots=model.numFeatures - 2 * len(MEASURES))
+    return model.transform(described).select(*movies.columns, bounded.alias("predicted"))
 
 
-def predict_album_popularity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_album_popularity(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, genre_slots: int = GENRE_SLOTS
+) -> DataFrame:
     """Predict the soundtrack popularity of every movie, also of those that have no soundtrack yet.
 
-    The held-out error is reported next to that of always predicting the mean training score.
+    The held-out error is reported next to that of always predicting the mean training score. With many genres,
+    raise ``genre_slots``, the number of features that they are hashed into, to at most 4,000.
     """
     warehouse = Warehouse(spark, out_dir)
     movies = checkpoint(with_score(*read_movies_and_soundtracks(spark, data_dir)).select("*", held_out("movie_id")))
     training = movies.where("NOT held_out AND score IS NOT NULL")
-    predictions = predict(save_and_reload(train(training), warehouse, NAME), movies)
+    predictions = predict(save_and_reload(train(training, genre_slots), warehouse, NAME), movies)
 
     baseline = F.lit(training.agg(F.avg("score")).first()[0]).cast("double")
     quality = predictions.where("held_out AND score IS NOT NULL").agg(

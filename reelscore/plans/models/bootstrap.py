@@ -10,6 +10,7 @@ from reelscore.operators.joins import lookup_join
 from reelscore.operators.partitioning import spread
 from reelscore.plans.relations import by_genre, read_movies_and_soundtracks, with_score
 from reelscore.scratch import checkpoint
+from reelscore.sources.inputs import DataDir
 
 RESAMPLES = 1000
 CELLS_PER_SHARD = 2000
@@ -42,7 +43,7 @@ def slope_intervals(movies: DataFrame, soundtracks: DataFrame, resamples: int =
     )
 
 
-def bootstrap_genre_slope(spark: SparkSession, data_dir: str, resamples: int = RESAMPLES) -> DataFrame:
+def bootstrap_genre_slope(spark: SparkSession, data_dir: DataDir, resamples: int = RESAMPLES) -> DataFrame:
     """Put a 95% confidence interval on how much soundtrack popularity rises per rating point in each genre."""
     return slope_intervals(*read_movies_and_soundtracks(spark, data_dir), resamples)
 

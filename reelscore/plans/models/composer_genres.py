@@ -10,7 +10,7 @@ from reelscore.operators.ranking import top_per_group
 from reelscore.plans.models.training import held_out, report_quality
 from reelscore.plans.relations import by_genre, title_credits
 from reelscore.scratch import checkpoint
-from reelscore.sources.inputs import read_tables
+from reelscore.sources.inputs import DataDir, read_tables
 from reelscore.sources.tables import Warehouse
 
 NAME = "composer_genres"
@@ -61,7 +61,7 @@ def recommend(histories: DataFrame, genre_count: int = GENRE_COUNT) -> DataFrame
 
 
 def recommend_composer_genres(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, genre_count: int = GENRE_COUNT
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, genre_count: int = GENRE_COUNT
 ) -> DataFrame:
     """Recommend new genres to each composer, and report how often a hidden genre is among them."""
     warehouse = Warehouse(spark, out_dir)

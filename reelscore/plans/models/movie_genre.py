@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.functions.text import words
-from reelscore.operators.joins import lookup_join
+from reelscore.operators.joins import broadcast_if_small, lookup_join
 from reelscore.plans.models.training import held_out, report_quality
 from reelscore.plans.relations import by_genre, genre_set
 from reelscore.scratch import checkpoint
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import DataDir, read_table
 from reelscore.sources.tables import Warehouse
 
 NAME = "movie_genre"
-# The model chooses among this many of the most frequent genres.
-MAX_CLASSES = 100
 # A word counts as having been seen this many more times, in genres of the usual mix.
 SMOOTHING = 5.0
 # Evidence is stored in whole millionths, so that its sum does not depend on the order of the rows.
@@ -24,38 +22,44 @@ EVIDENCE_SCALE = 1_000_000
 
 
 def train(movies: DataFrame) -> DataFrame:
-    """The log-scale ``evidence`` of each ``word`` for each ``genre_id`` it was seen with.
+    """The log-scale ``evidence`` of each ``word`` for each ``genre_id`` it was seen with, and the genre's ``prior``.
 
-    The rows with a null word hold the genres' priors.
+    Every genre also has a row with a null word and no evidence.
     """
     examples = by_genre(movies)
-    shares = examples.groupBy("genre_id").agg((F.count("*") / max(examples.count(), 1)).alias("prior"))
-    classes = shares.orderBy(F.desc("prior"), "genre_id").limit(MAX_CLASSES)
+    shares = checkpoint(examples.groupBy("genre_id").agg((F.count("*") / max(examples.count(), 1)).alias("share")))
     seen = by_genre(movies.withColumn("word", F.explode(words("title")))).groupBy("word", "genre_id").count()
-    rows = seen.join(F.broadcast(classes), "genre_id").unionByName(classes, allowMissingColumns=True)
-    evidence = f"IF(word IS NULL, ln(prior), log1p(count / ({SMOOTHING} * prior)))"
-    return rows.selectExpr("word", "genre_id", f"bigint(round({evidence} * {EVIDENCE_SCALE})) AS evidence")
+    rows = lookup_join(seen, broadcast_if_small(shares), "genre_id").unionByName(shares, allowMissingColumns=True)
+    logs = {"prior": "ln(share)", "evidence": f"log1p(coalesce(count, 0) / ({SMOOTHING} * share))"}
+    scaled = (f"bigint(round({log} * {EVIDENCE_SCALE})) AS {name}" for name, log in logs.items())
+    return rows.selectExpr("word", "genre_id", *scaled)
 
 
 def predict(model: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add ``predicted_genre_id``: the genre with most evidence, ties to the lowest id."""
-    priors = dict(model.where("word IS NULL").select("genre_id", "evidence").take(MAX_CLASSES))
-    if not priors:
+    """Add ``predicted_genre_id``: the genre with the highest prior plus evidence, ties to the lowest id.
+
+    Of the genres that none of a title's words was seen with, only the most frequent can win. So a movie is scored
+    for that one and for those of its words, however many genres there are.
+    """
+    commonest = model.where("word IS NULL").orderBy(F.desc("prior"), "genre_id").first()
+    if commonest is None:
         return movies.withColumn("predicted_genre_id", F.lit(None).cast("int"))
 
-    # With one column per genre, a title's word makes one row and not one per genre.
-    per_word = model.where("word IS NOT NULL").groupBy("word").pivot("genre_id", list(priors)).sum("evidence")
-    totals = (f"struct(-({prior} + coalesce(sum(`{id_}`), 0)) AS doubt, {id_} AS id)" for id_, prior in priors.items())
-    title_words = movies.select("movie_id", F.explode_outer(words("title")).alias("word"))
+    title_words = movies.select("movie_id", F.explode(words("title")).alias("word"))
     likeliest = (
-        lookup_join(title_words, per_word, "word", "left", salt_by="movie_id")
+        lookup_join(title_words, model, "word", salt_by="movie_id")
+        .repartition("movie_id")
+        .groupBy("movie_id", "genre_id")
+        .agg(F.expr("-(max(prior) + sum(evidence)) AS doubt"))
         .groupBy("movie_id")
-        .agg(F.expr(f"array_min(array({', '.join(totals)})).id AS predicted_genre_id"))
+        .agg(F.expr("min(struct(doubt, genre_id)) AS best"))
     )
-    return movies.join(likeliest, "movie_id")
+    default = f"struct({-commonest.prior}L AS doubt, {commonest.genre_id} AS genre_id)"
+    scored = movies.join(likeliest, "movie_id", "left")
+    return scored.withColumn("predicted_genre_id", F.expr(f"least(best, {default}).genre_id")).drop("best")
 
 
-def predict_movie_genre(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_movie_genre(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Suggest a genre for every movie, and report how often it is right for the held-out ones."""
     warehouse = Warehouse(spark, out_dir)
     movies = read_table(spark, data_dir, "movies").select(

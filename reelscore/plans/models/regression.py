@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.dates import release_year
 from reelscore.plans.relations import read_movies_and_soundtracks, with_score
+from reelscore.sources.inputs import DataDir
 
 TERMS = {
     "rating": "vote_average",
@@ -40,7 +41,7 @@ def regress_scores(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
     return movies.sparkSession.createDataFrame(pa.Table.from_pylist(_solve(moments.first()), _RESULT))
 
 
-def popularity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def popularity_regression(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Fit soundtrack popularity to the movie's rating, votes, popularity and year by least squares."""
     return regress_scores(*read_movies_and_soundtracks(spark, data_dir))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelscore.plans.genres.timeline import yearly_totals
 from reelscore.scratch import checkpoint
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import DataDir, read_table
 
 LAST_KNOWN_YEAR = 2019
 HORIZON = 5
@@ -45,7 +45,7 @@ def forecast_releases(movies: DataFrame, last_known_year: int = LAST_KNOWN_YEAR,
 
 
 def forecast_genre_releases(
-    spark: SparkSession, data_dir: str, last_known_year: int = LAST_KNOWN_YEAR, horizon: int = HORIZON
+    spark: SparkSession, data_dir: DataDir, last_known_year: int = LAST_KNOWN_YEAR, horizon: int = HORIZON
 ) -> DataFrame:
     """Forecast each genre's yearly number of releases, next to what really happened."""
     return forecast_releases(read_table(spark, data_dir, "movies"), last_known_year, horizon)

@@ -12,7 +12,7 @@ from reelscore.operators.joins import lookup_join
 from reelscore.plans.models.training import held_out, report_quality, save_and_reload, with_blank_examples
 from reelscore.plans.relations import with_album_id
 from reelscore.scratch import checkpoint
-from reelscore.sources.inputs import read_tables
+from reelscore.sources.inputs import DataDir, read_tables
 from reelscore.sources.tables import Warehouse
 
 NAME = "hit_classifier"
@@ -65,7 +65,7 @@ def score(model: LogisticRegressionModel, described: DataFrame) -> DataFrame:
     return scored.select(*described.columns, F.round(vector_to_array("probability")[1], 4).alias("probability"))
 
 
-def classify_search_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def classify_search_hits(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Score every logged hit, and report the area under the ROC curve on the held-out verdicts."""
     warehouse = Warehouse(spark, out_dir)
     hits, labels, catalog = read_tables(spark, data_dir, "movie_albums", "hit_labels", "album_catalog")

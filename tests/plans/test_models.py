@@ -14,7 +14,7 @@ from reelscore.plans.models.release_forecast import forecast_genre_releases, for
 from reelscore.plans.models.search_hits import classify_search_hits
 from reelscore.plans.relations import read_movies_and_soundtracks
 from reelscore.sources.inputs import read_table
-from tests.support import assert_same_rows, frame, query_duckdb, records, rows_of
+from tests.support import assert_same_rows, at, frame, query_duckdb, records, rows_of
 
 
 @pytest.fixture
@@ -71,6 +71,24 @@ def test_popularity_predictions_beat_the_mean_on_unseen_titles(spark, data, out_
     assert quality.rmse < quality.baseline_rmse
 
 
+def test_held_out_scores_do_not_reach_the_popularity_model_and_reruns_agree(spark, make_data):
+    def predictions(held_out_score):
+        movies = [{"movie_id": n, "title": f"t{n}", "vote_average": n % 7.0, "genre_ids": [n % 3]} for n in range(40)]
+        albums = [(f"a{n}", f"t{n}", None, {"popularity": n if n % 5 else held_out_score}, None) for n in range(40)]
+        data = make_data(movies=movies, soundtracks_raw=albums)
+        return rows_of(predict_album_popularity(spark, data, genre_slots=16).drop("score"))
+
+    assert predictions(0) == predictions(100)
+
+
+def test_a_hit_has_a_verdict_only_if_its_judges_agree(spark, make_data):
+    judged = {1: [True, True], 2: [True, False], 3: [False, None], 4: [None], 6: [True, True, False], 7: []}
+    labels = [(seq, verdict) for seq, verdicts in judged.items() for verdict in verdicts]
+    data = make_data(movie_albums=[(seq, "Film", None, at()) for seq in judged], hit_labels=labels)
+    verdicts = dict(rows_of(classify_search_hits(spark, data).select("seq", "verdict")))
+    assert verdicts == {1: True, 2: None, 3: False, 4: None, 6: None, 7: None}
+
+
 def test_hit_probabilities_separate_held_out_verdicts(spark, data, out_dir, warehouse):
     hits = classify_search_hits(spark, data, out_dir).toPandas()
     assert len(hits) == len(records(data, "movie_albums")) and hits["probability"].between(0, 1).all()
@@ -107,6 +125,12 @@ def test_genre_predictions_ignore_case_and_held_out_movies(spark, make_data):
     assert (predicted[5], predicted[7], predicted[10]) == (24, -1, -1)
 
 
+def test_each_of_many_genres_can_be_predicted(spark, make_data):
+    movies = [{"movie_id": n, "title": f"Word{n // 5}", "genre_ids": [n // 5]} for n in range(600)]
+    predicted = rows_of(predict_movie_genre(spark, make_data(movies=movies)))
+    assert {row[0]: row[3] for row in predicted} == {n: n // 5 for n in range(600)}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_album_formats_are_tight_and_repeat(spark, data_root, out_dir, warehouse, scale):
     result = cluster_albums(spark, str(data_root / scale), out_dir)
