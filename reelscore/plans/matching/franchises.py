@@ -10,35 +10,35 @@ from reelscore.operators.joins import lookup_join
 from reelscore.operators.ordered import scan_groups
 from reelscore.operators.ranking import first_per_group
 from reelscore.plans.matching.pairs import nearest_soundtracks
-from reelscore.scratch import checkpoint
-from reelscore.sources.inputs import read_tables
+from reelscore.scratch import checkpoint, stage
+from reelscore.sources.inputs import DataDir, read_tables
 
 # The endings that mark a title as a sequel: "2", "Part II", ": Chapter 3", "Returns" and the like.
 SEQUEL_ENDING = (
     r"(?i)[\s:,-]+(?:(?:part|chapter|episode|vol\.?)\s+)?"
     r"(?:[2-9]|1[0-2]|ii|iii|iv|v|vi|vii|viii|ix|returns|reloaded|revisited)\W*\z"
 )
+# What else a sequel may add to a title: a subtitle, a last word, or a first word other than an article.
+ADDITIONS = (r"(?::|\s[-–—]\s)[^:]*\z", r"\s\S+\s*\z", r"(?i)\A\W*+(?!(?:the|an?)\s)\S+\s")
+# Where genres and composers cannot tell, a longer title continues a shorter one for at most this many years.
+SEQUEL_YEARS = 12
 # Working titles, in plain form, which say nothing about the film.
 PLACEHOLDER_TITLES = ("", "untitled", "unknowntitle", "tba")
-# More films than this with the very same title are a coincidence rather than remakes.
-MAX_REMAKES = 5
+
+_GENRE_CUE, _COMPOSER_CUE = "'genre ' || genre", "'composer ' || lower(composer)"
 
 
 def distinct_films(movies: DataFrame) -> DataFrame:
-    """One row per title and release date, with the title's ``series_name``, its plain ``stem`` and ``is_sequel``."""
-    named = movies.where(has_text("title")).select(
-        "movie_id", "title", "release_date", F.regexp_replace("title", SEQUEL_ENDING, "").alias("series_name")
-    )
-    described = named.withColumns(
-        {
-            "plain_title": plain_form("title"),
-            "stem": plain_form("series_name"),
-            "is_sequel": F.expr("series_name != title"),
-            "released": release_day(),
-        }
+    """One row per title and release date, with its first ``genre`` and its ``bare_title``, without a sequel ending."""
+    described = movies.where(has_text("title")).select(
+        *("movie_id", "title", "release_date"),
+        plain_form("title").alias("plain_title"),
+        F.regexp_replace("title", SEQUEL_ENDING, "").alias("bare_title"),
+        F.get(F.array_compact("genre_ids"), 0).alias("genre"),
+        release_day().alias("released"),
     )
     films = checkpoint(first_per_group(described, ["plain_title", "release_date"], ["movie_id"]))
-    return films.where(~F.col("stem").isin(*PLACEHOLDER_TITLES))
+    return films.where(~F.col("plain_title").isin(*PLACEHOLDER_TITLES))
 
 
 def own_soundtracks(films: DataFrame, documents: DataFrame) -> DataFrame:
@@ -53,45 +53,99 @@ def own_soundtracks(films: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def find_franchises(movies: DataFrame, documents: DataFrame, max_remakes: int = MAX_REMAKES) -> DataFrame:
-    """The films that are part of a series, in order of release, with their soundtrack's popularity.
+def title_cues(films: DataFrame) -> DataFrame:
+    """What speaks for joining a stored title, its ``stem``: each ``cue`` with the ``series_genre`` it leads to.
+
+    The cues are the genres and composers of the title's films, and ``title`` if they have at most one genre.
+    """
+    cues = F.expr(f"explode(array_compact(array({_GENRE_CUE}, {_COMPOSER_CUE}, 'title'))) AS cue")
+    return (
+        films.where("bare_title = title")
+        .select(F.col("plain_title").alias("stem"), cues, "genre", F.year("released").alias("year"))
+        .groupBy("stem", "cue")
+        .agg(
+            F.min("genre").alias("series_genre"),
+            F.max("genre").alias("highest_genre"),
+            F.min("year").alias("since"),
+            F.max("year").alias("until"),
+        )
+        .where("cue != 'title' OR series_genre <=> highest_genre")
+    )
+
+
+def assign_series(films: DataFrame) -> DataFrame:
+    """The ``series`` that each ``movie_id`` belongs to, a plain title and a genre, and the film's ``series_name``.
 
-    Films belong together if their titles are equal apart from a sequel ending, case, accents and
-    punctuation. A title that more than ``max_remakes`` films share is too generic for that alone: its
-    films must also have the same composer. A franchise has the id and name of its earliest film.
+    A film joins the shortest stored title that its own begins or ends with, if they share the first genre or the
+    composer, or, where a genre is unknown, if it follows within ``SEQUEL_YEARS``. With an equal title or a sequel
+    ending, it needs none of that unless the title has films of several genres.
+    """
+    shortened = F.array("bare_title", *(F.regexp_replace("bare_title", addition, "") for addition in ADDITIONS))
+    names = films.select("*", F.explode(F.array_distinct(shortened)).alias("series_name"))
+    claims = checkpoint(names.withColumn("stem", plain_form("series_name")))
+    claims = claims.where(~F.col("stem").isin(*PLACEHOLDER_TITLES))
+
+    cued = claims.selectExpr("*", f"posexplode(array({_GENRE_CUE}, {_COMPOSER_CUE}, 'title')) AS (doubt, cue)")
+    follows = f"(genre IS NULL OR series_genre IS NULL) AND year(released) BETWEEN since AND until + {SEQUEL_YEARS}"
+    backed = lookup_join(cued, title_cues(films), ["stem", "cue"], salt_by="movie_id").where(
+        f"cue != 'title' OR series_name = bare_title OR {follows}"
+    )
+    # Numbered sequels form a series even if their original is not stored.
+    unbacked = claims.where("series_name = bare_title AND bare_title != title")
+    unbacked = unbacked.selectExpr("*", "genre AS series_genre", "3 AS doubt")
+    options = backed.unionByName(unbacked, allowMissingColumns=True)
+    chosen = first_per_group(options, ["movie_id"], [F.length("stem"), "doubt", "series_name"])
+    chosen = checkpoint(chosen.withColumn("series", F.struct("stem", "series_genre")))
+
+    # A sequel's sequel goes where that went.
+    onward = (
+        chosen.where("bare_title = title AND stem != plain_title")
+        .groupBy(F.expr("struct(plain_title AS stem, genre AS series_genre) AS series"))
+        .agg(F.min(F.struct("series", "series_name")).alias("onward"))
+    )
+    final = F.coalesce("onward", F.struct("series", "series_name")).alias("final")
+    followed = lookup_join(chosen, onward, "series", "left", salt_by="movie_id")
+    return followed.select("movie_id", final).select("movie_id", "final.*")
+
+
+def find_franchises(movies: DataFrame, documents: DataFrame) -> DataFrame:
+    """The films that share a series with another, by ``assign_series``, with their soundtrack's popularity.
+
+    Titles are compared without case, accents and punctuation. A film with a longer title than its series is a
+    ``sequel``; of the others the earliest is the ``original`` and the rest are ``remake``s. The original is the first
+    installment and gives the franchise its id and name, and the others follow in order of release.
     ``popularity_change`` compares a soundtrack with the latest earlier one in the series.
     """
     films = distinct_films(movies)
-    stems = films.groupBy("stem").agg(F.count("*").alias("films"), F.expr("count_if(NOT is_sequel) AS namesakes"))
-    related = checkpoint(lookup_join(films, stems.where("films > 1"), "stem", salt_by="movie_id"))
-    members = (
-        related.join(own_soundtracks(related, documents), "movie_id", "left")
-        .withColumn("circle", F.expr(f"IF(namesakes > {max_remakes:d}, lower(composer), '')"))
-        .where("circle IS NOT NULL")
-        .selectExpr("*", "released IS NULL AS undated", "1 AS entries")
+    films = stage(films.join(own_soundtracks(films, documents), "movie_id", "left"))
+    placed = films.join(assign_series(films), "movie_id")
+    placed = stage(placed.selectExpr("*", "series.stem != plain_title AS is_sequel", "released IS NULL AS undated"))
+
+    openers = placed.groupBy("series").agg(
+        F.expr("min(struct(is_sequel, undated, released, movie_id, series_name)) AS opener"), F.count("*").alias("size")
     )
-    keys, order = ["stem", "circle"], ["undated", "released", "movie_id"]
-    series = scan_groups(members, keys, order, sums=["entries"], carried=["Soundtrack_Popularity"])
-    openers = series.where("entries_before = 0 AND entries_total > 1").selectExpr(
-        *keys, "movie_id AS franchise_id", "trim(series_name) AS franchise"
+    members = lookup_join(placed, openers.where("size > 1"), "series", salt_by="movie_id").selectExpr(
+        "*", "opener.movie_id AS franchise_id", "opener.movie_id != movie_id AS follows", "1 AS entries"
     )
-    return lookup_join(series, openers, keys).selectExpr(
+    order = ["follows", "undated", "released", "movie_id"]
+    series = scan_groups(members, ["franchise_id"], order, sums=["entries"], carried=["Soundtrack_Popularity"])
+    return series.selectExpr(
         "franchise_id",
-        "franchise",
-        "entries_total AS franchise_size",
+        "trim(opener.series_name) AS franchise",
+        "size AS franchise_size",
         "entries_before + 1 AS installment",
-        "CASE WHEN is_sequel THEN 'sequel' WHEN entries_before = 0 THEN 'original' ELSE 'remake' END AS relation",
+        "CASE WHEN is_sequel THEN 'sequel' WHEN follows THEN 'remake' ELSE 'original' END AS relation",
         *("movie_id", "title", "released", "album_id", "composer", "Soundtrack_Popularity"),
         "try_subtract(Soundtrack_Popularity, Soundtrack_Popularity_before) AS popularity_change",
     )
 
 
-def group_franchises(spark: SparkSession, data_dir: str, max_remakes: int = MAX_REMAKES) -> DataFrame:
+def group_franchises(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group movies into franchises of sequels and remakes, to follow soundtrack popularity along a series."""
-    return find_franchises(*read_tables(spark, data_dir, "movies", "soundtracks_raw"), max_remakes)
+    return find_franchises(*read_tables(spark, data_dir, "movies", "soundtracks_raw"))
 
 
-def franchise_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def franchise_popularity_trend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show whether soundtracks gain or lose popularity with each further sequel or remake."""
     return (
         group_franchises(spark, data_dir)

@@ -55,15 +55,23 @@ def test_closest_titles_equal_a_comparison_with_every_movie(spark, data):
     assert_same_rows(fuzzy_title_match(spark, data), expected)
 
 
+def as_movies(films) -> list[dict]:
+    """Movies from a title, a year and optionally a genre each."""
+    return [
+        {"movie_id": number, "title": title, "release_date": year and f"{year}-01-01", "genre_ids": genres}
+        for number, (title, year, *genres) in enumerate(films)
+    ]
+
+
 @pytest.fixture
 def series(make_data):
     films = [("Élan", 2000), ("Élan", 2000), ("ELAN II", 2002), ("Élan: Part 3", 2004), ("Élan", 2020), ("Solo", 2000)]
     films += [("Untitled", 2000), ("Untitled", 2001), ("Blade 2049", 2017), ("Blade", 1998), (None, 2000)]
-    films += [("The Debt", year) for year in range(1950, 2010, 10)]
+    films += [("The Debt", 1950 + 10 * n, genre) for n, genre in enumerate([1, 2, 3, 4, None, None])]
     albums = [("Élan", 2000, "Ann", 50), ("élan: part 3", 2004, "Bob", 42)]
     albums += [("The Debt", 1950, "Cy", 10), ("The Debt", 1970, "Dee", 20), ("The Debt", 1990, "Cy", 30)]
     return make_data(
-        movies=[{"movie_id": n, "title": film[0], "release_date": f"{film[1]}-01-01"} for n, film in enumerate(films)],
+        movies=as_movies(films),
         soundtracks_raw=[
             (f"a{n}", title, {"release_date": str(year), "artists": [composer]}, {"popularity": popularity}, None)
             for n, (title, year, composer, popularity) in enumerate(albums)
@@ -89,3 +97,45 @@ def test_franchise_trend(spark, series):
         ("remake", 2, 1, 30.0, 1, 20.0),
         ("sequel", 3, 1, 42.0, 1, -8.0),
     ]
+
+
+def test_one_rule_holds_for_many_remakes_subtitles_and_undated_originals(spark, make_data):
+    comets = [*(("Comet", year) for year in range(1950, 2010, 10)), ("Comet 2", 2012), ("Comet 3", 2014)]
+    tides = [("Tide", None, 5), ("Tide: Low Water", 2001, 5), ("After Tide", 2003, 5), ("Tide: Low Water II", 2005)]
+    dated = [("Moss", 1990), ("Moss - The Thaw", 1993)]
+    unrelated = [
+        ("Tide: A Life", 2002, 9), ("Moss: Origins", 1960), ("Ash: Low Water", 2001, 5), ("Ash: Embers", 2002, 5)
+    ]
+    found = group_franchises(spark, make_data(movies=as_movies(comets + tides + dated + unrelated)))
+    relations = {}
+    for row in found.orderBy("installment").collect():
+        relations.setdefault(row.franchise, []).append(row.relation)
+    assert relations == {
+        "Comet": ["original", *["remake"] * 5, "sequel", "sequel"],
+        "Tide": ["original", "sequel", "sequel", "sequel"],
+        "Moss": ["original", "sequel"],
+    }
+
+
+def test_franchises_agree_with_human_verdicts(spark, data_root):
+    data = str(data_root / "sf0.1")
+    members = group_franchises(spark, data).collect()
+    film = {m["movie_id"]: (plain(m["title"] or ""), m["release_date"]) for m in records(data, "movies")}
+    by_film = {film[row.movie_id]: row for row in members}
+
+    def related(label):
+        first, second = (by_film.get(film.get(label[end])) for end in ("movie_id_a", "movie_id_b"))
+        return bool(first and second and first.franchise_id == second.franchise_id)
+
+    labels = records(data, "franchise_labels")
+    for verdict in (True, False):
+        agrees = [related(label) == verdict for label in labels if label["same_franchise"] is verdict]
+        assert sum(agrees) > 0.93 * len(agrees)
+
+    with_relation = {
+        name: {row.franchise_id for row in members if row.relation == name} for name in ("original", "remake")
+    }
+    assert with_relation["remake"] <= with_relation["original"]
+    titles = {title for title, _ in film.values()}
+    subtitled = [key for key in set(film.values()) if (key[0] or "").endswith("secondwind") and key[0][:-10] in titles]
+    assert sum(key in by_film and by_film[key].relation == "sequel" for key in subtitled) > 0.9 * len(subtitled) > 200
