@@ -45,8 +45,9 @@ def find_communities(teams: DataFrame, min_improvement: float = MIN_IMPROVEMENT)
 
 def _choose(seats: DataFrame, labels: DataFrame, total: float, seed: int) -> DataFrame:
     """Add each member's ``preferred`` community, and its ``surplus``, its part of the present modularity."""
-    volumes = labels.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("volume"))
-    options = lookup_join(_pulls(seats, labels, seed), volumes, "option")
+    present = labels.withColumnRenamed("community", "option")
+    volumes = present.groupBy("option").agg(F.sum("strength").alias("volume"))
+    options = lookup_join(_pulls(seats, labels, seed), volumes, "option", salt_by="member", hot_in=present)
     gain = f"pull - strength / {total}D * (volume - IF(option = community, strength, 0))"
     return options.groupBy("member", "strength", "community").agg(
         F.expr(f"max(struct({gain}, option)).option AS preferred"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscore.operators.graph.teams import memberships, strengths
-from reelscore.operators.joins import lookup_join
+from reelscore.operators.joins import PART_ROWS, lookup_join
 from reelscore.scratch import checkpoint, stage
 
 STEPS_PER_CHECKPOINT = 4
@@ -22,9 +22,12 @@ def pagerank(teams: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError(f"need 0 < damping < 1 and a positive tolerance, got {damping} and {tolerance}")
     # Every step shuffles the memberships, so names are replaced by numbers for the duration.
-    members = stage(strengths(teams).withColumn("id", F.monotonically_increasing_id()))
+    # A hub's memberships are cut into parts here, once, and its score is copied to each part in every step.
+    parts = F.ceil(F.col("teams") / PART_ROWS)
+    members = stage(strengths(teams).withColumns({"id": F.monotonically_increasing_id(), "parts": parts}))
     numbered = checkpoint(teams.where("size(members) > 1").withColumn("team", F.monotonically_increasing_id()))
-    seats = stage(lookup_join(memberships(numbered), members, "member", salt_by="team").select("team", "weight", "id"))
+    seats = lookup_join(memberships(numbered), members, "member", salt_by="team")
+    seats = stage(seats.selectExpr("team", "weight", "id", "pmod(xxhash64(team), parts) AS part"))
 
     count = max(members.count(), 1)
     teleport = (1 - damping) / count
@@ -32,7 +35,9 @@ def pagerank(teams: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     momentum = 1.0
     for step in itertools.count(1):
         state = _update(seats, state, teleport, damping).selectExpr(
-            "id", "strength", "update", f"{momentum}D * (update - previous) + previous AS score", "score AS previous"
+            *("id", "strength", "parts", "update"),
+            f"{momentum}D * (update - previous) + previous AS score",
+            "score AS previous",
         )
         momentum = 1 / (1 - damping**2 * (0.5 if step == 1 else momentum / 4))
         if step % STEPS_PER_CHECKPOINT == 0:
@@ -47,9 +52,9 @@ def _update(seats: DataFrame, state: DataFrame, teleport: float, damping: float)
     offer = F.expr("weight * score / strength")
     received = F.sum(offer).over(Window.partitionBy("team")) - offer
     return (
-        lookup_join(seats, state, "id", salt_by="team")
+        seats.join(state.withColumn("part", F.expr("explode(sequence(0L, parts - 1))")), ["id", "part"])
         .withColumn("received", received)
-        .groupBy("id", "strength", "score", "previous")
+        .groupBy("id", "strength", "parts", "score", "previous")
         .agg((teleport + damping * F.sum("received")).alias("update"))
     )
 

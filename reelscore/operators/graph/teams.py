@@ -24,20 +24,36 @@ def memberships(teams: DataFrame) -> DataFrame:
 
 
 def strengths(teams: DataFrame) -> DataFrame:
-    """Each linked ``member`` with its ``strength``, the total weight of its links."""
+    """Each linked ``member`` with its ``strength``, the total weight of its links, and its number of ``teams``."""
     linked = memberships(teams).where("size > 1")
-    return linked.groupBy("member").agg(F.expr("sum(weight * (size - 1)) AS strength"))
+    return linked.groupBy("member").agg(F.expr("sum(weight * (size - 1)) AS strength"), F.count("*").alias("teams"))
 
 
 def partner_counts(teams: DataFrame, small_team: int = SMALL_TEAM) -> DataFrame:
-    """Each linked ``member`` with its exact ``partner_count``."""
-    circles, reach = _large_team_reach(teams, small_team, ["weight"])
+    """Each linked ``member`` with its exact ``partner_count``.
+
+    A member's largest team counts by its size, and only the partners outside it are listed.
+    """
+    large = teams.where(F.size("members") > small_team)
+    circles, attended = _circles(large)
+    at_home = memberships(large).selectExpr("team AS home", "member AS partner")
+
+    away = attended.where("team != home")
+    strangers = _partners(away.select("home", "team").distinct(), large).join(at_home, ["home", "partner"], "left_anti")
+    visit = F.struct("home", "team").alias("visit")
+    strangers = checkpoint(strangers.select(visit, "partner"))
+    met = tiled_left_join(away.select(visit, "circle"), strangers, "visit", "circle", "partner")
+    met = checkpoint(met.select("circle", "partner").dropna().distinct())
+
     close = _small_team_links(teams, small_team).select("member", "partner").distinct()
-    only_close = lookup_join(close, circles, "member", "left").join(reach, ["circle", "partner"], "left_anti")
-    # A circle reaches its own members too, hence one fewer.
-    through_large = lookup_join(circles, reach.groupBy("circle").count(), "circle")
+    only_close = (
+        lookup_join(close, circles, "member", "left")
+        .join(met, ["circle", "partner"], "left_anti")
+        .join(at_home, ["home", "partner"], "left_anti")
+    )
+    through_large = lookup_join(circles, met.groupBy("circle").count(), "circle", "left", salt_by="member")
     parts = only_close.selectExpr("member", "1L AS partners").unionByName(
-        through_large.selectExpr("member", "count - 1 AS partners")
+        through_large.selectExpr("member", "home_size - 1 + coalesce(count, 0) AS partners")
     )
     return parts.groupBy("member").agg(F.sum("partners").alias("partner_count"))
 
@@ -47,23 +63,32 @@ def strong_links(
 ) -> DataFrame:
     """The links of at least ``min_weight``, as ``member`` < ``partner``, with the sums of the teams' measures.
 
-    Two members of large teams are only paired if those teams alone make the link strong, or if they also
-    share a small team. Everything that is listed is thus either a result or bounded by ``small_team``.
+    If a member's largest team is too light to make a link strong, every strong partner shares another team with it.
+    Partners are then listed from those other teams only, and the largest is looked up for each.
     """
     summed = ["weight", *measures]
-    circles, reach = _large_team_reach(teams, small_team, summed)
-    strong_reach = reach.where(F.col("weight") >= min_weight).select("circle", "partner")
-    strong_in_large = tiled_left_join(strong_reach, circles, "circle", "partner", "member").drop("circle")
-    candidates = (
-        _small_team_links(teams, small_team)
-        .unionByName(strong_in_large, allowMissingColumns=True)
-        .where("member < partner")
-        .groupBy("member", "partner")
-        .agg(*(F.sum(name).alias(f"small_{name}") for name in summed))
-    )
-    both = lookup_join(candidates, circles, "member", "left").join(reach, ["circle", "partner"], "left")
-    totals = (f"coalesce(small_{name}, 0) + coalesce({name}, 0) AS {name}" for name in summed)
-    return both.selectExpr("member", "partner", *totals).where(F.col("weight") >= min_weight)
+    large = teams.where(F.size("members") > small_team)
+    circles, attended = _circles(large)
+    light = large.where(F.col("weight") < min_weight)
+    at_light_home = light.selectExpr("team AS home", "explode(members) AS partner", *summed)
+
+    def totals(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in summed))
+
+    def add(rows: DataFrame, more: DataFrame, *keys: str) -> DataFrame:
+        both = rows.join(more.select(*keys, F.struct(*summed).alias("more")), list(keys), "left")
+        sums = {name: F.expr(f"coalesce({name}, 0) + coalesce(more.{name}, 0)") for name in summed}
+        return both.withColumns(sums).drop("more")
+
+    listed = attended.where(f"team != home OR home_weight >= {min_weight:d}").select("circle", "home", "team")
+    reach = checkpoint(totals(_partners(listed, large), "circle", "home", "partner"))
+    strong_reach = add(reach, at_light_home, "home", "partner").where(F.col("weight") >= min_weight)
+    strong_reach = checkpoint(strong_reach.select("circle", "partner"))
+    strong_in_large = tiled_left_join(strong_reach, circles.select("circle", "member"), "circle", "partner", "member")
+    pairs = _small_team_links(teams, small_team).unionByName(strong_in_large.drop("circle"), allowMissingColumns=True)
+    candidates = lookup_join(totals(pairs.where("member < partner"), "member", "partner"), circles, "member", "left")
+    links = add(add(candidates, reach, "circle", "partner"), at_light_home, "home", "partner")
+    return links.select("member", "partner", *summed).where(F.col("weight") >= min_weight)
 
 
 def _small_team_links(teams: DataFrame, small_team: int) -> DataFrame:
@@ -72,16 +97,21 @@ def _small_team_links(teams: DataFrame, small_team: int) -> DataFrame:
     return links.where("member != partner").drop("members")
 
 
-def _large_team_reach(teams: DataFrame, small_team: int, summed: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Each member's ``circle``, and every ``partner`` that a circle meets in large teams.
+def _circles(large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each member's ``circle`` and ``home``, its largest team; and every ``team`` that each circle attends.
 
     A circle is all members that are in exactly the same large teams, known by a 128-bit fingerprint of
     those. They meet the same partners there, which are therefore listed once per circle.
     """
-    large = teams.where(F.size("members") > small_team)
     seats = memberships(large)
     fingerprint = F.expr("struct(bit_xor(xxhash64(0, team)), bit_xor(xxhash64(1, team))) AS circle")
-    circles = checkpoint(seats.groupBy("member").agg(fingerprint))
-    attended = lookup_join(seats, circles, "member").select("circle", "team").distinct()
-    met = spread(attended.join(large, "team"), "circle", "team").withColumn("partner", F.explode("members"))
-    return circles, checkpoint(met.groupBy("circle", "partner").agg(*(F.sum(name).alias(name) for name in summed)))
+    largest = F.expr("max(struct(size AS home_size, team AS home, weight AS home_weight)) AS largest")
+    circles = checkpoint(seats.groupBy("member").agg(fingerprint, largest).select("member", "circle", "largest.*"))
+    attended = lookup_join(seats, circles, "member", salt_by="team").select("circle", "home", "home_weight", "team")
+    return circles, checkpoint(attended.distinct())
+
+
+def _partners(visits: DataFrame, large: DataFrame) -> DataFrame:
+    """Each row of ``visits`` once for every ``partner`` in its ``team``, with the team's measures."""
+    visited = spread(visits.join(large, "team"), *visits.columns)
+    return visited.withColumn("partner", F.explode("members")).drop("members")

@@ -43,12 +43,18 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = PREF
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", salt_by: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    salt_by: str | None = None,
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a table with one or a few rows per key.
 
     With ``salt_by``, a column that varies within a key, hot keys are found and salted. That reads the key
-    column once more, so it suits rows that come from a scan or a checkpoint.
+    column once more, so it suits rows that come from a scan or a checkpoint. For others, ``hot_in`` can be a
+    cheaper table with these columns in which the same keys are hot.
 
     In any case the join is one that adaptive execution can split. It does that only if both sides come
     straight from a shuffle and no later step relies on the join's partitioning, so not for a ``lookup``
@@ -58,7 +64,8 @@ def lookup_join(
     key_hash, salt = spare_names(rows, "key_hash", "salt")
     left, right = (side.withColumn(key_hash, F.xxhash64(*keys)) for side in (rows, lookup))
     if salt_by and not (is_small(rows) or is_small(lookup)):
-        left, right = _salt(left, right, hot_keys(left, key_hash, salt_by), salt_by, salt)
+        sampled = left if hot_in is None else hot_in.withColumn(key_hash, F.xxhash64(*keys))
+        left, right = _salt(left, right, hot_keys(sampled, key_hash, salt_by), salt_by, salt)
         keys.append(salt)
     return left.join(right, [key_hash, *keys], how).drop(key_hash, salt)
 

@@ -2,18 +2,18 @@
 
 Two similar sets with a small overlap differ in very few elements, so each side can list the subsets that
 may be that overlap, and only equal subsets meet. Sets with a large overlap have too many such subsets, but
-they must share one of their few rarest elements (prefix filtering). Either way, a frequent element such
-as the word "the" is not enough to bring two short sets together.
+they must share two of their few rarest elements (prefix filtering). Either way, one common element is not
+enough to bring two sets together.
 """
 
 import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.operators.joins import lookup_join
+from reelscore.operators.joins import lookup_join, tiled_left_join
 from reelscore.scratch import checkpoint
 
 # Pairs that differ in at most this many elements are found through their common subset.
@@ -35,13 +35,7 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
     signatures = _subset_signatures(sets, threshold)
     if threshold < 1:
         signatures = signatures.unionByName(_prefix_signatures(sets, threshold))
-    candidates = (
-        signatures.where("is_left")
-        .selectExpr("signature", "id AS left_id")
-        .join(signatures.where("NOT is_left").selectExpr("signature", "id AS right_id"), "signature")
-        .select("left_id", "right_id")
-        .distinct()
-    )
+    candidates = candidate_pairs(checkpoint(signatures), threshold)
     compared = (
         candidates.join(sets.where("is_left").selectExpr("id AS left_id", "items AS left_set"), "left_id")
         .join(sets.where("NOT is_left").selectExpr("id AS right_id", "items AS right_set"), "right_id")
@@ -52,6 +46,23 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
     return similar.selectExpr("left_set", "right_set", "shared / either AS similarity")
 
 
+def candidate_pairs(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """The distinct ``left_id`` and ``right_id`` with a common signature that leaves room for enough shared elements.
+
+    ``most_shared`` bounds the overlap by a set's size and by the signature's place in it.
+    """
+    left, right = (
+        signatures.where(F.col("is_left") == (side == "left")).select(
+            "signature", *(F.col(name).alias(f"{side}_{name}") for name in ("id", "size", "most_shared"))
+        )
+        for side in ("left", "right")
+    )
+    most = "least(left_most_shared, right_most_shared)"
+    possible = _reaches(most, f"left_size + right_size - {most}", threshold)
+    met = tiled_left_join(left, right, "signature", "left_id", "right_id")
+    return met.where(possible).select("left_id", "right_id").distinct()
+
+
 def _large_overlap(threshold: Fraction) -> int:
     """The smallest overlap at which similar sets can differ in more than ``MAX_DROPPED`` elements."""
     return math.ceil((MAX_DROPPED + 1) * threshold / (1 - threshold))
@@ -76,20 +87,30 @@ def _subset_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
         reduce(DataFrame.unionByName, levels)
         .withColumn("added", F.expr(f"explode(sequence(0, {MAX_DROPPED} - dropped))"))
         .where(_reaches("size(subset)", "size(subset) + dropped + added", threshold))
-        .selectExpr("id", "is_left", f"xxhash64(subset, {outside}) AS signature")
+        .withColumns({"size": F.expr("size(subset) + dropped"), "most_shared": F.size("subset")})
+        .selectExpr("id", "is_left", "size", "most_shared", f"xxhash64(subset, {outside}) AS signature")
     )
 
 
 def _prefix_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One signature for each of a large set's rarest elements, one more than a similar set can lack."""
+    """One signature for each two elements of a large set that may be the rarest two it shares with a similar set.
+
+    At a threshold so low that one shared element can be enough, the signatures are single elements.
+    """
     large = sets.where(F.size("items") >= _large_overlap(threshold))
-    elements = large.selectExpr("id", "is_left", "size(items) AS size", "explode(items) AS item")
-    rarer = F.row_number().over(Window.partitionBy("id").orderBy("count", "item")) - 1
+    elements = large.selectExpr("id", "is_left", "explode(items) AS item")
+    counted = lookup_join(elements, elements.groupBy("item").count(), "item", salt_by="id")
+    rarest_first = F.expr("sort_array(collect_list(struct(count, item))).item AS items")
+    by_rarity = counted.groupBy("id", "is_left").agg(rarest_first)
+
+    rarer_shared = min(_large_overlap(threshold) - 1, 1)
+    firsts = "slice(items, 1, place)" if rarer_shared else "array(second)"
     return (
-        lookup_join(elements, elements.groupBy("item").count(), "item")
-        .withColumn("rarer", rarer)
-        .where(_reaches("size - rarer", "size", threshold))
-        .selectExpr("id", "is_left", "xxhash64(item) AS signature")
+        by_rarity.selectExpr("*", "size(items) AS size", "posexplode(items) AS (place, second)")
+        .withColumn("most_shared", F.expr(f"size - place + {rarer_shared}"))
+        .where(_reaches("most_shared", "size", threshold))
+        .withColumn("first", F.explode(F.expr(firsts)))
+        .selectExpr("id", "is_left", "size", "most_shared", "xxhash64(first, second) AS signature")
     )
 
 

@@ -7,7 +7,7 @@ from reelscore.functions.dates import release_year
 from reelscore.functions.text import title_key
 from reelscore.operators.joins import lookup_join
 from reelscore.plans.relations import by_genre_and_overall, title_credits
-from reelscore.sources.inputs import read_tables
+from reelscore.sources.inputs import DataDir, read_tables
 
 
 def summarize_careers(movies: DataFrame, documents: DataFrame) -> DataFrame:
@@ -47,6 +47,6 @@ def summarize_careers(movies: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def composer_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+def composer_careers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Summarise each composer's film work: albums, movies, active years, average rating and main genre."""
     return summarize_careers(*read_tables(spark, data_dir, "movies", "soundtracks_raw"))

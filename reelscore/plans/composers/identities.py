@@ -12,7 +12,7 @@ from reelscore.operators.ranking import top_per_group
 from reelscore.plans.genres.soundtracks import COMPOSER_COUNT
 from reelscore.plans.relations import title_credits, title_genres
 from reelscore.scratch import checkpoint
-from reelscore.sources.inputs import read_tables
+from reelscore.sources.inputs import DataDir, read_tables
 
 # Generational suffixes, which credits add and omit freely.
 NAME_SUFFIX = r"(?i)[,\s]+(?:jr|sr|ii|iii|iv)\.?\s*\z"
@@ -30,13 +30,13 @@ def album_credits(catalog: DataFrame, documents: DataFrame) -> DataFrame:
     return lists.selectExpr("album_id", "explode(names) AS credit").where("credit != ''").distinct()
 
 
-def typo_links(names: DataFrame) -> DataFrame:
+def typo_links(names: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH) -> DataFrame:
     """Link each rare ``name`` to the most credited name one edit away.
 
     A name gets at most one link, always to a more common one, so a typo that lies between two established
     names does not merge them.
     """
-    long_names = names.where(F.length("name") >= MIN_TYPO_LENGTH)
+    long_names = names.where(F.length("name") >= min_typo_length)
     near = (
         near_texts(long_names.select("name"), long_names.select("name"), max_edits=1)
         .join(names.selectExpr("name AS probe", "albums AS probe_albums"), "probe")
@@ -53,7 +53,7 @@ def typo_links(names: DataFrame) -> DataFrame:
     )
 
 
-def resolve_identities(catalog: DataFrame, documents: DataFrame) -> DataFrame:
+def resolve_identities(catalog: DataFrame, documents: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH) -> DataFrame:
     """Map every ``credit`` to a ``composer``, the most credited spelling of the same person.
 
     ``variant`` says how the credit differs from that: ``same``, ``spelling`` (case, accents, spacing or
@@ -69,7 +69,7 @@ def resolve_identities(catalog: DataFrame, documents: DataFrame) -> DataFrame:
         .withColumn("has_suffix", F.col("credit").rlike(NAME_SUFFIX))
     )
     names = spellings.groupBy("name").agg(F.sum("credit_albums").alias("albums"))
-    merged = connected_components(typo_links(names)).withColumnRenamed("node", "name")
+    merged = connected_components(typo_links(names, min_typo_length)).withColumnRenamed("node", "name")
     people = spellings.join(merged, "name", "left").withColumn("person", F.coalesce("component", "name"))
 
     usual = F.expr("min(struct(-credit_albums, length(credit), credit, name, has_suffix)) AS usual")
@@ -105,12 +105,17 @@ def leading_people(
     return ranked.select("genre_id", "rank", "composer", "movie_count")
 
 
-def resolve_composer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the spellings, typos and suffix variants of artist credits, so that rankings count people."""
-    return resolve_identities(*read_tables(spark, data_dir, "album_catalog", "soundtracks_raw"))
+def resolve_composer_identities(
+    spark: SparkSession, data_dir: DataDir, min_typo_length: int = MIN_TYPO_LENGTH
+) -> DataFrame:
+    """Merge the spellings, typos and suffix variants of artist credits, so that rankings count people.
+
+    Names of fewer than ``min_typo_length`` letters are never taken for typos of each other.
+    """
+    return resolve_identities(*read_tables(spark, data_dir, "album_catalog", "soundtracks_raw"), min_typo_length)
 
 
-def top_composer_identities(spark: SparkSession, data_dir: str, composer_count: int = COMPOSER_COUNT) -> DataFrame:
+def top_composer_identities(spark: SparkSession, data_dir: DataDir, composer_count: int = COMPOSER_COUNT) -> DataFrame:
     """Rank each genre's composers as people, where ``top_composers`` ranks pieces of credit text."""
     movies, catalog, documents = read_tables(spark, data_dir, "movies", "album_catalog", "soundtracks_raw")
     return leading_people(movies, documents, resolve_identities(catalog, documents), composer_count)

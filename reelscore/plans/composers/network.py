@@ -10,7 +10,7 @@ from reelscore.operators.graph.pagerank import pagerank
 from reelscore.operators.graph.teams import memberships, partner_counts, strong_links
 from reelscore.operators.joins import lookup_join
 from reelscore.scratch import checkpoint
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import DataDir, read_table
 
 
 def line_ups(catalog: DataFrame) -> DataFrame:
@@ -61,21 +61,21 @@ def circles(teams: DataFrame) -> DataFrame:
     return named.selectExpr("member AS artist", "strength AS link_weight", "name AS community", "community_size")
 
 
-def composer_collaborations(spark: SparkSession, data_dir: str, min_albums: int = 2) -> DataFrame:
+def composer_collaborations(spark: SparkSession, data_dir: DataDir, min_albums: int = 2) -> DataFrame:
     """Find the artists who repeatedly share albums, and how close each partnership is."""
     return partnerships(line_ups(read_table(spark, data_dir, "album_catalog")), min_albums)
 
 
-def composer_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def composer_pagerank(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rank artists by their influence in the network of shared credits."""
     return influence(line_ups(read_table(spark, data_dir, "album_catalog")))
 
 
-def composer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def composer_distance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the degrees of separation between the best-connected artist and every other."""
     return separation(line_ups(read_table(spark, data_dir, "album_catalog")))
 
 
-def composer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def composer_communities(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Split the network of shared credits into circles of artists who mostly work with each other."""
     return circles(line_ups(read_table(spark, data_dir, "album_catalog")))

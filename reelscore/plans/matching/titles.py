@@ -11,7 +11,7 @@ from reelscore.operators.joins import lookup_join, tiled_left_join
 from reelscore.operators.set_similarity import similar_sets
 from reelscore.plans.relations import read_movies_and_soundtracks
 from reelscore.scratch import checkpoint
-from reelscore.sources.inputs import read_tables
+from reelscore.sources.inputs import DataDir, read_tables
 
 # From the strictest comparison to the most lenient.
 MATCH_LEVELS = ("exact", "case", "plain")
@@ -69,17 +69,17 @@ def similarly_named(movies: DataFrame, catalog: DataFrame, min_similarity: float
     return tiled_left_join(matched, albums, "right_set", "title", "album_id").select("title", "album_id", "similarity")
 
 
-def normalized_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalized_title_match(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Classify how each soundtrack matches a movie, recovering those lost to accents or punctuation."""
     return match_levels(*read_movies_and_soundtracks(spark, data_dir))
 
 
-def fuzzy_title_match(spark: SparkSession, data_dir: str, max_edits: int = MAX_EDITS) -> DataFrame:
+def fuzzy_title_match(spark: SparkSession, data_dir: DataDir, max_edits: int = MAX_EDITS) -> DataFrame:
     """Suggest the closest movie for each soundtrack whose title, being misspelled, matches none."""
     return closest_titles(*read_movies_and_soundtracks(spark, data_dir), max_edits)
 
 
-def similar_album_names(spark: SparkSession, data_dir: str, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def similar_album_names(spark: SparkSession, data_dir: DataDir, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Find candidate albums for every title by similar wording, without asking the search service."""
     return similarly_named(*read_tables(spark, data_dir, "movies", "album_catalog"), min_similarity)
 

@@ -2,11 +2,13 @@ import random
 
 import pytest
 
+from reelscore.operators.graph import teams as teams_module
 from reelscore.operators.graph.communities import find_communities
 from reelscore.operators.graph.components import connected_components
 from reelscore.operators.graph.distances import hops_from
 from reelscore.operators.graph.pagerank import pagerank
 from reelscore.operators.graph.teams import partner_counts, strong_links
+from reelscore.scratch import checkpoint
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -74,3 +76,13 @@ def test_components_of_chains_stars_and_loops(spark):
         found.setdefault(component, set()).add(node)
     assert set(map(frozenset, found.values())) == {frozenset(brute_force.hops_from(links, node)) for node in links}
     assert all(component in nodes for component, nodes in found.items())
+
+
+def test_a_large_team_whose_members_all_have_another_is_not_expanded(spark, monkeypatch):
+    crowd = [f"p{number}" for number in range(2000)]
+    teams = as_teams(spark, [(crowd, 1), *(([one, *(f"{one}-{n}" for n in range(16))], 1) for one in crowd)])
+    kept = []
+    monkeypatch.setattr(teams_module, "checkpoint", lambda rows: kept.append(checkpoint(rows)) or kept[-1])
+    assert_same_rows(partner_counts(teams).groupBy("partner_count").count(), [(16, 32_000), (2015, 2000)])
+    assert strong_links(teams, 2).isEmpty()
+    assert max(rows.count() for rows in kept) <= 17 * len(crowd)

@@ -3,8 +3,9 @@ from fractions import Fraction
 
 import pytest
 
+from reelscore.operators import set_similarity
 from reelscore.operators.edit_distance import near_texts
-from reelscore.operators.set_similarity import similar_sets
+from reelscore.operators.set_similarity import candidate_pairs, similar_sets
 from tests.brute_force import edit_distance
 from tests.support import assert_same_rows, frame
 
@@ -36,7 +37,7 @@ def test_a_numbered_series_that_crowds_one_signature_loses_no_match(spark):
     assert found.count() == 100 * probes.count()
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(1, 2), Fraction(4, 5), Fraction(1)])
 def test_similar_sets_miss_nothing_at_any_size(spark, threshold):
     chance = random.Random(5)
     vocabulary = [f"w{number}" for number in range(60)]
@@ -54,3 +55,14 @@ def test_similar_sets_miss_nothing_at_any_size(spark, threshold):
     ]
     left, right = (frame(spark, "s array<string>", zip([None, *map(sorted, side)])) for side in (lefts, rights))
     assert_same_rows(similar_sets(left, right, threshold), expected)
+
+
+def test_long_unrelated_sets_are_rarely_compared(spark, monkeypatch):
+    chance = random.Random(6)
+    sides = [[sorted(chance.sample(range(2000), 14)) for _ in range(5000)] for _ in range(2)]
+    compared = []
+    monkeypatch.setattr(
+        set_similarity, "candidate_pairs", lambda *given: compared.append(candidate_pairs(*given)) or compared[0]
+    )
+    assert similar_sets(*(frame(spark, "s array<int>", zip(side)) for side in sides), Fraction(4, 5)).isEmpty()
+    assert compared[0].count() < 5000
