@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, time_slot
 from reelscore.operators.joins import broadcast_if_small
 from reelscore.operators.ordered import asof_join
+from reelscore.sources.inputs import DataDir
 from reelscore.sources.tables import Warehouse
 from reelscore.streaming.job import StreamJob
 
@@ -65,6 +66,6 @@ class AnswerMatcher(StreamJob):
         return self.matches.read().selectExpr("seq", "album_id", "response_id", wait_seconds)
 
 
-def stream_hit_lookup_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_hit_lookup_join(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Stream the hits and the lookups, to see which hits got their details within an hour."""
     return AnswerMatcher(Warehouse(spark, out_dir)).replay(data_dir)

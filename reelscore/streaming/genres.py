@@ -9,7 +9,8 @@ from reelscore.operators.ranking import first_per_group
 from reelscore.plans.genres.soundtracks import composer_mentions, leading_composers
 from reelscore.plans.genres.stats import headline_means
 from reelscore.plans.relations import by_genre, flatten_documents
-from reelscore.sources.inputs import read_table
+from reelscore.scratch import checkpoint
+from reelscore.sources.inputs import DataDir, read_table
 from reelscore.sources.tables import Warehouse
 from reelscore.streaming.job import StreamJob
 
@@ -39,8 +40,8 @@ class GenreStatsKeeper(StreamJob):
 class ComposerRanker(StreamJob):
     """Publishes each genre's most mentioned composers after every batch of soundtracks.
 
-    Counts only grow, so the new leaders are among the old leaders and the composers of the batch. No other
-    count is shuffled.
+    Counts only grow, so the new leaders are among the old leaders and the composers of the batch. Only
+    the buckets of those composers are read, once.
     """
 
     name = "composer_ranker"
@@ -50,7 +51,7 @@ class ComposerRanker(StreamJob):
     def __init__(self, warehouse: Warehouse, movies: DataFrame):
         super().__init__(warehouse)
         self.movies = movies.select("title", "genre_ids", title_key("title"))
-        self.counts = self.tables.keyed("counts", ["genre_id", "Composer"])
+        self.counts = self.tables.keyed("counts", ["genre_id", "Composer"], bucket_by=["Composer"])
         self.ranking = self.tables.snapshot("ranking")
 
     def transform(self, documents: DataFrame) -> DataFrame:
@@ -59,13 +60,14 @@ class ComposerRanker(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         key = self.counts.key
         movies = prefilter(self.movies, batch.select(title_key("Movie_Title")), "title_lower").drop("title_lower")
-        added = broadcast_if_small(composer_mentions(movies, batch))
-        touched = added.select(*key)
+        contenders = checkpoint(composer_mentions(movies, batch))
         if self.counts.exists():
-            added = added.unionByName(self.counts.read(touched))
-        self.counts.upsert(added.groupBy(*key).agg(F.sum("count").alias("count")), batch_id)
+            stored = self.counts.read(broadcast_if_small(contenders.select(*key)))
+            # When a batch is repeated, the stored counts may include it already.
+            parts = stored if self.counts.next_number() > batch_id else stored.unionByName(contenders)
+            contenders = checkpoint(parts.groupBy(*key).agg(F.sum("count").alias("count")))
+        self.counts.upsert(contenders, batch_id)
 
-        contenders = self.counts.read(touched)
         if self.ranking.exists():
             both = contenders.unionByName(self.ranking.read().drop("rank"))
             contenders = first_per_group(both, key, [F.desc("count")])
@@ -75,11 +77,11 @@ class ComposerRanker(StreamJob):
         return self.ranking.read()
 
 
-def stream_genre_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_genre_stats(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Stream the movies, keeping each genre's headline figures current."""
     return GenreStatsKeeper(Warehouse(spark, out_dir)).replay(data_dir)
 
 
-def stream_top_composers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_top_composers(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Stream the soundtracks, keeping each genre's most frequent composers current."""
     return ComposerRanker(Warehouse(spark, out_dir), read_table(spark, data_dir, "movies")).replay(data_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.functions.dates import MICROS_PER_MINUTE, utc_hour
+from reelscore.sources.inputs import DataDir
 from reelscore.sources.tables import Warehouse
 from reelscore.streaming.job import StreamJob
 
@@ -48,6 +49,6 @@ class HealthMonitor(StreamJob):
         return self.hours.read()
 
 
-def stream_lookup_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_lookup_health(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Stream the service log into hourly counts of calls, throttling, failures and late log rows."""
     return HealthMonitor(Warehouse(spark, out_dir)).replay(data_dir)

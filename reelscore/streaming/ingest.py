@@ -10,7 +10,7 @@ from reelscore.plans.ingest.search import failed_searches, search_terms, search_
 from reelscore.plans.relations import with_album_id
 from reelscore.plans.responses.parsing import catalog_fields, with_document
 from reelscore.scratch import checkpoint
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import DataDir, read_table
 from reelscore.sources.tables import Warehouse
 from reelscore.streaming.job import StreamJob
 
@@ -108,7 +108,7 @@ class CatalogUpdater(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.albums = self.tables.keyed("albums", ["album_id"], F.desc("requested_at"), F.desc("response_id"))
-        self.quarantine = self.tables.log("quarantine")
+        self.quarantine = self.tables.keyed("quarantine", ["response_id"])
         self.fields = catalog_fields()
 
     def transform(self, responses: DataFrame) -> DataFrame:
@@ -119,29 +119,29 @@ class CatalogUpdater(StreamJob):
         latest = self.albums.winners(batch.where(~broken))
         changes = latest.select("album_id", "response_id", "requested_at", "http_status", *self.fields)
         self.albums.upsert(changes, batch_id, deleted=F.expr("http_status = 404"))
-        self.quarantine.append(batch.where(broken).drop("document"), batch_id)
+        self.quarantine.upsert(batch.where(broken).drop("document").dropDuplicates(["response_id"]), batch_id)
 
     def result(self) -> DataFrame:
         columns = ("album_id", "response_id", "requested_at", "name", "label", "total_tracks", "popularity")
         return self.albums.read().select(*columns)
 
 
-def stream_collect_albums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_collect_albums(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Stream the movies, appending each one's top hit to a log exactly once."""
     search_results = read_table(spark, data_dir, "search_results")
     return AlbumCollector(Warehouse(spark, out_dir), search_results).replay(data_dir)
 
 
-def stream_enrich_albums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_enrich_albums(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Stream the search hits into the document store, where the first title keeps each album."""
     return AlbumEnricher(Warehouse(spark, out_dir), read_table(spark, data_dir, "album_catalog")).replay(data_dir)
 
 
-def stream_clean_soundtracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_clean_soundtracks(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Stream the JSON soundtrack documents into a clean table with the newest row of each album."""
     return LineCleaner(Warehouse(spark, out_dir)).replay(data_dir)
 
 
-def stream_catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_catalog_upsert(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Stream the service log into a current album table, with updates, deletions and late responses."""
     return CatalogUpdater(Warehouse(spark, out_dir)).replay(data_dir)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelscore.operators.partitioning import fill_cores
-from reelscore.scratch import checkpoint
+from reelscore.scratch import checkpoint, stage
 from reelscore.session import fitted_state_partitions
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import DataDir, read_table
 from reelscore.sources.schemas import TABLES
-from reelscore.sources.tables import Warehouse
+from reelscore.sources.tables import AppendLog, Warehouse
 
 DELIVERIES = 3
+MAX_BATCH_BYTES = 16 << 30
 
 
 class StreamJob(ABC):
@@ -60,26 +61,38 @@ class StreamJob(ABC):
         with fitted_state_partitions(self.spark):
             return writer.start()
 
-    def follow(self, *folders: str, interval: str | None = None) -> StreamingQuery:
-        """Start the job on the Parquet files that arrive in one folder, or glob, for each of the ``inputs``."""
-        sources = zip(self.inputs, folders, strict=True)
-        streams = (self.spark.readStream.schema(TABLES[name]).parquet(folder) for name, folder in sources)
+    def follow(
+        self, *folders: str, interval: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
+    ) -> StreamingQuery:
+        """Start the job on the Parquet files that arrive in one folder, or glob, for each of the ``inputs``.
+
+        A batch takes files of up to ``max_batch_bytes`` from each, but at least one. The others wait for later batches.
+        """
+        streams = (
+            self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
+            for name, folder in zip(self.inputs, folders, strict=True)
+        )
         return self.start(*streams, interval=interval)
 
-    def replay(self, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    def replay(self, data_dir: DataDir, deliveries: int = DELIVERIES) -> DataFrame:
         """Feed stored tables through the job, for instance to build up its history, and return the result.
 
         The rows arrive in ``deliveries`` parts, regardless of their time. The job is stopped after each
-        part and started again for the next. Replaying into the same warehouse again only does what is left.
+        part and started again for the next. Replaying into the same warehouse again delivers the rows whose id has
+        not been delivered yet: what a stop left over, and what the tables have gained since.
         """
         if deliveries < 1:
             raise ValueError(f"deliveries must be positive, got {deliveries}")
         inboxes = {name: self.tables.log(f"_inbox/{name}") for name in self.inputs}
+        undelivered = {name: _undelivered(read_table(self.spark, data_dir, name), inboxes[name]) for name in inboxes}
         for delivery in range(deliveries):
-            for name, inbox in inboxes.items():
-                table = read_table(self.spark, data_dir, name)
-                row_id = table.columns[0]
-                part = table.where(F.pmod(F.xxhash64(row_id), F.lit(deliveries)) == delivery)
-                inbox.append(fill_cores(part, row_id), delivery)
+            for name, rows in undelivered.items():
+                row_id = rows.columns[0]
+                part = rows.where(F.pmod(F.xxhash64(row_id), F.lit(deliveries)) == delivery)
+                inboxes[name].append(fill_cores(part, row_id))
             self.follow(*(inbox.glob() for inbox in inboxes.values())).awaitTermination()
         return self.result()
+
+
+def _undelivered(table: DataFrame, inbox: AppendLog) -> DataFrame:
+    return stage(table.join(inbox.read(), table.columns[0], "left_anti")) if inbox.exists() else table

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.dates import utc_day
 from reelscore.operators.joins import broadcast_if_small
 from reelscore.plans.responses.parsing import popularity_readings
+from reelscore.sources.inputs import DataDir
 from reelscore.sources.tables import Warehouse
 from reelscore.streaming.job import StreamJob
 
@@ -28,7 +29,7 @@ def sharp_changes(days: DataFrame, min_change: int = MIN_CHANGE) -> DataFrame:
 class JumpDetector(StreamJob):
     """Keeps each album's last reading per UTC day, and redoes the alerts of the albums a batch touches.
 
-    A late reading may therefore add, alter or withdraw alerts.
+    A late reading may therefore add, alter or withdraw alerts. Only the buckets of those albums are read.
     """
 
     name = "jump_detector"
@@ -36,8 +37,9 @@ class JumpDetector(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.days = self.tables.keyed("days", ["album_id", "day"], F.desc("requested_at"), F.desc("response_id"))
-        self.alerts = self.tables.keyed("alerts", ["album_id", "day"])
+        latest = F.desc("requested_at"), F.desc("response_id")
+        self.days = self.tables.keyed("days", ["album_id", "day"], *latest, bucket_by=["album_id"])
+        self.alerts = self.tables.keyed("alerts", ["album_id", "day"], bucket_by=["album_id"])
 
     def transform(self, responses: DataFrame) -> DataFrame:
         return popularity_readings(responses).withColumn("day", utc_day("requested_at"))
@@ -53,6 +55,6 @@ class JumpDetector(StreamJob):
         return self.alerts.read()
 
 
-def stream_popularity_jumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_popularity_jumps(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Stream the service log into alerts for days on which an album's popularity changes by ten or more."""
     return JumpDetector(Warehouse(spark, out_dir)).replay(data_dir)

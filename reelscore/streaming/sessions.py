@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.dates import MICROS_PER_MINUTE, time_slot
 from reelscore.operators.joins import broadcast_if_small
+from reelscore.sources.inputs import DataDir
 from reelscore.sources.tables import Warehouse
 from reelscore.streaming.job import StreamJob
 
@@ -63,7 +64,7 @@ class SessionTracker(StreamJob):
         )
 
 
-def stream_lookup_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_lookup_sessions(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Stream the service log into each album's bursts of calls, split by gaps of over ten minutes."""
     return SessionTracker(Warehouse(spark, out_dir)).replay(data_dir)
 

@@ -7,12 +7,13 @@ import pytest
 
 from reelscore.jobs import all_jobs
 from reelscore.streaming.answers import AnswerMatcher
+from reelscore.streaming.genres import GenreStatsKeeper
 from reelscore.streaming.health import HealthMonitor
 from reelscore.streaming.ingest import AlbumEnricher, CatalogUpdater
 from reelscore.streaming.jumps import JumpDetector
 from reelscore.streaming.sessions import SessionTracker
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, at, frame, query_duckdb, rows_of, write_table
+from tests.support import assert_same_rows, at, frame, query_duckdb, rows_of, scanned_rows, write_table
 
 
 @pytest.fixture
@@ -91,3 +92,34 @@ def test_a_hit_gets_its_earliest_answer_whenever_that_arrives(warehouse, deliver
     assert deliver(job, [], [response(8, 110)]) == [(1, "a", 8, 3600)]
     assert deliver(job, [], [response(5, -1)]) == [(1, "a", 8, 3600)]
     assert deliver(job, [], [response(7, 50.01), response(6, 50, 500)]) == [(1, "a", 7, 0)]
+
+
+def test_a_second_replay_takes_in_the_rows_that_a_table_has_gained(spark, make_data, warehouse):
+    def counted(movie_ids):
+        data = make_data(movies=[{"movie_id": number, "genre_ids": [7], "fetched_at": at()} for number in movie_ids])
+        return GenreStatsKeeper(warehouse).replay(data, deliveries=2).first().Total_Movie_Counts
+
+    assert [counted([2, 4]), counted([1, 2, 4, 5]), counted([1, 2, 4, 5])] == [2, 4, 4]
+
+
+def test_a_redelivered_broken_response_is_quarantined_once(warehouse, deliver):
+    job, broken = CatalogUpdater(warehouse), (*response(9, 90)[:-1], "<html>")
+    deliver(job, [broken, broken])
+    deliver(job, [broken])
+    assert job.quarantine.read().count() == 1
+
+
+def test_a_backlog_is_taken_in_bounded_batches(warehouse, tmp_path):
+    for number in range(3):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "movies", [{"movie_id": number, "genre_ids": [7]}])
+    job = GenreStatsKeeper(warehouse)
+    job.follow(str(tmp_path / "inbox"), max_batch_bytes=1).awaitTermination()
+    assert len(job.figures.commits()) == job.result().first().Total_Movie_Counts == 3
+
+
+def test_a_small_batch_reads_only_part_of_the_state(spark, warehouse, deliver, settings):
+    settings({"spark.sql.parquet.enableVectorizedReader": "false"})
+    job = JumpDetector(warehouse)
+    deliver(job, [(number, f"a{number}", *response(number, 0, popularity=1)[2:]) for number in range(320)])
+    days = job.days.read(frame(spark, "album_id string", [("a7",)]))
+    assert days.count() == 1 < scanned_rows(days) < 32

@@ -81,6 +81,13 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned_rows(result: DataFrame) -> int:
+    """How many rows the files hold that the plan's scans open, after partition pruning; needs the row-wise reader."""
+    leaves = result._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(scan.execute().count() for scan in scans if "parquet" in scan.nodeName())
+
+
 def _in_utc(value):
     return value.replace(tzinfo=datetime.timezone.utc) if isinstance(value, datetime.datetime) else value
 
