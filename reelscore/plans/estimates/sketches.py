@@ -7,7 +7,7 @@ from reelscore.functions.dates import album_year, decade, release_year, utc_day
 from reelscore.functions.text import title_key
 from reelscore.operators.joins import lookup_join
 from reelscore.plans.relations import by_genre, title_credits
-from reelscore.sources.inputs import read_table, read_tables
+from reelscore.sources.inputs import DataDir, read_table, read_tables
 from reelscore.sources.tables import Warehouse
 
 # Distinct-count sketches keep 2**14 entries, for a standard error of about 0.8%.
@@ -73,22 +73,22 @@ def rolling_album_counts(sketches: DataFrame) -> DataFrame:
     return sketches.select("day", *counts)
 
 
-def approx_distinct_composers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_composers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate how many different composers worked in each genre and decade."""
     return distinct_composers(*read_tables(spark, data_dir, "movies", "soundtracks_raw"))
 
 
-def approx_track_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_track_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate the distribution of track length by album type and decade over the whole catalog."""
     return track_quantiles(read_table(spark, data_dir, "album_catalog"))
 
 
-def approx_frequent_albums(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
+def approx_frequent_albums(spark: SparkSession, data_dir: DataDir, one_in: int = 500) -> DataFrame:
     """Spot the generic albums that the search returns for very many titles."""
     return frequent_albums(read_table(spark, data_dir, "search_results"), one_in)
 
 
-def approx_weekly_albums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_weekly_albums(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Store a small sketch per day, and estimate from those how many albums were refreshed over time."""
     sketches = daily_album_sketches(read_table(spark, data_dir, "album_responses"))
     return rolling_album_counts(Warehouse(spark, out_dir).snapshot("daily_album_sketches").write(sketches))

@@ -7,7 +7,7 @@ from reelscore.functions.dates import album_year, decade, release_year
 from reelscore.functions.text import title_key
 from reelscore.operators.ranking import top_per_group
 from reelscore.plans.relations import by_genre, by_genre_and_overall, read_movies_and_soundtracks, with_score
-from reelscore.sources.inputs import read_table
+from reelscore.sources.inputs import DataDir, read_table
 
 SCORE_BANDS = {
     "score_under_20": "score < 20",
@@ -77,21 +77,21 @@ def leading_labels(documents: DataFrame, label_count: int = 5) -> DataFrame:
     )
 
 
-def rating_popularity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_popularity_grid(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Cross-tabulate each genre's movies by rating and soundtrack popularity: a scatter plot at any scale."""
     return score_grid(*read_movies_and_soundtracks(spark, data_dir))
 
 
-def genre_decade_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_decade_cube(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give movie and soundtrack figures by genre and decade, with subtotals that count each movie once."""
     return decade_cube(*read_movies_and_soundtracks(spark, data_dir))
 
 
-def top_soundtracks_by_year(spark: SparkSession, data_dir: str, album_count: int = 3) -> DataFrame:
+def top_soundtracks_by_year(spark: SparkSession, data_dir: DataDir, album_count: int = 3) -> DataFrame:
     """List the most popular soundtracks for every genre and movie release year."""
     return yearly_favourites(*read_movies_and_soundtracks(spark, data_dir), album_count)
 
 
-def label_share_by_year(spark: SparkSession, data_dir: str, label_count: int = 5) -> DataFrame:
+def label_share_by_year(spark: SparkSession, data_dir: DataDir, label_count: int = 5) -> DataFrame:
     """List each year's leading record labels and their share of the stored soundtracks."""
     return leading_labels(read_table(spark, data_dir, "soundtracks_raw"), label_count)

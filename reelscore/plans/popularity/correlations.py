@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.text import title_key
 from reelscore.operators.fitting import fit_lines, summarize
 from reelscore.plans.relations import by_genre, join_by_title, read_movies_and_soundtracks
+from reelscore.sources.inputs import DataDir
 
 MOVIE_METRICS = ("vote_average", "vote_count", "popularity")
 SOUNDTRACK_METRICS = ("Soundtrack_Popularity", "Total_Tracks", "Total_Soundtrack_Duration_ms")
@@ -39,11 +40,11 @@ def correlate_metrics(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
     return figures.selectExpr(*keys, "coalesce(pair_count, 0) AS pair_count", "correlation")
 
 
-def genre_fit_all_pairs(spark: SparkSession, data_dir: str, genre_id: int | None = None) -> DataFrame:
+def genre_fit_all_pairs(spark: SparkSession, data_dir: DataDir, genre_id: int | None = None) -> DataFrame:
     """Relate movie rating to soundtrack popularity over all pairs of each genre, not only its top movies."""
     return fit_all_pairs(*read_movies_and_soundtracks(spark, data_dir), genre_id)
 
 
-def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_correlations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Correlate every movie measure with every soundtrack measure over all pairs."""
     return correlate_metrics(*read_movies_and_soundtracks(spark, data_dir))

@@ -9,6 +9,7 @@ from reelscore.operators.ordered import value_positions
 from reelscore.operators.ranking import top_per_group
 from reelscore.plans.relations import by_genre, read_movies_and_soundtracks, with_score
 from reelscore.scratch import checkpoint
+from reelscore.sources.inputs import DataDir
 
 MEASURES = ("popularity", "score")
 
@@ -49,11 +50,11 @@ def widest_gaps(standings: DataFrame, movie_count: int = 20) -> DataFrame:
     return ranked.selectExpr("genre_id", "rank", "movie_id", "title", *MEASURES, "lead / genre_size AS gap")
 
 
-def genre_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_rank_correlation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure per genre whether more popular movies have more popular soundtracks."""
     return rank_correlations(genre_standings(*read_movies_and_soundtracks(spark, data_dir)))
 
 
-def popularity_gap(spark: SparkSession, data_dir: str, movie_count: int = 20) -> DataFrame:
+def popularity_gap(spark: SparkSession, data_dir: DataDir, movie_count: int = 20) -> DataFrame:
     """Find in each genre the movies whose soundtrack outshines the film by the most."""
     return widest_gaps(genre_standings(*read_movies_and_soundtracks(spark, data_dir)), movie_count)
