@@ -29,7 +29,8 @@ LENGTH_COST = 8
 RATIO_COST = 2
 MAX_STEPS = 12
 OPPOSITE_COST = 3
-MAX_DIFFERENCE = (LENGTH_COST + 2 * RATIO_COST) * MAX_STEPS + (3 + OPPOSITE_COST) * BUCKETS
+# Texts with nothing in common differ by about this much, so a higher figure would say no more.
+MAX_DIFFERENCE = 2 * BUCKETS
 
 # A triplet is the window's last byte and two of the others. Each such choice has its own odd multiplier.
 _CHOICES = list(combinations(range(WINDOW - 1), 2))
@@ -61,13 +62,16 @@ def digest_difference(left: ColumnLike, right: ColumnLike) -> Column:
         offsets = F.sequence(F.lit(0), F.lit(BUCKETS // 2 - 1), F.lit(_WORD_DIGITS))
         return F.transform(offsets, lambda offset: number(digest, offset + 2 * HEADER_BYTES, _WORD_DIGITS))
 
+    def bounded(total: Column) -> Column:
+        return F.when(total > MAX_DIFFERENCE, MAX_DIFFERENCE).otherwise(total)
+
     header = LENGTH_COST * header_steps(0) + RATIO_COST * (header_steps(1) + header_steps(2))
     costs = F.zip_with(body_words(left), body_words(right), _quartile_costs)
-    return F.aggregate(costs, header, lambda total, cost: total + cost)
+    return F.aggregate(costs, header, lambda total, cost: total + cost, bounded)
 
 
 def digest_likeness(left: ColumnLike, right: ColumnLike) -> Column:
-    """The difference as a share from 0 to 1, where 1 is equal. Unrelated texts are near 0.7, not 0."""
+    """From 0, unrelated, to 1, equal. Long texts of one language are fairly alike, as their triplets are."""
     return 1 - digest_difference(left, right) / MAX_DIFFERENCE
 
 

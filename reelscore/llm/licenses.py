@@ -13,7 +13,7 @@ from reelscore.operators.joins import lookup_join
 from reelscore.scratch import checkpoint, stage
 
 MIN_COSINE = 0.85
-LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_.][^/]*)?$"
+LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*|\.lesser)?(\.(txt|md|rst))?$"
 
 _TERM = r"[\p{L}\p{N}]+"
 # A sentence ends at a line break, or at a full stop before a capital. A paragraph ends at a line without a word.

@@ -15,7 +15,7 @@ def quartiles(digest: str) -> list[int]:
 def plain_difference(left: str, right: str) -> int:
     steps = [min(abs(a - b), 12) for a, b in zip(bytes.fromhex(left)[:3], bytes.fromhex(right))]
     body = sum((0, 1, 2, 6)[abs(a - b)] for a, b in zip(quartiles(left), quartiles(right)))
-    return 8 * steps[0] + 2 * (steps[1] + steps[2]) + body
+    return min(8 * steps[0] + 2 * (steps[1] + steps[2]) + body, 512)
 
 
 def digests_of(spark, texts) -> list[str]:
@@ -30,7 +30,8 @@ def compare(spark, measure, pairs) -> list:
 
 def test_the_difference_equals_a_bucket_by_bucket_comparison(spark):
     draw = random.Random(0)
-    pairs = [(draw.randbytes(67).hex(), draw.randbytes(67).hex()) for _ in range(50)]
+    first = draw.randbytes(67)
+    pairs = [(first.hex(), (draw.randbytes(changed) + first[changed:]).hex()) for changed in range(68)]
     assert compare(spark, digest_difference, pairs) == [plain_difference(*pair) for pair in pairs]
 
 

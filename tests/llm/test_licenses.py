@@ -34,6 +34,7 @@ TREE = {
     "lib/x/LICENSE": ("Ask us.", "BSD-3-Clause", "inherited", "lib/COPYING.txt"),
     "library/z.c": ("The MIT campus needs a driving license.", "MIT", "inherited", "LICENSE"),
     "late.txt": (f"{prose(1, 50_000)}. Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", "late.txt"),
+    "a/license_tool.py": ("# Released under the ISC License.", "ISC", "header", "a/license_tool.py"),
     "tag.rs": ("// SPDX-License-Identifier: Apache-2.0\nfn main() {}", "Apache-2.0", "header", "tag.rs"),
     "closed.txt": ("ALL RIGHTS RESERVED", RESERVED, "header", "closed.txt"),
     None: (prose(2, 20), None, None, None),
