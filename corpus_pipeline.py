@@ -1,6 +1,7 @@
 """From raw documents to sharded training data: filter, deduplicate, decontaminate, mix, shard.
 
-Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
+Each stage takes a session, the documents that the stage before it kept, and the corpus folder. Every stage turns an
+empty table into an empty table, reads texts of any length whole, and passes extra columns on under their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,43 @@ from reelscore.scratch import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, trained on the folder's labelled documents, rejects."""
+    """Drop the documents that the classifier, trained on the folder's labelled documents, rejects.
+
+    Only the text decides, so repeated rows stay or go together. A null text is judged like an empty one, and
+    without labels everything stays.
+    """
     return drop_low_quality(docs, corpus_quality_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null and blank texts form one group. Null ids come last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the folder's benchmark."""
+    """Drop the documents that quote an item of the folder's benchmark.
+
+    Only the text decides. Null and empty texts stay, as does everything if the benchmark has no item.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out or repeat them until each source has its share of the words."""
+    """Leave documents out or repeat them until each source has its share of the words.
+
+    Null is a source of its own. Documents without a word go, and repeated rows count as separate documents.
+    """
     return mix_documents(docs, RECIPE, word_count("text"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's shard and its slot there."""
+    """Add each document's shard and its slot there, replacing columns of these names.
+
+    Every row stays. Rows with one id, null included, share a shard, and equal ones get consecutive slots.
+    """
     return assign_shards(docs, uniform_layout(SHARDS), tiebreak=["text"])
 
 
