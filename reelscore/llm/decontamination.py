@@ -1,11 +1,12 @@
 """Benchmark decontamination: finding documents that quote an evaluation item, verbatim or lightly edited."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.columns import spare_names
@@ -13,6 +14,7 @@ from reelscore.llm.cgk import PassageIndex
 from reelscore.llm.columns import map_texts, utf8
 from reelscore.llm.hashing import PIECE, word_hashes
 from reelscore.llm.shuffling import shuffled_offsets
+from reelscore.operators.joins import broadcast_if_small, lookup_join
 from reelscore.scratch import stage
 
 _MATCHES = "array<struct<item_id: {}, start: int, end: int, distance: int>>"
@@ -31,7 +33,7 @@ class MatchSettings:
     max_edit_share: float = 0.2
     target_recall: float = 0.99
     min_words: int = 5
-    block_bytes: int = 1 << 20
+    block_bytes: int = 2 << 20
     seed: int = 0
 
     def __post_init__(self):
@@ -52,7 +54,7 @@ def find_contamination(
     A match has the ``item_id``, the passage's ``start`` and ``end`` in words, and its exact ``distance`` in word edits.
     Case and punctuation are ignored. Null and empty texts are clean, and so is everything if there is no item. Null
     items are ignored, repeated ones count once, and one without an id is reported with a null id. Every row stays,
-    and columns of these names are replaced. Documents are not shuffled: they are read once per block of items.
+    and columns of these names are replaced. The documents are read once per block of items.
     """
     searched, found = _with_matches(docs, benchmark.select(item_id_col, utf8(item_text_col)), settings, text_col)
     return searched.withColumns({"contaminated": F.size(found) > 0, "matches": F.sort_array(found)}).drop(found)
@@ -79,34 +81,40 @@ def plain_words(text: bytes) -> np.ndarray:
 
 
 def _with_matches(docs: DataFrame, items: DataFrame, settings: MatchSettings, text_col: str) -> tuple[DataFrame, str]:
-    (found,) = spare_names(docs, "matches")
-    result_type = _MATCHES.format(items.dtypes[0][1])
-    docs = docs.withColumn(found, F.array().cast(result_type))
-    for number, block in enumerate(_blocks(items, settings.block_bytes)):
-        # Finishing one block before the next begins keeps a single index in a task's memory.
-        docs = stage(docs) if number else docs
-        matches = map_texts(_Matcher(block, settings).match, text_col, result_type)
-        docs = docs.withColumn(found, F.concat(found, matches))
-    return docs, found
-
-
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[object, bytes]]]:
-    """All distinct items, in blocks that exceed ``block_bytes`` by less than one item."""
+    """The rows with one more column, their matches, and the name of that column."""
+    found, content = spare_names(docs, "matches", "content")
     items = items.toDF("id", "text").where(F.length("text") > 0)
+
+    def matches_with(block: DataFrame) -> Column:
+        matcher = _Matcher({(row.id, bytes(row.text)) for row in block.collect()}, settings)
+        return map_texts(matcher.match, text_col, _MATCHES.format(items.dtypes[0][1]))
+
+    *earlier, last = _blocks(items, settings.block_bytes)
+    if not earlier:
+        return docs.withColumn(found, matches_with(last)), found
+
+    # A task holds one block's index at a time, so the earlier blocks get passes of their own, which save only hits.
+    keyed = docs.withColumn(content, F.sha2(utf8(text_col), 256))
+    passes = (keyed.select(content, F.explode(matches_with(block)).alias(found)) for block in earlier)
+    hits = reduce(DataFrame.union, map(stage, passes)).groupBy(content).agg(F.collect_set(found).alias(found))
+    joined = lookup_join(keyed, broadcast_if_small(hits), content, "left").drop(content)
+    return joined.withColumn(found, F.concat(F.coalesce(found, F.array()), matches_with(last))), found
+
+
+def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """All items, in blocks that exceed ``block_bytes`` by less than one item."""
     if (items.agg(F.sum(F.length("text"))).first()[0] or 0) <= block_bytes:
-        yield list({(item, bytes(text)) for item, text in items.collect()})
-        return
+        return [items]
     together = items.distinct().withColumn("group", F.lit(0))
     laid_out = shuffled_offsets(together, "group", ["id", "text"], F.length("text"), "at", seed=0)
     blocks = stage(laid_out.selectExpr("id", "text", f"at DIV {block_bytes} AS block"), "block")
-    for number in range(blocks.agg(F.max("block")).first()[0] + 1):
-        yield [(item, bytes(text)) for item, text, _ in blocks.where(F.col("block") == number).collect()]
+    return [blocks.where(F.col("block") == number) for number in range(blocks.agg(F.max("block")).first()[0] + 1)]
 
 
 class _Matcher:
     """One block of items, and the search for them in a stream of texts."""
 
-    def __init__(self, items: Sequence[tuple[object, bytes]], settings: MatchSettings):
+    def __init__(self, items: Iterable[tuple[object, bytes]], settings: MatchSettings):
         usable = [(item, words) for item, text in items if len(words := plain_words(text)) >= settings.min_words]
         self._ids = [item for item, _ in usable]
         passages = [words for _, words in usable]

@@ -88,10 +88,12 @@ class HashSieve:
     """A fast test for membership in a set of hashes. It passes every member and about one in 100 others."""
 
     def __init__(self, members: np.ndarray):
-        self._bits = min(len(members).bit_length() + 6, 26)
-        self._marks = np.zeros(1 << self._bits, bool)
-        self._marks[to_buckets(members, self._bits)] = True
+        self._bits = min(len(members).bit_length() + 6, 31)
+        self._marks = np.zeros(1 << self._bits - 3, np.uint8)
+        buckets = to_buckets(members, self._bits)
+        np.bitwise_or.at(self._marks, buckets >> 3, 1 << (buckets.astype(np.uint8) & 7))
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """Which of the hashes may be members."""
-        return self._marks.take(to_buckets(hashes, self._bits))
+        buckets = to_buckets(hashes, self._bits)
+        return (self._marks.take(buckets >> 3) >> (buckets.astype(np.uint8) & 7) & 1).view(bool)
