@@ -161,6 +161,7 @@ class KeyedTable(_Table):
             changes = self._resolve(self._read(absorbed).unionByName(changes))
         if self.bucket_by:
             changes = changes.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+            self._columns().write(changes.limit(0), number=0)
         self._commit(changes, number, f"since_{since}")
 
     def winners(self, rows: DataFrame) -> DataFrame:
@@ -199,10 +200,15 @@ class KeyedTable(_Table):
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets))
 
+    def _columns(self) -> Snapshot:
+        """An empty copy of the table. A commit without rows has no bucket, and so no file to tell the schema."""
+        return Snapshot(self.spark, f"{self.path}/columns")
+
     def _read(self, commits: Sequence[Commit], buckets: Sequence[int] | None = None) -> DataFrame:
         read = super()._read
         if not (self.bucket_by and commits):
             return read(commits)
+        self.schema = self.schema or self._columns().read().schema
         # Spark finds partition folders under one root at a time.
         versions = reduce(DataFrame.unionByName, (read([commit]) for commit in commits))
         return (versions if buckets is None else versions.where(F.col("_bucket").isin(buckets))).drop("_bucket")

@@ -5,7 +5,7 @@ import pytest
 from reelscore.plans.composers.identities import leading_people, resolve_composer_identities
 from reelscore.plans.composers.network import composer_communities, composer_pagerank
 from tests import brute_force
-from tests.support import assert_same_rows, frame, query_duckdb, rows_of
+from tests.support import assert_same_rows, frame, query_duckdb, records, rows_of
 
 
 def artist_links(data_dir) -> dict[str, Counter]:
@@ -52,6 +52,18 @@ def test_identities_merge_variants_but_not_established_names(spark, make_data):
     }
     assert ("Ann Möller", "Ann Möller", "same", 6, 9) in resolved
     assert len(resolved) == len(credits) + 1
+    assert ("Al Ba", "Al Bo", "typo", 1, 6) in rows_of(resolve_composer_identities(spark, data, min_typo_length=4))
+
+
+def test_identities_agree_with_human_verdicts(spark, data_root):
+    data = str(data_root / "sf0.1")
+    person = dict(rows_of(resolve_composer_identities(spark, data).select("credit", "composer")))
+    agrees = [
+        (person[label["credit_a"]] == person[label["credit_b"]]) == label["same_person"]
+        for label in records(data, "credit_labels")
+        if label["same_person"] is not None and {label["credit_a"], label["credit_b"]} <= person.keys()
+    ]
+    assert sum(agrees) > 0.96 * len(agrees) > 100
 
 
 def test_a_person_counts_once_per_movie_under_any_spelling(spark):

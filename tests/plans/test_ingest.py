@@ -15,6 +15,7 @@ from reelscore.plans.ingest.rebuild import rebuild_soundtracks
 from reelscore.plans.ingest.retirement import retire_withdrawn_albums
 from reelscore.plans.ingest.search import backfill_album_search, collect_albums, search_pending_titles
 from reelscore.plans.stores import current_hits, document_store
+from reelscore.plans.views.albums import hit_batches
 from reelscore.sources import schemas
 from reelscore.sources.inputs import InputError, read_table
 from reelscore.sources.tables import Warehouse
@@ -146,6 +147,10 @@ def test_another_batch_size_or_a_rewritten_log_leaves_no_overlapping_batches(spa
     assert positions(2) == [(1, 1, 2), (2, 3, 4)]
 
 
+def test_a_slice_of_the_log_has_a_start_and_an_end(spark, data):
+    assert rows_of(hit_batches(spark, data, offset=1, end=3).select("position")) == [(2,), (3,)]
+
+
 def test_a_rewritten_log_does_not_give_out_its_numbers_again(spark, data, out_dir):
     compact_hit_log(spark, data, out_dir)
     assert rows_of(backfill_album_search(spark, data, out_dir, batches=1)) == [("New", "a3", 6)]

@@ -74,3 +74,22 @@ def test_replace_writes_only_the_difference(spark, warehouse):
     table.replace(table.read(), frame(spark, "key int, value int", [(2, 21), (3, None), (4, 40)]))
     assert rows_of(table.read()) == [(2, 21), (3, None), (4, 40)]
     assert {row.key for row in spark.read.parquet(table.commits()[-1].path).collect()} == {1, 2, 4}
+
+
+def test_a_log_can_start_afresh_and_skip_what_it_holds(spark, warehouse):
+    log = warehouse.log("t")
+    log.append(spark.range(3))
+    log.append(spark.range(2, 4), tag="full")
+    assert rows_of(log.append_missing(spark.range(1, 5), "id")) == [(1,), (4,)]
+    assert rows_of(log.read()) == [(1,), (2,), (3,), (4,)] and len(log.live_commits()) == 2
+
+
+def test_a_bucketed_table_survives_empty_commits_reopening_and_folding(spark, warehouse):
+    def reopened():
+        return warehouse.keyed("t", ["id"], bucket_by=["id"], buckets=4, fold_every=3)
+
+    reopened().upsert(spark.range(0).withColumn("version", F.lit(0)))
+    assert reopened().read(spark.range(2)).isEmpty()
+    for version in (1, 2, 3):
+        reopened().upsert(spark.range(version, 6).withColumn("version", F.lit(version)))
+    assert rows_of(reopened().read(spark.range(4))) == [(1, 1), (2, 2), (3, 3)] and reopened().read().count() == 5
