@@ -23,7 +23,7 @@ def test_options_reach_the_job_and_its_result_is_saved(data_root, out_dir, wareh
 
 def test_a_job_that_writes_gets_the_output_folder(data_root, out_dir, warehouse):
     main(["rebuild_soundtracks", "--input", str(data_root / "sf0.001"), "--output", out_dir, "--show", "0"])
-    assert warehouse.snapshot("rebuild/soundtracks").read().count() > 0
+    assert warehouse.snapshot("soundtracks").read().count() > 0
 
 
 def test_a_bad_parameter_ends_with_a_message(spark, data_root, capsys):
