@@ -66,14 +66,16 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def count_of(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    def listed(spans: Column, start: str = "start") -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"])), ",")
 
+    by_pattern = F.filter("secrets", lambda span: span["kind"] != RANDOM)
     return scanned.select(
         "doc_id",
         *(count_of(pattern.kind) for pattern in PATTERNS),
-        F.sha2(listed(F.filter("secrets", lambda span: span["kind"] != RANDOM)), 256).alias("base_sha256"),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        F.sha2(listed(by_pattern, "value_start"), 256).alias("values_sha256"),
     )
 
 

@@ -32,7 +32,7 @@ CLASS_SHARE = 0.5
 
 @dataclass(frozen=True)
 class Pattern:
-    """A known form of secret. A match counts if its capture group ``group`` has ``min_length`` characters."""
+    """A known form of secret. Capture group ``group``, at its end, is the value and must have ``min_length``."""
 
     kind: str
     regex: str
@@ -45,6 +45,8 @@ PATTERNS = (
     Pattern("access", "AKIA[A-Z0-9]{12,}"),
     Pattern("hex", "[0-9a-f]{32,}"),
 )
+_TOKEN = Pattern(RANDOM, f"{TOKEN_CHARACTER}{{{MIN_TOKEN_LENGTH},}}")
+_SPAN_FIELDS = ("kind", "start", "end", "value_start")
 
 
 @dataclass(frozen=True)
@@ -83,34 +85,34 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
 def secret_spans(text: ColumnLike, model: RandomnessModel, patterns: tuple[Pattern, ...] = PATTERNS) -> Column:
     """All secrets of the whole text as an array of ``kind``, ``start`` and ``end``, in code points, end exclusive.
 
+    ``value_start`` is where the secret itself begins, after any name and separator: the part to redact.
     Each pattern is matched on its own, leftmost and without overlap. Random tokens are added as kind ``random``,
     also where a pattern matches. The order is by start, then by kind as listed. A null or empty text has none.
     """
     text = or_empty(text)
 
-    def long_enough(pattern: Pattern) -> Column:
-        def passes(match: Column) -> Column:
-            return F.length(F.regexp_extract(match["text"], pattern.regex, pattern.group)) >= pattern.min_length
+    def spans_of(matches: Column, rank: int, pattern: Pattern) -> Column:
+        def span(match: Column) -> Column:
+            value = F.regexp_extract(match["text"], pattern.regex, pattern.group)
+            return F.struct(
+                match["start"].alias("start"),
+                F.lit(rank).alias("rank"),
+                F.lit(pattern.kind).alias("kind"),
+                match["end"].alias("end"),
+                (match["end"] - F.length(value)).alias("value_start"),
+            )
 
-        return F.filter(locate_matches(text, pattern.regex), passes)
+        return F.filter(F.transform(matches, span), lambda one: one["end"] - one["value_start"] >= pattern.min_length)
 
     def looks_random(match: Column) -> Column:
         needed = F.greatest(F.lit(MIN_RATIO), MIN_RATIO_PER_CHAR * (match["end"] - match["start"]))
         varied = F.size(F.array_distinct(F.split(match["text"], ""))) >= MIN_DISTINCT
         return varied & (model.log_ratio(match["text"]) >= needed)
 
-    def ranked(matches: Column, rank: int) -> Column:
-        return F.transform(
-            matches, lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"))
-        )
-
-    tokens = locate_matches(text, f"{TOKEN_CHARACTER}{{{MIN_TOKEN_LENGTH},}}")
-    found = [*map(long_enough, patterns), F.filter(tokens, looks_random)]
-    kinds = constant([*(pattern.kind for pattern in patterns), RANDOM], "array<string>")
-    in_order = F.sort_array(F.concat(*(ranked(matches, rank) for rank, matches in enumerate(found))))
-    return F.transform(
-        in_order, lambda s: F.struct(kinds[s["rank"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
-    )
+    known = (spans_of(locate_matches(text, pattern.regex), rank, pattern) for rank, pattern in enumerate(patterns))
+    random = spans_of(F.filter(locate_matches(text, _TOKEN.regex), looks_random), len(patterns), _TOKEN)
+    in_order = F.sort_array(F.concat(*known, random))
+    return F.transform(in_order, lambda span: F.struct(*(span[name].alias(name) for name in _SPAN_FIELDS)))
 
 
 def scan_secrets(docs: DataFrame, model: RandomnessModel, text_col: str = "text") -> DataFrame:

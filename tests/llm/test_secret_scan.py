@@ -34,7 +34,7 @@ def plain_spans(text: str) -> list[tuple]:
 def spans_of(spark, model, texts, random_ones: bool) -> list[list[tuple]]:
     found = by_id(scan_secrets(documents(spark, texts), model), "secrets")
     return [
-        [tuple(span) for span in found[number] if (span.kind == "random") == random_ones] for number in sorted(found)
+        [span[:3] for span in found[number] if (span.kind == "random") == random_ones] for number in sorted(found)
     ]
 
 
@@ -54,6 +54,11 @@ def test_pattern_spans_equal_those_of_plain_regular_expressions(spark, model):
     assert spans_of(spark, model, texts, random_ones=False) == list(map(plain_spans, texts))
 
 
+def test_the_value_of_an_assignment_is_located(spark, model):
+    found = by_id(scan_secrets(documents(spark, ['é token = "abcdefgh"']), model), "secrets")
+    assert found == {0: [("assign", 2, 19, 11)]}
+
+
 def test_a_text_full_of_secrets_loses_none(spark, model):
     text = "😀 secret=abcdefgh " * 20_000
     assert spans_of(spark, model, [text], random_ones=False) == [plain_spans(text)]
@@ -88,7 +93,7 @@ def test_odd_rows_have_no_secrets(odd_docs):
 def test_without_samples_only_patterns_are_found(spark, no_docs):
     model = fit_randomness_model(labelled_strings(no_docs))
     assert scan_secrets(no_docs, model).isEmpty()
-    assert by_id(scan_secrets(documents(spark, ["AKIAQ7X2M9K4T1Z8"]), model), "secrets") == {0: [("access", 0, 16)]}
+    assert by_id(scan_secrets(documents(spark, ["AKIAQ7X2M9K4T1Z8"]), model), "secrets") == {0: [("access", 0, 16, 0)]}
 
 
 def test_the_sample_corpus_is_scanned_without_python(spark, corpus_dir):
