@@ -9,50 +9,48 @@ Edges are known by 64-bit hashes. Unequal edges may thus be taken for equal, nev
 the paths against the texts.
 """
 
-from collections.abc import Iterator
-from math import ceil
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscore.llm.hashing import runs, scramble, window_hashes, word_hashes
-from reelscore.operators.partitioning import shuffle_partitions, spread
+from reelscore.llm.edge_shuffle import Edges, Routing, apply_to_equal_edges, place_hashes
+from reelscore.llm.hashing import runs
 from reelscore.scratch import stage
 
-# Edges are packed this many at a time, and hashed into enough buckets for each to stand for this much text.
-CHUNK_EDGES = 1_000_000
-BUCKET_BYTES = 4 << 20
-
-_PACKET = "bucket bigint, edges binary, places binary"
-_EDGE = "walks bigint, node bigint, docs array<bigint>, lags array<bigint>"
+_EDGE = "walks bigint, node int, docs array<bigint>, lags array<int>"
 
 
-def repeated_paths(texts: DataFrame, k: int, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+def repeated_paths(texts: DataFrame, k: int, routing: Routing = Routing()) -> DataFrame:
     """Where repeated paths lie in rows of a non-null bigint ``doc`` and a UTF-8 ``text``.
 
     A row of ``doc``, ``start`` and ``words`` is one walk along one path. Every run of k words that also starts
     earlier lies in a row whose words are those of an earlier row.
     """
-    return _compact(stage(_repeated_edges(texts, k, chunk_edges)), k)
+    return _compact(stage(apply_to_equal_edges(texts, k, _repeated_edges, _EDGE, routing)), k)
 
 
-def _repeated_edges(texts: DataFrame, k: int, chunk_edges: int) -> DataFrame:
+def _repeated_edges(bucket: Edges) -> pa.Table:
     """One row per repeated edge. Its walks take it in ``docs``, at word ``node`` plus their ``lags``.
 
     ``walks`` is a hash of the documents and lags, and stays the same from edge to edge until the path branches.
     """
-    text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(ceil(text_bytes / BUCKET_BYTES), 2 * shuffle_partitions(texts))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, k, chunk_edges):
-            yield _packets(*_salt_repeats(*chunk), buckets)
+    order = np.argsort(bucket.hashes)
+    _, counts = runs(bucket.hashes.take(order))
+    _, docs, starts = bucket.take(order[np.repeat(counts > 1, counts)])
 
-    # The order makes the first of a chunk the earliest, and a task that is run again cuts the same chunks.
-    packets = texts.sortWithinPartitions("doc", "text").mapInArrow(pack, _PACKET)
-    return spread(packets, "bucket").groupBy("bucket").applyInArrow(_edges_of_bucket, _EDGE)
+    counts = counts[counts > 1]
+    bounds = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    nodes = np.minimum.reduceat(starts, bounds[:-1])
+    lags = starts - nodes.repeat(counts)
+    return pa.table(
+        {
+            "walks": np.add.reduceat(place_hashes(docs, lags), bounds[:-1]).view(np.int64),
+            "node": nodes,
+            "docs": pa.ListArray.from_arrays(bounds, docs),
+            "lags": pa.ListArray.from_arrays(bounds, lags),
+        }
+    )
 
 
 def _compact(edges: DataFrame, k: int) -> DataFrame:
@@ -65,84 +63,3 @@ def _compact(edges: DataFrame, k: int) -> DataFrame:
     paths = ends.withColumn("words", tail - F.col("node") + k - 1).where("docs IS NOT NULL")
     walks = paths.select("node", "words", F.inline(F.arrays_zip("docs", "lags")))
     return walks.selectExpr("docs AS doc", "node + lags AS start", "words")
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], k: int, size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The hash, document and start of every edge, in arrays of between ``size`` and twice that."""
-    parts, filled = [], 0
-    for batch in batches:
-        for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
-            edges = window_hashes(word_hashes(text.as_py()), k)
-            for start in range(0, len(edges), size):
-                part = edges[start : start + size]
-                parts.append((part, np.full(len(part), doc), np.arange(start, start + len(part), dtype=np.int32)))
-                filled += len(part)
-                if filled >= size:
-                    chunk, parts, filled = tuple(map(np.concatenate, zip(*parts))), [], 0
-                    yield chunk
-    if parts:
-        yield tuple(map(np.concatenate, zip(*parts)))
-
-
-def _salt_repeats(edges: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Let only the first walk of a chunk along an edge meet those of other chunks.
-
-    The chunk's walks along a repeated edge, the first included, meet under a key salted with the place of the first.
-    So a passage that is in every third document sends no more than one entry per chunk to any one task.
-    """
-    order = np.argsort(edges)
-    begins, counts = runs(edges[order])
-    firsts = np.minimum.reduceat(order, begins)
-    salts = np.zeros(len(edges), np.uint64)
-    repeated = counts > 1
-    first_places = _place(docs[firsts[repeated]], starts[firsts[repeated]]) | 1
-    salts[order[repeated.repeat(counts)]] = first_places.repeat(counts[repeated])
-
-    plain, salted = np.sort(firsts), np.flatnonzero(salts)
-    entries = np.concatenate([plain, salted])
-    return np.concatenate([edges[plain], edges[salted] ^ salts[salted]]), docs[entries], starts[entries]
-
-
-def _place(docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return scramble(scramble(docs) + starts.astype(np.uint64))
-
-
-def _packets(edges: np.ndarray, docs: np.ndarray, starts: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket. Stored as differences, byte plane by byte plane, a place compresses to about two bytes."""
-    keyed = np.sort(((edges >> 32) % buckets).astype(np.int64) << 32 | np.arange(len(edges)))
-    begins, _ = runs(keyed >> 32)
-    hashes, places = [], []
-    for entries in np.split(keyed & 0xFFFFFFFF, begins[1:]):
-        steps = np.column_stack([np.diff(docs[entries], prepend=0), starts[entries]])
-        hashes.append(edges[entries].tobytes())
-        places.append(pa.compress(steps.view(np.uint8).T.tobytes(), "zstd", asbytes=True))
-    return pa.record_batch({"bucket": keyed[begins] >> 32, "edges": hashes, "places": places})
-
-
-def _unpack_places(packed: bytes, entries: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 16 * entries, "zstd"), np.uint8).reshape(16, entries)
-    places = planes.T.copy().view(np.int64)
-    np.cumsum(places[:, 0], out=places[:, 0])
-    return places
-
-
-def _edges_of_bucket(packets: pa.Table) -> pa.Table:
-    hashes = [np.frombuffer(packed, np.uint64) for packed in packets["edges"].to_pylist()]
-    places = np.concatenate(list(map(_unpack_places, packets["places"].to_pylist(), map(len, hashes))))
-    edges = np.concatenate(hashes)
-    order = np.argsort(edges)
-    _, counts = runs(edges[order])
-    docs, starts = places[order[np.repeat(counts > 1, counts)]].T
-
-    counts = counts[counts > 1]
-    bounds = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-    nodes = np.minimum.reduceat(starts, bounds[:-1])
-    lags = starts - np.repeat(nodes, counts)
-    return pa.table(
-        {
-            "walks": np.add.reduceat(_place(docs, lags), bounds[:-1]).view(np.int64),
-            "node": nodes,
-            "docs": pa.ListArray.from_arrays(bounds, docs),
-            "lags": pa.ListArray.from_arrays(bounds, lags),
-        }
-    )

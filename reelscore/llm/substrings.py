@@ -12,7 +12,8 @@ from pyspark.sql.types import DataType, IntegralType
 
 from reelscore.functions.columns import spare_names
 from reelscore.llm.columns import utf8
-from reelscore.llm.de_bruijn import CHUNK_EDGES, repeated_paths
+from reelscore.llm.de_bruijn import repeated_paths
+from reelscore.llm.edge_shuffle import Routing
 from reelscore.llm.hashing import word_pieces
 from reelscore.operators.joins import lookup_join
 from reelscore.scratch import stage
@@ -21,7 +22,7 @@ from reelscore.session import short_lived_shuffles
 WINDOW_WORDS = 20
 DIGEST_BYTES = 16
 
-_DIGESTED = "doc bigint, version bigint, start bigint, words bigint, digest binary"
+_DIGESTED = "doc bigint, version bigint, start int, words int, digest binary"
 _OUTCOME = "struct<n_words: bigint, n_removed: bigint, kept_text: string, removed: array<struct<start: int, end: int>>>"
 
 
@@ -30,7 +31,7 @@ def remove_repeated_spans(
     window: int = WINDOW_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
-    chunk_edges: int = CHUNK_EDGES,
+    routing: Routing = Routing(),
 ) -> DataFrame:
     """Remove each word that lies in a run of ``window`` words which also starts earlier in the input.
 
@@ -39,13 +40,13 @@ def remove_repeated_spans(
     ``n_removed``, ``kept_text`` (joined by single spaces) and ``removed`` (word ranges, end exclusive).
 
     A null text has no words. A row without an id neither loses words nor takes any from others. Repeated rows are
-    one document, and different texts under one id are ordered by their hash. ``chunk_edges`` only bounds memory.
+    one document, and different texts under one id are ordered by their hash.
     """
     if window < 1 or not isinstance(docs.schema[id_col].dataType, IntegralType):
         raise ValueError("the window must be positive and the ids integers")
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), utf8(text_col).alias("text")).dropna(subset="doc")
     with short_lived_shuffles(docs.sparkSession):
-        later = _later_walks(texts, repeated_paths(texts, window, chunk_edges))
+        later = _later_walks(texts, repeated_paths(texts, window, routing))
 
     document, spans, outcome = spare_names(docs, "document", "spans", "outcome")
     identity = F.struct(F.col(id_col).cast("bigint").alias("doc"), F.xxhash64(utf8(text_col)).alias("version"))

@@ -1,9 +1,12 @@
 import random
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelscore.llm import de_bruijn
+from reelscore.llm import de_bruijn, edge_shuffle
+from reelscore.llm.edge_shuffle import Routing, apply_to_equal_edges
 from reelscore.llm.hashing import window_hashes
 from reelscore.llm.queries import repeated_span_removals
 from reelscore.llm.statements import REPEATED_SPAN_REMOVALS_SQL
@@ -11,6 +14,8 @@ from reelscore.llm.substrings import remove_repeated_spans
 from tests.llm.support import by_id, documents, odd_rows, prose
 from tests.support import assert_same_rows
 
+THREE_HOPS = Routing(chunk_edges=37, bucket_bytes=200, hop_bits=2)
+
 
 def plain_removal(texts: dict[int, str], window: int) -> dict[int, tuple]:
     seen, results = set(), {}
@@ -47,16 +52,16 @@ def removal(spark, texts: dict[int, str], window: int, **options) -> dict[int, t
     )
 
 
-@pytest.mark.parametrize(("window", "chunk_edges"), [(1, 500), (5, 37), (20, 1_000_000)])
-def test_removal_equals_brute_force(spark, cluster_like, window, chunk_edges):
+@pytest.mark.parametrize(("window", "routing"), [(1, Routing(chunk_edges=500)), (5, THREE_HOPS), (20, Routing())])
+def test_removal_equals_brute_force(spark, cluster_like, window, routing):
     texts = tangled_texts(window)
-    assert removal(spark, texts, window, chunk_edges=chunk_edges) == plain_removal(texts, window)
+    assert removal(spark, texts, window, routing=routing) == plain_removal(texts, window)
 
 
 def test_hash_collisions_do_not_change_the_result(spark, monkeypatch):
-    monkeypatch.setattr(de_bruijn, "window_hashes", lambda words, width: window_hashes(words, width) >> 58 << 58)
+    monkeypatch.setattr(edge_shuffle, "window_hashes", lambda words, width: window_hashes(words, width) >> 58 << 58)
     texts = tangled_texts(0)
-    assert removal(spark, texts, 8, chunk_edges=50) == plain_removal(texts, 8)
+    assert removal(spark, texts, 8, routing=Routing(chunk_edges=50)) == plain_removal(texts, 8)
 
 
 def test_paths_are_compacted_up_to_their_branches(spark):
@@ -73,6 +78,15 @@ def test_a_passage_in_every_document_stays_once(spark):
     assert removed == {0: [], **{number: [(6, 61)] for number in range(1, 600)}}
 
 
+def test_no_bucket_gets_all_walks_along_a_hot_edge(spark):
+    def most_walks(bucket):
+        return pa.table({"walks": [np.unique(bucket.hashes, return_counts=True)[1].max()]})
+
+    texts = spark.range(10_000).selectExpr("id AS doc", "binary('hot') AS text")
+    routing = Routing(chunk_edges=40, bucket_bytes=120, hop_bits=4)
+    assert max(apply_to_equal_edges(texts, 1, most_walks, "walks bigint", routing).collect()) == (40,)
+
+
 def test_odd_rows_have_defined_results(odd_docs, no_docs):
     cut = remove_repeated_spans(odd_docs)
     words = [(doc_id, len((text or "").encode().split())) for doc_id, text, *_ in odd_rows()]
