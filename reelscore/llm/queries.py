@@ -88,12 +88,16 @@ def repeated_span_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it quotes benchmark items, which ones, and how closely."""
     searched = find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+    def described(match: Column) -> Column:
+        return F.format_string("item %s at words %d-%d", match["item_id"], match["start"], match["end"])
+
     return searched.select(
         "doc_id",
         "contaminated",
         F.size("matches").alias("n_items"),
         F.array_min("matches.distance").alias("min_distance"),
-        F.to_json("matches").alias("matches"),
+        F.array_join(F.transform("matches", described), "; ").alias("matches"),
     )
 
 
