@@ -65,7 +65,9 @@ def drop_near_duplicates(
     leaders = leaders.select(F.col("leader").alias(document)).distinct()
 
     row_hash = F.xxhash64(F.struct("*").dropFields(text_col).cast("string"))
-    marked = docs.withColumns({document: _identity(id_col, text_col), place: row_hash})
+    # With exactly the leaders' type, the join keeps the window's partitioning and the texts are shuffled only once.
+    identity = _identity(id_col, text_col).cast(leaders.schema[document].dataType)
+    marked = docs.withColumns({document: identity, place: row_hash})
     once = marked.withColumn(place, F.row_number().over(Window.partitionBy(document).orderBy(place)))
     return once.where(F.col(place) == 1).join(leaders, document).drop(document, place)
 
