@@ -48,7 +48,7 @@ class PassageIndex:
     def __init__(self, items: Sequence[np.ndarray], max_edit_share: float, target_recall: float, seed: int = 0):
         self._seed = seed
         self._lengths = np.array([len(item) for item in items], np.int64)
-        self._edits = np.floor(self._lengths * max_edit_share + 1e-9).astype(np.int64)
+        self._edits = allowed_edits(self._lengths, max_edit_share)
         self._starts = np.cumsum(self._lengths) - self._lengths
         self._words = np.concatenate([np.empty(0, np.uint64), *items])
         self._ngrams = {size: HashSieve(window_hashes(self._words, size)) for size in SCREEN_NGRAMS}
@@ -119,6 +119,11 @@ class PassageIndex:
         return matches[matches[:, 3] <= self._edits[items]]
 
 
+def allowed_edits(lengths: np.ndarray, max_edit_share: float) -> np.ndarray:
+    """How many edits a quotation may have, for items of the given lengths."""
+    return np.floor(lengths * max_edit_share + 1e-9).astype(np.int64)
+
+
 def embed(words: np.ndarray, starts: np.ndarray, steps: int, walks: np.ndarray) -> np.ndarray:
     """How many words each walk has advanced from each start at each step. ``walks`` are their random seeds."""
     coins = scramble(walks + np.arange(steps, dtype=np.uint64)[:, None])[:, :, None] | 1

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.functions.columns import spare_names
-from reelscore.llm.cgk import PassageIndex
 from reelscore.llm.columns import map_texts, utf8
 from reelscore.llm.hashing import PIECE, word_hashes
+from reelscore.llm.long_items import ItemIndex
 from reelscore.llm.shuffling import shuffled_offsets
 from reelscore.operators.joins import broadcast_if_small, lookup_join
 from reelscore.scratch import stage
@@ -54,7 +54,8 @@ def find_contamination(
     A match has the ``item_id``, the passage's ``start`` and ``end`` in words, and its exact ``distance`` in word edits.
     Case and punctuation are ignored. Null and empty texts are clean, and so is everything if there is no item. Null
     items are ignored, repeated ones count once, and one without an id is reported with a null id. Every row stays,
-    and columns of these names are replaced. The documents are read once per block of items.
+    and columns of these names are replaced. Texts and items of any length are compared whole. The documents are read
+    once per block of items.
     """
     searched, found = _with_matches(docs, benchmark.select(item_id_col, utf8(item_text_col)), settings, text_col)
     return searched.withColumns({"contaminated": F.size(found) > 0, "matches": F.sort_array(found)}).drop(found)
@@ -118,7 +119,7 @@ class _Matcher:
         usable = [(item, words) for item, text in items if len(words := plain_words(text)) >= settings.min_words]
         self._ids = [item for item, _ in usable]
         passages = [words for _, words in usable]
-        self._index = PassageIndex(passages, settings.max_edit_share, settings.target_recall, settings.seed)
+        self._index = ItemIndex(passages, settings.max_edit_share, settings.target_recall, settings.seed)
 
     def match(self, texts: Iterator[bytes]) -> Iterator[list[tuple]]:
         waiting, filled = [], 0

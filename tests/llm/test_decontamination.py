@@ -7,6 +7,7 @@ import pytest
 
 from reelscore.llm.cgk import PassageIndex, embed
 from reelscore.llm.decontamination import MatchSettings, drop_contaminated, find_contamination, plain_words
+from reelscore.llm.long_items import ItemIndex, closest_passage
 from reelscore.llm.queries import benchmark_contamination
 from tests.llm.support import by_id, documents, prose
 from tests.support import assert_same_rows, frame, records
@@ -73,6 +74,42 @@ def test_quotations_are_found_whatever_their_case_punctuation_and_place(spark):
     assert by_id(searched, "matches") == expected
 
 
+def test_whole_items_are_aligned_like_brute_force():
+    draw = random.Random(0)
+    for _ in range(300):
+        item, text = (draw.choices(range(3), k=draw.randint(1, most)) for most in (70, 120))
+        passage = closest_passage(np.array(item, np.uint64), np.array(text, np.uint64), len(item) // 3)
+        assert (passage is not None) == (least_distance(item, text) <= len(item) // 3)
+        if passage:
+            start, end, distance = passage
+            assert distance == least_distance(item, text) == least_distance(item, text[start:end])
+            assert least_distance(item, text[start : end - 1]) > distance
+
+
+def test_items_longer_than_a_window_are_found_through_their_parts():
+    draw = random.Random(0)
+    items = [prose(number, 18 + 4 * number).split() for number in range(20)]
+    index = ItemIndex([plain_words(" ".join(item).encode()) for item in items], 0.2, 0.999, max_window=20)
+    texts = [[*prose(-0.5, draw.randrange(3)).split(), *edited(item, len(item) // 5 + 1, draw)] for item in items * 5]
+    ends = np.cumsum(list(map(len, texts)))
+    found = {}
+    for item, start, _, distance in index.search(plain_words(" ".join(sum(texts, [])).encode()), ends):
+        text = np.searchsorted(ends, start, "right")
+        assert item == text % 20
+        found[text] = min(distance, found.get(text, distance))
+    distances = {number: least_distance(items[number % 20], text) for number, text in enumerate(texts)}
+    assert found == {number: least for number, least in distances.items() if least <= len(items[number % 20]) // 5}
+    assert 20 < len(found) < 80
+
+
+def test_a_very_long_item_counts_only_as_a_whole(spark):
+    words = prose(1, 20_000).split()
+    texts = [["x", *words, "y"], words[:10_000], words[10_000:], words[:5000] + words[9000:]]
+    items = frame(spark, ITEMS, [(1, " ".join(words))])
+    searched = find_contamination(documents(spark, map(" ".join, texts), 1).orderBy("doc_id"), items)
+    assert by_id(searched, "matches") == {0: [(1, 1, 20_001, 0)], 1: [], 2: [], 3: [(1, 0, 16_000, 4000)]}
+
+
 def test_a_large_benchmark_is_searched_in_blocks(spark):
     items = [(number, prose(number, 20)) for number in range(30)]
     docs = documents(spark, [" and ".join(text for _, text in items), prose(99, 50)])
