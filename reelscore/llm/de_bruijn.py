@@ -25,7 +25,7 @@ def repeated_paths(texts: DataFrame, k: int, routing: Routing = Routing()) -> Da
     """Where repeated paths lie in rows of a non-null bigint ``doc`` and a UTF-8 ``text``.
 
     A row of ``doc``, ``start`` and ``words`` is one walk along one path. Every run of k words that also starts
-    earlier lies in a row whose words are those of an earlier row.
+    earlier lies in a row whose words are those of an earlier row. Rows with one ``doc`` must have the same text.
     """
     return _compact(stage(apply_to_equal_edges(texts, k, _repeated_edges, _EDGE, routing)), k)
 

@@ -16,13 +16,14 @@ from reelscore.llm.de_bruijn import repeated_paths
 from reelscore.llm.edge_shuffle import Routing
 from reelscore.llm.hashing import word_pieces
 from reelscore.operators.joins import lookup_join
+from reelscore.operators.ordered import number_rows
 from reelscore.scratch import stage
 from reelscore.session import short_lived_shuffles
 
 WINDOW_WORDS = 20
 DIGEST_BYTES = 16
 
-_DIGESTED = "doc bigint, version bigint, start int, words int, digest binary"
+_DIGESTED = "doc bigint, start int, words int, digest binary"
 _OUTCOME = "struct<n_words: bigint, n_removed: bigint, kept_text: string, removed: array<struct<start: int, end: int>>>"
 
 
@@ -44,13 +45,12 @@ def remove_repeated_spans(
     """
     if window < 1 or not isinstance(docs.schema[id_col].dataType, IntegralType):
         raise ValueError("the window must be positive and the ids integers")
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), utf8(text_col).alias("text")).dropna(subset="doc")
+    document, spans, outcome = spare_names(docs, "document", "spans", "outcome")
+    numbered = _number_documents(docs, id_col, text_col, document)
+    texts = numbered.select(F.col(document).alias("doc"), utf8(text_col).alias("text")).dropna(subset="doc")
     with short_lived_shuffles(docs.sparkSession):
         later = _later_walks(texts, repeated_paths(texts, window, routing))
-
-    document, spans, outcome = spare_names(docs, "document", "spans", "outcome")
-    identity = F.struct(F.col(id_col).cast("bigint").alias("doc"), F.xxhash64(utf8(text_col)).alias("version"))
-    marked = lookup_join(docs.withColumn(document, identity), later.toDF(document, spans), document, "left")
+    marked = lookup_join(numbered, later.toDF(document, spans), document, "left")
 
     outcome_type = DataType.fromDDL(_OUTCOME)
     arrow_type = to_arrow_type(outcome_type)
@@ -62,6 +62,17 @@ def remove_repeated_spans(
     return cut.withColumns({name: F.col(outcome)[name] for name in outcome_type.names}).drop(document, spans, outcome)
 
 
+def _number_documents(docs: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
+    """Add a bigint that orders the documents and stands for one text only. Ids that never repeat serve as they are."""
+    if docs.select(F.col(id_col).alias("id")).dropna().groupBy("id").count().where("count > 1").isEmpty():
+        return docs.withColumn(name, F.col(id_col).cast("bigint"))
+    (version,) = spare_names(docs, "version")
+    identity = F.struct(F.col(id_col).alias("id"), F.xxhash64(utf8(text_col)).alias("content"))
+    marked = docs.withColumn(version, identity)
+    numbers = number_rows(marked.where(F.isnotnull(id_col)).select(version).distinct(), [version], name)
+    return stage(lookup_join(marked, numbers, version, "left").drop(version))
+
+
 def _later_walks(texts: DataFrame, walks: DataFrame) -> DataFrame:
     """Per document, the spans whose words also stand at an earlier place.
 
@@ -69,13 +80,13 @@ def _later_walks(texts: DataFrame, walks: DataFrame) -> DataFrame:
     repeats of each other. A document's spans are gathered in one row, but there are fewer than twice its words.
     """
     by_doc = stage(walks.groupBy("doc").agg(F.collect_set(F.struct("start", "words")).alias("spans")))
-    located = lookup_join(texts, by_doc, "doc").select("doc", F.xxhash64("text").alias("version"), "text", "spans")
+    located = lookup_join(texts, by_doc, "doc").select("doc", "text", "spans")
     verified = stage(located.mapInArrow(_digest_spans, _DIGESTED))
 
-    place = ["doc", "version", "start", "words"]
+    place = ["doc", "start", "words"]
     firsts = verified.groupBy("digest").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
     later = verified.select(*place).join(firsts, place, "left_anti")
-    return later.groupBy(F.struct("doc", "version")).agg(F.collect_set(F.struct("start", "words")))
+    return later.groupBy("doc").agg(F.collect_set(F.struct("start", "words")))
 
 
 def _single_spaced(text: bytes) -> tuple[bytes, np.ndarray]:
@@ -93,12 +104,9 @@ def _digest_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for text, first, last in zip(batch["text"], bounds, bounds[1:]):
             spaced, offsets = _single_spaced(text.as_py())
             for start, length in zip(starts[first:last].tolist(), lengths[first:last].tolist()):
-                # A span can lie outside a text that shares its id with a longer one.
-                words = spaced[offsets[start] : offsets[start + length]] if start + length < len(offsets) else None
-                digests.append(words and sha256(words).digest()[:DIGEST_BYTES])
-        columns = {name: batch[name].take(owners) for name in ("doc", "version")}
-        columns |= {"start": starts, "words": lengths, "digest": pa.array(digests, pa.binary())}
-        yield pa.record_batch(columns).drop_null()
+                digests.append(sha256(spaced[offsets[start] : offsets[start + length]]).digest()[:DIGEST_BYTES])
+        places = {"doc": batch["doc"].take(owners), "start": starts, "words": lengths}
+        yield pa.record_batch({**places, "digest": pa.array(digests, pa.binary())})
 
 
 def _cut(text: bytes, spans: pa.StructArray | None) -> tuple[int, int, str, list[tuple[int, int]]]:

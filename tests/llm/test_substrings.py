@@ -4,6 +4,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelscore.llm import de_bruijn, edge_shuffle
 from reelscore.llm.edge_shuffle import Routing, apply_to_equal_edges
@@ -101,3 +102,19 @@ def test_the_sample_corpus_agrees_with_the_sql(spark, corpus_dir):
         assert_same_rows(
             repeated_span_removals(spark, corpus_dir), connection.sql(REPEATED_SPAN_REMOVALS_SQL).fetchall()
         )
+
+
+def test_versions_under_one_id_do_not_share_a_path(spark):
+    words = prose(1, 61).split()
+    # One version follows the original up to where the other begins to, so together they look like a whole copy.
+    versions = [" ".join([*words[:at], "changed", *words[at + 1 :]]) for at in (20, 40)]
+    cut = remove_repeated_spans(documents(spark, [(1, " ".join(words)), (2, versions[0]), (2, versions[1])]))
+    assert [row.kept_text for row in cut.where("doc_id = 2").collect()] == ["changed", "changed"]
+
+
+def test_many_texts_under_few_ids_equal_brute_force(spark):
+    rows = [(doc_id % 3, text) for doc_id, text in tangled_texts(1).items()]
+    cut = remove_repeated_spans(documents(spark, rows + rows[:10]), 5).orderBy("doc_id", F.xxhash64("text")).collect()
+    results = {(row.doc_id, row.text): (row.n_words, row.n_removed, row.kept_text) for row in cut}
+    expected = plain_removal({place: text for place, (_, text) in enumerate(results)}, 5)
+    assert len(cut) == 70 and list(results.values()) == list(expected.values())
