@@ -74,6 +74,18 @@ def assign_shards(
     return shuffled_offsets(placed, "shard", [key, *tiebreak], F.lit(1), "slot", seed)
 
 
+def write_shards(placed: DataFrame, path: str, rows_per_part: int = 100_000) -> None:
+    """Write the result of ``assign_shards`` as Parquet, one file in each folder ``shard=<number>/part=<number>``.
+
+    Part n of a shard holds its slots from n times ``rows_per_part`` on, in order. So many tasks write one shard,
+    and a loader can resume at any slot. A column ``part`` is replaced. A ``path`` that exists is refused.
+    """
+    if rows_per_part < 1:
+        raise ValueError("rows_per_part must be positive")
+    parts = placed.withColumn("part", F.expr(f"slot DIV {rows_per_part:d}")).repartition("shard", "part")
+    parts.sortWithinPartitions("shard", "part", "slot").write.partitionBy("shard", "part").parquet(path)
+
+
 def _subtrees(shards: Sequence[Shard], levels: Sequence[str], parent: str) -> list[dict]:
     by_name: dict[str, list[Shard]] = {}
     for shard in shards:

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.columns import ColumnLike, spare_names
 from reelscore.operators.partitioning import shuffle_partitions
+from reelscore.scratch import checkpoint
 
 RANGES_PER_PARTITION = 4
+# One task numbers this many rows sooner than Spark could divide them.
+FEW_ROWS = 10_000
 
 
 def shuffled_offsets(
@@ -17,20 +20,42 @@ def shuffled_offsets(
     """Lay each group's rows end to end, ordered by a seeded hash of ``identity``, and add where each one starts.
 
     A row is ``extent`` long. Hashes are uniform, so their leading bits cut even the largest group into equal ranges
-    without sampling. Only the ranges' totals meet in one task. ``rows`` are read twice and must not change.
+    without sampling. Only the ranges' totals meet in one task. A range that rows of one identity have filled beyond
+    a task's share is divided again, with the same result. ``rows`` are read more than once and must not change.
     """
-    rank, cell, base = spare_names(rows, "rank", "cell", "base")
-    bits = (RANGES_PER_PARTITION * shuffle_partitions(rows)).bit_length()
+    rank, cell, base, load, within = spare_names(rows, "rank", "cell", "base", "load", "within")
+    partitions = shuffle_partitions(rows)
+    bits = (RANGES_PER_PARTITION * partitions).bit_length()
     placed = rows.withColumn(rank, F.xxhash64(F.lit(seed), *identity))
     placed = placed.withColumn(
         cell, F.struct(F.col(group).alias("group"), F.shiftright(rank, 64 - bits).alias("range"))
     )
 
-    def sum_before(value: Column, partition: Column, *order: ColumnLike) -> Column:
-        earlier = Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
-
-    totals = placed.groupBy(cell).agg(F.sum(extent).alias(base))
-    bases = totals.withColumn(base, sum_before(F.col(base), F.col(cell)["group"], F.col(cell)["range"]))
-    offset = F.col(base) + sum_before(extent, F.col(cell), rank, *identity)
-    return placed.join(bases, cell).withColumn(name, offset).drop(rank, cell, base)
+    totals = checkpoint(placed.groupBy(cell).agg(F.sum(extent).alias(base), F.count("*").alias(load)))
+    bases = totals.withColumn(base, _sum_before(F.col(base), [F.col(cell)["group"]], F.col(cell)["range"]))
+    all_rows, most_rows = (count or 0 for count in totals.agg(F.sum(load), F.max(load)).first())
+    task_rows = max(all_rows // partitions, FEW_ROWS)
+
+    laid_out = placed.join(bases.where(F.col(load) <= task_rows), cell)
+    laid_out = laid_out.withColumn(within, _sum_before(extent, [cell], rank, *identity))
+    if most_rows > task_rows:
+        # There are fewer such ranges than partitions.
+        crowded = placed.join(F.broadcast(bases.where(F.col(load) > task_rows)), cell)
+        laid_out = laid_out.unionByName(_salted_sum_before(crowded, extent, cell, rank, within))
+    return laid_out.withColumn(name, F.col(base) + F.col(within)).drop(rank, cell, base, load, within)
+
+
+def _sum_before(value: Column, partition: Sequence[ColumnLike], *order: ColumnLike) -> Column:
+    earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+
+def _salted_sum_before(rows: DataFrame, value: Column, partition: str, order: str, name: str) -> DataFrame:
+    """Add what ``_sum_before`` gives, with ties divided among tasks. The checkpoint fixes each row's salt."""
+    (salt,) = spare_names(rows, "salt")
+    salts = F.lit(RANGES_PER_PARTITION * shuffle_partitions(rows))
+    salted = checkpoint(rows.withColumn(salt, F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts)))
+    part = [partition, order, salt]
+    totals = salted.groupBy(*part).agg(F.sum(value).alias(name))
+    bases = totals.withColumn(name, _sum_before(F.col(name), [partition], order, salt))
+    return salted.join(bases, part).withColumn(name, F.col(name) + _sum_before(value, part, salt)).drop(salt)

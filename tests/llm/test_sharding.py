@@ -1,11 +1,14 @@
 from collections import Counter
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelscore.llm.queries import shard_assignments
-from reelscore.llm.sharding import Shard, assign_shards, shard_of, uniform_layout
+from reelscore.llm.sharding import Shard, assign_shards, shard_of, uniform_layout, write_shards
+from reelscore.llm.shuffling import shuffled_offsets
 from tests.llm.support import by_id, uses_python
 from tests.support import assert_same_rows
 
@@ -79,3 +82,37 @@ def test_the_sample_corpus_is_sharded_without_python(spark, corpus_dir):
     shards = by_id(placed, "shard", "grown_shard").values()
     assert {old for old, _ in shards} == set(range(24)) and {new for old, new in shards if old != new} == {24}
     assert not uses_python(placed)
+
+
+def test_equal_rows_are_numbered_by_many_tasks_and_stay_together(spark, cluster_like):
+    rows = spark.range(60_000).selectExpr("IF(id % 2 = 0, 1, id) AS doc_id", "'mine' AS `dotted.name`", "0 AS _slice")
+    placed = assign_shards(rows, uniform_layout(2))
+    assert placed.columns == [*rows.columns, "shard", "slot"]
+    assert_gapless(placed)
+    copies = placed.select("doc_id", "slot", F.spark_partition_id().alias("task")).where("doc_id = 1").collect()
+    assert max(row.slot for row in copies) - min(row.slot for row in copies) + 1 == len(copies) == 30_001
+    assert max(Counter(row.task for row in copies).values()) < 10_000
+
+
+def test_dividing_equal_rows_does_not_change_their_offsets(spark, settings):
+    rows = spark.range(30_000).selectExpr("IF(id % 2 = 0, NULL, id) AS id").selectExpr("id", "id % 3 AS group")
+
+    def offsets(partitions: int):
+        settings({"spark.sql.shuffle.partitions": str(partitions)})
+        return shuffled_offsets(rows, "group", ["id"], F.expr("coalesce(id % 7, 3)"), "at", seed=0).toArrow()
+
+    undivided = offsets(1)
+    assert_same_rows(offsets(8), undivided)
+
+
+def test_shards_are_written_in_parts_in_slot_order(odd_docs, no_docs, tmp_path):
+    placed = assign_shards(odd_docs, uniform_layout(2))
+    write_shards(placed, f"{tmp_path}/shards", rows_per_part=3)
+    for shard, rows in placed.groupBy("shard").agg(F.count("*")).collect():
+        for part, first in enumerate(range(0, rows, 3)):
+            (file,) = tmp_path.glob(f"shards/shard={shard}/part={part}/*.parquet")
+            assert pq.ParquetFile(file).read()["slot"].to_pylist() == list(range(rows))[first : first + 3]
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(placed, f"{tmp_path}/shards")
+    write_shards(assign_shards(no_docs, uniform_layout(2)), f"{tmp_path}/none")
+    assert not list(tmp_path.glob("none/shard=*"))
