@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 empty table into an empty table, reads texts of any length whole, and passes extra columns on under their names.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscore.llm.columns import word_count
@@ -12,9 +15,10 @@ from reelscore.llm.decontamination import drop_contaminated
 from reelscore.llm.mixing import mix_documents
 from reelscore.llm.quality import drop_low_quality
 from reelscore.llm.queries import RECIPE, SHARDS, corpus_quality_model
-from reelscore.llm.sharding import assign_shards, uniform_layout
+from reelscore.llm.sharding import assign_shards, uniform_layout, write_shards
 from reelscore.llm.simhash import drop_near_duplicates
 from reelscore.scratch import stage
+from reelscore.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a corpus folder and write its shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    arguments = parser.parse_args(argv)
+    write_shards(run(build_session("corpus pipeline"), arguments.input), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
