@@ -9,16 +9,24 @@ Edges are known by 64-bit hashes. Unequal edges may thus be taken for equal, nev
 the paths against the texts.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from reelscore.llm.edge_shuffle import Edges, Routing, apply_to_equal_edges, place_hashes
-from reelscore.llm.hashing import runs
-from reelscore.scratch import stage
+from pyspark.sql import DataFrame
 
-_EDGE = "walks bigint, node int, docs array<bigint>, lags array<int>"
+from reelscore.llm.anchors import in_regions
+from reelscore.llm.edge_shuffle import (
+    PACKET,
+    Edges,
+    Route,
+    Routing,
+    apply_to_equal_edges,
+    place_hashes,
+    repeat_groups,
+    text_bytes,
+)
+from reelscore.llm.hashing import runs, scramble
 
 
 def repeated_paths(texts: DataFrame, k: int, routing: Routing = Routing()) -> DataFrame:
@@ -26,40 +34,38 @@ def repeated_paths(texts: DataFrame, k: int, routing: Routing = Routing()) -> Da
 
     A row of ``doc``, ``start`` and ``words`` is one walk along one path. Every run of k words that also starts
     earlier lies in a row whose words are those of an earlier row. Rows with one ``doc`` must have the same text.
+    If the rows have ``regions``, as those of ``possible_repeats`` do, only the edges there are looked at.
     """
-    return _compact(stage(apply_to_equal_edges(texts, k, _repeated_edges, _EDGE, routing)), k)
+    size = text_bytes(texts)
+    home = Route.plan(texts, size, routing, by_doc=True)
+    choose = partial(in_regions, k=k) if "regions" in texts.columns else None
 
+    def send_home(bucket: Edges) -> pa.Table:
+        return home.send(_repeated_steps(bucket).by_place())
 
-def _repeated_edges(bucket: Edges) -> pa.Table:
-    """One row per repeated edge. Its walks take it in ``docs``, at word ``node`` plus their ``lags``.
+    steps = apply_to_equal_edges(texts, k, send_home, PACKET, routing, choose, size)
+    return home.deliver(steps, partial(_compact, k=k), "doc bigint, start int, words int")
 
-    ``walks`` is a hash of the documents and lags, and stays the same from edge to edge until the path branches.
-    """
-    order = np.argsort(bucket.hashes)
-    _, counts = runs(bucket.hashes.take(order))
-    _, docs, starts = bucket.take(order[np.repeat(counts > 1, counts)])
 
-    counts = counts[counts > 1]
-    bounds = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-    nodes = np.minimum.reduceat(starts, bounds[:-1])
-    lags = starts - nodes.repeat(counts)
-    return pa.table(
-        {
-            "walks": np.add.reduceat(place_hashes(docs, lags), bounds[:-1]).view(np.int64),
-            "node": nodes,
-            "docs": pa.ListArray.from_arrays(bounds, docs),
-            "lags": pa.ListArray.from_arrays(bounds, lags),
-        }
-    )
+def _repeated_steps(bucket: Edges) -> Edges:
+    """Every step of a walk along a repeated edge, under a label in place of the edge's hash.
 
+    The label stands for all walks along the edge, by their documents and how far they lag behind each other, and
+    for which of them this one is. So it stays the same from step to step until the path branches.
+    """
+    repeats, counts = repeat_groups(bucket.hashes)
+    _, docs, starts = bucket.take(repeats)
+    begins = np.cumsum(counts) - counts
+    walks = place_hashes(docs, starts - np.minimum.reduceat(starts, begins).repeat(counts))
+    return Edges(scramble(np.add.reduceat(walks, begins)).repeat(counts) ^ walks, docs, starts)
 
-def _compact(edges: DataFrame, k: int) -> DataFrame:
-    """Join each edge to the one that arrives where it leaves. What finds no partner is the head or tail of a path."""
-    arrivals = edges.select("walks", (F.col("node") + 1).alias("node")).distinct().withColumn("arrives", F.lit(True))
-    ends = edges.join(arrivals, ["walks", "node"], "full").where("arrives IS NULL OR docs IS NULL")
 
-    backwards = Window.partitionBy("walks").orderBy(F.desc("node"))
-    tail = F.min(F.when(F.col("arrives"), F.col("node"))).over(backwards)
-    paths = ends.withColumn("words", tail - F.col("node") + k - 1).where("docs IS NOT NULL")
-    walks = paths.select("node", "words", F.inline(F.arrays_zip("docs", "lags")))
-    return walks.selectExpr("docs AS doc", "node + lags AS start", "words")
+def _compact(steps: Edges, k: int) -> pa.Table:
+    """Merge consecutive steps with one label. A bucket holds all steps of its documents."""
+    keys = (steps.hashes >> 1) + steps.starts.astype(np.uint64)
+    order = np.argsort(keys)
+    # A row that comes twice takes each step twice.
+    order = order[runs(keys[order])[0]]
+    heads, lengths = runs(keys[order] - np.arange(len(order), dtype=np.uint64))
+    _, docs, starts = steps.take(order[heads])
+    return pa.table({"doc": docs, "start": starts, "words": (lengths + k - 1).astype(np.int32)})

@@ -1,6 +1,6 @@
 """Bringing together all places in a corpus where the same run of words starts.
 
-There is one such place per word, too many to shuffle as rows. They travel in packets instead, at about ten bytes
+There is one such place per word, too many to shuffle as rows. They travel in packets instead, at about twelve bytes
 each, to the bucket that the leading bits of their hash name. A task feeds only so many buckets, so that packets stay
 large; a corpus that needs more is routed in several hops, each of which settles further bits.
 """
@@ -13,14 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.llm.hashing import runs, scramble, window_hashes, word_hashes
+from reelscore.llm.hashing import PIECE, joint_word_hashes, runs, scramble, window_hashes
 from reelscore.operators.partitioning import shuffle_partitions
 
-_PACKET = "bucket int, hashes binary, places binary"
-_PLACE = np.dtype([("doc_step", np.int64), ("start", np.int32)])
+PACKET = "bucket int, first_doc bigint, hashes binary, doc_steps binary, starts binary"
 
 
 @dataclass(frozen=True)
@@ -43,36 +43,91 @@ class Edges(NamedTuple):
     docs: np.ndarray
     starts: np.ndarray
 
-    def take(self, entries: np.ndarray) -> "Edges":
+    def take(self, entries: np.ndarray | slice) -> "Edges":
         """The edges at the given indexes."""
-        return Edges(*(column.take(entries) for column in self))
+        return Edges(*(column[entries] for column in self))
+
+    def by_place(self) -> "Edges":
+        """The edges in the order of the corpus."""
+        if not len(self.docs):
+            return self
+        offsets = (self.docs - self.docs.min()).view(np.uint64)
+        if offsets.max() >> 32:
+            offsets = np.unique(self.docs, return_inverse=True)[1].astype(np.uint64)
+        return self.take(np.argsort(offsets << 32 | self.starts.astype(np.uint64)))
+
+
+# Takes some rows, all their edges and each edge's row, and marks the edges to send.
+Choice = Callable[[pa.RecordBatch, Edges, np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to buckets of equal hashes, or of whole documents. ``settled`` counts the bits known after each hop."""
+
+    settled: tuple[int, ...]
+    partitions: int
+    by_doc: bool
+
+    @staticmethod
+    def plan(texts: DataFrame, size: float, routing: Routing, by_doc: bool = False) -> "Route":
+        """A route for as many edges as ``size`` bytes of text have."""
+        partitions = shuffle_partitions(texts)
+        bits = (max(ceil(size / routing.bucket_bytes), partitions, 2) - 1).bit_length()
+        hops = ceil(bits / routing.hop_bits)
+        return Route(tuple(bits * hop // hops for hop in range(hops + 1)), partitions, by_doc)
+
+    def send(self, edges: Edges, hop: int = 0) -> pa.Table:
+        """One packet per bucket, of edges in order of place. The sender draws the bits that are not settled yet."""
+        before, after = self.settled[hop : hop + 2]
+        lane = int(place_hashes(edges.docs[:1], edges.starts[:1]).sum()) % (1 << self.settled[-1] - after)
+        if not self.by_doc:
+            edges = _salt_repeats(edges, before)
+        keys = scramble(edges.docs) if self.by_doc else edges.hashes
+        return _pack(edges, lane << after | (keys >> 64 - after).view(np.int64))
+
+    def deliver(self, packets: DataFrame, function: Callable[[Edges], pa.Table], schema: str) -> DataFrame:
+        """Take what ``send`` made through the remaining hops, and call ``function`` on each bucket."""
+        for hop in range(1, len(self.settled) - 1):
+            packets = self._per_bucket(packets, partial(self._relay, hop=hop), PACKET)
+        return self._per_bucket(packets, function, schema)
+
+    def _relay(self, edges: Edges, hop: int) -> pa.Table:
+        return self.send(edges.by_place(), hop)
+
+    def _per_bucket(self, packets: DataFrame, receive: Callable[[Edges], pa.Table], schema: str) -> DataFrame:
+        dealt = packets.repartitionById(self.partitions, "bucket")
+        return dealt.groupBy("bucket").applyInArrow(lambda bucket: receive(_unpack(bucket)), schema)
 
 
 def apply_to_equal_edges(
-    texts: DataFrame, k: int, function: Callable[[Edges], pa.Table], schema: str, routing: Routing
+    texts: DataFrame,
+    k: int,
+    function: Callable[[Edges], pa.Table],
+    schema: str,
+    routing: Routing,
+    choose: Choice | None = None,
+    size: float | None = None,
 ) -> DataFrame:
     """Call ``function`` on buckets of the runs of ``k`` words in rows of a non-null ``doc`` and a UTF-8 ``text``.
 
-    Every run that also starts earlier shares a bucket and a hash with at least one such earlier run.
+    Every run that also starts earlier shares a bucket and a hash with at least one such earlier run. With ``choose``,
+    only some runs take part. ``size`` is the bytes of text that they stand for, by default all.
     """
-    text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    bits = (max(ceil(text_bytes / routing.bucket_bytes), shuffle_partitions(texts), 2) - 1).bit_length()
-    hops = ceil(bits / routing.hop_bits)
-    settled = [bits * (hop + 1) // hops for hop in range(hops)]
+    route = Route.plan(texts, text_bytes(texts) if size is None else size, routing)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, k, routing.chunk_edges):
-            yield from _send(chunk, 0, settled[0], bits).to_batches()
-
-    def per_bucket(packets: DataFrame, receive: Callable[[Edges], pa.Table], result: str) -> DataFrame:
-        dealt = packets.repartitionById(shuffle_partitions(texts), "bucket")
-        return dealt.groupBy("bucket").applyInArrow(lambda bucket: receive(_unpack(bucket)), result)
+        found = (_edges(rows, k, choose) for batch in batches for rows in _pieces(batch))
+        for chunk in _chunks(found, routing.chunk_edges):
+            yield from route.send(chunk).to_batches()
 
     # The order makes the first of a chunk the earliest, and a task that is run again cuts the same chunks.
-    packets = texts.sortWithinPartitions("doc", "text").mapInArrow(pack, _PACKET)
-    for before, after in zip(settled, settled[1:]):
-        packets = per_bucket(packets, partial(_relay, before=before, after=after, bits=bits), _PACKET)
-    return per_bucket(packets, function, schema)
+    return route.deliver(texts.sortWithinPartitions("doc", "text").mapInArrow(pack, PACKET), function, schema)
+
+
+def text_bytes(texts: DataFrame) -> int:
+    """The size of all values of ``text``."""
+    return texts.agg(F.sum(F.length("text"))).first()[0] or 0
 
 
 def place_hashes(docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -80,20 +135,43 @@ def place_hashes(docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return scramble(scramble(docs) + starts.astype(np.uint64))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], k: int, size: int) -> Iterator[Edges]:
-    """All edges in their order, between ``size`` and twice that at a time."""
+def repeat_groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes of the hashes that occur more than once, equal ones together, and the size of each such group."""
+    order = np.argsort(hashes)
+    _, counts = runs(hashes.take(order))
+    return order[np.repeat(counts > 1, counts)], counts[counts > 1]
+
+
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with about ``PIECE`` bytes of text, so that their arrays fit the processor's cache."""
+    for start, count in zip(*runs(np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // PIECE)):
+        yield batch.slice(start, count)
+
+
+def _edges(rows: pa.RecordBatch, k: int, choose: Choice | None) -> Edges:
+    words, word_counts = joint_word_hashes(rows["text"].to_pylist())
+    counts = np.maximum(word_counts - (k - 1), 0)
+    owners = np.arange(len(counts)).repeat(counts)
+    starts = np.arange(len(owners)) - (np.cumsum(counts) - counts).repeat(counts)
+    hashes = window_hashes(words, k).take(starts + (np.cumsum(word_counts) - word_counts).repeat(counts))
+    edges = Edges(hashes, rows["doc"].to_numpy().repeat(counts), starts.astype(np.int32))
+    if choose:
+        edges = edges.take(np.flatnonzero(choose(rows, edges, owners)))
+    # A choice may favour some hashes, and the buckets must fill evenly.
+    return edges._replace(hashes=scramble(edges.hashes))
+
+
+def _chunks(found: Iterator[Edges], size: int) -> Iterator[Edges]:
+    """All edges in their order, ``size`` at a time."""
     parts, filled = [], 0
-    for batch in batches:
-        for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
-            hashes = window_hashes(word_hashes(text.as_py()), k)
-            for start in range(0, len(hashes), size):
-                part = hashes[start : start + size]
-                parts.append((part, np.full(len(part), doc), np.arange(start, start + len(part), dtype=np.int32)))
-                filled += len(part)
-                if filled >= size:
-                    chunk, parts, filled = Edges(*map(np.concatenate, zip(*parts))), [], 0
-                    yield chunk
-    if parts:
+    for edges in found:
+        while filled + len(edges.hashes) >= size:
+            parts.append(edges.take(slice(size - filled)))
+            yield Edges(*map(np.concatenate, zip(*parts)))
+            edges, parts, filled = edges.take(slice(size - filled, None)), [], 0
+        parts.append(edges)
+        filled += len(edges.hashes)
+    if filled:
         yield Edges(*map(np.concatenate, zip(*parts)))
 
 
@@ -103,56 +181,54 @@ def _salt_repeats(edges: Edges, settled_bits: int) -> Edges:
     All of them, the first included, meet under a hash that is salted with the place of the first. So a passage
     in every third document sends only one entry from each chunk or bucket to any one task.
     """
-    order = np.argsort(edges.hashes)
-    _, counts = runs(edges.hashes.take(order))
-    repeated = counts > 1
-    repeats, counts = order[repeated.repeat(counts)], counts[repeated]
+    repeats, counts = repeat_groups(edges.hashes)
     firsts = np.minimum.reduceat(repeats, np.cumsum(counts) - counts)
+    salts = place_hashes(edges.docs[firsts], edges.starts[firsts]) >> settled_bits | 1
 
-    salts = np.zeros(len(order), np.uint64)
-    salts[repeats] = (place_hashes(edges.docs[firsts], edges.starts[firsts]) >> settled_bits | 1).repeat(counts)
-    goes_on = salts == 0
-    goes_on[firsts] = True
-    salted = np.flatnonzero(salts)
-    sent = edges.take(np.concatenate([salted, np.flatnonzero(goes_on)]))
-    sent.hashes[: len(salted)] ^= salts[salted]
+    copies = np.ones(len(edges.hashes), np.int64)
+    copies[firsts] = 2
+    sent = edges.take(np.arange(len(copies)).repeat(copies))
+    sent.hashes[np.cumsum(copies)[repeats] - 1] ^= salts.repeat(counts)
     return sent
 
 
-def _send(edges: Edges, before: int, after: int, bits: int) -> pa.Table:
-    """One packet per bucket. ``after`` of its number's bits come from the hashes, and the sender draws the rest.
-
-    Stored byte plane by byte plane, with documents as differences, a place compresses to about two bytes.
-    """
-    lane = int(place_hashes(edges.docs[:1], edges.starts[:1])[0]) % (1 << bits - after)
-    edges = _salt_repeats(edges, before)
-    keyed = np.sort((edges.hashes >> 64 - after).view(np.int64) << 32 | np.arange(len(edges.hashes)))
-    edges = edges.take(keyed & 0xFFFFFFFF)
+def _pack(edges: Edges, buckets: np.ndarray) -> pa.Table:
+    """With documents as differences, and in the narrowest type that holds them, a place takes about four bytes."""
+    keyed = np.sort(buckets << 32 | np.arange(len(buckets)))
+    hashes, docs, starts = edges.take(keyed & 0xFFFFFFFF)
     begins, _ = runs(keyed >> 32)
+    doc_steps = np.diff(docs, prepend=0).view(np.uint64)
+    doc_steps[begins] = 0
+
+    def per_packet(values: np.ndarray) -> pa.Array:
+        offsets = (np.append(begins, len(values)) * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+    def narrowed(values: np.ndarray) -> np.ndarray:
+        return values.astype(np.min_scalar_type(values.max(initial=0)))
 
-    places = np.empty(len(keyed), _PLACE)
-    places["doc_step"], places["start"] = np.diff(edges.docs, prepend=0), edges.starts
-    places["doc_step"][begins] = edges.docs[begins]
-    planes = (part.T.tobytes() for part in np.split(places.view(np.uint8).reshape(len(keyed), -1), begins[1:]))
-    codec = pa.Codec("zstd")
     return pa.table(
         {
-            "bucket": pa.array(lane << after | keyed[begins] >> 32, pa.int32()),
-            "hashes": [part.tobytes() for part in np.split(edges.hashes, begins[1:])],
-            "places": [codec.compress(packed, asbytes=True) for packed in planes],
+            "bucket": pa.array(keyed[begins] >> 32, pa.int32()),
+            "first_doc": docs[begins],
+            "hashes": per_packet(hashes),
+            "doc_steps": per_packet(narrowed(doc_steps)),
+            "starts": per_packet(narrowed(starts)),
         }
     )
 
 
-def _relay(edges: Edges, before: int, after: int, bits: int) -> pa.Table:
-    return _send(edges.take(np.lexsort((edges.starts, edges.docs))), before, after, bits)
-
-
 def _unpack(packets: pa.Table) -> Edges:
-    parts, codec = [], pa.Codec("zstd")
-    for packed_hashes, packed_places in zip(packets["hashes"].to_pylist(), packets["places"].to_pylist()):
-        hashes = np.frombuffer(packed_hashes, np.uint64)
-        planes = np.frombuffer(codec.decompress(packed_places, _PLACE.itemsize * len(hashes)), np.uint8)
-        places = planes.reshape(_PLACE.itemsize, -1).T.copy().view(_PLACE)[:, 0]
-        parts.append((hashes, np.cumsum(places["doc_step"]), places["start"]))
-    return Edges(*map(np.concatenate, zip(*parts)))
+    counts = pc.binary_length(packets["hashes"]).to_numpy() // 8
+
+    def widened(name: str, kind: type) -> np.ndarray:
+        values, widths = np.empty(counts.sum(), kind), pc.binary_length(packets[name]).to_numpy() // counts
+        for width in np.unique(widths):
+            alike = widths == width
+            packed = pa.concat_arrays(packets[name].filter(pa.array(alike)).chunks).buffers()[2]
+            values[alike.repeat(counts)] = np.frombuffer(packed, f"u{width}", counts[alike].sum())
+        return values
+
+    docs = np.cumsum(widened("doc_steps", np.uint64).view(np.int64))
+    docs += (packets["first_doc"].to_numpy() - docs[np.cumsum(counts) - counts]).repeat(counts)
+    return Edges(widened("hashes", np.uint64), docs, widened("starts", np.int32))

@@ -1,7 +1,7 @@
 """Stable 64-bit hashes of words, word windows and character n-grams, as NumPy arrays for use inside tasks."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -13,6 +13,8 @@ _SPACE = re.compile(rb"\s")
 # The multipliers of the SplitMix64 finaliser, and 2**64 divided by the golden ratio.
 _SCRAMBLERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_EIGHT_SPACES = np.uint64(0x2020202020202020)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -38,6 +40,29 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.concatenate(pieces)
 
 
+def joint_word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word of all the texts, and how many words each has. The hashes are not those of ``word_hashes``.
+
+    A word of up to 16 bytes is read as one or two integers, so that only longer ones cost a Python call.
+    """
+    joined = b" ".join([b"", *texts, b" " * 8])
+    chars = np.frombuffer(joined, np.uint8)
+    blank = (chars == ord(" ")) | (chars - ord("\t") <= ord("\r") - ord("\t"))
+    turns = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, lengths = turns[::2] + 1, turns[1::2] - turns[::2]
+
+    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+    # No word holds a space, so none of its bytes becomes zero like those beyond its end.
+    hashes = scramble((eights[starts] ^ _EIGHT_SPACES) & _FIRST_BYTES.take(lengths, mode="clip"))
+    long = np.flatnonzero(lengths > 8)
+    heads = scramble(hashes[long] + lengths[long].view(np.uint64))
+    hashes[long] = scramble(heads ^ eights[starts[long] + lengths[long] - 8])
+    longer = long[lengths[long] > 16]
+    spans = zip(starts[longer].tolist(), lengths[longer].tolist())
+    hashes[longer] = np.fromiter((xxh3_64_intdigest(joined[at : at + size]) for at, size in spans), np.uint64)
+    return hashes, np.diff(np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts])), prepend=0)
+
+
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """One hash per run of ``width`` consecutive word hashes."""
     if len(words) < width:

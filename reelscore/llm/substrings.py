@@ -11,10 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, IntegralType
 
 from reelscore.functions.columns import spare_names
+from reelscore.llm.anchors import possible_repeats
 from reelscore.llm.columns import utf8
 from reelscore.llm.de_bruijn import repeated_paths
 from reelscore.llm.edge_shuffle import Routing
-from reelscore.llm.hashing import word_pieces
 from reelscore.operators.joins import lookup_join
 from reelscore.operators.ordered import number_rows
 from reelscore.scratch import stage
@@ -23,7 +23,8 @@ from reelscore.session import short_lived_shuffles
 WINDOW_WORDS = 20
 DIGEST_BYTES = 16
 
-_DIGESTED = "doc bigint, start int, words int, digest binary"
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
+_DIGESTED = "doc bigint, span bigint, digest binary"
 _OUTCOME = "struct<n_words: bigint, n_removed: bigint, kept_text: string, removed: array<struct<start: int, end: int>>>"
 
 
@@ -49,7 +50,8 @@ def remove_repeated_spans(
     numbered = _number_documents(docs, id_col, text_col, document)
     texts = numbered.select(F.col(document).alias("doc"), utf8(text_col).alias("text")).dropna(subset="doc")
     with short_lived_shuffles(docs.sparkSession):
-        later = _later_walks(texts, repeated_paths(texts, window, routing))
+        suspects = stage(possible_repeats(texts, window, routing))
+        later = _stage_spans(_later_walks(suspects, repeated_paths(suspects, window, routing)))
     marked = lookup_join(numbered, later.toDF(document, spans), document, "left")
 
     outcome_type = DataType.fromDDL(_OUTCOME)
@@ -78,44 +80,59 @@ def _later_walks(texts: DataFrame, walks: DataFrame) -> DataFrame:
 
     Each walk is looked up at its coordinates in the source text, and only those with the same SHA-256 count as
     repeats of each other. A document's spans are gathered in one row, but there are fewer than twice its words.
+    A span is one bigint, with its start in the upper half and its length in the lower.
     """
-    by_doc = stage(walks.groupBy("doc").agg(F.collect_set(F.struct("start", "words")).alias("spans")))
+    span = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("words")
+    by_doc = _stage_spans(walks.groupBy("doc").agg(F.array_distinct(F.collect_list(span)).alias("spans")))
     located = lookup_join(texts, by_doc, "doc").select("doc", "text", "spans")
-    verified = stage(located.mapInArrow(_digest_spans, _DIGESTED))
+    verified = located.mapInArrow(_digest_spans, _DIGESTED)
 
-    place = ["doc", "start", "words"]
-    firsts = verified.groupBy("digest").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
-    later = verified.select(*place).join(firsts, place, "left_anti")
-    return later.groupBy("doc").agg(F.collect_set(F.struct("start", "words")))
+    firsts = verified.groupBy("digest").agg(F.min(F.struct("doc", "span")).alias("first")).select("first.*")
+    kept = firsts.groupBy("doc").agg(F.collect_list("span").alias("kept"))
+    later = F.coalesce(F.array_except("spans", "kept"), "spans")
+    return by_doc.join(kept, "doc", "left").select("doc", later.alias("spans"))
+
+
+def _stage_spans(spans: DataFrame) -> DataFrame:
+    """Stored spans are many times smaller than in memory, so Spark must not broadcast them by that size."""
+    return stage(spans).hint("merge")
 
 
 def _single_spaced(text: bytes) -> tuple[bytes, np.ndarray]:
     """The words, each followed by one space, and the offsets at which they start, with the end as the last."""
-    spaced = b"".join(b" ".join(words) + b" " for words in word_pieces(text) if words)
-    return spaced, np.concatenate([[0], np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" ")) + 1])
+    chars = np.frombuffer(b" %b " % text.translate(_TO_SPACES), np.uint8)
+    filled = chars != ord(" ")
+    kept = filled.copy()
+    kept[1:] |= filled[:-1]
+    kept[0] = True
+    spaced = chars[kept]
+    return spaced[1:].tobytes(), (spaced == ord(" ")).nonzero()[0]
+
+
+def _starts_and_lengths(spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    packed = spans.to_numpy()
+    return packed >> 32, packed & 0xFFFFFFFF
 
 
 def _digest_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        starts, lengths = (field.to_numpy() for field in batch["spans"].flatten().flatten())
-        owners = batch["spans"].value_parent_indices().to_numpy()
-        bounds = np.searchsorted(owners, np.arange(batch.num_rows + 1))
         digests = []
-        for text, first, last in zip(batch["text"], bounds, bounds[1:]):
+        for text, spans in zip(batch["text"], batch["spans"]):
             spaced, offsets = _single_spaced(text.as_py())
-            for start, length in zip(starts[first:last].tolist(), lengths[first:last].tolist()):
-                digests.append(sha256(spaced[offsets[start] : offsets[start + length]]).digest()[:DIGEST_BYTES])
-        places = {"doc": batch["doc"].take(owners), "start": starts, "words": lengths}
+            starts, lengths = _starts_and_lengths(spans.values)
+            cuts = zip(offsets[starts].tolist(), offsets[starts + lengths].tolist())
+            digests += [sha256(spaced[start:end]).digest()[:DIGEST_BYTES] for start, end in cuts]
+        places = {"doc": batch["doc"].take(batch["spans"].value_parent_indices()), "span": batch["spans"].flatten()}
         yield pa.record_batch({**places, "digest": pa.array(digests, pa.binary())})
 
 
-def _cut(text: bytes, spans: pa.StructArray | None) -> tuple[int, int, str, list[tuple[int, int]]]:
+def _cut(text: bytes, spans: pa.Array | None) -> tuple[int, int, str, list[tuple[int, int]]]:
     spaced, offsets = _single_spaced(text)
     n_words = len(offsets) - 1
-    if spans is None:
+    if not spans:
         return n_words, 0, spaced[:-1].decode(errors="replace"), []
 
-    starts, lengths = (field.to_numpy() for field in spans.flatten())
+    starts, lengths = _starts_and_lengths(spans)
     opened, closed = (np.bincount(ends, minlength=n_words + 1) for ends in (starts, starts + lengths))
     covered = np.cumsum(opened - closed) > 0
     turns = np.flatnonzero(np.diff(covered, prepend=False))

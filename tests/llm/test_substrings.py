@@ -1,9 +1,11 @@
 import random
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from reelscore.llm import de_bruijn, edge_shuffle
@@ -118,3 +120,51 @@ def test_many_texts_under_few_ids_equal_brute_force(spark):
     results = {(row.doc_id, row.text): (row.n_words, row.n_removed, row.kept_text) for row in cut}
     expected = plain_removal({place: text for place, (_, text) in enumerate(results)}, 5)
     assert len(cut) == 70 and list(results.values()) == list(expected.values())
+
+
+@contextmanager
+def bucket_traffic(spark):
+    """Count the bytes that the functions on buckets receive, and the rows that they return."""
+    received, returned = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    apply = GroupedData.applyInArrow
+
+    def counting_apply(groups, function, schema):
+        def counted(bucket):
+            result = function(bucket)
+            received.add(bucket.nbytes)
+            returned.add(result.num_rows)
+            return result
+
+        return apply(groups, counted, schema)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(GroupedData, "applyInArrow", counting_apply)
+        yield received, returned
+
+
+def test_most_runs_that_occur_once_are_never_shuffled(spark):
+    texts = {doc_id: " ".join(f"w{doc_id}_{place}" for place in range(2000)) for doc_id in range(20)}
+    with bucket_traffic(spark) as (received, _):
+        assert removal(spark, texts, 20) == plain_removal(texts, 20)
+    assert 0 < received.value < 3 * 40_000
+
+
+def test_a_long_copy_does_not_cost_a_row_per_word(spark):
+    texts = dict.fromkeys((-(2**63), 2**63 - 1), " ".join(f"w{place}" for place in range(70_000)))
+    with bucket_traffic(spark) as (_, returned):
+        assert removal(spark, texts, 20) == plain_removal(texts, 20)
+    assert 0 < returned.value < 70_000 / 2
+
+
+def test_a_single_repeated_window_is_found_at_any_place(spark):
+    passages = [" ".join(f"p{number}_{place}" for place in range(20)) for number in range(200)]
+    texts = {doc: " ".join([*(f"w{doc}_{at}" for at in range(7 * doc)), passages[doc]]) for doc in range(200)}
+    texts[100 << 40] = texts[-1] = " ".join(passages)
+    assert removal(spark, texts, 20) == plain_removal(texts, 20)
+
+
+def test_words_that_differ_in_any_byte_stay_apart(spark):
+    # Made-up words with control characters, around the lengths at which their hashing changes.
+    words = {"a" * at + odd + "a" * rest for at in range(19) for rest in range(19) for odd in "a\x00\x08\x0e!é"}
+    texts = {1: " \t\n\v\f\r".join(sorted(words)), 2: "\n".join(sorted(words, reverse=True))}
+    assert removal(spark, texts, 1) == plain_removal(texts, 1)
