@@ -54,8 +54,10 @@ def _candidate_pairs(probes: DataFrame, targets: DataFrame, max_edits: int) -> D
         probes, targets = _signatures(probes, max_edits, max_edits), _signatures(targets, max_edits, 0)
         crowded = _crowded_signatures(probes, targets, max_edits)
         settled = probes if crowded is None else probes.join(crowded, "signature", "left_anti")
+        # Spark sizes signatures like the texts, which are hundreds of times fewer, and would broadcast them.
         levels.append(
             settled.selectExpr("signature", "id AS probe_id")
+            .hint("merge")
             .join(targets.selectExpr("signature", "id AS target_id"), "signature")
             .drop("signature")
         )

@@ -1,4 +1,5 @@
 import random
+import re
 from fractions import Fraction
 
 import pytest
@@ -7,7 +8,7 @@ from reelscore.operators import set_similarity
 from reelscore.operators.edit_distance import near_texts
 from reelscore.operators.set_similarity import candidate_pairs, similar_sets
 from tests.brute_force import edit_distance
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, executed_plan, frame
 
 LETTERS = "ab é😀"
 
@@ -37,6 +38,13 @@ def test_a_numbered_series_that_crowds_one_signature_loses_no_match(spark):
     assert found.count() == 100 * probes.count()
 
 
+def test_signatures_are_not_broadcast_however_small_the_texts_look(spark):
+    texts = spark.range(50).selectExpr("md5(string(id))")
+    found = near_texts(texts, texts, 2)
+    assert len(found.collect()) == 50
+    assert set(re.findall(r"(\w+Join) \[signature#", executed_plan(found))) == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(1, 2), Fraction(4, 5), Fraction(1)])
 def test_similar_sets_miss_nothing_at_any_size(spark, threshold):
     chance = random.Random(5)
