@@ -1,7 +1,8 @@
 """Running independent Spark actions side by side."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections import deque
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,3 +19,23 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def in_lanes(spark: SparkSession, actions: Iterable[Callable[[], object]], lanes: int) -> None:
+    """Run the actions, ``lanes`` at a time. After a failure, those under way finish and no further one starts."""
+    waiting = deque(actions)
+
+    def work() -> None:
+        while True:
+            try:
+                action = waiting.popleft()
+            except IndexError:
+                return
+            action()
+
+    with ThreadPoolExecutor(lanes) as pool:
+        try:
+            for lane in as_completed([pool.submit(inheritable_thread_target(spark)(work)) for _ in range(lanes)]):
+                lane.result()
+        finally:
+            waiting.clear()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.functions.documents import list_at, typed_at
+from reelscore.operators.partitioning import spread
 from reelscore.operators.ranking import first_per_group, top_per_group
 from reelscore.operators.remote import Client, call_service
 from reelscore.plans.ingest.search import result_order
@@ -25,6 +26,7 @@ CALLS_PER_BATCH = 20_000
 SEARCH_PAGE = 20
 
 _OUTCOME = "CASE WHEN document IS NOT NULL THEN 'found' WHEN http_status = 404 THEN 'missing' ELSE 'error' END"
+_SETTLED = "outcome != 'error'"
 _PROBLEM = "coalesce(error, IF(http_status = 200, 'the body is not a JSON object', 'HTTP status ' || http_status))"
 
 
@@ -56,23 +58,18 @@ def ask(requests: DataFrame, key: str, service: Service, saved: AppendLog) -> Da
     """Ask for the distinct keys in ``requests``; return the last answer and ``outcome`` of all keys so far.
 
     Raw answers are appended to ``saved`` batch by batch and everything else is derived from there. A stop loses the
-    calls of one batch at most, and no later step or run repeats a saved call.
+    calls of one batch per concurrent client at most, and no later step or run repeats a saved call.
     """
-    requests = checkpoint(requests.select(key))
+    requests = checkpoint(requests.select(key).distinct())
     for call_no in range(1, service.max_calls + 1):
         pending = requests
         if saved.exists():
-            settled = saved.read().where(f"outcome != 'error' OR call_no >= {call_no}")
-            pending = pending.join(settled, key, "left_anti")
-        batches = math.ceil(pending.count() / service.calls_per_batch)
-        if service.recording is not None:
-            pending = pending.join(service.recording.where(f"call_no = {call_no}").drop("call_no"), key, "left")
-        # Even without requests, a first batch is saved, so that there is a table to read.
-        for batch in _split(pending, key, batches if saved.exists() else max(batches, 1)):
-            answers = with_document(call_service(batch, key, service.connect, service.max_concurrent_calls))
-            judged = answers.withColumns({"call_no": F.lit(call_no), "outcome": F.expr(_OUTCOME)}).drop("document")
-            saved.append(judged.withColumn("error", F.expr(f"IF(outcome = 'error', {_PROBLEM}, NULL)")))
-    return first_per_group(saved.read(), [key], [F.desc("call_no")])
+            pending = checkpoint(_without(pending, saved.read().where(f"{_SETTLED} OR call_no >= {call_no}"), key))
+        _call_and_save(pending, key, call_no, service, saved)
+    # An answer that settles its key is the last, so the bodies of those need no shuffle.
+    answers = saved.read()
+    settled, errors = answers.where(_SETTLED), answers.where(f"NOT ({_SETTLED})")
+    return settled.unionByName(first_per_group(_without(errors, settled, key), [key], [F.desc("call_no")]))
 
 
 def fetch_albums(requests: DataFrame, service: Service, warehouse: Warehouse) -> DataFrame:
@@ -156,8 +153,35 @@ def remote_album_lookup(
     return fetch_albums(requests, service, warehouse).select("album_id", "outcome", "name", "popularity", "error")
 
 
-def _split(rows: DataFrame, key: str, parts: int) -> list[DataFrame]:
-    if parts <= 1:
-        return [rows] * parts
-    worklist = stage(rows.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts))), "part")
-    return [worklist.where(F.col("part") == part).drop("part") for part in range(parts)]
+def _call_and_save(pending: DataFrame, key: str, call_no: int, service: Service, saved: AppendLog) -> None:
+    """Make one call per key. Batches run side by side and share out the concurrent calls among them."""
+    # Even without requests, a first batch is saved, so that there is a table to read.
+    batches = max(math.ceil(pending.count() / service.calls_per_batch), 0 if saved.exists() else 1)
+    if not batches:
+        return
+    if service.recording is not None:
+        recorded = service.recording.where(f"call_no = {call_no}").drop("call_no")
+        # Stored bodies are many times smaller than in memory, so they must not be broadcast by that size.
+        pending = pending.join(recorded.hint("merge"), key, "left")
+    requests_of = _split(pending, key, batches)
+    at_once = min(batches, service.max_concurrent_calls)
+
+    def answered(batch: int) -> DataFrame:
+        clients = service.max_concurrent_calls // at_once + (batch < service.max_concurrent_calls % at_once)
+        answers = with_document(call_service(requests_of(batch), key, service.connect, clients))
+        judged = answers.withColumns({"call_no": F.lit(call_no), "outcome": F.expr(_OUTCOME)}).drop("document")
+        return judged.withColumn("error", F.expr(f"IF(outcome = 'error', {_PROBLEM}, NULL)"))
+
+    saved.append_many(answered, batches, at_once)
+
+
+def _without(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    return rows.join(others.select(F.col(key).alias("_other")), F.col(key).eqNullSafe(F.col("_other")), "left_anti")
+
+
+def _split(rows: DataFrame, key: str, parts: int) -> Callable[[int], DataFrame]:
+    """Each part by its number. Parts are gathered before they are stored, or every task would write a file for each."""
+    if parts == 1:
+        return lambda _part: rows
+    worklist = stage(spread(rows.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts))), "part"), "part")
+    return lambda part: worklist.where(F.col("part") == part).drop("part")

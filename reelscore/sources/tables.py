@@ -8,7 +8,7 @@ harmless. A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelscore.concurrency import side_by_side
+from reelscore.concurrency import in_lanes, side_by_side
 from reelscore.operators.ranking import first_per_group
 from reelscore.scratch import scratch_dir
 
@@ -65,11 +65,13 @@ class _Table:
         commits = self.commits()
         number = _number_after(commits) if number is None else number
         commit = next((commit for commit in commits if commit.number == number), None)
-        if commit is None:
-            commit = Commit(number, tag, f"{self.path}/{number:06d}-{tag}-{uuid.uuid4().hex[:8]}")
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.save(commit.path, self.fmt, partitionBy=list(self.partition_by), **self.options)
-        return self._read([commit])
+        return self._read([commit or self._write(rows, number, tag)])
+
+    def _write(self, rows: DataFrame, number: int, tag: str) -> Commit:
+        commit = Commit(number, tag, f"{self.path}/{number:06d}-{tag}-{uuid.uuid4().hex[:8]}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(commit.path, self.fmt, partitionBy=list(self.partition_by), **self.options)
+        return commit
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
@@ -101,6 +103,20 @@ class AppendLog(_Table):
         """Add one batch and return it as read back. One whose tag starts with ``full`` supersedes all before it."""
         return self._commit(rows, number, tag)
 
+    def append_many(self, batch: Callable[[int], DataFrame], count: int, at_once: int) -> None:
+        """Add ``batch(0)`` to ``batch(count - 1)``, ``at_once`` at a time. Each counts as soon as it is written.
+
+        They finish in any order, so a stop can leave gaps in the numbers.
+        """
+        first = self.next_number()
+
+        def write(index: int) -> None:
+            rows = batch(index)
+            self.schema = rows.schema
+            self._write(rows, first + index, "batch")
+
+        in_lanes(self.spark, (partial(write, index) for index in range(count)), at_once)
+
     def append_missing(self, rows: DataFrame, *key: str) -> DataFrame:
         """Add, as one batch, the rows whose ``key`` no batch holds yet."""
         if self.exists():

@@ -1,6 +1,11 @@
 import json
+import time
+from unittest import mock
 
-from reelscore.plans.ingest.service import Service, fetch_search_results, remote_album_lookup
+from reelscore.plans.ingest import service
+from reelscore.plans.ingest.service import Service, ask, fetch_search_results, remote_album_lookup
+from reelscore.scratch import stage
+from reelscore.sources import tables
 from tests.support import assert_same_rows, at, frame, query_duckdb, rows_of
 
 
@@ -53,3 +58,35 @@ def test_search_answers_become_ranked_results(spark, warehouse):
     found = results.select("query", "rank", "album.id", "album.external_urls.web")
     assert rows_of(found) == [("ab", 1, "ab0", "x"), ("ab", 2, "ab1", "x")]
     assert rows_of(warehouse.snapshot("query_rejects").read().select("query", "error")) == [("down", "HTTP status 500")]
+
+
+def test_a_batch_costs_one_request_file_and_no_listing_of_the_log(spark, warehouse, monkeypatch):
+    staged = []
+    monkeypatch.setattr(service, "stage", lambda *given: staged.append(stage(*given)) or staged[-1])
+    requests = spark.range(160, numPartitions=4).selectExpr("string(id) AS key")
+    saved = warehouse.log("answers")
+    with mock.patch.object(tables, "_glob_listing", wraps=tables._glob_listing) as listing:
+        answers = ask(requests, "key", Service(lambda: lambda key: (200, "{}"), calls_per_batch=10), saved)
+    assert_same_rows(answers.select("key"), requests)
+    assert len(saved.commits()) == len(staged[0].inputFiles()) == 16 and listing.call_count < 8
+
+
+def test_batches_side_by_side_keep_the_call_limit_and_survive_a_stop(spark, warehouse, tmp_path, crash_before):
+    journal = tmp_path / "calls.txt"
+
+    def client(key):
+        began = time.time()
+        time.sleep(0.05)
+        with journal.open("a") as lines:
+            lines.write(f"{key} {began} {time.time()}\n")
+        return 200, "{}"
+
+    requests = spark.range(60).selectExpr("string(id) AS key")
+    limited = Service(lambda: client, max_concurrent_calls=3, calls_per_batch=10)
+    with crash_before("answers", 4):
+        ask(requests, "key", limited, warehouse.log("answers"))
+    assert_same_rows(ask(requests, "key", limited, warehouse.log("answers")).select("key"), requests)
+
+    calls = [tuple(map(float, line.split())) for line in journal.read_text().splitlines()]
+    assert sorted(key for key, _, _ in calls) == list(range(60))
+    assert max(sum(began <= moment < ended for _, began, ended in calls) for _, moment, _ in calls) <= 3
