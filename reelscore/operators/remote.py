@@ -18,6 +18,8 @@ def call_service(
     tasks is the limit on concurrent calls. A call that raises only sets its own ``error``. Every action
     on the result calls the service again: write it once and work from the written rows. Even then, a task
     that Spark has to run again repeats its calls.
+
+    A single client reads the requests without a shuffle, so they should be stored or already shuffled rows.
     """
     if max_concurrent_calls < 1:
         raise ValueError(f"max_concurrent_calls must be positive, got {max_concurrent_calls}")
@@ -37,6 +39,5 @@ def call_service(
             answers = [{key: request[key], **call(client, request)} for request in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(answers, schema)
 
-    return requests.repartition(max_concurrent_calls, key).mapInArrow(
-        call_all, f"{key} string, http_status int, body string, error string"
-    )
+    dealt = requests.coalesce(1) if max_concurrent_calls == 1 else requests.repartition(max_concurrent_calls, key)
+    return dealt.mapInArrow(call_all, f"{key} string, http_status int, body string, error string")

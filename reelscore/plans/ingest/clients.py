@@ -37,13 +37,17 @@ def log_new_hits(searched: DataFrame, log: AppendLog, warehouse: Warehouse) -> N
 
 
 def albums_between(hits: DataFrame, first_position: int, last_position: int | None) -> DataFrame:
-    """The distinct album ids of the hits at those positions of the log, counted from 1 and both included."""
-    logged = with_album_id(hits).select("seq", "album_id")
+    """Each ``album_id``, null included, with a hit at those positions, and its ``hit_count`` in the whole log.
+
+    Positions are counted from 1 and both are included.
+    """
+    logged, in_range = with_album_id(hits).select("seq", "album_id"), F.lit(True)
     if first_position > 1 or last_position is not None:
-        logged = number_rows(logged, ["seq"], "position").where(F.col("position") >= first_position)
+        logged, in_range = number_rows(logged, ["seq"], "position"), F.col("position") >= first_position
         if last_position is not None:
-            logged = logged.where(F.col("position") <= last_position)
-    return service.logged_album_ids(logged)
+            in_range &= F.col("position") <= last_position
+    albums = logged.groupBy("album_id").agg(F.count("*").alias("hit_count"), F.bool_or(in_range).alias("wanted"))
+    return albums.where("wanted").drop("wanted")
 
 
 def ingest_through_clients(
@@ -78,6 +82,8 @@ def ingest_through_clients(
         return service.Service(service.replay_client(), *limits, stage(record())), service.dry_run_tables(warehouse)
 
     titles = search_terms(current_table(warehouse, data_dir, "movies"))
+    # Every step of the search goes over the titles, and the movies may come from a slow source.
+    titles = checkpoint(titles)
     queries = titles.select(search_query("search_term")).distinct()
     searches, search_tables = reach(
         connect_search,
@@ -96,18 +102,15 @@ def ingest_through_clients(
     log_new_hits(searched, log, warehouse)
 
     hits = with_album_id(log.read())
-    fetched = service.fetch_albums(albums_between(hits, first_position, last_position), lookups, album_tables)
+    albums = checkpoint(albums_between(hits, first_position, last_position))
+    fetched = service.fetch_albums(service.logged_album_ids(albums), lookups, album_tables)
     details = fetched.where("outcome = 'found'").select("album_id", album_details())
     documents = build_documents(hits, details).drop("seq")
     store = document_store(warehouse).write(upsert(current_documents(warehouse, data_dir), documents, "album_id"))
 
     stored = store.select("album_id", "movie_title", "note", "album_details.name", "album_details.popularity")
-    return (
-        hits.groupBy("album_id")
-        .agg(F.count("*").alias("hit_count"))
-        .join(fetched.selectExpr("album_id", "call_no AS calls", "outcome"), "album_id")
-        .join(stored, "album_id", "left")
-    )
+    ended = fetched.selectExpr("album_id", "call_no AS calls", "outcome")
+    return albums.join(ended, "album_id").join(stored, "album_id", "left")
 
 
 def _write_failed_titles(searched: DataFrame, failed_queries: DataFrame, warehouse: Warehouse) -> None:

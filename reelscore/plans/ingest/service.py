@@ -18,7 +18,7 @@ from reelscore.plans.stores import current_hits
 from reelscore.scratch import checkpoint, stage
 from reelscore.sources import schemas
 from reelscore.sources.inputs import DataDir, read_table
-from reelscore.sources.tables import AppendLog, Warehouse
+from reelscore.sources.tables import AppendLog, Commit, Warehouse
 
 MAX_CONCURRENT_CALLS = 8
 CALLS_PER_BATCH = 20_000
@@ -60,16 +60,18 @@ def ask(requests: DataFrame, key: str, service: Service, saved: AppendLog) -> Da
     Raw answers are appended to ``saved`` batch by batch and everything else is derived from there. A stop loses the
     calls of one batch per concurrent client at most, and no later step or run repeats a saved call.
     """
-    requests = checkpoint(requests.select(key).distinct())
+    unsettled, just_saved = checkpoint(_unsettled(requests, key, saved)), []
     for call_no in range(1, service.max_calls + 1):
-        pending = requests
-        if saved.exists():
-            pending = checkpoint(_without(pending, saved.read().where(f"{_SETTLED} OR call_no >= {call_no}"), key))
-        _call_and_save(pending, key, call_no, service, saved)
-    # An answer that settles its key is the last, so the bodies of those need no shuffle.
+        pending = unsettled.where(f"calls = {call_no - 1}").select(key)
+        if just_saved:
+            pending = checkpoint(pending.union(saved.read(*just_saved).where(f"NOT ({_SETTLED})").select(key)))
+        just_saved = _call_and_save(pending, key, call_no, service, saved)
+    # A found answer is its key's last, so those bodies need no shuffle, and only a retry can supersede a failure.
     answers = saved.read()
-    settled, errors = answers.where(_SETTLED), answers.where(f"NOT ({_SETTLED})")
-    return settled.unionByName(first_per_group(_without(errors, settled, key), [key], [F.desc("call_no")]))
+    found = answers.where("outcome = 'found'")
+    failed = _without(answers.where("outcome != 'found'"), found.where("call_no > 1"), key)
+    # Filtering above the window too lets Spark skip this branch for a reader of the found answers.
+    return found.unionByName(first_per_group(failed, [key], [F.desc("call_no")]).where("outcome != 'found'"))
 
 
 def fetch_albums(requests: DataFrame, service: Service, warehouse: Warehouse) -> DataFrame:
@@ -92,7 +94,7 @@ def fetch_search_results(requests: DataFrame, service: Service, warehouse: Wareh
     """
     answers = ask(requests, "query", service, warehouse.log("search_answers"))
     listed = F.posexplode(list_at("document", "$.albums.items")).alias("index", "item")
-    items = with_document(answers).select("query", listed)
+    items = with_document(answers.where("outcome = 'found'")).select("query", listed)
     album = typed_at("item", "$", schemas.ALBUM_SUMMARY)
     ranked = items.select("query", F.expr("index + 1 AS rank"), album.alias("album"))
     return warehouse.publish(search_results=ranked, query_rejects=answers.where("outcome != 'found'"))[0]
@@ -153,12 +155,25 @@ def remote_album_lookup(
     return fetch_albums(requests, service, warehouse).select("album_id", "outcome", "name", "popularity", "error")
 
 
-def _call_and_save(pending: DataFrame, key: str, call_no: int, service: Service, saved: AppendLog) -> None:
-    """Make one call per key. Batches run side by side and share out the concurrent calls among them."""
+def _unsettled(requests: DataFrame, key: str, saved: AppendLog) -> DataFrame:
+    """The distinct requested keys that no saved answer settles, each with its number of ``calls`` so far."""
+    if not saved.exists():
+        return requests.select(key).distinct().withColumn("calls", F.lit(0))
+    history = saved.read().select(key, "call_no", "outcome").unionByName(requests.select(key), allowMissingColumns=True)
+    progress = history.groupBy(key).agg(
+        F.expr("bool_or(call_no IS NULL) AS requested"),
+        F.expr(f"count_if({_SETTLED}) > 0 AS settled"),
+        F.expr("coalesce(max(call_no), 0) AS calls"),
+    )
+    return progress.where("requested AND NOT settled").select(key, "calls")
+
+
+def _call_and_save(pending: DataFrame, key: str, call_no: int, service: Service, saved: AppendLog) -> list[Commit]:
+    """Make one call per key and return the new batches. They run side by side and share out the concurrent calls."""
     # Even without requests, a first batch is saved, so that there is a table to read.
     batches = max(math.ceil(pending.count() / service.calls_per_batch), 0 if saved.exists() else 1)
     if not batches:
-        return
+        return []
     if service.recording is not None:
         recorded = service.recording.where(f"call_no = {call_no}").drop("call_no")
         # Stored bodies are many times smaller than in memory, so they must not be broadcast by that size.
@@ -172,7 +187,7 @@ def _call_and_save(pending: DataFrame, key: str, call_no: int, service: Service,
         judged = answers.withColumns({"call_no": F.lit(call_no), "outcome": F.expr(_OUTCOME)}).drop("document")
         return judged.withColumn("error", F.expr(f"IF(outcome = 'error', {_PROBLEM}, NULL)"))
 
-    saved.append_many(answered, batches, at_once)
+    return saved.append_many(answered, batches, at_once)
 
 
 def _without(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -182,6 +197,7 @@ def _without(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 def _split(rows: DataFrame, key: str, parts: int) -> Callable[[int], DataFrame]:
     """Each part by its number. Parts are gathered before they are stored, or every task would write a file for each."""
     if parts == 1:
-        return lambda _part: rows
+        # The shuffle keeps the work that leads to these rows out of the client's task.
+        return lambda _part: rows.repartition(1)
     worklist = stage(spread(rows.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts))), "part"), "part")
     return lambda part: worklist.where(F.col("part") == part).drop("part")

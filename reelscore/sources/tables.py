@@ -103,19 +103,20 @@ class AppendLog(_Table):
         """Add one batch and return it as read back. One whose tag starts with ``full`` supersedes all before it."""
         return self._commit(rows, number, tag)
 
-    def append_many(self, batch: Callable[[int], DataFrame], count: int, at_once: int) -> None:
+    def append_many(self, batch: Callable[[int], DataFrame], count: int, at_once: int) -> list[Commit]:
         """Add ``batch(0)`` to ``batch(count - 1)``, ``at_once`` at a time. Each counts as soon as it is written.
 
-        They finish in any order, so a stop can leave gaps in the numbers.
+        They finish in any order, so a stop can leave gaps in the numbers. Returns their commits.
         """
-        first = self.next_number()
+        first, written = self.next_number(), {}
 
         def write(index: int) -> None:
             rows = batch(index)
             self.schema = rows.schema
-            self._write(rows, first + index, "batch")
+            written[index] = self._write(rows, first + index, "batch")
 
         in_lanes(self.spark, (partial(write, index) for index in range(count)), at_once)
+        return [written[index] for index in range(count)]
 
     def append_missing(self, rows: DataFrame, *key: str) -> DataFrame:
         """Add, as one batch, the rows whose ``key`` no batch holds yet."""

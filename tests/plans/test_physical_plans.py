@@ -9,7 +9,9 @@ from reelscore.plans.composers.careers import summarize_careers
 from reelscore.plans.genres.soundtracks import avg_track_count, composer_mentions, track_averages
 from reelscore.plans.genres.stats import genre_stats
 from reelscore.plans.genres.top_movies import top_movies
+from reelscore.plans.ingest.clients import ingest_through_clients
 from reelscore.plans.ingest.search import titles_by_date
+from reelscore.plans.ingest.service import Service, ask
 from reelscore.plans.matching.pairs import nearest_soundtracks
 from reelscore.plans.popularity.correlations import fit_all_pairs
 from reelscore.plans.relations import flatten_documents
@@ -49,6 +51,31 @@ def test_a_body_is_parsed_once(spark, data):
     assert executed_plan(popularity_readings(read_table(spark, data, "album_responses"))).count("parseJson") == 1
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The physical plans of the test's checkpoints and writes."""
+    recorded = []
+
+    def recording(action, rows_in):
+        def record(target, *given, **options):
+            recorded.append(physical_plan(rows_in(target)))
+            return action(target, *given, **options)
+
+        return record
+
+    rows_type = type(spark.range(0))
+    monkeypatch.setattr(rows_type, "checkpoint", recording(rows_type.checkpoint, lambda rows: rows))
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(
+            DataFrameWriter, method, recording(getattr(DataFrameWriter, method), lambda writer: writer._df)
+        )
+    return recorded
+
+
+def physical_plan(rows) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
 @pytest.mark.parametrize(
     ("name", "limits"),
     [
@@ -59,23 +86,26 @@ def test_a_body_is_parsed_once(spark, data):
         ("soundtrack_coverage", {"movies.parquet": 1}),
     ],
 )
-def test_inputs_are_scanned_and_parsed_few_times(spark, data, monkeypatch, name, limits):
-    plans = []
+def test_inputs_are_scanned_and_parsed_few_times(spark, data, plans, name, limits):
+    plans.append(physical_plan(all_jobs()[name](spark, data)))
+    assert {text: "".join(plans).count(text) for text in limits} == limits
 
-    def record(rows):
-        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
 
-    def recording(action, rows_in):
-        return lambda target, *given, **options: record(rows_in(target)) or action(target, *given, **options)
+def test_ingest_scans_the_movies_once_and_its_logs_few_times(spark, data, plans):
+    plans.append(physical_plan(ingest_through_clients(spark, data)))
+    scans = [line for line in "".join(plans).splitlines() if "FileScan" in line]
+    limits = {"/movies.parquet": 1, "/movie_albums/": 2, "/search_answers/": 3, "/album_answers/": 5}
+    assert {table: sum(table in scan for scan in scans) for table in limits} == limits
 
-    rows_type = type(spark.range(0))
-    monkeypatch.setattr(rows_type, "checkpoint", recording(rows_type.checkpoint, lambda rows: rows))
-    for method in ("save", "parquet"):
-        monkeypatch.setattr(
-            DataFrameWriter, method, recording(getattr(DataFrameWriter, method), lambda writer: writer._df)
-        )
-    record(all_jobs()[name](spark, data))
-    assert {text: "".join(plans).count(text) for text in limits} == limits
+
+@pytest.mark.parametrize(("calls_per_batch", "shuffles"), [(10, [0, 0, 0]), (30, [1])])
+def test_a_single_client_needs_a_shuffle_only_if_its_batch_is_not_stored(
+    spark, warehouse, plans, calls_per_batch, shuffles
+):
+    # A made-up service that finds every key.
+    service = Service(lambda: lambda key: (200, "{}"), max_concurrent_calls=1, calls_per_batch=calls_per_batch)
+    assert ask(spark.range(30).selectExpr("string(id) AS key"), "key", service, warehouse.log("answers")).count() == 30
+    assert [plan.count("Exchange") for plan in plans if "MapInArrow" in plan] == shuffles
 
 
 def test_a_title_with_ten_billion_pairs_is_never_expanded(spark):

@@ -107,6 +107,15 @@ def test_only_the_albums_between_two_log_positions_are_asked_for(spark, make_dat
     assert rows_of(ended.select("album_id", "hit_count", "movie_title")) == [("a", 2, "Title 1"), ("b", 1, "Title 2")]
 
 
+def test_repeated_hits_are_counted_and_hits_without_an_album_are_not_asked_for(spark, make_data, services):
+    clients, calls = services
+    hits = [(1, None, {"id": "a"}, at()), (2, "No id", {"id": None}, at()), (3, "No album", None, at())] * 2
+    data = make_data(movies=map(movie, [1, 1, 2, 3], ["Alpha", "Alpha", "", None]), movie_albums=hits)
+    ended = ingest_through_clients(spark, data, **clients).select("album_id", "hit_count", "movie_title")
+    assert rows_of(ended) == [("a", 2, "UNKNOWN TITLE"), ("alpha", 2, "Alpha")]
+    assert calls() == {"Alpha": 1, "a": 1, "alpha": 1}
+
+
 def test_a_refresh_equals_its_stages_and_the_single_reports(spark, data_root, out_dir, warehouse):
     data = str(data_root / "sf0.01")
     summary = refresh_dashboard(spark, data, out_dir, search_batches=2)

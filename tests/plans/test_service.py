@@ -60,6 +60,35 @@ def test_search_answers_become_ranked_results(spark, warehouse):
     assert rows_of(warehouse.snapshot("query_rejects").read().select("query", "error")) == [("down", "HTTP status 500")]
 
 
+def test_each_key_continues_from_its_own_last_call(spark, warehouse):
+    # Made-up statuses of each key's calls. The null key has no recording, so all its calls fail.
+    statuses = {"": [200], "late": [500, 429, 200], "gone": [500, 404], "dropped": [500, 200], "new": [500, 200]}
+    recorded = [(key, n, status, "{}") for key, calls in statuses.items() for n, status in enumerate(calls, start=1)]
+    recording = frame(spark, "key string, call_no int, http_status int, body string", recorded)
+    saved = warehouse.log("answers")
+
+    def run(keys, max_calls):
+        replay = Service(service.replay_client(), max_calls=max_calls, recording=recording)
+        answers = ask(frame(spark, "key string", zip(keys * 2)), "key", replay, saved)
+        return answers.select("key", "call_no", "outcome")
+
+    assert run([], 2).isEmpty()
+    run(["", "gone", "dropped", None], 1)
+    run(["late"], 2)
+    expected = [
+        ("", 1, "found"),
+        ("late", 3, "found"),
+        ("gone", 2, "missing"),
+        ("dropped", 1, "error"),
+        ("new", 2, "found"),
+        (None, 3, "error"),
+    ]
+    for max_calls in (3, 1):
+        assert_same_rows(run(["", "late", "gone", "new", None], max_calls), expected)
+    each_call_once = [(key, n + 1) for key, calls, _ in expected for n in range(calls)]
+    assert_same_rows(saved.read().select("key", "call_no"), each_call_once)
+
+
 def test_a_batch_costs_one_request_file_and_no_listing_of_the_log(spark, warehouse, monkeypatch):
     staged = []
     monkeypatch.setattr(service, "stage", lambda *given: staged.append(stage(*given)) or staged[-1])
