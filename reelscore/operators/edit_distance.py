fuzzy_title_match: give a long title 6 signatures instead of up to 120

Symptom: The job shuffled 195 MB for 0.03 GB of input.
Evidence: 144 MB of that were edit-distance signatures, 7.9 million for the movie titles and 2.7 million for the misspelled ones, because every pair of three-character segments made one.
Fix: A title of over 18 characters is cut into 12 segments dealt in turn to 4 groups, with one signature per pair of groups, and neighbouring holes count as one. No match is lost, and the only new broadcast is the table of cut positions, 441 rows for two edits at any data size. The composer identity queries share the step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 478 -> 362 s, shuffle 2.41 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 269 MB; at 6 GB of input CPU 2318 -> 1358 s, shuffle 15.69 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 310 -> 319 MB; with hot keys, at 1 GB of input CPU 597 -> 426 s, shuffle 2.41 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 302 -> 269 MB.

@@ -1,17 +1,22 @@
 """An exact join on edit distance that does not compare all pairs.
 
-A target is cut into short segments. ``k`` edits touch at most ``k`` of them, so a text within ``k`` edits
-equals the target outside ``k`` segments, the holes. Both sides emit a signature of what remains for each
-choice of holes, and only equal signatures are compared. As a signature covers most of the text, a common
-opening such as "The Return of" does not bring titles together, as it would with single segments or
-n-grams for keys.
+A target is cut into segments, which are dealt in turn to a few groups. ``k`` edits touch at most ``k`` groups,
+so a text within ``k`` edits equals the target outside the segments of ``k`` groups, the holes. Both sides emit
+a signature of what remains for each choice of groups, and only equal signatures are compared.
+
+Few groups mean few signatures to shuffle. A long text can do with ``k + 2``, because each has a segment in
+every third of it. A signature then draws on the whole text, and a common opening such as "The Return of" does
+not bring titles together, as it would with single segments or n-grams for keys.
 
 Texts that differ only inside the holes, like those of a numbered series, still crowd one signature. The
 contents of their holes must be within ``k`` edits as well, so those are divided again in the same way.
 """
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations, pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +24,10 @@ from reelscore.operators.joins import hot_keys
 from reelscore.operators.partitioning import spread
 from reelscore.scratch import checkpoint, stage
 
-SEGMENT_LENGTH = 3
-MIN_SEGMENTS = 6
-MAX_SEGMENTS = 16
+# Up to this length a signature needs most of the text to tell it apart, so each segment is a group of its own.
+SHORT_TEXT = 18
+SHORT_SEGMENTS = 6
+SEGMENTS_PER_GROUP = 3
 # Up to this many probes are simply compared with all targets of their signature, however many.
 FEW_PROBES = 16
 
@@ -32,8 +38,8 @@ def near_texts(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFra
     Each input is one column of distinct texts. A probe costs several times as much as a target, so the
     smaller side should probe.
     """
-    if not 1 <= max_edits < MIN_SEGMENTS:
-        raise ValueError(f"max_edits must be from 1 to {MIN_SEGMENTS - 1}, got {max_edits}")
+    if not 1 <= max_edits < SHORT_SEGMENTS:
+        raise ValueError(f"max_edits must be from 1 to {SHORT_SEGMENTS - 1}, got {max_edits}")
     # Signatures travel with the text's hash. A collision can only add a pair that the comparison rejects.
     probes, targets = (
         side.toDF("text").selectExpr("xxhash64(text) AS id", "0L AS signature", "text") for side in (probes, targets)
@@ -54,7 +60,7 @@ def _candidate_pairs(probes: DataFrame, targets: DataFrame, max_edits: int) -> D
         probes, targets = _signatures(probes, max_edits, max_edits), _signatures(targets, max_edits, 0)
         crowded = _crowded_signatures(probes, targets, max_edits)
         settled = probes if crowded is None else probes.join(crowded, "signature", "left_anti")
-        # Spark sizes signatures like the texts, which are hundreds of times fewer, and would broadcast them.
+        # Spark cannot tell how many signatures a text has, and must not broadcast them on its estimate.
         levels.append(
             settled.selectExpr("signature", "id AS probe_id")
             .hint("merge")
@@ -77,33 +83,55 @@ def _crowded_signatures(probes: DataFrame, targets: DataFrame, max_edits: int) -
     return None if crowded.isEmpty() else F.broadcast(crowded)
 
 
-def _signatures(texts: DataFrame, holes: int, max_growth: int) -> DataFrame:
+def _signatures(texts: DataFrame, max_edits: int, max_growth: int) -> DataFrame:
     """For each choice of holes, a new ``signature`` of all else, and the holes' contents as the new ``text``.
 
     The text is matched against every target that it could be if its holes grew or shrank by at most
     ``max_growth`` characters in all.
     """
-    rows = spread(texts, "id").selectExpr("*", "length(text) AS size", f"{max_growth} AS budget")
-    for hole in range(holes):
-        growth = f"growth_{hole}"
-        rows = rows.withColumn(growth, F.expr("explode(sequence(-budget, budget))")).withColumns(
-            {"size": F.expr(f"size - {growth}"), "budget": F.expr(f"budget - abs({growth})")}
-        )
-    segments = f"least(greatest(ceil(size / {SEGMENT_LENGTH}), {MIN_SEGMENTS}), {MAX_SEGMENTS})"
-    rows = rows.where("size >= 0").withColumn("segments", F.expr(segments))
-
-    # Positions are the target's; in this text they lie further on by the growth of the holes before them.
-    outside, inside = [], []
-    first_free, position, shift = "0L", "0", "0"
-    for hole in range(holes):
-        index = f"hole_{hole}"
-        start, end = f"({index} * size DIV segments)", f"(({index} + 1) * size DIV segments)"
-        width = f"{end} - {start} + growth_{hole}"
-        rows = rows.withColumn(index, F.expr(f"explode(sequence({first_free}, segments - {holes - hole}))"))
-        rows = rows.where(f"{width} >= 0")
-        outside += [index, f"substr(text, {position} + {shift} + 1, {start} - {position})"]
-        inside.append(f"substr(text, {start} + {shift} + 1, {width})")
-        first_free, position, shift = f"{index} + 1", end, f"{shift} + growth_{hole}"
-    outside.append(f"substr(text, {position} + {shift} + 1)")
-    signature = f"xxhash64(signature, size, {', '.join(outside)})"
-    return rows.selectExpr("id", f"{signature} AS signature", f"concat({', '.join(inside)}) AS text")
+    # A long text has the most holes: one per hidden segment, or per gap that the two other groups leave.
+    holes = min(SEGMENTS_PER_GROUP * max_edits, 2 * SEGMENTS_PER_GROUP + 1)
+    layouts = texts.sparkSession.createDataFrame(pa.Table.from_pylist(list(_layouts(max_edits, max_growth, holes))))
+    rows = (
+        spread(texts, "id")
+        .withColumn("growth", F.explode(F.lit(list(range(-max_growth, max_growth + 1)))))
+        .withColumn("size", F.expr("length(text) - growth"))
+        .where("size >= 0")
+        .withColumn("is_short", F.col("size") <= SHORT_TEXT)
+        .join(F.broadcast(layouts), ["is_short", "growth"])
+    )
+    # Cuts are the target's; in this text they lie further on by the growth of the holes before them.
+    cuts = [f"int(cut_{n} * size DIV segments + shift_{n})" for n in range(2 * holes)]
+    spans = list(pairwise(["0", *cuts, "size + growth"]))
+    pieces = [f"substr(text, {start} + 1, {end} - {start})" for start, end in spans]
+    outside, inside = ", ".join(pieces[::2]), ", ".join(pieces[1::2])
+    # A hole that shrinks below nothing only wastes a signature, which is common in the few holes of a short text.
+    fitting = rows.where(" AND ".join(f"{start} <= {end}" for start, end in spans[1::2][:max_edits]))
+    signature = f"xxhash64(signature, size, choice, {outside})"
+    return fitting.selectExpr("id", f"{signature} AS signature", f"concat({inside}) AS text")
+
+
+def _layouts(max_edits: int, max_growth: int, holes: int) -> Iterator[dict]:
+    """One row for each ``choice`` of groups and each way for its holes to grow; the data has no part in them.
+
+    A hole opens or closes before segment ``cut_n``, and the holes up to there grow by ``shift_n``. Neighbouring
+    segments make one hole, and empty ones at the end of the text fill the row up to ``holes``.
+    """
+    schemes = [(True, SHORT_SEGMENTS, SHORT_SEGMENTS), (False, max_edits + 2, SEGMENTS_PER_GROUP * (max_edits + 2))]
+    for is_short, groups, segments in schemes:
+        for choice, chosen in enumerate(combinations(range(groups), max_edits)):
+            hidden = {segment for segment in range(segments) if segment % groups in chosen}
+            cuts = [cut for cut in range(segments + 1) if (cut in hidden) != (cut - 1 in hidden)]
+            filled = cuts + [segments] * (2 * holes - len(cuts))
+            for growths in _growths(len(cuts) // 2, max_growth):
+                layout = {"is_short": is_short, "segments": segments, "choice": choice, "growth": sum(growths)}
+                for n, cut in enumerate(filled):
+                    layout |= {f"cut_{n}": cut, f"shift_{n}": sum(growths[: (n + 1) // 2])}
+                yield layout
+
+
+def _growths(holes: int, budget: int) -> list[tuple[int, ...]]:
+    """Every way for the holes to grow or shrink by at most ``budget`` characters in all."""
+    if not holes:
+        return [()]
+    return [(first, *rest) for first in range(-budget, budget + 1) for rest in _growths(holes - 1, budget - abs(first))]

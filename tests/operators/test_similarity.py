@@ -1,11 +1,12 @@
 import random
 import re
+import string
 from fractions import Fraction
 
 import pytest
 
 from reelscore.operators import set_similarity
-from reelscore.operators.edit_distance import near_texts
+from reelscore.operators.edit_distance import _signatures, near_texts
 from reelscore.operators.set_similarity import candidate_pairs, similar_sets
 from tests.brute_force import edit_distance
 from tests.support import assert_same_rows, executed_plan, frame
@@ -20,7 +21,7 @@ def misspell(text: str, edits: int, chance: random.Random) -> str:
     return text
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
+@pytest.mark.parametrize("max_edits", [1, 2, 3, 5])
 def test_near_texts_miss_nothing_at_any_length(spark, max_edits):
     chance = random.Random(max_edits)
     targets = {"".join(chance.choices(LETTERS, k=length)) for length in [*range(24), 47, 48, 49, 130] * 2}
@@ -30,6 +31,32 @@ def test_near_texts_miss_nothing_at_any_length(spark, max_edits):
     assert_same_rows(found, [row for row in distances if row[2] <= max_edits])
 
 
+@pytest.mark.parametrize("length", [18, 19, 26])
+def test_two_edits_are_found_at_every_pair_of_positions(spark, length):
+    def edited(text: str) -> set[str]:
+        places = range(len(text) + 1)
+        return {text[:at] + new + text[at + gone :] for at in places for new, gone in (("😀", 0), ("😀", 1), ("", 1))}
+
+    target = string.ascii_lowercase[:length]
+    probes = {twice for once in edited(target) for twice in edited(once)}
+    found = near_texts(frame(spark, "p string", zip([*probes, None])), frame(spark, "t string", zip([target, None])), 2)
+    assert_same_rows(found, [(probe, target, edit_distance(probe, target)) for probe in probes])
+
+
+@pytest.mark.parametrize("length", [24, 48, 2000])
+def test_a_long_text_has_few_signatures(spark, length):
+    text = frame(spark, "id bigint, signature bigint, text string", [(1, 0, "x" * length)])
+    assert _signatures(text, 2, 0).count() == 6
+    assert _signatures(text, 2, 2).count() < 300
+
+
+def test_a_series_with_a_long_name_loses_no_match(spark):
+    series = spark.range(10_000).selectExpr("format_string('the return of the long episode %04d', id) AS text", "id")
+    probes = series.selectExpr("concat(substr(text, 2, 33), 'x')").distinct()
+    found = near_texts(probes, series.select("text"), 2)
+    assert_same_rows(found.groupBy("probe").count().drop("probe"), [(10,)] * 1000)
+
+
 def test_a_numbered_series_that_crowds_one_signature_loses_no_match(spark):
     series = spark.range(100_000).selectExpr("format_string('episode %05d', id) AS text", "id")
     probes = series.where("id % 5 = 0").selectExpr("overlay(overlay(text, 'x', 9), 'x', 12)").distinct()

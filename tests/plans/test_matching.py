@@ -55,6 +55,21 @@ def test_closest_titles_equal_a_comparison_with_every_movie(spark, data):
     assert_same_rows(fuzzy_title_match(spark, data), expected)
 
 
+def test_closest_titles_keep_repeated_albums_and_skip_missing_titles(spark, make_data):
+    # Deliberately misspelled titles, made up for this test.
+    movies = [(2, "Heat"), (2, "Heat"), (1, "HEAT"), (3, None), (4, ""), (5, "A Long Way From Anywhere")]
+    albums = [("a", "heap"), ("a", "heap"), ("a", "x"), (None, "long way from anywhere"), ("b", None), ("c", "")]
+    data = make_data(
+        movies=[{"movie_id": id_, "title": title} for id_, title in movies],
+        soundtracks_raw=[{"album_id": id_, "movie_title": title} for id_, title in albums],
+    )
+    assert_same_rows(
+        fuzzy_title_match(spark, data),
+        [("a", 1, "HEAT", 1), ("a", 1, "HEAT", 1), ("a", None, None, None), (None, 5, "A Long Way From Anywhere", 2)],
+    )
+    assert fuzzy_title_match(spark, make_data()).isEmpty()
+
+
 def as_movies(films) -> list[dict]:
     """Movies from a title, a year and optionally a genre each."""
     return [
