@@ -2,12 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscore.functions.text import has_text, plain_form, title_key, words
 from reelscore.operators.edit_distance import near_texts
 from reelscore.operators.joins import lookup_join, tiled_left_join
+from reelscore.operators.partitioning import spread
 from reelscore.operators.set_similarity import similar_sets
 from reelscore.plans.relations import read_movies_and_soundtracks
 from reelscore.scratch import checkpoint
@@ -21,13 +22,8 @@ MIN_SIMILARITY = 0.8
 
 def match_levels(movies: DataFrame, soundtracks: DataFrame) -> DataFrame:
     """Each soundtrack's strictest ``match_level``, with the number of movies equal there and the lowest."""
-    known = (
-        _title_forms(movies, "title", "movie_id")
-        .groupBy("level", "form")
-        .agg(F.expr("struct(level, min(movie_id) AS movie_id, count(*) AS movie_count) AS found"))
-    )
-    forms = _title_forms(soundtracks, "Movie_Title", "album_id")
-    tried = lookup_join(forms, known, ["level", "form"], "left", salt_by="album_id")
+    stored = soundtracks.selectExpr("album_id", "Movie_Title AS title")
+    tried = lookup_join(stored, _strictest_matches(movies, stored), "title", "left", salt_by="album_id")
     best = tried.groupBy("album_id").agg(F.min("found").alias("found"))
     return best.select(
         "album_id",
@@ -84,7 +80,44 @@ def similar_album_names(spark: SparkSession, data_dir: DataDir, min_similarity:
     return similarly_named(*read_tables(spark, data_dir, "movies", "album_catalog"), min_similarity)
 
 
-def _title_forms(rows: DataFrame, title: str, row_id: str) -> DataFrame:
-    """One row per match level with the title's ``form`` there; a null form matches nothing."""
-    plain = rows.select(row_id, title, plain_form(title).alias("plain"))
-    return plain.selectExpr(row_id, f"posexplode(array({title}, lower({title}), nullif(plain, ''))) AS (level, form)")
+def _strictest_matches(movies: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each distinct ``title`` of ``stored``, and what is ``found`` at the first level that has movies, or null."""
+    mentions = movies.selectExpr("title", "movie_id", "true AS is_movie").unionByName(
+        stored.selectExpr("title", "false AS is_movie"), allowMissingColumns=True
+    )
+    spellings = (
+        mentions.where("title IS NOT NULL")
+        .groupBy("title")
+        .agg(
+            F.min("movie_id").alias("movie_id"),
+            F.count_if("is_movie").alias("movie_count"),
+            F.expr("bool_or(NOT is_movie) AS is_stored"),
+        )
+    )
+
+    def among_equal(level: int, form: str) -> Column:
+        equal = Window.partitionBy("family", form)
+        lowest, count = F.min("movie_id").over(equal), F.sum("movie_count").over(equal)
+        figures = F.struct(F.lit(level).alias("level"), lowest.alias("movie_id"), count.alias("movie_count"))
+        return F.when(F.isnotnull(form), figures).alias(MATCH_LEVELS[level])
+
+    levels = _title_forms(spellings).select(
+        "title",
+        "is_stored",
+        F.expr("struct(0 AS level, movie_id, movie_count) AS exact"),
+        among_equal(1, "title_lower"),
+        among_equal(2, "plain"),
+    )
+    found = F.coalesce(*(F.when(F.col(f"{level}.movie_count") > 0, F.col(level)) for level in MATCH_LEVELS))
+    return levels.where("is_stored").select("title", found.alias("found"))
+
+
+def _title_forms(spellings: DataFrame) -> DataFrame:
+    """Add ``title_lower`` and ``plain``, null if empty, to distinct titles, and partition them by ``family``.
+
+    Titles that are equal at any level are in one family, so this one shuffle serves all levels.
+    """
+    forms = spellings.withColumn("plain", plain_form("title")).withColumn("plain", F.expr("nullif(plain, '')"))
+    # Titles that are equal in lower case have one plain form, except that sigma is lower-cased by its neighbours.
+    family = F.expr("hash(coalesce(replace(plain, 'ς', 'σ'), lower(title)))")
+    return spread(forms.withColumn("family", family), "family").select("*", title_key("title"))

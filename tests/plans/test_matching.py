@@ -3,10 +3,10 @@ import unicodedata
 import pytest
 
 from reelscore.plans.matching.franchises import franchise_popularity_trend, group_franchises
-from reelscore.plans.matching.titles import fuzzy_title_match, normalized_title_match
+from reelscore.plans.matching.titles import fuzzy_title_match, match_levels, normalized_title_match
 from tests.awkward import awkward_tables
 from tests.brute_force import edit_distance
-from tests.support import assert_same_rows, records, rows_of
+from tests.support import assert_same_rows, frame, records, rows_of, shuffled_rows
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -42,6 +42,46 @@ def test_match_levels_equal_a_comparison_with_every_movie(spark, data):
     assert_same_rows(normalized_title_match(spark, data), expected)
 
 
+def test_match_levels_of_missing_titles_and_repeated_ids(spark):
+    movies = frame(
+        spark,
+        "movie_id bigint, title string",
+        [(2, "Heat"), (2, "Heat"), (1, "HEAT"), (0, "heat!"), (3, None), (4, ""), (5, "?"), (None, "Up")],
+    )
+    albums = [("twice", "Heat"), ("twice", "Heat"), ("two titles", "H-eat"), ("two titles", "heat"), (None, "h.e.a.t")]
+    albums += [(None, "Cold"), ("null", None), ("empty", ""), ("sign", "!"), ("no id", "up"), ("unknown", "cold")]
+    soundtracks = frame(spark, "album_id string, Movie_Title string", albums)
+    expected = [
+        ("twice", "exact", 2, 2),
+        ("two titles", "case", 1, 3),
+        (None, "plain", 0, 4),
+        ("null", "none", None, 0),
+        ("empty", "exact", 4, 1),
+        ("sign", "none", None, 0),
+        ("no id", "case", None, 1),
+        ("unknown", "none", None, 0),
+    ]
+    assert_same_rows(match_levels(movies, soundtracks), expected)
+    assert_same_rows(match_levels(movies.limit(0), soundtracks), [(row[0], "none", None, 0) for row in expected])
+    assert match_levels(movies, soundtracks.limit(0)).isEmpty()
+
+
+def test_every_capital_in_unicode_matches_its_lower_case(spark):
+    characters = frame(spark, "sign string", zip(map(chr, [*range(0xD800), *range(0xE000, 0x20000)])))
+    # Decomposing the trademark sign puts letters after the sigma, which is then no longer a final one.
+    movies = characters.where("sign != lower(sign)").selectExpr("1L AS movie_id", "explode(array(sign, sign || 'Σ™'))")
+    movies = movies.toDF("movie_id", "title")
+    soundtracks = movies.selectExpr("title AS album_id", "lower(title) AS Movie_Title")
+    assert rows_of(match_levels(movies, soundtracks).select("match_level").distinct()) == [("case",)]
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_a_title_is_not_shuffled_once_per_match_level(spark):
+    movies = spark.range(1000).selectExpr("id AS movie_id", "'Film ' || id AS title")
+    soundtracks = spark.range(100).selectExpr("string(id) AS album_id", "'FILM ' || id AS Movie_Title")
+    assert shuffled_rows(match_levels(movies, soundtracks)) < 3 * 1000
+
+
 def test_closest_titles_equal_a_comparison_with_every_movie(spark, data):
     movies = [(m["title"].lower(), m["movie_id"], m["title"]) for m in records(data, "movies") if m["title"]]
     known, expected = {movie[0] for movie in movies}, []

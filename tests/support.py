@@ -88,6 +88,19 @@ def scanned_rows(result: DataFrame) -> int:
     return sum(scan.execute().count() for scan in scans if "parquet" in scan.nodeName())
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows the plan writes to shuffles when it runs."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(index)) for index in range(node.children().size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _in_utc(value):
     return value.replace(tzinfo=datetime.timezone.utc) if isinstance(value, datetime.datetime) else value
 
