fuzzy_title_match: write the titles' shuffle once for two readers

Symptom: The distinct movie titles were shuffled by the same key twice.
Evidence: Two stages each wrote the same 230,446 titles (7 MB), one to make their signatures and one to look up the texts of candidate pairs.
Fix: The titles are partitioned once up front, so Spark reuses that shuffle for both steps. The composer identity queries share the step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 478 -> 362 s, shuffle 2.41 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 269 MB; at 6 GB of input CPU 2318 -> 1358 s, shuffle 15.69 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 310 -> 319 MB; with hot keys, at 1 GB of input CPU 597 -> 426 s, shuffle 2.41 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 302 -> 269 MB.

@@ -44,6 +44,8 @@ def near_texts(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFra
     probes, targets = (
         side.toDF("text").selectExpr("xxhash64(text) AS id", "0L AS signature", "text") for side in (probes, targets)
     )
+    # One shuffle of the targets serves both to make their signatures and to look up their texts afterwards.
+    targets = spread(targets.where("text IS NOT NULL"), "id")
     return (
         _candidate_pairs(probes, targets, max_edits)
         .join(probes.selectExpr("id AS probe_id", "text AS probe"), "probe_id")

@@ -3,7 +3,7 @@ import unicodedata
 import pytest
 
 from reelscore.plans.matching.franchises import franchise_popularity_trend, group_franchises
-from reelscore.plans.matching.titles import fuzzy_title_match, match_levels, normalized_title_match
+from reelscore.plans.matching.titles import closest_titles, fuzzy_title_match, match_levels, normalized_title_match
 from tests.awkward import awkward_tables
 from tests.brute_force import edit_distance
 from tests.support import assert_same_rows, frame, records, rows_of, shuffled_rows
@@ -110,6 +110,15 @@ def test_closest_titles_keep_repeated_albums_and_skip_missing_titles(spark, make
     assert fuzzy_title_match(spark, make_data()).isEmpty()
 
 
+@pytest.mark.usefixtures("cluster_like")
+def test_a_movie_title_is_shuffled_twice_besides_its_six_signatures(spark):
+    movies = spark.range(1000).selectExpr("id AS movie_id", "md5(string(id)) AS title")
+    soundtracks = spark.range(1).selectExpr("string(id) AS album_id", "md5(string(id)) || 'x' AS Movie_Title")
+    closest = closest_titles(movies, soundtracks)
+    assert shuffled_rows(closest) // 1000 == 2 + 6
+    assert rows_of(closest.drop("title")) == [("0", 0, 1)]
+
+
 def as_movies(films) -> list[dict]:
     """Movies from a title, a year and optionally a genre each."""
     return [
